@@ -1,0 +1,59 @@
+"""Giving rows the values of their group, when one group may hold a large share of all rows."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetpulse.sources.scratch import checkpoint
+
+BROADCAST_BYTES = 32 << 20
+
+# A group is hot if it holds more than one in this many rows, so fewer than this many can be hot.
+_HOT_SHARE = 10_000
+
+
+class GroupLookup:
+    """A table with one row per group, computed once and measured.
+
+    ``groups`` has flat columns: the ``key``, the group's number of rows in ``group_rows``, and the
+    values to hand out. ``measures`` are further aggregates to take on the way.
+    """
+
+    def __init__(
+        self,
+        groups: DataFrame,
+        key: str,
+        broadcast_bytes: int = BROADCAST_BYTES,
+        **measures: Column,
+    ):
+        texts = [name for name, kind in groups.dtypes if kind == "string"]
+        widths = [str(8 * len(groups.columns)), *(f"nvl(octet_length({t}), 0)" for t in texts)]
+        self.table, self.measured = checkpoint(
+            groups,
+            bytes=F.expr(f"nvl(sum({' + '.join(widths)}), 0)"),
+            total_rows=F.expr("nvl(sum(group_rows), 0)"),
+            **measures,
+        )
+        self._key = key
+        self._is_small = self.measured["bytes"] <= broadcast_bytes
+
+    def attach(self, rows: DataFrame, condition: str = "true") -> DataFrame:
+        """Join the rows with those groups that meet ``condition``.
+
+        A table that measured small is broadcast. Otherwise a hot group is repeated in proportion
+        to its size, and its rows pick a copy by the task that reads them. Unlike a hash of the row
+        that also divides identical rows, and unlike a random number it is stable in a retry.
+        """
+        if self._is_small:
+            groups = self.table.where(condition).drop("group_rows")
+            return rows.join(F.broadcast(groups), self._key)
+        share = f"group_rows / {self.measured['total_rows']}"
+        sized = self.table.withColumn("copies", F.expr(f"int(ceil({share} * {_HOT_SHARE}))"))
+        hot = sized.where("copies > 1").select(self._key, "copies")
+        salted_rows = rows.join(F.broadcast(hot), self._key, "left").selectExpr(
+            *rows.columns, "spark_partition_id() % nvl(copies, 1) AS salt"
+        )
+        salted_groups = sized.where(condition).withColumn(
+            "salt", F.expr("explode(sequence(0, copies - 1))")
+        )
+        joined = salted_rows.join(salted_groups, [self._key, "salt"])
+        return joined.drop("salt", "copies", "group_rows")

@@ -1,0 +1,53 @@
+"""Append-only streams whose state a watermark bounds.
+
+They suit consumers that must never see a row revised, such as a pager. The price is that a message
+is ignored once the stream has moved more than ``delay`` past its time, and that a window appears
+only when the stream has moved that far past its end.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from fleetpulse.config import AlertJob
+from fleetpulse.operators.alerts import label_windows
+from fleetpulse.operators.messages import message_readings
+from fleetpulse.operators.pairing import moment_totals, pair_totals, sides_by_topic
+from fleetpulse.operators.readings import MOMENT
+from fleetpulse.operators.totals import window_totals
+from fleetpulse.streaming.job import triggered
+
+
+def final_alerts(messages: DataFrame, job: AlertJob, delay: str) -> DataFrame:
+    """The job's labelled windows, each emitted once, when it closes.
+
+    Pairing is an aggregation per moment, so retries collapse before they reach the state store.
+    """
+    sides = sides_by_topic(message_readings(messages, job.layouts), job)
+    moments = moment_totals(sides.withWatermark("sample_time", delay), job)
+    return label_windows(window_totals(pair_totals(moments, job), job.window), job)
+
+
+def distinct_pairs(messages: DataFrame, job: AlertJob, delay: str) -> DataFrame:
+    """A stream-stream join of the job's topics on server and time, with retries removed first."""
+    first, second = (
+        message_readings(messages, [signal.layout])
+        .select(*MOMENT, *signal.layout.metrics)
+        .withWatermark("sample_time", delay)
+        .dropDuplicates()
+        for signal in job.signals.values()
+    )
+    metrics = [name for layout in job.layouts for name in layout.metrics]
+    pairs = first.join(second, list(MOMENT))
+    return pairs.select("server_id", F.col("sample_time").alias("event_time"), *metrics)
+
+
+def start_appending(rows: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Append a stream exactly once to the Parquet table ``folder/rows``."""
+    writer = triggered(rows.writeStream.format("parquet"), every)
+    return writer.start(f"{folder}/rows", checkpointLocation=f"{folder}/checkpoint")
+
+
+def read_appended(rows: DataFrame, folder: str) -> DataFrame:
+    """What ``start_appending`` has written for that stream so far."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
