@@ -15,7 +15,7 @@ EARLIEST_PAIR = "earliest_pair"
 
 @dataclass(frozen=True)
 class SlidingWindow:
-    """Windows of ``size`` seconds that start at every multiple of ``slide`` and exclude their end."""
+    """Windows of ``size`` seconds, end excluded, that start at every multiple of ``slide``."""
 
     size: int = 30
     slide: int = 10

@@ -18,14 +18,14 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _CLOCK_TIME = r"\A(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?\z"
 
 
-def utc(day: date, clock: time) -> datetime:
+def utc(day: date, clock: time = time()) -> datetime:
     """The moment at which a UTC clock shows ``clock`` on ``day``."""
     return datetime.combine(day, clock, timezone.utc)
 
 
 def instant(moment: datetime) -> Column:
     """A timestamp literal for a moment that carries its time zone."""
-    return F.expr(f"timestamp_micros({(moment - _EPOCH) // timedelta(microseconds=1)}L)")
+    return F.expr(f"timestamp_micros({_epoch_micros(moment)}L)")
 
 
 def is_clock_time(text: str) -> Column:
@@ -35,11 +35,7 @@ def is_clock_time(text: str) -> Column:
 
 def on_day(clock: str, day: date) -> Column:
     """A valid clock time as a timestamp on the given UTC day."""
-    return F.expr(_on_day(clock, day))
-
-
-def _on_day(clock: str, day: date) -> str:
-    return f"try_cast(concat('{day.isoformat()}T', {clock}, 'Z') AS timestamp_ltz)"
+    return F.expr(f"timestamp_micros({_epoch_micros(utc(day))}L + {_micros_of_day(clock)})")
 
 
 def nearest_instant(clock: str, anchor: str) -> Column:
@@ -48,10 +44,8 @@ def nearest_instant(clock: str, anchor: str) -> Column:
     Of two instants that are both twelve hours away, the earlier is taken.
     """
     earliest = f"(unix_micros({anchor}) - {DAY * MICROS // 2})"
-    time_of_day = f"unix_micros({_on_day(clock, _EPOCH.date())})"
-    return F.expr(
-        f"timestamp_micros({earliest} + pmod({time_of_day} - {earliest}, {DAY * MICROS}))"
-    )
+    wait = f"pmod({_micros_of_day(clock)} - {earliest}, {DAY * MICROS})"
+    return F.expr(f"timestamp_micros({earliest} + {wait})")
 
 
 def floor_time(timestamp: str, seconds: int) -> Column:
@@ -70,19 +64,38 @@ def seconds_between(earlier: str, later: str) -> Column:
     return F.expr(f"(unix_micros({later}) - unix_micros({earlier})) / {MICROS}")
 
 
+def clock_reached(timestamp: str, clock: time) -> Column:
+    """Whether the timestamp's UTC clock time, whatever its date, is ``clock`` or later."""
+    second = clock.hour * HOUR + clock.minute * MINUTE + clock.second
+    return F.expr(f"{_second_of_day(timestamp)} >= {second}")
+
+
 def clock_text(timestamp: str) -> Column:
     """The timestamp's UTC clock time as ``HH:mm:ss``."""
-    second = f"pmod(unix_seconds({timestamp}), {DAY})"
-    parts = (f"{second} div {HOUR}", f"{second} div {MINUTE} % 60", f"{second} % 60")
-    padded = ", ':', ".join(f"lpad(string({part}), 2, '0')" for part in parts)
-    return F.expr(f"concat({padded})")
+    zoneless = f"timestampadd(SECOND, {_second_of_day(timestamp)}, TIMESTAMP_NTZ '1970-01-01')"
+    return F.expr(f"substr(string({zoneless}), 12)")
 
 
 def utc_hour(timestamp: str) -> Column:
     """The timestamp's UTC hour, 0 to 23."""
-    return F.expr(f"int(pmod(unix_seconds({timestamp}), {DAY}) div {HOUR})")
+    return F.expr(f"int({_second_of_day(timestamp)} div {HOUR})")
 
 
 def utc_date(timestamp: str) -> Column:
     """The timestamp's UTC date."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {DAY})))")
+
+
+def _epoch_micros(moment: datetime) -> int:
+    return (moment - _EPOCH) // timedelta(microseconds=1)
+
+
+def _second_of_day(timestamp: str) -> str:
+    return f"pmod(unix_seconds({timestamp}), {DAY})"
+
+
+def _micros_of_day(clock: str) -> str:
+    hours, minutes, seconds = (f"try_cast(substr({clock}, {at}, 2) AS bigint)" for at in (1, 4, 7))
+    fraction = f"try_cast(rpad(substr({clock}, 10), 6, '0') AS bigint)"
+    # A valid time is never null. Saying so saves parsing it twice, for a null test before a join.
+    return f"nvl((({hours} * 60 + {minutes}) * 60 + {seconds}) * {MICROS} + {fraction}, 0)"

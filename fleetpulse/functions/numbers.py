@@ -38,8 +38,13 @@ def is_plausible(metric: str) -> Column:
 
 
 def round_mean(value: str) -> Column:
-    """A mean as it is published: a double, rounded half up to two decimals."""
-    return F.expr(f"round({value}, 2)")
+    """A mean as it is published: a double, rounded half up to two decimals.
+
+    ``round`` goes by way of the decimal text, which is slow and matters only close to a half.
+    """
+    cents = f"{value} * 100"
+    is_clear = f"abs({value}) < 1e7 AND abs({cents} - rint({cents})) < 0.499"
+    return F.expr(f"if({is_clear}, bigint(rint({cents})) / 100, round({value}, 2))")
 
 
 def round_maximum(value: str) -> Column:

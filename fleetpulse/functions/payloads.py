@@ -2,7 +2,7 @@
 
 Nearly every payload is *plain*: the expected fields in the expected order, with no escapes, nulls
 or exponents. One pattern proves such a payload well-formed, and its fields are then cut out by
-position, at a third of the cost of parsing it. All other payloads go through the JSON parser.
+position, at a fraction of the cost of parsing it. All other payloads go through the JSON parser.
 """
 
 from collections.abc import Sequence
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from fleetpulse.layouts import KEY_COLUMNS, Layout
 
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
-_PLAIN_NUMBER = r"-?+(?:0|[1-9][0-9]{0,30}+)(?:\.[0-9]{1,30}+)?+"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*"'
+_PLAIN_NUMBER = r"-?(?:0|[1-9][0-9]{0,30})(?:\.[0-9]+)?"
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def to_payload(layout: Layout) -> Column:
@@ -24,52 +24,78 @@ def to_payload(layout: Layout) -> Column:
 
 def is_plain(payload: str, layout: Layout) -> Column:
     """Whether the payload is a plain message of the layout."""
-    fields = [f'"{name}": ?+{_PLAIN_STRING}' for name in KEY_COLUMNS]
-    fields += [f'"{name}": ?+{_PLAIN_NUMBER}' for name in layout.metrics]
-    return F.rlike(payload, F.lit(r"\A\{" + ", ?+".join(fields) + r"\}\z"))
+    fields = [f'"{name}": ?{_PLAIN_STRING}' for name in KEY_COLUMNS]
+    fields += [f'"{name}": ?{_PLAIN_NUMBER}' for name in layout.metrics]
+    return F.rlike(payload, F.lit(r"\A\{" + ", ?".join(fields) + r"\}\z"))
 
 
 def plain_key(payload: str, name: str) -> Column:
     """``ts`` or ``server_id`` of a plain payload. Each ends at the fourth quote of its field."""
     closing_quote = 4 * (KEY_COLUMNS.index(name) + 1)
-    return F.substring_index(F.substring_index(payload, '"', closing_quote), '"', -1)
+    return F.expr(f"""substring_index(substring_index({payload}, '"', {closing_quote}), '"', -1)""")
 
 
 def plain_metric(payload: str, layout: Layout, metric: str) -> Column:
     """A metric of a plain payload, found by counting colons from the end."""
     from_end = len(layout.metrics) - layout.metrics.index(metric)
-    rest = F.substring_index(payload, ":", -from_end)
-    return F.substring_index(rest, "}" if from_end == 1 else ",", 1).try_cast("double")
+    rest = f"substring_index({payload}, ':', -{from_end})"
+    terminator = "}" if from_end == 1 else ","
+    return F.expr(f"try_cast(substring_index({rest}, '{terminator}', 1) AS double)")
 
 
-def parse_payload(payload: str, names: Sequence[str]) -> Column:
-    """Parse any payload for ``object_fields``.
+def parse_payload(payload: str, topic: str, layouts: Sequence[Layout]) -> Column:
+    """Any payload of the layouts' topics as a struct of its keys, all metrics and ``fault``.
+
+    ``fault`` is null, ``not_json_object``, ``missing_field`` or ``bad_value``. The whole parser is
+    one expression. That keeps it out of the code that Spark generates for plain payloads, which
+    would otherwise grow too long for the JVM to compile.
+    """
+    values = {name: _string(f"fields.{name}") for name in KEY_COLUMNS}
+    absent = [f"fields.{name} IS NULL" for name in KEY_COLUMNS]
+    unusable = [f"{value} IS NULL" for value in values.values()]
+    for layout in layouts:
+        for metric in layout.metrics:
+            field, is_required = f"fields.{metric}", f"{topic} = '{layout.topic}'"
+            values[metric] = _number(field)
+            absent.append(f"{is_required} AND {field} IS NULL")
+            unusable.append(
+                f"{is_required} AND NOT is_variant_null({field}) AND {values[metric]} IS NULL"
+            )
+    values["fault"] = f"""CASE WHEN fields IS NULL THEN 'not_json_object'
+                               WHEN {" OR ".join(absent)} THEN 'missing_field'
+                               WHEN {" OR ".join(unusable)} THEN 'bad_value' END"""
+    result = ", ".join(f"{value} AS {name}" for name, value in values.items())
+    names = [name for name in values if name != "fault"]
+    return F.expr(_let("fields", _object_fields(payload, names), f"struct({result})"))
+
+
+def _object_fields(payload: str, names: Sequence[str]) -> str:
+    """The named fields of a payload; null unless it is exactly one standard JSON object.
 
     Fields are read as variants, which tell an absent field from a null and ``1`` from ``"1"``.
-    ``from_json`` ignores whatever follows the first value, so the payload is parsed as the first
-    element of an array whose end marker is only reached if nothing else is in the way.
+    ``from_json`` ignores whatever follows the first value. So the payload is parsed as the first
+    item of an array, whose second item, a hash of the payload, is reached only if nothing follows.
     """
-    fields = ", ".join(f"{name} variant" for name in (*names, "end_marker"))
-    wrapped = F.concat(F.lit("["), payload, F.lit(',{"end_marker":0}]'))
-    return F.from_json(wrapped, f"array<struct<{fields}>>", _STANDARD_JSON)
+    schema = ", ".join(f"{name} variant" for name in (*names, "end_marker"))
+    marker = f"string(xxhash64({payload}))"
+    wrapped = f"""concat('[', {payload}, ',{{"end_marker":', {marker}, '}}]')"""
+    items = f"from_json({wrapped}, 'array<struct<{schema}>>', {_STANDARD_JSON})"
+    is_alone = f"size(items) = 2 AND string(get(items, 1).end_marker) = {marker}"
+    return _let("items", items, f"if({is_alone}, get(items, 0), NULL)")
 
 
-def object_fields(parsed: str) -> Column:
-    """The fields of a parsed payload; null unless it was exactly one standard JSON object."""
-    return F.expr(
-        f"if(size({parsed}) = 2 AND get({parsed}, 1).end_marker IS NOT NULL, {parsed}[0], NULL)"
-    )
+def _let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``. The value is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def json_string(field: str) -> Column:
+def _string(field: str) -> str:
     """The field's text if it is a JSON string, else null."""
-    return F.expr(f"if(schema_of_variant({field}) = 'STRING', string({field}), NULL)")
+    return f"if(schema_of_variant({field}) = 'STRING', string({field}), NULL)"
 
 
-def json_number(field: str) -> Column:
+def _number(field: str) -> str:
     """The field's value if it is a JSON number that is finite as a double, else null."""
     number = f"try_cast({field} AS double)"
-    return F.expr(
-        f"""CASE WHEN schema_of_variant({field}) NOT IN ('STRING', 'BOOLEAN')
-                  AND abs({number}) < double('inf') THEN {number} END"""
-    )
+    is_number = f"schema_of_variant({field}) NOT IN ('STRING', 'BOOLEAN')"
+    return f"if({is_number} AND abs({number}) < double('inf'), {number}, NULL)"

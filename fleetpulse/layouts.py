@@ -12,9 +12,8 @@ DATASET_COLUMNS = KEY_COLUMNS + METRICS
 DATASET_SCHEMA = ", ".join(f"{name} string" for name in DATASET_COLUMNS)
 
 POSITION_COLUMNS = ("topic", "partition_id", "msg_offset")
-MESSAGE_SCHEMA = (
-    "topic string, partition_id bigint, msg_offset bigint, broker_ts timestamp, payload string"
-)
+POSITION_SCHEMA = "topic string, partition_id bigint, msg_offset bigint"
+MESSAGE_SCHEMA = f"{POSITION_SCHEMA}, broker_ts timestamp, payload string"
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.config import AlertJob
+from fleetpulse.functions.clock import seconds_between, shift_time
 from fleetpulse.functions.labels import NO_ALERT, count_labels
 from fleetpulse.operators.alerts import with_clock_bounds
 from fleetpulse.operators.sharing import shared
@@ -33,8 +34,7 @@ def episodes(alerts: DataFrame, job: AlertJob) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("server_id", "alert").orderBy("window_start"))
     peaks = {f"peak_{signal.layout.name}": signal.column for signal in job.signals.values()}
     return (
-        shared(alerts)
-        .where(F.col("alert") != NO_ALERT)
+        _alerting(alerts)
         .withColumn("run", F.unix_seconds("window_start") - place.cast("bigint") * job.window.slide)
         .groupBy("server_id", "alert", "run")
         .agg(
@@ -47,6 +47,33 @@ def episodes(alerts: DataFrame, job: AlertJob) -> DataFrame:
     )
 
 
+def pages(alerts: DataFrame, min_windows: int = 6, quiet_seconds: int = 120) -> DataFrame:
+    """The pages that the alerts would cause if blips were ignored and flapping were bridged.
+
+    A server's trouble lasts until ``quiet_seconds`` have passed after an alerting window without
+    the start of another. It is ``paged_at`` the end of its ``min_windows``-th alerting window, if
+    it gets that far.
+    """
+    by_time = Window.partitionBy("server_id").orderBy("window_start")
+    in_trouble = Window.partitionBy("server_id", "trouble").orderBy("window_start")
+    is_new = seconds_between("previous_end", "window_start") >= quiet_seconds
+    return (
+        _alerting(alerts)
+        .withColumn("previous_end", F.lag("window_end").over(by_time))
+        .withColumn("trouble", F.count_if(is_new).over(by_time))
+        .withColumn("place", F.row_number().over(in_trouble))
+        .groupBy("server_id", "trouble")
+        .agg(
+            F.expr("min(window_start) AS trouble_start"),
+            F.expr(f"min(window_end) FILTER (WHERE place >= {min_windows}) AS paged_at"),
+            shift_time("max(window_end)", quiet_seconds).alias("resolved_at"),
+            F.expr("count(*) AS windows"),
+        )
+        .where("paged_at IS NOT NULL")
+        .drop("trouble")
+    )
+
+
 def summary_by_server(alerts: DataFrame, job: AlertJob, names: tuple[str, str, str]) -> DataFrame:
     """Per server, its windows by label, its share of alerting windows and its rank in the fleet.
 
@@ -108,3 +135,7 @@ def label_changes(alerts: DataFrame) -> DataFrame:
         .where("alert != previous_alert")
         .select("server_id", "window_start", "previous_alert", "alert", kind.alias("change_kind"))
     )
+
+
+def _alerting(alerts: DataFrame) -> DataFrame:
+    return shared(alerts, "server_id").where(F.col("alert") != NO_ALERT)

@@ -1,15 +1,21 @@
-"""The alert computation: pair two metrics, total them per sliding window, label each window."""
+"""The alert computation: pair two metrics, total them per sliding window, label each window.
+
+Readings become totals per moment, then per pane, then per window. Each step aggregates before it
+shuffles, so neither a busy server nor a storm of retries piles up in one task.
+"""
+
+from datetime import time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.config import EARLIEST_PAIR, AlertJob
-from fleetpulse.functions.clock import clock_text, shift_time
+from fleetpulse.config import EARLIEST_PAIR, AlertJob, SlidingWindow
+from fleetpulse.functions.clock import clock_reached, clock_text, shift_time
 from fleetpulse.functions.labels import alert_label
 from fleetpulse.functions.numbers import round_maximum, round_mean, two_decimals_text
-from fleetpulse.operators.pairing import both_sides, moment_totals, pair_totals
+from fleetpulse.operators.pairing import paired
 from fleetpulse.operators.sharing import shared
-from fleetpulse.operators.totals import scattered_window_totals
+from fleetpulse.operators.totals import pane_totals, windows_from_panes
 
 PUBLISHED_TYPES = {"avg": "double", "max": "decimal(10,2)"}
 
@@ -23,35 +29,49 @@ def alert_windows(
     With ``deduplicate``, rows that agree in server, time and reading count once.
     """
     pairs = paired(first, second, job, deduplicate=deduplicate)
-    return label_windows(drop_leading(pair_windows(pairs, job), job), job)
+    return alerts_from_panes(pair_panes(pairs, job.window), job)
 
 
-def paired(
-    first: DataFrame, second: DataFrame, job: AlertJob, *, deduplicate: bool = False
-) -> DataFrame:
-    """The totals over each moment's pairs of readings."""
-    sides = both_sides(first, second, job)
-    return pair_totals(moment_totals(sides.distinct() if deduplicate else sides, job), job)
+def alert_report(first: DataFrame, second: DataFrame, job: AlertJob) -> DataFrame:
+    """The rows of an alert file: text only, sorted by server and by the start as it is shown."""
+    panes = pair_panes(paired(first, second, job), job.window)
+    alerts = alerts_from_panes(panes, job, in_server_order=True)
+    ordered = with_clock_bounds(alerts).orderBy("server_id", "window_start")
+    return ordered.withColumns({name: two_decimals_text(name) for name in job.value_columns})
+
+
+def pair_panes(pairs: DataFrame, *windows: SlidingWindow) -> DataFrame:
+    """Pair totals per server and pane. ``time_min`` is the time of the pane's first pair."""
+    timed = pairs.drop("pair_count").withColumn("time_min", F.col("sample_time"))
+    return pane_totals(timed, *windows)
 
 
 def pair_windows(pairs: DataFrame, job: AlertJob) -> DataFrame:
     """Pair totals per server and window. ``time_min`` is the time of the window's first pair."""
-    timed = pairs.drop("pair_count").withColumn("time_min", F.col("sample_time"))
-    return scattered_window_totals(timed, job.window)
+    return windows_from_panes(pair_panes(pairs, job.window), job.window)
 
 
-def drop_leading(windows: DataFrame, job: AlertJob) -> DataFrame:
+def alerts_from_panes(
+    panes: DataFrame, job: AlertJob, *, in_server_order: bool = False
+) -> DataFrame:
+    """The job's labelled windows, from ``pair_panes``."""
+    if job.first_window == EARLIEST_PAIR:
+        panes = shared(panes)
+    windows = windows_from_panes(panes, job.window, in_server_order=in_server_order)
+    return label_windows(drop_leading(windows, job, panes), job)
+
+
+def drop_leading(windows: DataFrame, job: AlertJob, totals: DataFrame) -> DataFrame:
     """Leave out the windows before the job's ``first_window``. Trailing partial windows stay.
 
-    The earliest pair is that of the whole fleet. If it lies between two window starts, it is
-    itself in no window that is kept.
+    The earliest pair is the least ``time_min`` in ``totals``, over the whole fleet. If it lies
+    between two window starts, it is itself in no window that is kept.
     """
     if job.first_window is None:
         return windows
     if job.first_window == EARLIEST_PAIR:
-        windows = shared(windows)
-        return windows.where(F.col("window_start") >= windows.agg(F.min("time_min")).scalar())
-    return windows.where(clock_text("window_start") >= job.first_window)
+        return windows.where(F.col("window_start") >= totals.agg(F.min("time_min")).scalar())
+    return windows.where(clock_reached("window_start", time.fromisoformat(job.first_window)))
 
 
 def raw_value(job: AlertJob, side: str) -> str:
@@ -80,6 +100,12 @@ def alert_columns(job: AlertJob) -> list[str]:
     return ["server_id", "window_start", "window_end", *job.value_columns, "alert"]
 
 
+def alert_schema(job: AlertJob) -> str:
+    """The columns of the job's result with their types."""
+    values = ", ".join(f"{name} {PUBLISHED_TYPES[job.statistic]}" for name in job.value_columns)
+    return f"server_id string, window_start timestamp, window_end timestamp, {values}, alert string"
+
+
 def label_windows(windows: DataFrame, job: AlertJob) -> DataFrame:
     """Window totals as the job's result."""
     return with_labels(windows, job).select(*alert_columns(job))
@@ -88,9 +114,3 @@ def label_windows(windows: DataFrame, job: AlertJob) -> DataFrame:
 def with_clock_bounds(alerts: DataFrame) -> DataFrame:
     """Show the window bounds as ``HH:mm:ss``."""
     return alerts.withColumns({name: clock_text(name) for name in ("window_start", "window_end")})
-
-
-def as_report(alerts: DataFrame, job: AlertJob) -> DataFrame:
-    """The rows of an alert file: text only, sorted by server and by the start as it is shown."""
-    ordered = with_clock_bounds(alerts).orderBy("server_id", "window_start")
-    return ordered.withColumns({name: two_decimals_text(name) for name in job.value_columns})

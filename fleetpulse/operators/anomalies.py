@@ -1,11 +1,11 @@
 """Readings that are unusual for their own server, whatever the fixed thresholds say."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import MICROS, floor_time
 from fleetpulse.layouts import METRICS
-from fleetpulse.operators.lookup import GroupLookup
+from fleetpulse.operators.lookup import GroupLookup, repeat_rows
 from fleetpulse.operators.readings import MOMENT, plausible
 from fleetpulse.operators.sharing import shared, union_all
 from fleetpulse.operators.totals import merge_totals
@@ -24,76 +24,53 @@ def baseline_anomalies(
     """The plausible readings that depart sharply from the server's preceding ``lookback`` seconds.
 
     ``score`` is the distance from the baseline's mean in sample standard deviations, which are
-    taken to be at least 1. Simultaneous readings are not part of a baseline.
+    taken to be at least 1. Simultaneous readings are not part of a baseline. A task handles
+    ``cell_seconds`` of a server at a time, and equal readings as one row.
     """
-    value = f"double({metric})"
-    units = plausible(readings, metric).selectExpr(
-        *MOMENT,
-        "1L AS value_count",
-        f"{value} AS value_sum",
-        f"{value} * {value} AS square_sum",
-        f"{metric} AS value_min",
-        f"{metric} AS value_max",
-    )
+    distinct = plausible(readings, metric).groupBy(*MOMENT, metric).agg(F.expr("count(*) copies"))
     variance = "try_divide(square_sum - value_sum * baseline_mean, value_count - 1)"
-
-    def score(reading: str) -> str:
-        return f"(double({reading}) - baseline_mean) / spread"
-
-    suspects = (
-        _trailing_sums(merge_totals(units, *MOMENT), lookback, cell_seconds)
-        .withColumn("baseline_mean", F.expr("try_divide(value_sum, value_count)"))
-        .withColumn("spread", F.expr(f"sqrt(greatest({variance}, 1))"))
-        .where(f"value_count >= {min_readings}")
-        .where(f"{score('value_max')} > {max_score} OR {score('value_min')} < -{max_score}")
-    )
-    return (
-        plausible(readings, metric)
-        .join(suspects, list(MOMENT))
-        .selectExpr(
-            *MOMENT,
-            metric,
-            "value_count AS baseline_readings",
-            "baseline_mean",
-            f"{score(metric)} AS score",
-        )
-        .where(f"abs(score) > {max_score}")
+    scored = _with_trailing_sums(distinct, metric, lookback, cell_seconds).selectExpr(
+        *distinct.columns,
+        "value_count AS baseline_readings",
+        "try_divide(value_sum, value_count) AS baseline_mean",
+        f"(double({metric}) - baseline_mean) / sqrt(greatest({variance}, 1)) AS score",
     )
+    is_anomaly = f"baseline_readings >= {min_readings} AND abs(score) > {max_score}"
+    return repeat_rows(scored.where(is_anomaly), "copies")
 
 
-def _trailing_sums(moments: DataFrame, lookback: int, cell_seconds: int) -> DataFrame:
-    """Replace each moment's ``_SUMS`` by those of the ``lookback`` seconds before it.
+def _with_trailing_sums(
+    distinct: DataFrame, metric: str, lookback: int, cell_seconds: int
+) -> DataFrame:
+    """Add the ``_SUMS`` over the server's readings of the ``lookback`` seconds before each row.
 
     A sliding frame would be summed anew for every row, and would hold a server in one task. So time
-    is cut into cells. A baseline is the start of the moment's own cell, some whole cells, and the
-    rest of the cell one lookback earlier. All three are sent to the moment's cell, where two
-    running sums give every baseline.
+    is cut into cells, each kept like a ledger: it opens with the totals of the cells of one
+    lookback before it, a reading enters at its own time, and it leaves one lookback later.
     """
     if lookback % cell_seconds:
         raise ValueError(f"a lookback of {lookback} s is not a multiple of {cell_seconds} s")
+    value = F.col(metric).cast("double")
+
+    def sums(count: Column) -> dict[str, Column]:
+        return dict(zip(_SUMS, (count, count * value, count * value * value)))
+
     placed = (
-        shared(moments)
+        shared(distinct)
         .withColumn("cell", F.unix_seconds(floor_time("sample_time", cell_seconds)))
         .withColumn("offset", F.expr(f"unix_micros(sample_time) - cell * {MICROS}"))
     )
-    cell_totals = merge_totals(placed.select("server_id", "cell", *_SUMS), "server_id", "cell")
-    between = F.lit(list(range(cell_seconds, lookback, cell_seconds))).cast("array<int>")
-    parts = union_all(
-        [
-            placed.withColumn("age", F.explode(F.lit([0, lookback]))),
-            cell_totals.select("*", F.lit(-1).alias("offset"), F.explode(between).alias("age")),
-        ]
-    ).withColumn("cell", F.expr("cell + age"))
-
-    cell = Window.partitionBy("server_id", "cell")
-    before = cell.orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
-    from_here = cell.orderBy(F.desc("offset"))
-    sums = {
-        name: F.coalesce(F.expr(f"sum(if(age < {lookback}, {name}, 0))").over(before), F.lit(0))
-        + F.expr(f"sum(if(age = {lookback}, {name}, 0))").over(from_here)
-        for name in _SUMS
-    }
-    return parts.withColumns(sums).where("age = 0").select(*moments.columns)
+    entering_and_leaving = placed.withColumn("age", F.explode(F.lit([0, lookback]))).withColumns(
+        sums(F.expr("if(age = 0, copies, -copies)"))
+    )
+    cell_totals = merge_totals(placed.withColumns(sums(F.col("copies"))), "server_id", "cell")
+    ages = f"explode(sequence({cell_seconds}, {lookback}, {cell_seconds})) AS age"
+    openings = cell_totals.selectExpr("*", "-1 AS offset", ages)
+
+    ledger = union_all([entering_and_leaving, openings]).withColumn("cell", F.expr("cell + age"))
+    in_cell = Window.partitionBy("server_id", "cell").orderBy("offset")
+    before = in_cell.rangeBetween(Window.unboundedPreceding, -1)
+    return ledger.withColumns({name: F.sum(name).over(before) for name in _SUMS}).where("age = 0")
 
 
 def multivariate_anomalies(
@@ -120,7 +97,8 @@ def multivariate_anomalies(
         entry = f"sqrt(greatest({rest}, 0) + {ridge})" if i == j else f"({rest}) / l{j}{j}"
         factor.append(f"{entry} AS l{i}{j}")
     means = [f"mean{place}" for place in range(size)]
-    models = GroupLookup(moments.selectExpr("server_id", "group_rows", *means, *factor), "server_id")
+    factored = moments.selectExpr("server_id", "group_rows", *means, *factor)
+    models = GroupLookup(factored, "server_id")
 
     solution = []
     for i, name in enumerate(METRICS):

@@ -1,7 +1,7 @@
 """Long-term figures for dashboards and capacity planning."""
 
 from collections.abc import Sequence
-from datetime import date, time
+from datetime import date
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetpulse.config import DEFAULT_DAY
 from fleetpulse.functions.clock import HOUR, MICROS, MINUTE, floor_time, instant, utc
 from fleetpulse.layouts import METRICS
+from fleetpulse.operators.lookup import ARRAY_LIMIT, split_busy
 from fleetpulse.operators.quantiles import exact_percentiles
 from fleetpulse.operators.readings import plausible
 from fleetpulse.operators.sharing import shared
@@ -53,17 +54,30 @@ def rollups(values: DataFrame) -> DataFrame:
     )
 
 
-def percentiles_by_server(values: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
-    """Per server and ``metric``, exact percentiles ``p50``, ``p95``, ... without interpolation."""
+def percentiles_by_server(
+    values: DataFrame, percents: Sequence[int] = (50, 95, 99), array_limit: int = ARRAY_LIMIT
+) -> DataFrame:
+    """Per server and ``metric``, exact percentiles ``p50``, ``p95``, ... without interpolation.
+
+    A server with at most ``array_limit`` values is shuffled once and sorted as an array. A busier
+    one is counted by value and stays spread over the cluster.
+    """
     keys = ["server_id", "metric"]
-    return (
-        exact_percentiles(values, keys, percents)
-        .groupBy(*keys)
-        .agg(
-            F.expr("max(total) AS readings"),
-            *(F.expr(f"max(value) FILTER (WHERE percent = {p}) AS p{p}") for p in percents),
-        )
+    ordinary, busy = split_busy(values, "server_id", array_limit)
+    picks = [f"element_at(sorted, int(({p} * readings + 99) div 100)) AS p{p}" for p in percents]
+    from_arrays = (
+        ordinary.groupBy(*keys)
+        .agg(F.expr("count(*) AS readings"), F.expr("sort_array(collect_list(value)) AS sorted"))
+        .selectExpr(*keys, "readings", *picks)
+    )
+    if busy is None:
+        return from_arrays
+    from_counts = (
+        exact_percentiles(busy, keys, percents)
+        .groupBy(*keys, F.col("total").alias("readings"))
+        .agg(*(F.expr(f"max(value) FILTER (WHERE percent = {p}) AS p{p}") for p in percents))
     )
+    return from_arrays.unionByName(from_counts)
 
 
 def correlations(records: DataFrame, min_records: int = 3) -> DataFrame:
@@ -71,12 +85,13 @@ def correlations(records: DataFrame, min_records: int = 3) -> DataFrame:
     spreads = [f"if(min({m}) < max({m}), stddev_pop({m}), 0) AS {m}_spread" for m in METRICS]
     pairs = list(combinations(METRICS, 2))
     covariances = [f"covar_pop({a}, {b}) AS {a}_{b}" for a, b in pairs]
-    rows = ", ".join(f"'{a}', '{b}', try_divide({a}_{b}, {a}_spread * {b}_spread)" for a, b in pairs)
+    rows = [f"'{a}', '{b}', try_divide({a}_{b}, {a}_spread * {b}_spread)" for a, b in pairs]
+    per_pair = f"stack({len(rows)}, {', '.join(rows)}) AS (metric_a, metric_b, r)"
     return (
         records.groupBy("server_id")
         .agg(*map(F.expr, ["count(*) AS samples", *spreads, *covariances]))
         .where(f"samples >= {min_records}")
-        .selectExpr("server_id", "samples", f"stack({len(pairs)}, {rows}) AS (metric_a, metric_b, r)")
+        .selectExpr("server_id", "samples", per_pair)
         .selectExpr(
             "server_id", "metric_a", "metric_b", "samples", "if(abs(r) > 1, sign(r), r) correlation"
         )
@@ -94,12 +109,12 @@ def growth_trend(
     # A third time lies strictly between the first and the last, so there is one exactly if the sum
     # of (t - first) * (last - t) is positive. Expanded, that needs no shuffle of distinct times.
     first, last = (f"cast({bound}(t) AS decimal(18,0))" for bound in ("min", "max"))
-    has_third = f"({first} + {last}) * sum(exact) > sum(exact * exact) + {first} * {last} * count(*)"
+    inside = f"({first} + {last}) * sum(exact) - sum(exact * exact) - {first} * {last} * count(*)"
     slope = f"try_divide(covar_pop(t, value), var_pop(t)) * {HOUR * MICROS}"
     remaining = f"""CASE WHEN fitted_last > {limit}D THEN 0D
                          WHEN slope_per_hour > {_LEAST_GROWTH}D
                          THEN ({limit}D - fitted_last) / slope_per_hour END"""
-    elapsed = F.unix_micros("sample_time") - F.unix_micros(instant(utc(day, time())))
+    elapsed = F.unix_micros("sample_time") - F.unix_micros(instant(utc(day)))
     return (
         plausible(readings, metric)
         .withColumn("t", elapsed)
@@ -107,7 +122,7 @@ def growth_trend(
         .groupBy("server_id")
         .agg(
             F.expr("count(*) AS readings"),
-            F.expr(f"{has_third} AS has_third_time"),
+            F.expr(f"{inside} > 0 AS has_third_time"),
             F.expr(f"if(min(value) = max(value), 0, {slope}) AS slope_per_hour"),
             F.expr("avg(value) AS mean"),
             F.expr(f"(max(t) - avg(t)) / {HOUR * MICROS} AS hours_to_last"),

@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.numbers import is_finite
-from fleetpulse.operators.lookup import GroupLookup
+from fleetpulse.operators.lookup import ARRAY_LIMIT, GroupLookup, split_busy
 from fleetpulse.operators.sharing import shared, union_all
 from fleetpulse.sources.scratch import checkpoint
 
-ARRAY_LIMIT = 500_000
-
 
 def clipped_baselines(
     readings: DataFrame,
@@ -25,23 +23,14 @@ def clipped_baselines(
     Each pass drops the readings more than ``deviations`` sample standard deviations from the mean
     of those that remain, until none is dropped or ``max_rounds`` passes have dropped some.
 
-    A server with at most ``array_limit`` readings is shuffled once and clipped as an array. A busier
-    one stays spread over the cluster and is aggregated once per pass.
+    A server with at most ``array_limit`` readings is shuffled once and clipped as an array. A
+    busier one stays spread over the cluster and is aggregated once per pass.
     """
     values = readings.where(is_finite(metric)).selectExpr("server_id", f"double({metric}) AS value")
-    sizes = GroupLookup(
-        values.groupBy("server_id").agg(F.expr("count(*) AS group_rows")),
-        "server_id",
-        busy=F.expr(f"count_if(group_rows > {array_limit})"),
-    )
-    if sizes.measured["busy"]:
-        ordinary = sizes.attach(values, f"group_rows <= {array_limit}")
-        busy = sizes.attach(values, f"group_rows > {array_limit}")
-        clipped = _clip_arrays(ordinary, deviations, max_rounds).unionByName(
-            _clip_by_aggregation(busy, deviations, max_rounds)
-        )
-    else:
-        clipped = _clip_arrays(values, deviations, max_rounds)
+    ordinary, busy = split_busy(values, "server_id", array_limit)
+    clipped = _clip_arrays(ordinary, deviations, max_rounds)
+    if busy is not None:
+        clipped = clipped.unionByName(_clip_by_aggregation(busy, deviations, max_rounds))
     return clipped.selectExpr(
         "server_id",
         "readings",
@@ -74,7 +63,8 @@ def _clip_arrays(values: DataFrame, deviations: float, max_rounds: int) -> DataF
             def is_near(value: Column) -> Column:
                 return F.abs(value - mean) <= deviation * deviations
 
-            clipped = F.struct(F.filter(state.kept, is_near).alias("kept"), (done + 1).alias("rounds"))
+            near = F.filter(state.kept, is_near)
+            clipped = F.struct(near.alias("kept"), (done + 1).alias("rounds"))
             return F.when(F.forall(state.kept, is_near), state).otherwise(clipped)
 
         # Once a pass has dropped nothing, "rounds" falls behind and the later passes are skipped.

@@ -71,7 +71,7 @@ def _centroids(points: DataFrame, keys: list[Column]) -> DataFrame:
 
 
 def _condense(points: DataFrame, least: int, most: int) -> np.ndarray:
-    """Rows of weight and position: the distinct points if they are few, else the cells of a grid."""
+    """Rows of weight and position: the distinct points if they are few, else grid cells."""
     cells = _centroids(points, [F.col(axis) for axis in _AXES]).take(most + 1)
     if len(cells) > most:
         width = 0.125

@@ -12,22 +12,24 @@ from pyspark.sql import functions as F
 from fleetpulse.config import AlertJob
 from fleetpulse.functions.numbers import finite
 from fleetpulse.layouts import Layout
-from fleetpulse.operators.alerts import paired
-from fleetpulse.operators.pairing import both_sides, moment_totals
+from fleetpulse.operators.pairing import both_sides, moment_totals, paired
 from fleetpulse.operators.readings import MOMENT
 from fleetpulse.operators.sharing import shared, union_all
-from fleetpulse.operators.totals import merge_totals, scattered_window_totals
+from fleetpulse.operators.totals import merge_totals, pane_totals, windows_from_panes
 
 
 def run_summary(first: DataFrame, second: DataFrame, job: AlertJob) -> DataFrame:
     """One row with the job's pairs, servers, time span and windows before any are dropped."""
-    pairs = shared(paired(first, second, job).select(*MOMENT, "pair_count"))
-    windows = scattered_window_totals(pairs, job.window).groupBy().count()
-    summary = pairs.agg(
+    pairs = paired(first, second, job).selectExpr(
+        *MOMENT, "pair_count", "sample_time AS time_min", "sample_time AS time_max"
+    )
+    panes = shared(pane_totals(pairs, job.window))
+    windows = windows_from_panes(panes, job.window).groupBy().count()
+    summary = panes.agg(
         F.expr("nvl(sum(pair_count), 0) AS pairs"),
         F.expr("count(DISTINCT server_id) AS servers"),
-        F.expr("min(sample_time) AS first_ts"),
-        F.expr("max(sample_time) AS last_ts"),
+        F.expr("min(time_min) AS first_ts"),
+        F.expr("max(time_max) AS last_ts"),
     )
     return summary.select(
         F.lit(job.name).alias("job"), "*", windows.scalar().alias("server_windows")
@@ -103,7 +105,7 @@ def reassemble(tables: Mapping[Layout, DataFrame]) -> DataFrame:
 
 
 def reconcile(sent: DataFrame, tables: Mapping[Layout, DataFrame]) -> DataFrame:
-    """Per layout and server, the readings ``matched``, ``lost`` in landing and landed in ``surplus``.
+    """Per layout and server, the readings ``matched``, ``lost`` and landed in ``surplus``.
 
     ``sent`` holds the readings of the topics. Only the overlap counts: from a topic's earliest
     reading to its table's latest. Those bounds are one row per layout and are applied before the
@@ -134,3 +136,28 @@ def reconcile(sent: DataFrame, tables: Mapping[Layout, DataFrame]) -> DataFrame:
             F.expr("sum(greatest(landed_count - sent_count, 0)) AS surplus"),
         )
     )
+
+
+def id_aliases(readings: DataFrame) -> DataFrame:
+    """The ids that differ only in case or surrounding spaces from a more common ``usual_id``.
+
+    Ids compare exactly, so each alias splits a server's windows in two. Of equally common spellings
+    the first in order is the usual one.
+    """
+    spellings = shared(
+        readings.groupBy("server_id")
+        .agg(
+            F.expr("count(*) AS alias_rows"),
+            F.expr("min(sample_time) AS first_seen"),
+            F.expr("max(sample_time) AS last_seen"),
+        )
+        .withColumn("plain_id", F.expr("lower(trim(server_id))"))
+    )
+    usual = spellings.groupBy("plain_id").agg(
+        F.expr("min_by(server_id, struct(-alias_rows, server_id)) AS usual_id")
+    )
+    return (
+        spellings.join(usual, "plain_id")
+        .where("server_id != usual_id")
+        .select("server_id", "usual_id", "alias_rows", "first_seen", "last_seen")
+    )

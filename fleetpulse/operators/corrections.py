@@ -18,23 +18,15 @@ def newest_per_moment(sent: DataFrame, metric: str) -> DataFrame:
     return sent.groupBy(*MOMENT).agg(F.max_by(metric, F.struct(*ARRIVAL_ORDER)).alias(metric))
 
 
-def upsert(stored: DataFrame, corrections: DataFrame, metric: str, merge: str) -> DataFrame:
+def upsert(stored: DataFrame, corrections: DataFrame, metric: str) -> DataFrame:
     """Replace or insert the corrected readings. Both inputs have one row per moment.
 
-    A corrected row records the name of the merge in ``merged_by``, and in ``change_kind`` whether
-    it was ``inserted``, ``updated`` or left ``unchanged``. Other rows keep what they had recorded.
+    ``change_kind`` says whether a row was ``inserted``, ``updated`` or left ``unchanged``.
     """
-    old = stored.withColumn("was_stored", F.lit(True))
+    old = stored.selectExpr(*MOMENT, metric, "true AS was_stored")
     new = corrections.selectExpr(*MOMENT, f"{metric} AS correction", "true AS is_corrected")
-    corrected = F.col("is_corrected")
     kind = f"""CASE WHEN was_stored IS NULL THEN 'inserted'
-                    WHEN correction <=> {metric} THEN 'unchanged'
-                    ELSE 'updated' END"""
-    replacements = {metric: F.col("correction"), "change_kind": F.expr(kind), "merged_by": merge}
-    return old.join(new, list(MOMENT), "full").select(
-        *MOMENT,
-        *(
-            F.when(corrected, value).otherwise(F.col(name)).alias(name)
-            for name, value in replacements.items()
-        ),
-    )
+                    WHEN is_corrected AND correction IS DISTINCT FROM {metric} THEN 'updated'
+                    ELSE 'unchanged' END AS change_kind"""
+    value = f"if(is_corrected, correction, {metric}) AS {metric}"
+    return old.join(new, list(MOMENT), "full").selectExpr(*MOMENT, value, kind)

@@ -121,12 +121,13 @@ def scan_raw_tables(lines: DataFrame) -> Scan:
             texts[f"{metric}_text"] = F.when(in_layout, cell_text("cells", place))
             numbers[metric] = parse_number(f"{metric}_text", layout.number_type)
     unreadable = (F.expr(f"{name}_text IS NOT NULL AND {name} IS NULL") for name in METRICS)
+    status = _status(reduce(or_, unreadable))
     rows = (
         _with_cells(files.attach(lines, "accepted").where(_IS_DATA))
         .withColumns(texts)
         .withColumns(numbers)
         .withColumns({name: finite(name) for name in METRICS})
-        .select("file_path", "line_no", "layout", *DATASET_COLUMNS, _status(reduce(or_, unreadable)))
+        .select("file_path", "line_no", "layout", *DATASET_COLUMNS, status)
     )
     return _scan(rows, files)
 

@@ -19,7 +19,7 @@ from fleetpulse.sources.scratch import checkpoint
 def flood_onsets(
     net: DataFrame, threshold: float = NET_DISK.first.threshold, quiet_seconds: int = 30
 ) -> DataFrame:
-    """Each ``onset_time`` at which a server's ``net_in`` exceeds the threshold after a quiet spell."""
+    """Each ``onset_time`` at which a server's ``net_in`` is too high after a quiet spell."""
     flooded = net.where(is_finite("net_in") & exceeds("net_in", threshold))
     return resumptions(flooded, quiet_seconds).selectExpr("server_id", "sample_time AS onset_time")
 
@@ -80,7 +80,9 @@ def target_groups(onsets: DataFrame, run_length: int = 3, resolution: int = 10)
 def traffic_balance(net: DataFrame, window: SlidingWindow = SlidingWindow()) -> DataFrame:
     """Per server and window, incoming against outgoing traffic. A flood is one-sided."""
     usable = is_finite("net_in") & is_finite("net_out") & F.expr("net_in >= 0 AND net_out >= 0")
-    units = net.where(usable).selectExpr(*MOMENT, "1L row_count", "net_in in_sum", "net_out out_sum")
+    units = net.where(usable).selectExpr(
+        *MOMENT, "1L AS row_count", "net_in AS in_sum", "net_out AS out_sum"
+    )
     return window_totals(units, window).selectExpr(
         "server_id",
         "window_start",

@@ -73,9 +73,8 @@ def incident_origins(
     ranking = burst.orderBy(F.desc("score"), "onset_time", "server_id", "resource")
     return (
         candidates.join(F.broadcast(resources), ["burst_start", "resource"])
-        .withColumns(
-            {"earliness": F.pow(0.5, delay / window.size), "spread": F.expr("spells / burst_spells")}
-        )
+        .withColumn("earliness", F.pow(0.5, delay / window.size))
+        .withColumn("spread", F.expr("spells / burst_spells"))
         .withColumn("score", F.expr(score))
         .withColumn("place", F.row_number().over(ranking))
         .where(f"place <= {places}")
@@ -95,7 +94,7 @@ def incident_origins(
 
 
 def _resource_windows(pairs: DataFrame, job: AlertJob) -> DataFrame:
-    """Per server and window, the ``breaches`` behind its alert, each with its first high reading."""
+    """Per server and window, the ``breaches`` behind its alert with their first high reading."""
     first_high = {
         f"{side}_high_min": F.when(
             exceeds(raw_value(job, side), signal.threshold), F.col("sample_time")
@@ -115,7 +114,10 @@ def _resource_windows(pairs: DataFrame, job: AlertJob) -> DataFrame:
         for side, signal in job.signals.items()
     ]
     return with_labels(pair_windows(pairs.withColumns(first_high), job), job).select(
-        F.lit(job.name).alias("job"), "server_id", "window_start", F.array(*breaches).alias("breaches")
+        F.lit(job.name).alias("job"),
+        "server_id",
+        "window_start",
+        F.array(*breaches).alias("breaches"),
     )
 
 
@@ -134,7 +136,10 @@ def _spells(windows: DataFrame, window: SlidingWindow) -> DataFrame:
         )
         # Windows overlap, so a label that flickers can give two runs from one high reading.
         .groupBy("server_id", "resource", "onset_time")
-        .agg(F.expr("max(peak) AS peak"), F.expr("1 - try_divide(max(threshold), max(peak)) severity"))
+        .agg(
+            F.expr("max(peak) AS peak"),
+            F.expr("1 - try_divide(max(threshold), max(peak)) AS severity"),
+        )
         .withColumn("rarity", 1 / F.count("*").over(series))
     )
 
@@ -142,7 +147,7 @@ def _spells(windows: DataFrame, window: SlidingWindow) -> DataFrame:
 def _bursts(
     windows: DataFrame, spells: DataFrame, window: SlidingWindow, min_servers: int, surprise: float
 ) -> DataFrame:
-    """``burst_start`` and ``burst_end``. A burst reaches one window back, to catch a lone origin."""
+    """``burst_start`` and ``burst_end``. A burst reaches one window back, for a lone origin."""
     reporting = windows.groupBy("window_start", "job").agg(F.expr("count(*) AS reporting"))
     beginning = (
         spells.groupBy(time_window("onset_time", window))

@@ -1,4 +1,4 @@
-"""Giving rows the values of their group, when one group may hold a large share of all rows."""
+"""Working with groups of which one may hold a large share of all rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ BROADCAST_BYTES = 32 << 20
 # A group is hot if it holds more than one in this many rows, so fewer than this many can be hot.
 _HOT_SHARE = 10_000
 
+# The most values of one group that are ever put in one array.
+ARRAY_LIMIT = 500_000
+
 
 class GroupLookup:
     """A table with one row per group, computed once and measured.
@@ -57,3 +60,23 @@ class GroupLookup:
         )
         joined = salted_rows.join(salted_groups, [self._key, "salt"])
         return joined.drop("salt", "copies", "group_rows")
+
+
+def split_busy(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that have at most ``limit``, and the other rows if there are any."""
+    sizes = GroupLookup(
+        rows.groupBy(key).agg(F.expr("count(*) AS group_rows")),
+        key,
+        busy=F.expr(f"count_if(group_rows > {limit})"),
+    )
+    if not sizes.measured["busy"]:
+        return rows, None
+    return sizes.attach(rows, f"group_rows <= {limit}"), sizes.attach(rows, f"group_rows > {limit}")
+
+
+def repeat_rows(rows: DataFrame, copies: str, portion: int = ARRAY_LIMIT) -> DataFrame:
+    """Each row as often as its column ``copies`` says. Many copies are dealt out among tasks."""
+    portions = rows.withColumn("done", F.expr(f"explode(sequence(0, {copies} - 1, {portion}))"))
+    each_copy = F.expr(f"explode(array_repeat(0, int(least({copies} - done, {portion}))))")
+    dealt = portions.repartition(*portions.columns)
+    return dealt.withColumn("copy", each_copy).drop(copies, "done", "copy")

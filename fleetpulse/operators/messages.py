@@ -17,7 +17,7 @@ ARRIVAL_ORDER = ("broker_ts", "partition_id", "msg_offset")
 
 def of_topics(messages: DataFrame, *layouts: Layout) -> DataFrame:
     """The messages of the layouts' topics. Topic names compare exactly."""
-    return messages.where(F.col("topic").isin([layout.topic for layout in layouts]))
+    return messages.where(_in_topics(*layouts))
 
 
 def decode(messages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -31,51 +31,22 @@ def decode(messages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFram
     - ``missing_field``: ``ts``, ``server_id`` or a metric of the topic is absent.
     - ``bad_value``: a key is no string, or a metric is neither a finite number nor null.
     """
-    names = [*KEY_COLUMNS, *(metric for layout in layouts for metric in layout.metrics)]
-    in_topic = {layout: F.expr(f"topic = '{layout.topic}'") for layout in layouts}
     plain = F.col("plain")
-
-    def per_topic(value: dict[Layout, Column]) -> Column:
-        return F.coalesce(*(F.when(in_topic[layout], value[layout]) for layout in layouts))
-
-    is_plain = per_topic({layout: payloads.is_plain("payload", layout) for layout in layouts})
-    parsed = (
-        messages.withColumn("plain", is_plain)
-        .withColumn("parsed", F.when(~plain, payloads.parse_payload("payload", names)))
-        .withColumn("fields", payloads.object_fields("parsed"))
+    is_plain = (F.when(_in_topics(one), payloads.is_plain("payload", one)) for one in layouts)
+    parsed = messages.withColumn("plain", F.coalesce(*is_plain, F.lit(False))).withColumn(
+        "parsed", F.when(~plain, payloads.parse_payload("payload", "topic", layouts))
     )
 
-    values = {
-        name: F.when(plain, payloads.plain_key("payload", name)).otherwise(
-            payloads.json_string(f"fields.{name}")
-        )
-        for name in KEY_COLUMNS
-    }
+    def field(name: str, if_plain: Column) -> Column:
+        return F.when(plain, if_plain).otherwise(F.col(f"parsed.{name}"))
+
+    fields = {name: field(name, payloads.plain_key("payload", name)) for name in KEY_COLUMNS}
     for layout in layouts:
         for metric in layout.metrics:
-            value = F.when(plain, payloads.plain_metric("payload", layout, metric))
-            value = value.otherwise(payloads.json_number(f"fields.{metric}"))
-            values[metric] = F.when(in_topic[layout], value)
-
-    known_topics = ", ".join(f"'{layout.topic}'" for layout in layouts)
-    reason = (
-        F.when(plain, None)
-        .when(F.expr(f"topic NOT IN ({known_topics})"), "unknown_topic")
-        .when(F.expr("fields IS NULL"), "not_json_object")
-        .otherwise(per_topic({layout: _field_fault(layout) for layout in layouts}))
-    )
-    decoded = parsed.withColumns(values).select(*messages.columns, *names, reason.alias("reason"))
-    return shared(decoded)
-
-
-def _field_fault(layout: Layout) -> Column:
-    absent = [f"fields.{name} IS NULL" for name in layout.columns]
-    unusable = [f"{name} IS NULL" for name in KEY_COLUMNS]
-    unusable += [f"{name} IS NULL AND NOT is_variant_null(fields.{name})" for name in layout.metrics]
-    return F.expr(
-        f"""CASE WHEN {" OR ".join(absent)} THEN 'missing_field'
-                 WHEN {" OR ".join(unusable)} THEN 'bad_value' END"""
-    )
+            value = field(metric, payloads.plain_metric("payload", layout, metric))
+            fields[metric] = F.when(_in_topics(layout), value)
+    reason = F.when(_in_topics(*layouts), F.col("parsed.fault")).otherwise("unknown_topic")
+    return parsed.withColumns({**fields, "reason": reason}).drop("plain", "parsed")
 
 
 def raw_rows(decoded: DataFrame, layout: Layout) -> DataFrame:
@@ -85,7 +56,8 @@ def raw_rows(decoded: DataFrame, layout: Layout) -> DataFrame:
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """The ill-formed messages, with their position, payload and ``reason``."""
-    return decoded.where("reason IS NOT NULL").select(*POSITION_COLUMNS, "payload", "reason")
+    judged = shared(decoded.select(*POSITION_COLUMNS, "payload", "reason"))
+    return judged.where("reason IS NOT NULL")
 
 
 def message_readings(messages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -94,9 +66,14 @@ def message_readings(messages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -
     ``sample_time`` is the instant closest to the arrival at which the clock showed ``ts``. That
     restores the missing date, also for late messages and fast clocks around midnight.
     """
-    decoded = decode(of_topics(messages, *layouts), layouts)
+    decoded = decode(of_topics(messages, *layouts), layouts).drop("payload")
     return (
-        decoded.where(F.expr("reason IS NULL") & has_key())
+        shared(decoded, *POSITION_COLUMNS, "broker_ts")
+        .where(F.isnull("reason") & has_key())
         .withColumn("sample_time", nearest_instant("ts", "broker_ts"))
-        .drop("payload", "reason", "ts")
+        .drop("reason", "ts")
     )
+
+
+def _in_topics(*layouts: Layout) -> Column:
+    return F.col("topic").isin([layout.topic for layout in layouts])

@@ -33,11 +33,12 @@ def _value(signal: Signal) -> str:
 
 def both_sides(first: DataFrame, second: DataFrame, job: AlertJob) -> DataFrame:
     """The readings of both signals as one series of ``is_first`` and a finite or null ``value``."""
-    left, right = (
-        readings.select(*MOMENT, F.expr(f"{flag} AS is_first"), finite(_value(signal)).alias("value"))
-        for readings, signal, flag in ((first, job.first, True), (second, job.second, False))
-    )
-    return left.union(right)
+
+    def side(readings: DataFrame, signal: Signal, is_first: bool) -> DataFrame:
+        value = finite(_value(signal)).alias("value")
+        return readings.select(*MOMENT, F.lit(is_first).alias("is_first"), value)
+
+    return side(first, job.first, True).union(side(second, job.second, False))
 
 
 def sides_by_topic(readings: DataFrame, job: AlertJob) -> DataFrame:
@@ -70,6 +71,14 @@ def pair_totals(moments: DataFrame, job: AlertJob) -> DataFrame:
     return paired.selectExpr(*MOMENT, *columns)
 
 
+def paired(
+    first: DataFrame, second: DataFrame, job: AlertJob, *, deduplicate: bool = False
+) -> DataFrame:
+    """The ``pair_totals`` of two signals. With ``deduplicate``, equal rows count once."""
+    sides = both_sides(first, second, job)
+    return pair_totals(moment_totals(sides.distinct() if deduplicate else sides, job), job)
+
+
 def added_pair_totals(new: DataFrame, earlier: DataFrame, job: AlertJob) -> DataFrame:
     """``pair_totals`` over just the pairs that ``new`` moment totals add to ``earlier`` ones.
 

@@ -48,7 +48,8 @@ def slot_examples(cpu: DataFrame) -> DataFrame:
     by_time = Window.partitionBy("server_id").orderBy("second")
 
     def mean_of_slots(first: int, last: int) -> Column:
-        return F.avg("avg_cpu").over(by_time.rangeBetween(first * SLOT_SECONDS, last * SLOT_SECONDS))
+        frame = by_time.rangeBetween(first * SLOT_SECONDS, last * SLOT_SECONDS)
+        return F.avg("avg_cpu").over(frame)
 
     levels = {name: mean_of_slots(-slots_back, 0) for name, slots_back in _LOOKBACKS.items()}
     return (

@@ -21,15 +21,17 @@ def exact_percentiles(
     """For each group and percent p, the finite ``value`` at ascending position ceil(p * n / 100).
 
     Columns: the keys, ``percent``, ``value``, ``total`` (n) and ``above``, the number of values
-    strictly above it. No task sorts more than ``sort_limit`` distinct values of a group. While a
-    group is larger, a histogram shows which cells hold the wanted positions, and only those go on.
+    strictly above it. The rows are read once, into a count per distinct value. No task sorts more
+    than ``sort_limit`` of a group's values: while there may be more, a histogram shows which cells
+    hold the wanted positions, and only those go on.
     """
-    rows = rows.select(*keys, "value")
-    largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    candidates = rows.groupBy(*keys, "value").agg(F.expr("count(*) AS weight"))
+    counts, measured = checkpoint(
+        rows.groupBy(*keys, "value").agg(F.expr("count(*) AS weight")), values=F.count("*")
+    )
     # Each stretch of candidates knows how many of its group's values lie before it.
-    candidates = candidates.selectExpr("*", "0L AS before", "bigint(NULL) AS total")
+    candidates = counts.selectExpr("*", "0L AS before", "bigint(NULL) AS total")
 
+    largest = measured["values"]
     for cells in _CELLS_PER_DOUBLING:
         if largest <= sort_limit:
             break

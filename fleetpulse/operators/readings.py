@@ -14,6 +14,7 @@ from fleetpulse.operators.sharing import union_all
 
 # One server at one instant. Retries and corrections make several rows share a moment.
 MOMENT = ("server_id", "sample_time")
+MOMENT_SCHEMA = "server_id string, sample_time timestamp"
 
 
 def has_key() -> Column:

@@ -33,20 +33,29 @@ def _is_sound(name: str) -> Column:
     return F.expr("server_id != ''" if name == "server_id" else f"{name} IS NOT NULL")
 
 
-def separate_faulty(
-    records: DataFrame, checked: tuple[str, ...] = DATASET_COLUMNS, *, strict: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """Divide records into sound ones, typed, and faulty ones, unchanged.
+def judge(records: DataFrame, checked: tuple[str, ...] = DATASET_COLUMNS) -> DataFrame:
+    """Type the records, and name the faulty ones among their ``checked`` columns in ``faults``.
 
-    The faulty ones get ``faults``, the comma-separated names of their faulty ``checked`` columns.
-    With ``strict``, reading the sound rows fails at the first faulty record instead.
+    A record with a fault also keeps its ``cells`` as they were written.
     """
     faults = F.concat_ws(",", *(F.when(_is_sound(name), None).otherwise(name) for name in checked))
-    judged = typed(records.withColumn("cells", F.struct(*DATASET_COLUMNS)))
-    judged = judged.withColumn("faults", faults)
+    return (
+        typed(records.withColumn("cells", F.struct(*DATASET_COLUMNS)))
+        .withColumn("faults", faults)
+        .withColumn("cells", F.expr("if(faults = '', NULL, cells)"))
+    )
+
+
+def sound_records(judged: DataFrame, *, strict: bool = False) -> DataFrame:
+    """The records without a fault, typed. With ``strict``, reading them fails at a faulty one."""
     refusal = "raise_error(concat('faulty ', faults, ' in record ', to_json(cells)))"
-    sound = judged.where(f"if(faults = '', true, {refusal})" if strict else "faults = ''")
-    return sound.select(*DATASET_COLUMNS), judged.where("faults != ''").select("cells.*", "faults")
+    is_sound = f"if(faults = '', true, {refusal})" if strict else "faults = ''"
+    return judged.where(is_sound).select(*DATASET_COLUMNS)
+
+
+def faulty_records(judged: DataFrame) -> DataFrame:
+    """The records with a fault, unchanged, with their ``faults``."""
+    return judged.where("faults != ''").select("cells.*", "faults")
 
 
 def to_messages(records: DataFrame) -> DataFrame:

@@ -1,19 +1,32 @@
 """Computing something once although it is used several times."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 
-def shared(rows: DataFrame) -> DataFrame:
+def shared(rows: DataFrame, *keys: str) -> DataFrame:
     """The same rows, behind a step that filters and column pruning do not cross.
 
     Otherwise a filter on a parsed column is pushed down together with a second copy of the parser,
     and two readers of one aggregate are pruned into different plans that each scan and shuffle the
     input. Behind this step both see the same plan, so Spark reuses its shuffle. Nothing is stored.
+
+    ``keys`` go around the step and come first, so that a partitioning by them stays known.
     """
-    return rows.selectExpr("inline(array(struct(*)))")
+    others = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
+    return rows.selectExpr(*keys, f"inline(array(struct({others})))")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that feed several writes, so that they are fetched and parsed once."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

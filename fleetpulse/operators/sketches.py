@@ -17,7 +17,7 @@ _MERGE_GROUPS = 256
 def percentiles_by_minute(
     values: DataFrame, percents: Sequence[int] = (50, 95, 99), rank_error: float = 0.002
 ) -> DataFrame:
-    """Per ``metric`` and minute, the exact count and percentiles within ``rank_error`` of theirs."""
+    """Per ``metric`` and minute, the exact count, and percentiles to within ``rank_error``."""
     fractions = [percent / 100 for percent in percents]
     estimates = F.percentile_approx("value", fractions, math.ceil(1 / rank_error))
     return (
@@ -42,12 +42,9 @@ def minute_sketches(readings: DataFrame, log2_buckets: int = 14) -> DataFrame:
 
 def active_servers(sketches: DataFrame) -> DataFrame:
     """From ``minute_sketches`` alone, the samples and distinct servers per minute, hour and day."""
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), floor_time("minute_start", length).alias("period_start"))
-        for grain, length in _GRAINS.items()
-    ]
+    starts = [floor_time("minute_start", length).alias(grain) for grain, length in _GRAINS.items()]
     return (
-        sketches.select(F.inline(F.array(*periods)), "samples", "sketch")
+        sketches.unpivot(["samples", "sketch"], starts, "grain", "period_start")
         .groupBy("grain", "period_start")
         .agg(
             F.expr("sum(samples) AS samples"),

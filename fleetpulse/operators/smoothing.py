@@ -47,7 +47,7 @@ def smooth(readings: DataFrame, metric: str, half_life: int = 30) -> DataFrame:
         points.groupBy("server_id", "block")
         .agg(
             F.expr("min_by(value, sample_time) AS value"),
-            F.expr("struct(max(sample_time) AS sample_time, max_by(value, sample_time) AS value) end"),
+            F.expr("struct(max(sample_time) sample_time, max_by(value, sample_time) value) AS end"),
             F.expr("max_by(steps, sample_time) AS steps"),
         )
         .withColumn("previous", F.lag("end").over(by_block))
@@ -56,9 +56,10 @@ def smooth(readings: DataFrame, metric: str, half_life: int = 30) -> DataFrame:
     )
 
     smoothed = F.col("value") + F.expr("carried + steps") * growth("sample_time", "block")
-    return points.join(blocks, ["server_id", "block"]).select(
-        *MOMENT, "value", smoothed.alias("smoothed")
-    )
+    # The points are in block order already. As the outer side they get no extra null filter, so
+    # both sides read one and the same shuffle of the moments.
+    joined = points.join(blocks.hint("merge"), ["server_id", "block"], "left")
+    return joined.select(*MOMENT, "value", smoothed.alias("smoothed"))
 
 
 def _or_zero(total: Column) -> Column:

@@ -1,18 +1,19 @@
 """Totals that can be merged, and sliding windows over them.
 
 A column's suffix says how it merges: ``_count`` and ``_sum`` add up, ``_min`` and ``_max`` keep the
-extreme. The same rule takes readings to moments, moments to windows, and a stored window together
-with a late batch to its new state.
+extreme. The same rule takes readings to moments, moments to panes, panes to windows, and a stored
+window together with a late batch to its new state.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.config import SlidingWindow
-from fleetpulse.functions.clock import MICROS
+from fleetpulse.functions.clock import floor_time
 
 _MERGE_BY_SUFFIX = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
-_WINDOW_LENGTHS_PER_BLOCK = 4
 
 
 def merged_columns(totals: DataFrame) -> list[Column]:
@@ -37,39 +38,36 @@ def time_window(timestamp: str, window: SlidingWindow) -> Column:
 def window_totals(totals: DataFrame, window: SlidingWindow) -> DataFrame:
     """Totals per ``server_id`` and ``window_start``, for rows straight from a scan or a stream.
 
-    Such rows are roughly in time order, so they collapse into windows before the shuffle.
+    Such rows are roughly in time order, so they collapse into windows before the one shuffle. Rows
+    that an earlier shuffle has scattered would each travel once per window: take those through
+    ``pane_totals`` and ``windows_from_panes`` instead.
     """
     merged = merge_totals(totals, "server_id", time_window("sample_time", window))
     return merged.withColumn("window_start", F.expr("window.start")).drop("window")
 
 
-def scattered_window_totals(totals: DataFrame, window: SlidingWindow) -> DataFrame:
-    """The same as ``window_totals``, for rows that were just merged per server and time.
+def pane_totals(totals: DataFrame, *windows: SlidingWindow) -> DataFrame:
+    """Totals per server and ``pane``, the longest step of time that no edge of the windows cuts.
+
+    However much a server sends, it has at most one pane per step, and gets there before the
+    shuffle (Li et al., "No Pane, No Gain", 2005).
+    """
+    step = math.gcd(*(seconds for one in windows for seconds in (one.size, one.slide)))
+    pane = F.unix_seconds(floor_time("sample_time", step))
+    return merge_totals(totals, "server_id", pane.alias("pane"))
+
+
+def windows_from_panes(
+    panes: DataFrame, window: SlidingWindow, *, in_server_order: bool = False
+) -> DataFrame:
+    """Totals per ``server_id`` and ``window_start``.
 
-    That shuffle has scattered a window's rows, so nothing would collapse and every row would travel
-    once per window. Here a row travels to the block of window starts that it belongs to (to two at
-    a block's edge) and is copied into its windows only there. The blocks also divide a busy server.
+    The clock bounds the number of a server's panes, so they can meet in one task and are copied
+    into their windows only there. Further work per server then needs no shuffle, and with
+    ``in_server_order`` neither does sorting by server.
     """
-    size, slide = window.size * MICROS, window.slide * MICROS
-    per_block = _WINDOW_LENGTHS_PER_BLOCK * window.size // window.slide
-    spans = totals.withColumns(
-        {
-            "first_step": F.expr(_floor_div(f"unix_micros(sample_time) - {size}", slide) + " + 1"),
-            "last_step": F.expr(_floor_div("unix_micros(sample_time)", slide)),
-        }
-    )
-    blocks = f"sequence({_floor_div('first_step', per_block)}, {_floor_div('last_step', per_block)})"
-    steps = f"""sequence(greatest(first_step, block * {per_block}),
-                         least(last_step, (block + 1) * {per_block} - 1))"""
-    copies = (
-        spans.withColumn("block", F.expr(f"explode({blocks})"))
-        .repartition("server_id", "block")
-        .withColumn("step", F.expr(f"explode({steps})"))
-    )
-    merged = merge_totals(copies, "server_id", "block", "step")
-    start = F.expr(f"timestamp_micros(step * {slide})")
-    return merged.withColumn("window_start", start).drop("block", "step")
-
-
-def _floor_div(number: str, divisor: int) -> str:
-    return f"({number} - pmod({number}, {divisor})) div {divisor}"
+    by_server = panes.repartitionByRange if in_server_order else panes.repartition
+    latest_start = f"pane - pmod(pane, {window.slide})"
+    starts = f"sequence({latest_start}, pane - {window.size - 1}, -{window.slide})"
+    copies = by_server("server_id").withColumn("start", F.expr(f"explode({starts})"))
+    return merge_totals(copies, "server_id", F.timestamp_seconds("start").alias("window_start"))

@@ -1,6 +1,6 @@
 """How much reaches the topics, and how late."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import MINUTE, floor_time, seconds_between
@@ -33,7 +33,7 @@ def mark_out_of_order(readings: DataFrame, block_offsets: int = OFFSETS_PER_BLOC
     block = [*partition, "block"]
     placed = readings.withColumn("block", F.expr(f"msg_offset div {block_offsets}"))
 
-    def latest_before(group: list[str], order: str):
+    def latest_before(group: list[str], order: str) -> Column:
         frame = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         return F.max("sample_time").over(frame)
 
@@ -44,7 +44,7 @@ def mark_out_of_order(readings: DataFrame, block_offsets: int = OFFSETS_PER_BLOC
     )
     return (
         placed.withColumn("within_block", latest_before(block, "msg_offset"))
-        .join(across_blocks, block)
+        .join(across_blocks.hint("merge"), block)
         .selectExpr(
             *readings.columns,
             "nvl(sample_time < greatest(before_block, within_block), false) AS out_of_order",
@@ -76,3 +76,20 @@ def lag_by_minute(readings: DataFrame) -> DataFrame:
     return summary.join(exact_percentiles(arrivals, keys, [95]), keys).selectExpr(
         *keys, "messages", "mean_lag", "value AS p95_lag", "max_lag", "out_of_order"
     )
+
+
+def clock_leads(readings: DataFrame) -> DataFrame:
+    """Per server, how many messages reached the broker before they claim to have been sampled.
+
+    Transit takes time, so ``seconds_ahead``, the greatest such lead or 0, is a lower bound for how
+    fast the clock runs. A fast clock fills the wrong windows and pushes a watermark past the rest.
+    """
+    return (
+        readings.withColumn("ahead", seconds_between("broker_ts", "sample_time"))
+        .groupBy("server_id")
+        .agg(
+            F.expr("count(*) AS messages"),
+            F.expr("count_if(ahead > 0) AS early_messages"),
+            F.expr("greatest(max(ahead), 0) AS seconds_ahead"),
+        )
+    )

@@ -1,6 +1,5 @@
 """What-if analyses for choosing an alert job's thresholds, windows and rounding."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
@@ -8,14 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.config import AlertJob, SlidingWindow
-from fleetpulse.functions.clock import floor_time
 from fleetpulse.functions.labels import NO_ALERT, alert_label, outcomes
-from fleetpulse.operators.alerts import drop_leading, label_windows, raw_value, with_labels
+from fleetpulse.operators.alerts import alerts_from_panes, pair_panes, raw_value, with_labels
 from fleetpulse.operators.quantiles import exact_percentiles
-from fleetpulse.operators.readings import MOMENT
 from fleetpulse.operators.sharing import shared, union_all
-from fleetpulse.operators.totals import merge_totals, scattered_window_totals
-from fleetpulse.sources.scratch import checkpoint
 
 # Each set adds three counters to an aggregate; beyond some hundred it is no longer compiled.
 _SETS_PER_PASS = 25
@@ -58,13 +53,13 @@ def replay_threshold_sets(
 def calibrate(
     alerts: Mapping[AlertJob, DataFrame], percent_levels: Sequence[int] = (90, 95, 99)
 ) -> DataFrame:
-    """For each statistic and level p, the lowest threshold that at most (100 - p)% of windows pass."""
-    values = union_all(
-        windows.selectExpr(*(f"double({name}) AS {name}" for name in job.value_columns))
+    """Per statistic and level p, the lowest threshold that at most (100 - p)% of windows pass."""
+    statistics = union_all(
+        windows.unpivot([], list(job.value_columns), "statistic", "value")
+        .withColumn("value", F.col("value").cast("double"))
+        .dropna()
         for job, windows in alerts.items()
     )
-    stored, _ = checkpoint(values)
-    statistics = stored.unpivot([], stored.columns, "statistic", "value").dropna()
     return exact_percentiles(statistics, ["statistic"], percent_levels).selectExpr(
         "statistic",
         "percent AS percent_level",
@@ -97,19 +92,12 @@ def alerts_per_window_setting(
 ) -> DataFrame:
     """The alerting windows under each setting, told apart by ``size_seconds``.
 
-    Pair totals are merged once into the longest panes that fit every setting, and all settings are
-    built from those (Li et al., "No Pane, No Gain", 2005).
+    The pairs are read once, into panes that fit every setting.
     """
-    pane = math.gcd(*(seconds for one in settings for seconds in (one.size, one.slide)))
-    in_panes = pairs.drop("pair_count").withColumns(
-        {"time_min": F.col("sample_time"), "sample_time": floor_time("sample_time", pane)}
-    )
-    panes = shared(merge_totals(in_panes, *MOMENT))
+    panes = shared(pair_panes(pairs, *settings))
 
     def alerts_under(setting: SlidingWindow) -> DataFrame:
-        variant = replace(job, window=setting)
-        windows = drop_leading(scattered_window_totals(panes, setting), variant)
-        labelled = label_windows(windows, variant).drop("window_end")
-        return labelled.selectExpr(f"{setting.size} AS size_seconds", "*")
+        alerts = alerts_from_panes(panes, replace(job, window=setting)).drop("window_end")
+        return alerts.select(F.lit(setting.size).alias("size_seconds"), "*")
 
     return shared(union_all(map(alerts_under, settings))).where(F.col("alert") != NO_ALERT)

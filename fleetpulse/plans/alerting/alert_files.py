@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.config import DEFAULT_DAY, AlertJob
 from fleetpulse.functions.labels import NO_ALERT
-from fleetpulse.operators.alerts import PUBLISHED_TYPES, alert_columns, alert_windows, as_report
+from fleetpulse.operators.alerts import PUBLISHED_TYPES, alert_columns, alert_report
 from fleetpulse.operators.readings import to_readings
 from fleetpulse.sources.csv_files import Written, read_csv, write_csv, write_csv_file
 
@@ -34,7 +34,7 @@ def write_alert_report(
         to_readings(read_csv(spark, path, layout.schema(), multiline=multiline), day)
         for path, layout in zip((first_path, second_path), job.layouts)
     )
-    report = as_report(alert_windows(first, second, job), job)
+    report = alert_report(first, second, job)
     written = write_csv_file(report, output) if single_file else write_csv(report, output)
     logger.info("%s: wrote %d windows to %s", job.name, written.rows, output)
     return written
@@ -51,4 +51,5 @@ def read_alert_report(
     spark: SparkSession, job: AlertJob, path: str, *, multiline: bool = False
 ) -> DataFrame:
     """A written report, with its values as numbers again."""
-    return read_csv(spark, path, report_schema(job), multiline=multiline).fillna({"alert": NO_ALERT})
+    report = read_csv(spark, path, report_schema(job), multiline=multiline)
+    return report.fillna({"alert": NO_ALERT})

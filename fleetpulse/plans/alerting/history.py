@@ -1,64 +1,69 @@
 """A stored history of alerts in which a range of time can be recomputed."""
 
-from datetime import datetime, timedelta
-from uuid import uuid4
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.config import EARLIEST_PAIR, AlertJob
-from fleetpulse.functions.clock import instant
-from fleetpulse.operators.alerts import PUBLISHED_TYPES, alert_windows
+from fleetpulse.config import DEFAULT_DAY, EARLIEST_PAIR, AlertJob
+from fleetpulse.functions.clock import instant, utc
+from fleetpulse.operators.alerts import alert_schema, alert_windows
+from fleetpulse.operators.readings import to_readings
 from fleetpulse.sources.sliced import SlicedTable, time_slice, time_slices
 
 
 class AlertHistory:
-    """A job's labelled windows, stored in slices of time."""
+    """A job's labelled windows over the raw tables of one day, stored in slices of time."""
 
-    def __init__(self, spark: SparkSession, path: str, job: AlertJob):
+    def __init__(self, spark: SparkSession, path: str, job: AlertJob, day: date = DEFAULT_DAY):
         self._job = job
-        values = ", ".join(f"{name} {PUBLISHED_TYPES[job.statistic]}" for name in job.value_columns)
-        self._table = SlicedTable(
-            spark,
-            path,
-            f"server_id string, window_start timestamp, window_end timestamp, {values}, alert string",
-            time_slice("window_start"),
-        )
+        self._day = day
+        self._table = SlicedTable(spark, path, alert_schema(job), time_slice("window_start"))
 
     def read(self) -> DataFrame:
+        """The stored windows."""
         return self._table.read()
 
     def rebuild(self, first: DataFrame, second: DataFrame) -> None:
-        """Replace the whole history by the job's result over these readings."""
-        alerts = alert_windows(first, second, self._job)
-        self._table.rewrite(f"rebuild {uuid4()}", self._table.slices(), lambda _: alerts)
+        """Replace the whole history by the job's result over its two raw tables."""
+        readings = (to_readings(raw, self._day) for raw in (first, second))
+        self._table.replace(self._table.slices(), alert_windows(*readings, self._job))
 
     def backfill(
         self,
         first: DataFrame,
         second: DataFrame,
-        start: datetime,
-        end: datetime,
+        start: time,
+        end: time,
         thresholds: tuple[float | None, float | None],
     ) -> None:
         """Recompute the windows that start from ``start`` to before ``end`` under other thresholds.
 
-        Only the readings of those windows are shuffled, and only their slices are rewritten.
+        An ``end`` that is not after ``start`` stands for the end of the day. The range is pushed to
+        the scan of the raw tables, and only its slices are rewritten.
         """
-        job = self._job.with_thresholds(*thresholds)
-        window_start, sample_time = F.col("window_start"), F.col("sample_time")
-        needed = sample_time < instant(end + timedelta(seconds=job.window.size))
-        if job.first_window != EARLIEST_PAIR:
-            needed &= sample_time >= instant(start)
-        elif not self.read().where(window_start <= instant(start)).isEmpty():
-            # The history begins before the range, so none of the range's windows is a leading one.
-            needed &= sample_time >= instant(start)
-            job = job.with_all_windows()
+        since = utc(self._day, start)
+        until = utc(self._day, end) if end > start else utc(self._day + timedelta(days=1))
+        window_start = F.col("window_start")
+        in_range = (window_start >= instant(since)) & (window_start < instant(until))
 
-        in_range = (window_start >= instant(start)) & (window_start < instant(end))
-        recomputed = alert_windows(first.where(needed), second.where(needed), job).where(in_range)
-        self._table.rewrite(
-            f"backfill {start} {end}",
-            time_slices(start, end),
-            lambda stored: stored.where(~in_range).unionByName(recomputed),
-        )
+        job, read_from = self._job.with_thresholds(*thresholds), since
+        if job.first_window == EARLIEST_PAIR:
+            if self.read().where(window_start <= instant(since)).isEmpty():
+                # The history begins within the range, so the earliest pair has to be found again.
+                read_from = utc(self._day)
+            else:
+                job = job.with_all_windows()
+
+        read_until = until + timedelta(seconds=job.window.size)
+        readings = (self._readings_between(raw, read_from, read_until) for raw in (first, second))
+        recomputed = alert_windows(*readings, job).where(in_range)
+        slices = time_slices(int(since.timestamp()), int(until.timestamp()))
+        untouched = self._table.read(slices).where(~in_range)
+        self._table.replace(slices, untouched.unionByName(recomputed))
+
+    def _readings_between(self, raw: DataFrame, start: datetime, end: datetime) -> DataFrame:
+        """Valid clock times sort as text, and a test of the text can skip whole row groups."""
+        last = end.time().isoformat() if end.date() == self._day else "24:00:00"
+        in_range = (F.col("ts") >= start.time().isoformat("seconds")) & (F.col("ts") < last)
+        return to_readings(raw.where(in_range), self._day)

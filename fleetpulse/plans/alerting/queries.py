@@ -6,11 +6,10 @@ from datetime import time
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.config import CPU_MEM, DEFAULT_DAY, JOBS, NET_DISK, AlertJob, SlidingWindow
-from fleetpulse.functions.clock import utc
+from fleetpulse.config import CPU_MEM, JOBS, NET_DISK, AlertJob, SlidingWindow
 from fleetpulse.functions.labels import NO_ALERT
 from fleetpulse.operators import alert_reports, tuning
-from fleetpulse.operators.alerts import alert_windows, as_report, pair_windows
+from fleetpulse.operators.alerts import alert_report, alert_windows, pair_windows
 from fleetpulse.operators.completeness import run_summary
 from fleetpulse.operators.pairing import breaching_samples, join_samples
 from fleetpulse.operators.sharing import union_all
@@ -53,7 +52,7 @@ def cpu_mem_alerts(
 def net_disk_alerts(
     spark: SparkSession, data_dir: str, job: AlertJob = NET_DISK, single_file: bool = False
 ) -> DataFrame:
-    """Label each server's windows by peak traffic and disk activity, from raw CSV to a CSV report."""
+    """Label each server's windows by peak traffic and disk use, from raw CSV to a CSV report."""
     return _report_through_files(spark, data_dir, job, single_file)
 
 
@@ -73,7 +72,7 @@ def monitoring_end_to_end(
 def export_alert_file(spark: SparkSession, data_dir: str, file: str | None = None) -> DataFrame:
     """Deliver the CPU and memory alerts as one sorted CSV file, and return its numbered lines."""
     file = file or f"{output_folder(spark, 'export')}/cpu_mem_alerts.csv"
-    written = write_csv_file(as_report(inputs.alerts(spark, data_dir, CPU_MEM), CPU_MEM), file)
+    written = write_csv_file(alert_report(*inputs.sides(spark, data_dir, CPU_MEM), CPU_MEM), file)
     cells = read_csv(spark, file, report_schema(CPU_MEM, "string"), multiline=written.multiline)
     return number_rows(cells).drop("file_path").fillna({"alert": NO_ALERT})
 
@@ -118,6 +117,11 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_reports.episodes(inputs.alerts(spark, data_dir, CPU_MEM), CPU_MEM)
 
 
+def debounced_alert_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn CPU and memory alerts into pages: one per lasting trouble, however its label flaps."""
+    return alert_reports.pages(inputs.alerts(spark, data_dir, CPU_MEM))
+
+
 def alert_summary_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the servers by their number of CPU and memory alerts."""
     names = ("stress_windows", "cpu_windows", "mem_windows")
@@ -125,7 +129,7 @@ def alert_summary_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fleet_alert_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the servers with network or disk alerts per window, to tell storms from single faults."""
+    """Count the servers with network or disk alerts per window, to tell storms from one fault."""
     alerts = inputs.alerts(spark, data_dir, NET_DISK.with_all_windows())
     names = ("both_servers", "ddos_servers", "thrash_servers")
     return alert_reports.fleet_timeline(alerts, NET_DISK, names)
@@ -140,8 +144,9 @@ def alerts_by_threshold_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the alerts that both jobs would raise under each supplied set of thresholds."""
     # The sets are hand-written settings and do not grow with the readings.
     supplied = tables.threshold_sets(spark, data_dir).collect()
+    sets = {job: {row.set_id: _limits(row, job) for row in supplied} for job in JOBS}
     return union_all(
-        tuning.replay_threshold_sets(alerts, job, {row.set_id: _limits(row, job) for row in supplied})
+        tuning.replay_threshold_sets(alerts, job, sets[job])
         for job, alerts in _all_windows(spark, data_dir).items()
     )
 
@@ -180,9 +185,8 @@ def backfill_alert_range(
     if supplied is None and set_id is not None:
         raise ValueError(f"there is no threshold set {set_id}")
 
-    first, second = inputs.sides(spark, data_dir, CPU_MEM)
+    first, second = (tables.raw_table(spark, data_dir, layout) for layout in CPU_MEM.layouts)
     history = AlertHistory(spark, output_folder(spark, "alert-history"), CPU_MEM)
     history.rebuild(first, second)
-    limits = _limits(supplied, CPU_MEM)
-    history.backfill(first, second, utc(DEFAULT_DAY, start), utc(DEFAULT_DAY, end), limits)
+    history.backfill(first, second, start, end, _limits(supplied, CPU_MEM))
     return history.read().drop("window_end")

@@ -12,7 +12,8 @@ from fleetpulse.concurrency import run_together
 from fleetpulse.functions.clock import utc_hour
 from fleetpulse.layouts import DATASET_SCHEMA, METRICS
 from fleetpulse.operators.readings import has_key, to_readings
-from fleetpulse.operators.records import separate_faulty, to_messages, typed
+from fleetpulse.operators.records import faulty_records, judge, sound_records, to_messages, typed
+from fleetpulse.operators.sharing import cached
 from fleetpulse.sources.csv_files import read_csv
 from fleetpulse.sources.scratch import observed
 from fleetpulse.sources.tables import write_table
@@ -45,14 +46,15 @@ def publish_dataset(
     ``delivery`` once. By default it is named after the path, so new content there needs a new name.
     """
     records = read_csv(spark, dataset, DATASET_SCHEMA, multiline=multiline)
-    sound, faulty = separate_faulty(records, METRICS, strict=strict)
-    sound, sent = observed(sound, count=F.count("*"))
-    faulty, set_aside = observed(faulty, count=F.count("*"))
     name = delivery or hashlib.sha256(dataset.encode()).hexdigest()[:16]
-    is_new, _ = run_together(
-        spark,
-        [lambda: broker.publish(to_messages(sound), name), lambda: write_table(faulty, quarantine)],
-    )
+    with cached(judge(records, METRICS)) as judged:
+        sound, sent = observed(sound_records(judged, strict=strict), count=F.count("*"))
+        faulty, set_aside = observed(faulty_records(judged), count=F.count("*"))
+        writes = [
+            lambda: broker.publish(to_messages(sound), name),
+            lambda: write_table(faulty, quarantine),
+        ]
+        is_new, _ = run_together(spark, writes)
     report = Published(sent.get["count"] if is_new else 0, set_aside.get["count"])
     logger.info("published %d records and quarantined %d", *report)
     return report
@@ -62,10 +64,10 @@ def store_checked(
     records: DataFrame, folder: str, *, strict: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Write the sound records typed and the faulty ones unchanged; return both as stored."""
-    sound, faulty = separate_faulty(records, strict=strict)
+    judged = judge(records)
     writes = [
-        lambda: write_table(sound, f"{folder}/records"),
-        lambda: write_table(faulty, f"{folder}/quarantine"),
+        lambda: write_table(sound_records(judged, strict=strict), f"{folder}/records"),
+        lambda: write_table(faulty_records(judged), f"{folder}/quarantine"),
     ]
     return tuple(run_together(records.sparkSession, writes))
 

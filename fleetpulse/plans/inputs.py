@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.config import AlertJob
 from fleetpulse.layouts import LAYOUTS, Layout
-from fleetpulse.operators.alerts import alert_windows, paired
-from fleetpulse.operators.readings import by_metric, to_readings
+from fleetpulse.operators.alerts import alert_windows
+from fleetpulse.operators.pairing import paired
+from fleetpulse.operators.readings import MOMENT, by_metric, to_readings
 from fleetpulse.operators.records import complete_readings
+from fleetpulse.operators.sharing import union_all
 from fleetpulse.sources import tables
 
 
@@ -20,6 +22,11 @@ def all_readings(spark: SparkSession, data_dir: str) -> dict[Layout, DataFrame]:
     return {layout: readings(spark, data_dir, layout) for layout in LAYOUTS}
 
 
+def reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The server and time of every reading in the four raw tables."""
+    return union_all(table.select(*MOMENT) for table in all_readings(spark, data_dir).values())
+
+
 def metric_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finite value of the four raw tables, with the name of its metric."""
     return by_metric(all_readings(spark, data_dir).values())

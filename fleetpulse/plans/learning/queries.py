@@ -50,5 +50,5 @@ def forecast_cpu(spark: SparkSession, data_dir: str, split: time = TRAINING_END)
 
 
 def rank_incident_origins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each fleet-wide burst of alerts, rank the servers and resources that may have begun it."""
+    """For each fleet-wide burst of alerts, rank the servers and resources that likely began it."""
     return incident_origins({job: inputs.pairs(spark, data_dir, job) for job in JOBS})

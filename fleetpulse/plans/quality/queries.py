@@ -6,10 +6,9 @@ from fleetpulse.config import JOBS
 from fleetpulse.layouts import DISK
 from fleetpulse.operators import completeness, silences
 from fleetpulse.operators.messages import message_readings
-from fleetpulse.operators.readings import MOMENT
 from fleetpulse.operators.records import quality_profile
 from fleetpulse.operators.sharing import union_all
-from fleetpulse.operators.traffic import lag_by_minute
+from fleetpulse.operators.traffic import clock_leads, lag_by_minute
 from fleetpulse.plans import inputs
 from fleetpulse.plans.quality.repair import CompactedReadings
 from fleetpulse.sources import tables
@@ -20,7 +19,7 @@ def merge_topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the landed disk readings, then repair and correct them from the retained messages."""
     table = CompactedReadings(spark, output_folder(spark, "compacted"), "disk_io")
     table.rebuild(inputs.readings(spark, data_dir, DISK))
-    return table.merge(message_readings(tables.messages(spark, data_dir), [DISK]), "backlog")
+    return table.merge(message_readings(tables.messages(spark, data_dir), [DISK]))
 
 
 def reconcile_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +57,19 @@ def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag_by_minute(message_readings(tables.messages(spark, data_dir)))
 
 
+def server_clock_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure by how much at least each server's clock runs ahead of the broker's."""
+    return clock_leads(message_readings(tables.messages(spark, data_dir)))
+
+
+def server_id_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ids that are another spelling of a known server, and so split its windows."""
+    return completeness.id_aliases(inputs.reports(spark, data_dir))
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where a server sent nothing for longer than a window, so that no alert could fire."""
-    reports = (table.select(*MOMENT) for table in inputs.all_readings(spark, data_dir).values())
-    return silences.gaps(union_all(reports))
+    return silences.gaps(inputs.reports(spark, data_dir))
 
 
 def stuck_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """A compacted table of one metric that retained messages repair and correct."""
 
-from uuid import uuid4
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.corrections import compact, newest_per_moment, upsert
-from fleetpulse.operators.readings import MOMENT
+from fleetpulse.operators.readings import MOMENT, MOMENT_SCHEMA
 from fleetpulse.sources.sliced import SlicedTable, time_slice
 
 
@@ -15,34 +15,22 @@ class CompactedReadings:
 
     def __init__(self, spark: SparkSession, path: str, metric: str):
         self._metric = metric
-        self._table = SlicedTable(
-            spark,
-            path,
-            f"""server_id string, sample_time timestamp, {metric} double,
-                change_kind string, merged_by string""",
-            time_slice("sample_time"),
-        )
+        schema = f"{MOMENT_SCHEMA}, {metric} double, change_kind string"
+        self._table = SlicedTable(spark, path, schema, time_slice("sample_time"))
 
     def rebuild(self, readings: DataFrame) -> None:
         """Replace the table by each moment's greatest finite reading."""
-        rows = compact(readings, self._metric).selectExpr(
-            *MOMENT,
-            f"double({self._metric}) AS {self._metric}",
-            "string(NULL) AS change_kind",
-            "string(NULL) AS merged_by",
+        rows = compact(readings, self._metric).select(
+            *MOMENT, F.col(self._metric).cast("double"), F.lit("inserted").alias("change_kind")
         )
-        self._table.rewrite(f"rebuild {uuid4()}", self._table.slices(), lambda _: rows)
+        self._table.replace(self._table.slices(), rows)
 
-    def merge(self, sent: DataFrame, name: str) -> DataFrame:
+    def merge(self, sent: DataFrame) -> DataFrame:
         """Upsert each moment's newest message, rewriting only the slices that they fall into.
 
-        Returns the whole stored table, with what the merge of this ``name`` did in ``change_kind``.
-        Give the same name to repeat a merge that failed, and a new one for new messages.
+        Returns the whole stored table, with what this merge did to each row in ``change_kind``.
         """
-        self._table.merge(
-            name,
-            newest_per_moment(sent, self._metric),
-            lambda stored, corrections: upsert(stored, corrections, self._metric, name),
-        )
-        kind = F.when(F.col("merged_by") == name, F.col("change_kind")).otherwise("unchanged")
-        return self._table.read().select(*MOMENT, self._metric, kind.alias("change_kind"))
+        corrections = newest_per_moment(sent, self._metric)
+        rewritten = self._table.merge(corrections, partial(upsert, metric=self._metric))
+        kind = F.when(time_slice("sample_time").isin(rewritten), F.col("change_kind"))
+        return self._table.read().withColumn("change_kind", kind.otherwise("unchanged"))

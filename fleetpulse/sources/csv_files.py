@@ -48,6 +48,7 @@ def read_csv(
 
 def write_csv(rows: DataFrame, path: str, *, header: bool = True) -> Written:
     """Write a folder of CSV files in the place of an earlier one, keeping the rows' order."""
+    FileSystem(rows.sparkSession, path).check_replaceable(path)
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     breaks = [rf"contains({name}, '\n') OR contains({name}, '\r')" for name in texts]
     rows, observation = observed(
@@ -101,10 +102,11 @@ def number_rows(scan: DataFrame) -> DataFrame:
     )
     in_piece = F.row_number().over(Window.partitionBy(*piece).orderBy("read_order"))
     so_far = F.sum("count").over(Window.partitionBy("file_path").orderBy("piece_start"))
-    before = placed.groupBy(*piece).count().select(*piece, (so_far - F.col("count")).alias("before"))
+    sizes = placed.groupBy(*piece).count()
+    before = sizes.select(*piece, (so_far - F.col("count")).alias("before"))
     return (
         placed.withColumn("in_piece", in_piece)
-        .join(before, piece)
+        .join(before.hint("merge"), piece)
         .select("file_path", F.expr("before + in_piece AS line_no"), *scan.columns)
     )
 

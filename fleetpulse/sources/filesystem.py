@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
@@ -9,6 +10,9 @@ from pyspark.sql import SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
 
+# What a finished or interrupted Spark write leaves in its folder.
+_SPARK_OUTPUT = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
+
 
 class FileSystem:
     """The file system that holds ``location``."""
@@ -32,6 +36,12 @@ class FileSystem:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def check_replaceable(self, folder: str) -> None:
+        """Refuse to let a write replace anything but the output of an earlier write."""
+        for name in self.names(folder):
+            if not _SPARK_OUTPUT.fullmatch(name):
+                raise FileExistsError(f"will not replace {folder}: {name} is no earlier output")
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is still free."""
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):

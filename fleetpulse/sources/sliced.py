@@ -4,13 +4,13 @@ import json
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetpulse.functions.clock import MINUTE, floor_time
+from fleetpulse.functions.clock import MINUTE
 from fleetpulse.sources.filesystem import FileSystem
 from fleetpulse.sources.scratch import observed, work_folder
 from fleetpulse.sources.tables import write_table
@@ -18,125 +18,108 @@ from fleetpulse.sources.tables import write_table
 SLICE_SECONDS = 30 * MINUTE
 
 
-def time_slice(timestamp: str) -> Column:
-    """The slice of a timestamp, named by its start in seconds since 1970."""
-    return F.unix_seconds(floor_time(timestamp, SLICE_SECONDS))
+def time_slice(timestamp: str, seconds_earlier: int = 0) -> Column:
+    """The slice of a timestamp, or of a time before it. Its name is its start in Unix seconds."""
+    second = f"(unix_seconds({timestamp}) - {seconds_earlier})"
+    return F.expr(f"{second} - pmod({second}, {SLICE_SECONDS})")
 
 
-def time_slices(start: datetime, end: datetime) -> list[int]:
-    """The slices that overlap the time from ``start`` to before ``end``."""
-    first = int(start.timestamp() // SLICE_SECONDS) * SLICE_SECONDS
-    candidates = range(first, int(end.timestamp()) + 1, SLICE_SECONDS)
-    return [candidate for candidate in candidates if candidate < end.timestamp()]
+def time_slices(start: int, end: int) -> range:
+    """The slices that overlap the Unix seconds from ``start`` to before ``end``."""
+    return range(start - start % SLICE_SECONDS, end, SLICE_SECONDS)
 
 
-def _read(spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
-    if not folders:
-        nulls = [f"cast(NULL AS {field.dataType.simpleString()}) {field.name}" for field in schema]
-        return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-    return spark.read.schema(schema).parquet(*folders)
+class _Index(NamedTuple):
+    """The latest batch that a table has taken in, and which folder is current for each slice."""
 
-
-def _replace_folders(rows: DataFrame, path: str, folders_by: list[str]) -> set[int]:
-    """Replace just the folders for which there are rows; return the slices written."""
-    rows, observation = observed(rows, slices=F.collect_set("slice"))
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*folders_by).parquet(path)
-    return set(observation.get["slices"])
-
-
-@contextmanager
-def _staged(rows: DataFrame, slice_of: Column) -> Iterator[tuple[DataFrame, list[int]]]:
-    """Compute the rows once into scratch space, to learn their slices before using them."""
-    with work_folder(rows.sparkSession, "staged") as work:
-        measured, observation = observed(rows, slices=F.collect_set(slice_of))
-        yield write_table(measured, f"{work}/rows"), observation.get["slices"]
+    batch_id: int | None
+    turns: dict[int, int]
 
 
 class SlicedTable:
-    """A table under ``path/rows``, in one folder per value of ``slice_of``, with one writer.
+    """A table with one writer, whose rows are replaced by slices: the values of ``slice_of``.
 
-    Every change has a name. The slices that it is about to replace are first copied aside, and a
-    repeat of the latest change starts from that copy. A change therefore takes effect once, even
-    if it adds to counters, was interrupted halfway, or is delivered again after it had finished.
+    Parquet has no transactions, so each slice has two folders that take turns. A change reads the
+    current ones, writes the spare ones and then switches over by replacing one small index file.
+    Readers never see half a change, and an interrupted change leaves the table as it was. The index
+    also names the latest batch, so a batch that is delivered again is not applied again.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, slice_of: Column):
         self._spark = spark
+        self._path = path
         self._schema = StructType.fromDDL(schema)
         self._slice_of = slice_of
         self._files = FileSystem(spark, path)
-        self._rows = f"{path}/rows"
-        self._undo = f"{path}/undo"
-        self._latest_change = f"{path}/latest_change.json"
+        self._index_file = f"{path}/_index.json"
 
     def slices(self) -> list[int]:
-        """The slices that are stored."""
-        names = self._files.names(self._rows, "slice=")
-        return sorted(int(name.removeprefix("slice=")) for name in names)
+        """The slices that hold rows."""
+        return sorted(self._index().turns)
 
     def read(self, slices: Iterable[int] | None = None) -> DataFrame:
         """The stored rows, or those of some slices."""
-        stored = set(self.slices())
-        return self._read(self._rows, stored if slices is None else stored.intersection(slices))
+        turns = self._index().turns
+        wanted = turns if slices is None else turns.keys() & slices
+        folders = [f"{self._path}/slice={one}/turn={turns[one]}" for one in sorted(wanted)]
+        if not folders:
+            return _no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def rewrite(
-        self, change: str, slices: Iterable[int], revise: Callable[[DataFrame], DataFrame]
+    def replace(
+        self, slices: Collection[int], rows: DataFrame, batch_id: int | None = None
     ) -> set[int]:
-        """Replace the rows of some slices by ``revise(those rows)``; return the slices written.
+        """Put ``rows`` in the place of some slices, and return the slices that they fill.
 
-        The new rows may also open new slices, but must not fall into other stored ones.
+        The rows may be computed from this table and may open new slices, but must not fall into
+        other stored ones.
         """
-        saved = self._set_aside(change, slices)
-        rows = revise(self._read(self._undo, saved)).select(*self._schema.names)
-        balanced = rows.withColumn("slice", self._slice_of).hint("rebalance", "slice")
-        written = _replace_folders(balanced, self._rows, ["slice"])
-        for emptied in saved - written:
-            self._read(self._rows, []).write.parquet(f"{self._rows}/slice={emptied}", "overwrite")
-        return written | saved
+        index = self._index()
+        if batch_id is not None and batch_id == index.batch_id:
+            return set()
+        at_turn_zero = [one for one, turn in index.turns.items() if turn == 0]
+        placed = (
+            rows.select(*self._schema.names)
+            .withColumn("slice", self._slice_of)
+            .withColumn("turn", F.col("slice").isin(at_turn_zero).cast("int"))
+        )
+        written = _replace_folders(placed, self._path, ["slice", "turn"])
+
+        turns = {one: turn for one, turn in index.turns.items() if one not in slices}
+        if strays := written & turns.keys():
+            raise ValueError(f"rows fall into slices that are not being replaced: {sorted(strays)}")
+        turns |= {one: 1 - index.turns.get(one, 1) for one in written}
+        latest = index.batch_id if batch_id is None else batch_id
+        self._files.write_text(self._index_file, json.dumps(_Index(latest, turns)._asdict()))
+        return written
 
     def merge(
         self,
-        change: str,
         rows: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch_id: int | None = None,
         onward_from: Column | None = None,
     ) -> set[int]:
-        """Rewrite the slices that ``rows`` fall into as ``combine(stored rows, rows)``.
+        """Replace the slices that ``rows`` fall into by ``combine(their stored rows, rows)``.
 
         With ``onward_from``, an expression over ``rows``, all slices from its least value on are
-        rewritten instead.
+        replaced instead.
         """
         stored = self.slices()
         if not stored:
-            return self.rewrite(change, [], lambda nothing: combine(nothing, rows))
+            return self.replace([], combine(self.read(), rows), batch_id)
         reach = self._slice_of if onward_from is None else onward_from
         with _staged(rows, reach) as (staged, touched):
             if not touched:
                 return set()
             if onward_from is not None:
                 touched = [later for later in stored if later >= min(touched)]
-            return self.rewrite(change, touched, lambda earlier: combine(earlier, staged))
-
-    def _read(self, root: str, slices: Iterable[int]) -> DataFrame:
-        return _read(self._spark, self._schema, [f"{root}/slice={one}" for one in sorted(slices)])
-
-    def _set_aside(self, change: str, slices: Iterable[int]) -> set[int]:
-        latest = json.loads(self._files.read_text(self._latest_change) or "{}")
-        if latest.get("change") == change:
-            return set(latest["saved"])
-        saved = set(self.slices()).intersection(slices)
-        if saved:
-            if latest.get("saved"):
-                # The previous change's copy is about to go, so nothing may start from it again.
-                self._files.write_text(self._latest_change, "{}")
-            copy = self._read(self._rows, saved).withColumn("slice", self._slice_of)
-            copy.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-                self._undo, partitionBy="slice"
-            )
-        note = json.dumps({"change": change, "saved": sorted(saved)})
-        self._files.write_text(self._latest_change, note)
-        return saved
+            return self.replace(touched, combine(self.read(touched), staged), batch_id)
+
+    def _index(self) -> _Index:
+        stored = json.loads(self._files.read_text(self._index_file) or "{}")
+        turns = {int(one): turn for one, turn in stored.get("turns", {}).items()}
+        return _Index(stored.get("batch_id"), turns)
 
 
 @dataclass(frozen=True)
@@ -149,7 +132,7 @@ class BatchLog:
     spark: SparkSession
     path: str
     schema: str
-    time_column: str
+    time_column: str = "sample_time"
 
     def append(self, batch_id: int, rows: DataFrame) -> set[int]:
         """Store a batch and return the slices that it touches."""
@@ -161,33 +144,52 @@ class BatchLog:
         if not self.has_earlier(batch_id):
             return self.append(batch_id, rows)
         with _staged(rows, time_slice(self.time_column)) as (staged, touched):
-            earlier = self.read(touched).where(f"batch < {batch_id}")
+            earlier = self.read(touched).where(F.col("batch") < batch_id)
             equal = [staged[name].eqNullSafe(earlier[name]) for name in staged.columns]
             return self.append(batch_id, staged.join(earlier, equal, "left_anti"))
 
     def read(self, slices: Collection[int] | None = None) -> DataFrame:
         """The stored rows with their ``batch``. Other slices than those given are not listed."""
-        files = FileSystem(self.spark, self.path)
-        if slices is None:
-            folders = [self.path]
-        else:
-            folders = [f"{self.path}/slice={one}" for one in sorted(slices)]
-        folders = [folder for folder in folders if files.exists(folder)]
         schema = StructType.fromDDL(f"{self.schema}, slice bigint, batch bigint")
+        folders = self._folders(slices)
         if not folders:
-            return _read(self.spark, schema, []).drop("slice")
+            return _no_rows(self.spark, schema).drop("slice")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).drop("slice")
 
     def has_earlier(self, batch_id: int, slices: Collection[int] | None = None) -> bool:
         """Whether an earlier batch has rows in any of the slices, or in any slice at all."""
         files = FileSystem(self.spark, self.path)
-        if slices is None:
-            folders = files.names(self.path, "slice=")
-        else:
-            folders = [f"slice={one}" for one in slices]
         return any(
             int(name.removeprefix("batch=")) < batch_id
-            for folder in folders
-            for name in files.names(f"{self.path}/{folder}", "batch=")
+            for folder in self._folders(slices)
+            for name in files.names(folder, "batch=")
         )
+
+    def _folders(self, slices: Collection[int] | None) -> list[str]:
+        files = FileSystem(self.spark, self.path)
+        if slices is None:
+            return [f"{self.path}/{name}" for name in files.names(self.path, "slice=")]
+        return list(filter(files.exists, (f"{self.path}/slice={one}" for one in sorted(slices))))
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimiser knows to be empty, so that it drops out of a plan."""
+    nulls = [f"cast(NULL AS {field.dataType.simpleString()}) {field.name}" for field in schema]
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
+def _replace_folders(rows: DataFrame, path: str, folders_by: list[str]) -> set[int]:
+    """Replace just the folders for which there are rows; return the slices written."""
+    rows, observation = observed(rows, slices=F.collect_set("slice"))
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*folders_by).parquet(path)
+    return set(observation.get["slices"])
+
+
+@contextmanager
+def _staged(rows: DataFrame, slice_of: Column) -> Iterator[tuple[DataFrame, list[int]]]:
+    """Compute the rows once into scratch space, to learn their slices before using them."""
+    with work_folder(rows.sparkSession, "staged") as work:
+        measured, observation = observed(rows, slices=F.collect_set(slice_of))
+        yield write_table(measured, f"{work}/rows"), observation.get["slices"]

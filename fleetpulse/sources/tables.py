@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.layouts import DATASET_SCHEMA, MESSAGE_SCHEMA, Layout
+from fleetpulse.sources.filesystem import FileSystem
 from fleetpulse.sources.topics import TopicFolder
 
 CSV_LINES_SCHEMA = "file_path string, line_no bigint, line_text string"
@@ -60,5 +61,6 @@ def threshold_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, folders_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in the place of an earlier one, and return it as it is stored."""
+    FileSystem(rows.sparkSession, path).check_replaceable(path)
     rows.write.mode("overwrite").partitionBy(*folders_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -9,6 +9,7 @@ from fleetpulse.config import AlertJob
 from fleetpulse.operators.alerts import (
     PUBLISHED_TYPES,
     alert_columns,
+    alert_schema,
     drop_leading,
     pair_windows,
     with_labels,
@@ -19,9 +20,11 @@ from fleetpulse.operators.pairing import (
     pair_totals,
     totals_schema,
 )
+from fleetpulse.operators.readings import MOMENT_SCHEMA
 from fleetpulse.operators.sharing import union_all
 from fleetpulse.operators.totals import merged_columns
-from fleetpulse.sources.sliced import BatchLog, SlicedTable, time_slice
+from fleetpulse.sources.scratch import observed
+from fleetpulse.sources.sliced import BatchLog, SlicedTable, time_slice, time_slices
 
 
 class AlertTable:
@@ -35,60 +38,39 @@ class AlertTable:
     def __init__(self, spark: SparkSession, folder: str, job: AlertJob):
         self._job = job
         totals, number = totals_schema(job), PUBLISHED_TYPES[job.statistic]
-        values = ", ".join(f"{name} {number}, previous_{name} {number}" for name in job.value_columns)
+        previous = ", ".join(f"previous_{name} {number}" for name in job.value_columns)
         self._moments = BatchLog(
             spark,
             f"{folder}/moments",
-            f"""server_id string, sample_time timestamp,
-                first_row_count bigint, second_row_count bigint, {totals}""",
-            "sample_time",
+            f"{MOMENT_SCHEMA}, first_row_count bigint, second_row_count bigint, {totals}",
         )
-        self.windows = SlicedTable(
+        self._windows = SlicedTable(
             spark,
             f"{folder}/windows",
-            f"""server_id string, window_start timestamp, window_end timestamp, {values},
-                alert string, {totals}, time_min timestamp, run bigint, existed boolean""",
+            f"""{alert_schema(job)}, {totals}, time_min timestamp,
+                run bigint, existed boolean, {previous}""",
             time_slice("window_start"),
         )
 
     def add(self, batch_id: int, sides: DataFrame, run: int = 0) -> set[int]:
-        """Take in a batch of ``both_sides`` readings; return the slices of windows it rewrote."""
-        touched = self._moments.append(batch_id, moment_totals(sides, self._job))
-        if not touched:
-            return set()
-        logged = self._moments.read(touched)
-        new = logged.where(f"batch = {batch_id}")
-        if self._moments.has_earlier(batch_id, touched):
-            pairs = added_pair_totals(new, logged.where(f"batch < {batch_id}"), self._job)
-        else:
-            pairs = pair_totals(new, self._job)
-        return self.windows.merge(
-            f"batch-{batch_id}",
-            pair_windows(pairs, self._job),
-            lambda stored, added: self._upsert(stored, added, run),
+        """Take in a batch of ``both_sides`` readings; return the slices of windows it can alter."""
+        size = self._job.window.size
+        moments, seen = observed(
+            moment_totals(sides, self._job), reach=F.collect_set(time_slice("sample_time", size))
         )
-
-    def _upsert(self, stored: DataFrame, added: DataFrame, run: int) -> DataFrame:
-        before_run = {"existed": F.expr(f"existed OR run != {run}")}
-        for name in self._job.value_columns:
-            before_run[f"previous_{name}"] = F.expr(f"if(run = {run}, previous_{name}, {name})")
-        merged = (
-            union_all([stored.withColumns(before_run), added])
-            .groupBy("server_id", "window_start")
-            .agg(*merged_columns(added), *(F.expr(f"max({name}) AS {name}") for name in before_run))
-        )
-        return with_labels(merged, self._job).withColumn("run", F.expr(f"bigint({run})"))
+        logged = self._moments.append(batch_id, moments)
+        if not logged:
+            return set()
+        # A reading's windows start up to one window length before it.
+        touched = logged.union(*(time_slices(start, start + size) for start in seen.get["reach"]))
+        added = pair_windows(self._added_pairs(batch_id, logged), self._job)
+        merged = self._upsert(self._windows.read(touched), added, run)
+        self._windows.replace(touched, merged, batch_id)
+        return touched
 
     def read(self) -> DataFrame:
-        """The job's result over everything added so far.
-
-        Leading windows stay stored and are left out here, since a late pair can bring them back.
-        """
-        return drop_leading(self.windows.read(), self._job).select(*alert_columns(self._job))
-
-    def labels(self, slices: Iterable[int]) -> DataFrame:
-        """The label of every stored window in some slices."""
-        return self.windows.read(slices).select("server_id", "window_start", "alert")
+        """The job's result over everything added so far."""
+        return self._kept().select(*alert_columns(self._job))
 
     def changes(self, run: int) -> DataFrame:
         """The result with what the latest run did: ``inserted``, ``updated`` or ``unchanged``."""
@@ -96,5 +78,35 @@ class AlertTable:
         kind = f"""CASE WHEN run != {run} OR (existed AND {same}) THEN 'unchanged'
                         WHEN existed THEN 'updated'
                         ELSE 'inserted' END AS change_kind"""
-        kept = drop_leading(self.windows.read(), self._job)
-        return kept.selectExpr(*alert_columns(self._job), kind)
+        return self._kept().selectExpr(*alert_columns(self._job), kind)
+
+    def slices(self) -> list[int]:
+        """The time slices that hold windows."""
+        return self._windows.slices()
+
+    def labels(self, slices: Iterable[int]) -> DataFrame:
+        """The label of every stored window in some slices."""
+        return self._windows.read(slices).select("server_id", "window_start", "alert")
+
+    def _kept(self) -> DataFrame:
+        """Leading windows stay stored and are left out here, as a late pair can bring them back."""
+        stored = self._windows.read()
+        return drop_leading(stored, self._job, stored)
+
+    def _added_pairs(self, batch_id: int, slices: set[int]) -> DataFrame:
+        logged = self._moments.read(slices)
+        new = logged.where(F.col("batch") == batch_id)
+        if not self._moments.has_earlier(batch_id, slices):
+            return pair_totals(new, self._job)
+        return added_pair_totals(new, logged.where(F.col("batch") < batch_id), self._job)
+
+    def _upsert(self, stored: DataFrame, added: DataFrame, run: int) -> DataFrame:
+        before_run = {"existed": F.expr(f"existed OR run != {run}")}
+        for name in self._job.value_columns:
+            before_run[f"previous_{name}"] = F.expr(f"if(run = {run}, previous_{name}, {name})")
+        merged = (
+            union_all([stored.withColumns(before_run), added])
+            .groupBy("server_id", "window_start")
+            .agg(*merged_columns(added), *(F.max(name).alias(name) for name in before_run))
+        )
+        return with_labels(merged, self._job).withColumn("run", F.lit(run).cast("bigint"))

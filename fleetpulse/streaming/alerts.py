@@ -23,13 +23,13 @@ class LiveAlerts(StreamJob):
     def process(self, messages: DataFrame, batch_id: int) -> None:
         self._update_alerts(messages, batch_id)
 
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
     def _update_alerts(self, messages: DataFrame, batch_id: int) -> set[int]:
         readings = message_readings(messages, self.layouts)
         return self.alerts.add(batch_id, sides_by_topic(readings, self.job))
 
-    def result(self) -> DataFrame:
-        return self.alerts.read()
-
 
 class AlertChangeLog(LiveAlerts):
     """Keep a log of alerts raised, changed and cleared.
@@ -57,12 +57,15 @@ class AlertChangeLog(LiveAlerts):
         in_force = (
             self._log.read(one for one in logged if one < start)
             .groupBy("server_id")
-            .agg(F.expr("max(window_start) window_start"), F.expr("max_by(alert, window_start) alert"))
+            .agg(
+                F.max("window_start").alias("window_start"),
+                F.max_by("alert", "window_start").alias("alert"),
+            )
         )
-        since = self.alerts.labels(one for one in self.alerts.windows.slices() if one >= start)
-        entries = label_changes(in_force.unionByName(since)).where(time_slice("window_start") >= start)
-        outdated = [one for one in logged if one >= start]
-        self._log.rewrite(f"batch-{batch_id}", outdated, lambda _: entries)
+        since = self.alerts.labels(one for one in self.alerts.slices() if one >= start)
+        changes = label_changes(in_force.unionByName(since))
+        entries = changes.where(time_slice("window_start") >= start)
+        self._log.replace([one for one in logged if one >= start], entries, batch_id)
 
     def result(self) -> DataFrame:
         return self._log.read()

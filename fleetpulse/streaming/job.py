@@ -7,8 +7,7 @@ to deliver a batch again after a failure. ``fleetpulse.streaming.watermarked`` h
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +30,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, messages: DataFrame, batch_id: int) -> None:
-        """Bring the output up to date with one batch. Repeating the latest batch changes nothing."""
+        """Bring the output up to date with a batch. Repeating the latest one changes nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -59,12 +58,3 @@ def wait_for(query: StreamingQuery) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that feeds several outputs, so that it is fetched and decoded once."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -10,18 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.concurrency import run_together
-from fleetpulse.layouts import LAYOUTS, POSITION_COLUMNS, Layout
+from fleetpulse.layouts import LAYOUTS, POSITION_COLUMNS, POSITION_SCHEMA, Layout
 from fleetpulse.operators.messages import decode, raw_rows, rejected
-from fleetpulse.operators.sharing import union_all
+from fleetpulse.operators.sharing import cached, union_all
 from fleetpulse.sources.csv_files import read_csv, write_csv
 from fleetpulse.sources.filesystem import FileSystem
 from fleetpulse.sources.scratch import observed
-from fleetpulse.streaming.job import StreamJob, cached
+from fleetpulse.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
 
-_POSITION_SCHEMA = "topic string, partition_id bigint, msg_offset bigint"
-
 
 class Landing(StreamJob):
     """Append each well-formed message once to its raw table, and all others to a quarantine.
@@ -82,11 +80,11 @@ class Landing(StreamJob):
         path, schema = self.table_path(layout), layout.schema(number_type)
         if self._as_csv:
             return read_csv(self.spark, path, schema, multiline=True)
-        return self._read_parquet(path, f"{schema}, {_POSITION_SCHEMA}")
+        return self._read_parquet(path, f"{schema}, {POSITION_SCHEMA}")
 
     def quarantine(self) -> DataFrame:
         """The ill-formed messages with their position and ``reason``."""
-        schema = f"{_POSITION_SCHEMA}, payload string, reason string"
+        schema = f"{POSITION_SCHEMA}, payload string, reason string"
         return self._read_parquet(self._quarantine, schema)
 
     def result(self) -> DataFrame:

@@ -5,12 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.config import AlertJob
 from fleetpulse.layouts import METRICS
 from fleetpulse.operators.messages import message_readings
-from fleetpulse.operators.readings import MOMENT
+from fleetpulse.operators.readings import MOMENT, MOMENT_SCHEMA
 from fleetpulse.sources.sliced import BatchLog
 from fleetpulse.streaming.job import StreamJob
 
-_MOMENT_SCHEMA = "server_id string, sample_time timestamp"
-
 
 class LivePairs(StreamJob):
     """Join a job's two topics by server and time. A pair is appended when its second half arrives.
@@ -22,11 +20,9 @@ class LivePairs(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, job: AlertJob):
         super().__init__(spark, folder, job.layouts)
         self._job = job
-        values = f"{job.first.metric} double, {job.second.metric} double"
-        self._halves = BatchLog(
-            spark, f"{folder}/halves", f"{_MOMENT_SCHEMA}, {values}, topic string", "sample_time"
-        )
-        self._pairs = BatchLog(spark, f"{folder}/pairs", f"{_MOMENT_SCHEMA}, {values}", "sample_time")
+        schema = f"{MOMENT_SCHEMA}, {job.first.metric} double, {job.second.metric} double"
+        self._halves = BatchLog(spark, f"{folder}/halves", f"{schema}, topic string")
+        self._pairs = BatchLog(spark, f"{folder}/pairs", schema)
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         signals = self._job.signals
@@ -57,9 +53,8 @@ class DistinctMessages(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         values = ", ".join(f"{name} double" for name in METRICS)
-        self._output = BatchLog(
-            spark, f"{folder}/messages", f"topic string, {_MOMENT_SCHEMA}, {values}", "sample_time"
-        )
+        schema = f"topic string, {MOMENT_SCHEMA}, {values}"
+        self._output = BatchLog(spark, f"{folder}/messages", schema)
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         distinct = message_readings(messages).select("topic", *MOMENT, *METRICS).distinct()

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from fleetpulse.concurrency import run_together
 from fleetpulse.config import CPU_MEM, Signal, SlidingWindow
 from fleetpulse.functions.clock import MINUTE, floor_time, seconds_between, shift_time
-from fleetpulse.layouts import METRICS
+from fleetpulse.layouts import METRICS, POSITION_SCHEMA
 from fleetpulse.operators.messages import ARRIVAL_ORDER, message_readings
-from fleetpulse.operators.readings import MOMENT
+from fleetpulse.operators.readings import MOMENT, MOMENT_SCHEMA
+from fleetpulse.operators.sharing import cached
 from fleetpulse.operators.silences import merge_sessions, session_pieces
 from fleetpulse.operators.totals import merge_totals, window_totals
 from fleetpulse.sources.scratch import observed
 from fleetpulse.sources.sliced import BatchLog, SlicedTable, time_slice
-from fleetpulse.streaming.job import StreamJob, cached
+from fleetpulse.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
 
@@ -35,46 +36,51 @@ class TopicThroughput(StreamJob):
     def process(self, messages: DataFrame, batch_id: int) -> None:
         def add_up(counters: DataFrame) -> DataFrame:
             return counters.groupBy("topic", "minute_start").agg(
-                F.expr("sum(messages) AS messages"), F.expr("sum(payload_bytes) AS payload_bytes")
+                F.sum("messages").alias("messages"), F.sum("payload_bytes").alias("payload_bytes")
             )
 
         units = messages.select(
             "topic",
             floor_time("broker_ts", MINUTE).alias("minute_start"),
-            F.expr("1 AS messages"),
-            F.expr("nvl(octet_length(payload), 0) AS payload_bytes"),
+            F.lit(1).alias("messages"),
+            F.zeroifnull(F.octet_length("payload")).alias("payload_bytes"),
         )
-        self._counters.merge(f"batch-{batch_id}", add_up(units), lambda old, new: add_up(old.union(new)))
+        self._counters.merge(add_up(units), lambda old, new: add_up(old.union(new)), batch_id)
 
     def result(self) -> DataFrame:
         return self._counters.read()
 
 
 class LatestReadings(StreamJob):
-    """Keep each server's newest value of every metric: by sample time, then by arrival."""
+    """Keep each server's newest value of every metric: by sample time, then by arrival.
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
+    The table has five rows per server and every batch touches most servers, so it is one slice.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._latest = SlicedTable(
             spark,
             f"{folder}/latest",
             """server_id string, metric string, event_time timestamp,
                broker_ts timestamp, partition_id bigint, msg_offset bigint, reading double""",
-            F.expr(f"pmod(xxhash64(server_id), {buckets})"),
+            F.lit(0),
         )
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
-        def newest(rows: DataFrame) -> DataFrame:
-            winner = F.max(F.struct("event_time", *ARRIVAL_ORDER, "reading")).alias("winner")
-            return rows.groupBy("server_id", "metric").agg(winner).select("server_id", "metric", "winner.*")
-
         readings = (
             message_readings(messages)
             .withColumnRenamed("sample_time", "event_time")
             .unpivot(["server_id", "event_time", *ARRIVAL_ORDER], METRICS, "metric", "reading")
             .where("reading IS NOT NULL")
         )
-        self._latest.merge(f"batch-{batch_id}", newest(readings), lambda old, new: newest(old.union(new)))
+        newest = (
+            readings.unionByName(self._latest.read())
+            .groupBy("server_id", "metric")
+            .agg(F.max(F.struct("event_time", *ARRIVAL_ORDER, "reading")).alias("newest"))
+            .select("server_id", "metric", "newest.*")
+        )
+        self._latest.replace(self._latest.slices(), newest, batch_id)
 
     def result(self) -> DataFrame:
         return self._latest.read().drop(*ARRIVAL_ORDER)
@@ -99,14 +105,14 @@ class ReportingSessions(StreamJob):
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         self._sessions.merge(
-            f"batch-{batch_id}",
             session_pieces(message_readings(messages), self._gap),
             lambda old, new: merge_sessions(old.union(new), self._gap),
-            onward_from=time_slice(f"timestamp_seconds(unix_seconds(session_start) - {self._gap})"),
+            batch_id,
+            onward_from=time_slice("session_start", seconds_earlier=self._gap),
         )
 
     def result(self) -> DataFrame:
-        """All sessions. One has ``ended`` once the fleet has reported for a whole gap without it."""
+        """All sessions. One has ``ended`` once the fleet has reported a whole gap without it."""
         sessions = self._sessions.read()
         now = sessions.agg(F.max("last_seen")).scalar()
         return sessions.withColumn("ended", shift_time("last_seen", self._gap) <= now)
@@ -138,9 +144,7 @@ class PunctualWindows(StreamJob):
         self._late = BatchLog(
             spark,
             f"{folder}/late",
-            f"""topic string, partition_id bigint, msg_offset bigint, broker_ts timestamp,
-                server_id string, sample_time timestamp, {values}""",
-            "sample_time",
+            f"{POSITION_SCHEMA}, broker_ts timestamp, {MOMENT_SCHEMA}, {values}",
         )
         self._windows = SlicedTable(
             spark,
@@ -159,6 +163,14 @@ class PunctualWindows(StreamJob):
             ]
             run_together(self.spark, writes)
 
+    def late(self) -> DataFrame:
+        """The late messages, decoded, with their position."""
+        return self._late.read().drop("batch")
+
+    def result(self) -> DataFrame:
+        columns = ("server_id", "window_start", "message_count AS messages", self._mean)
+        return self._windows.read().selectExpr(*columns)
+
     def _set_aside(self, late: DataFrame, batch_id: int) -> None:
         late, seen = observed(late, count=F.count("*"))
         self._late.append(batch_id, late)
@@ -167,7 +179,8 @@ class PunctualWindows(StreamJob):
 
     def _add(self, punctual: DataFrame, batch_id: int) -> None:
         def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-            totals = merge_totals(old.drop(self._mean).unionByName(new), "server_id", "window_start")
+            both = old.drop(self._mean).unionByName(new)
+            totals = merge_totals(both, "server_id", "window_start")
             return totals.withColumn(self._mean, F.try_divide("value_sum", "value_count"))
 
         units = punctual.selectExpr(
@@ -176,12 +189,4 @@ class PunctualWindows(StreamJob):
             f"bigint({self._metric} IS NOT NULL) AS value_count",
             f"{self._metric} AS value_sum",
         )
-        self._windows.merge(f"batch-{batch_id}", window_totals(units, self._window), combine)
-
-    def late(self) -> DataFrame:
-        """The late messages, decoded, with their position."""
-        return self._late.read().drop("batch")
-
-    def result(self) -> DataFrame:
-        columns = ("server_id", "window_start", "message_count AS messages", self._mean)
-        return self._windows.read().selectExpr(*columns)
+        self._windows.merge(window_totals(units, self._window), combine, batch_id)
