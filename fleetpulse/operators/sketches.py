@@ -69,7 +69,8 @@ def heavy_senders(rows: DataFrame, share: float = 0.01) -> DataFrame:
             F.expr("count(*) AS part_rows"),
         )
     )
-    merged = parts.agg(
+    # Grouping by a constant gives no row for no input, where combining no sketches would fail.
+    merged = parts.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
         F.expr("sum(part_rows) AS total_rows"),
     )

@@ -16,9 +16,11 @@ _VIEWS = Path(__file__).with_name("views")
 def statement_for(query: Callable) -> str | None:
     """The query's self-contained statement, or ``None`` if SQL cannot say what it returns."""
     file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    if not file.exists():
-        return None
-    body = file.read_text()
+    return with_views(file.read_text()) if file.exists() else None
+
+
+def with_views(body: str) -> str:
+    """The statement together with the definitions of the views that it uses."""
     views = ",\n".join(f"{name} AS (\n{text})" for name, text in _add_views(body, {}).items())
     return f"WITH {views}\nSELECT * FROM (\n{body})" if views else body
 

@@ -9,31 +9,25 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fleetpulse.plans.statements import statement_for
-
-TABLES = (
-    "server_metrics",
-    "topic_messages",
-    "cpu_data",
-    "mem_data",
-    "net_data",
-    "disk_data",
-    "csv_lines",
-    "threshold_sets",
-)
+from fleetpulse.plans.statements import statement_for, with_views
+from tests.building import SCHEMAS
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """Run a statement in an in-process DuckDB over the tables that the folder has."""
+    """Run a statement in an in-process DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
+def select_from(data_dir: str, view: str, sql: str) -> list[tuple]:
+    """The rows of a statement over one of the shared views."""
+    return rows_of(run_sql(data_dir, with_views(f"-- uses: {view}\n{sql}")))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with timestamps as naive UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
