@@ -12,11 +12,11 @@ from fleetpulse.config import DEFAULT_DAY, EARLIEST_PAIR, JOBS, AlertJob, Slidin
 from fleetpulse.plans.alerting.alert_files import read_alert_report, write_alert_report
 from fleetpulse.plans.alerting.monitoring import run_monitoring
 from fleetpulse.plans.catalog import QUERIES
-from fleetpulse.plans.ingest.loading import publish_dataset
 from fleetpulse.sources.tables import write_table
 from fleetpulse.sources.topics import Broker, KafkaBroker, TopicFolder
 from fleetpulse.streaming.alerts import AlertChangeLog
 from fleetpulse.streaming.landing import Landing
+from fleetpulse.streaming.publishing import Publisher
 from fleetpulse.streaming.refresh import AlertRefresh
 
 _JOBS = {job.name: job for job in JOBS}
@@ -33,16 +33,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _publish(options: argparse.Namespace) -> None:
     """Send each record of a wide CSV data set to the four topics."""
-    published = publish_dataset(
-        _session(),
-        options.dataset,
-        _broker(options),
-        options.quarantine,
-        delivery=options.delivery,
-        multiline=options.multiline,
-        strict=options.strict,
-    )
-    print(f"published {published.records} records, quarantined {published.quarantined}")
+    publisher = Publisher(_session(), options.folder, _broker(options), strict=options.strict)
+    publisher.run(options.dataset, options.every, multiline=options.multiline)
+    print(f"published {publisher.published} records, quarantined {publisher.quarantined}")
 
 
 def _land(options: argparse.Namespace) -> None:
@@ -152,8 +145,7 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = command("publish", _publish, _broker_options, _csv_option)
     publish.add_argument("dataset", help="a CSV file or a folder of them")
-    publish.add_argument("--quarantine", required=True, help="the table for faulty records")
-    publish.add_argument("--delivery", help="a name for this content; a folder takes each once")
+    publish.add_argument("folder", help="holds the quarantine and the progress")
     publish.add_argument("--strict", action="store_true", help="fail at a faulty record")
 
     land = command("land", _land, _subscriber_options)
@@ -167,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
 
     monitor = command("monitor", _monitor, _rule_options, _report_options)
     monitor.add_argument("dataset", help="a CSV file or a folder of them")
-    monitor.add_argument("folder", help="receives topics, quarantine, raw tables and reports")
+    monitor.add_argument("folder", help="receives the topics, raw tables and reports")
     monitor.add_argument("--jobs", nargs="+", choices=_JOBS, default=list(_JOBS))
 
     command("refresh", _refresh, _subscriber_options, _rule_options, _day_option)
@@ -187,13 +179,13 @@ def _broker_options(parser: argparse.ArgumentParser) -> None:
     where.add_argument("--topics", metavar="FOLDER", help="a folder that stands in for a broker")
     where.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
     parser.add_argument("--kafka-option", action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument("--every", help='keep running, with a batch every "10 seconds" or so')
 
 
 def _subscriber_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("job", choices=_JOBS)
     parser.add_argument("folder", help="holds the output and the progress")
     _broker_options(parser)
-    parser.add_argument("--every", help='keep running, with a batch every "10 seconds" or so')
 
 
 def _rule_options(parser: argparse.ArgumentParser) -> None:

@@ -23,6 +23,11 @@ def utc(day: date, clock: time = time()) -> datetime:
     return datetime.combine(day, clock, timezone.utc)
 
 
+def from_micros(micros: int) -> datetime:
+    """The moment that ``unix_micros`` names."""
+    return _EPOCH + timedelta(microseconds=micros)
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal for a moment that carries its time zone."""
     return F.expr(f"timestamp_micros({_epoch_micros(moment)}L)")

@@ -15,6 +15,7 @@ from fleetpulse.functions.clock import seconds_between, shift_time
 from fleetpulse.functions.labels import NO_ALERT, count_labels
 from fleetpulse.operators.alerts import with_clock_bounds
 from fleetpulse.operators.sharing import shared
+from fleetpulse.sources.scratch import checkpoint
 
 
 def preview(alerts: DataFrame, rows: int = 50) -> DataFrame:
@@ -86,7 +87,7 @@ def summary_by_server(alerts: DataFrame, job: AlertJob, names: tuple[str, str, s
         *count_labels(job, *names),
         F.min(F.when(F.col("alert") != NO_ALERT, F.col("window_start"))).alias("first_alert"),
     )
-    servers = shared(servers.withColumn("alerting", F.expr(" + ".join(names))))
+    servers, _ = checkpoint(servers.withColumn("alerting", F.expr(" + ".join(names))))
     worse = Window.orderBy(F.desc("alerting")).rowsBetween(Window.unboundedPreceding, -1)
     rank = F.coalesce(F.sum("count").over(worse), F.lit(0)) + 1
     ranks = servers.groupBy("alerting").count().select("alerting", rank.alias("alert_rank"))

@@ -47,8 +47,9 @@ def join_latest(
         )
         .where(F.col("wanted") & (F.col("block") == own_block))
         .where(seconds_between(time_column, "sample_time") <= tolerance)
+        .select(*MOMENT, time_column, metric)
     )
-    return readings.join(latest.select(*MOMENT, time_column, metric), list(MOMENT), "left")
+    return readings.join(latest.hint("merge"), list(MOMENT), "left")
 
 
 def resample(readings: DataFrame, metric: str, step: int = 10, max_gap: int = 60) -> DataFrame:

@@ -5,17 +5,20 @@ rows before the shuffle.
 """
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.config import AlertJob
+from fleetpulse.config import DEFAULT_DAY, AlertJob
+from fleetpulse.functions.clock import from_micros
 from fleetpulse.functions.numbers import finite
 from fleetpulse.layouts import Layout
 from fleetpulse.operators.pairing import both_sides, moment_totals, paired
-from fleetpulse.operators.readings import MOMENT
+from fleetpulse.operators.readings import MOMENT, readings_between
 from fleetpulse.operators.sharing import shared, union_all
 from fleetpulse.operators.totals import merge_totals, pane_totals, windows_from_panes
+from fleetpulse.sources.scratch import checkpoint
 
 
 def run_summary(first: DataFrame, second: DataFrame, job: AlertJob) -> DataFrame:
@@ -104,31 +107,34 @@ def reassemble(tables: Mapping[Layout, DataFrame]) -> DataFrame:
     return stacked.groupBy(*MOMENT).agg(*greatest, sources)
 
 
-def reconcile(sent: DataFrame, tables: Mapping[Layout, DataFrame]) -> DataFrame:
+def reconcile(
+    sent: DataFrame, raw_tables: Mapping[Layout, DataFrame], day: date = DEFAULT_DAY
+) -> DataFrame:
     """Per layout and server, the readings ``matched``, ``lost`` and landed in ``surplus``.
 
     ``sent`` holds the readings of the topics. Only the overlap counts: from a topic's earliest
-    reading to its table's latest. Those bounds are one row per layout and are applied before the
-    landed rows are shuffled.
+    reading to its raw table's latest. The raw tables are read from that start on only.
     """
-    layout_of_topic = " ".join(f"WHEN '{one.topic}' THEN '{one.name}'" for one in tables)
-    key = ("layout", *MOMENT)
-    ones = sent.selectExpr(f"CASE topic {layout_of_topic} END AS layout", *MOMENT, "1L sent_count")
-    sent_counts = shared(merge_totals(ones, *key))
-    landed = union_all(
-        readings.selectExpr(f"'{layout.name}' AS layout", *MOMENT, "1L AS landed_count")
-        for layout, readings in tables.items()
+    layout_of_topic = " ".join(f"WHEN '{one.topic}' THEN '{one.name}'" for one in raw_tables)
+    micros = F.unix_micros("sample_time")
+    messages, starts = checkpoint(
+        sent.selectExpr(f"CASE topic {layout_of_topic} END AS layout", *MOMENT),
+        **{one.name: F.min(F.when(F.col("layout") == one.name, micros)) for one in raw_tables},
     )
-    stacked = union_all([sent_counts, landed]).fillna(0, ["sent_count", "landed_count"])
-    overlap = stacked.groupBy("layout").agg(
-        F.expr("min(sample_time) FILTER (WHERE sent_count > 0) AS overlap_start"),
-        F.expr("max(sample_time) FILTER (WHERE landed_count > 0) AS overlap_end"),
-    )
-    inside = stacked.join(F.broadcast(overlap), "layout").where(
-        "sample_time >= overlap_start AND sample_time <= overlap_end"
+    units = [messages.selectExpr("*", "1L AS sent_count", "0L AS landed_count")]
+    for layout, raw in raw_tables.items():
+        if starts[layout.name] is not None:
+            landed = readings_between(raw, day, from_micros(starts[layout.name]))
+            counts = ("0L AS sent_count", "1L AS landed_count")
+            units.append(landed.selectExpr(f"'{layout.name}' AS layout", *MOMENT, *counts))
+
+    moments = shared(merge_totals(union_all(units), "layout", *MOMENT))
+    end_per_layout = moments.groupBy("layout").agg(
+        F.expr("max(sample_time) FILTER (WHERE landed_count > 0) AS overlap_end")
     )
     return (
-        merge_totals(inside, *key)
+        moments.join(F.broadcast(end_per_layout), "layout")
+        .where("sample_time <= overlap_end")
         .groupBy("layout", "server_id")
         .agg(
             F.expr("sum(least(sent_count, landed_count)) AS matched"),
@@ -157,7 +163,7 @@ def id_aliases(readings: DataFrame) -> DataFrame:
         F.expr("min_by(server_id, struct(-alias_rows, server_id)) AS usual_id")
     )
     return (
-        spellings.join(usual, "plain_id")
+        spellings.join(usual.hint("merge"), "plain_id")
         .where("server_id != usual_id")
         .select("server_id", "usual_id", "alias_rows", "first_seen", "last_seen")
     )

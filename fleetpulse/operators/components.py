@@ -20,7 +20,7 @@ def with_least_member(rows: DataFrame, group: str, member: str) -> DataFrame:
     salted = rows.withColumn("salt", F.expr(f"pmod(xxhash64({member}), {_SALTS})"))
     parts = salted.groupBy(group, "salt").agg(F.min(member).alias("least"))
     least = parts.withColumn("least", F.min("least").over(Window.partitionBy(group)))
-    return salted.join(least, [group, "salt"]).drop("salt")
+    return salted.join(least.hint("merge"), [group, "salt"]).drop("salt")
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

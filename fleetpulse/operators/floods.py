@@ -8,11 +8,11 @@ from fleetpulse.functions.clock import floor_time, seconds_between
 from fleetpulse.functions.labels import exceeds
 from fleetpulse.functions.numbers import is_finite
 from fleetpulse.operators.components import component_roots, with_least_member
-from fleetpulse.operators.lookup import GroupLookup
+from fleetpulse.operators.lookup import GroupLookup, smaller_side
 from fleetpulse.operators.readings import MOMENT, plausible
-from fleetpulse.operators.sharing import shared
+from fleetpulse.operators.sharing import shared, union_all
 from fleetpulse.operators.silences import resumptions
-from fleetpulse.operators.totals import merge_totals, window_totals
+from fleetpulse.operators.totals import window_totals
 from fleetpulse.sources.scratch import checkpoint
 
 
@@ -28,26 +28,25 @@ def cpu_impact(onsets: DataFrame, cpu: DataFrame, seconds: int = 60) -> DataFram
     """Per onset, the number and mean of the server's CPU readings just before it and from it on.
 
     The range condition becomes an equi-join on buckets of time, three of which cover an onset's
-    range. Onsets lie a quiet spell apart, so a moment meets only a few of them.
+    range. Onsets lie a quiet spell apart, so a reading meets only a few of them.
     """
-    units = plausible(cpu, "cpu_pct").selectExpr(*MOMENT, "1L cpu_count", "double(cpu_pct) cpu_sum")
-    moments = merge_totals(units, *MOMENT).withColumn(
-        "bucket", F.unix_seconds(floor_time("sample_time", seconds))
-    )
     own_bucket = F.unix_seconds(floor_time("onset_time", seconds))
     buckets = F.array(own_bucket - seconds, own_bucket, own_bucket + seconds)
-    sides = {"before": f"lag >= -{seconds} AND lag < 0", "after": f"lag >= 0 AND lag < {seconds}"}
-    measures = []
-    for side, inside in sides.items():
-        count, total = (f"sum({name}) FILTER (WHERE {inside})" for name in ("cpu_count", "cpu_sum"))
-        measures += [f"nvl({count}, 0) AS readings_{side}", f"{total} / {count} AS cpu_{side}"]
-    return (
-        onsets.withColumn("bucket", F.explode(buckets))
-        .join(moments, ["server_id", "bucket"], "left")
+    ranges = smaller_side(onsets.withColumn("bucket", F.explode(buckets)))
+    nearby = (
+        plausible(cpu, "cpu_pct")
+        .withColumn("bucket", F.unix_seconds(floor_time("sample_time", seconds)))
+        .join(ranges, ["server_id", "bucket"])
         .withColumn("lag", seconds_between("onset_time", "sample_time"))
-        .groupBy("server_id", "onset_time")
-        .agg(*map(F.expr, measures))
     )
+    sides = {"before": f"lag >= -{seconds} AND lag < 0", "after": f"lag >= 0 AND lag < {seconds}"}
+    measures = [
+        F.expr(f"{function}(cpu_pct) FILTER (WHERE {inside}) AS {name}_{side}")
+        for side, inside in sides.items()
+        for name, function in (("readings", "count"), ("cpu", "avg"))
+    ]
+    # The ranges themselves are added, so that an onset without readings still gets its row.
+    return union_all([nearby, ranges]).groupBy("server_id", "onset_time").agg(*measures)
 
 
 def target_groups(onsets: DataFrame, run_length: int = 3, resolution: int = 10) -> DataFrame:
@@ -67,7 +66,7 @@ def target_groups(onsets: DataFrame, run_length: int = 3, resolution: int = 10)
     servers = shared(
         runs.groupBy("server_id")
         .agg(F.expr("count(*) AS onsets"))
-        .join(roots, "server_id", "left")
+        .join(roots.hint("merge"), "server_id", "left")
         .selectExpr("server_id", "onsets", "nvl(root, server_id) AS group_id")
     )
     sizes = servers.groupBy("group_id").count().selectExpr(

@@ -28,13 +28,8 @@ class GroupLookup:
         broadcast_bytes: int = BROADCAST_BYTES,
         **measures: Column,
     ):
-        texts = [name for name, kind in groups.dtypes if kind == "string"]
-        widths = [str(8 * len(groups.columns)), *(f"nvl(octet_length({t}), 0)" for t in texts)]
         self.table, self.measured = checkpoint(
-            groups,
-            bytes=F.expr(f"nvl(sum({' + '.join(widths)}), 0)"),
-            total_rows=F.expr("nvl(sum(group_rows), 0)"),
-            **measures,
+            groups, bytes=_bytes(groups), total_rows=F.expr("nvl(sum(group_rows), 0)"), **measures
         )
         self._key = key
         self._is_small = self.measured["bytes"] <= broadcast_bytes
@@ -58,10 +53,19 @@ class GroupLookup:
         salted_groups = sized.where(condition).withColumn(
             "salt", F.expr("explode(sequence(0, copies - 1))")
         )
-        joined = salted_rows.join(salted_groups, [self._key, "salt"])
+        joined = salted_rows.join(salted_groups.hint("merge"), [self._key, "salt"])
         return joined.drop("salt", "copies", "group_rows")
 
 
+def smaller_side(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute the smaller side of a join once. It is broadcast only if it measures small.
+
+    Otherwise both sides are shuffled, and adaptive execution splits the other side's hot keys.
+    """
+    stored, measured = checkpoint(rows, bytes=_bytes(rows))
+    return stored.hint("broadcast" if measured["bytes"] <= broadcast_bytes else "merge")
+
+
 def split_busy(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that have at most ``limit``, and the other rows if there are any."""
     sizes = GroupLookup(
@@ -80,3 +84,10 @@ def repeat_rows(rows: DataFrame, copies: str, portion: int = ARRAY_LIMIT) -> Dat
     each_copy = F.expr(f"explode(array_repeat(0, int(least({copies} - done, {portion}))))")
     dealt = portions.repartition(*portions.columns)
     return dealt.withColumn("copy", each_copy).drop(copies, "done", "copy")
+
+
+def _bytes(rows: DataFrame) -> Column:
+    """An aggregate for the size of rows that have flat columns."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    widths = [str(8 * len(rows.columns)), *(f"nvl(octet_length({name}), 0)" for name in texts)]
+    return F.expr(f"nvl(sum({' + '.join(widths)}), 0)")

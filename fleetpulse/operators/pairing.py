@@ -12,6 +12,7 @@ from fleetpulse.config import AlertJob, Signal
 from fleetpulse.functions.labels import alert_label, exceeds
 from fleetpulse.functions.numbers import finite, is_finite
 from fleetpulse.operators.readings import MOMENT
+from fleetpulse.operators.sharing import union_all
 from fleetpulse.operators.totals import merge_totals
 
 _PARTNER = {"first": "second", "second": "first"}
@@ -85,19 +86,19 @@ def added_pair_totals(new: DataFrame, earlier: DataFrame, job: AlertJob) -> Data
     New rows pair with all rows of the other side, and earlier rows with its new rows. Merging the
     result into stored windows gives what a recomputation would, however late the rows are.
     """
-    known = merge_totals(earlier.join(new, list(MOMENT), "left_semi"), *MOMENT)
-    both = new.join(known.selectExpr(*MOMENT, "struct(*) AS old"), list(MOMENT), "left")
+    as_old = {name: f"old_{name}" for name in earlier.columns if name not in MOMENT}
+    both = merge_totals(union_all([new, earlier.withColumnsRenamed(as_old)]), *MOMENT)
 
     def added(name: str, partner: str) -> str:
-        partners = f"{partner}_row_count"
-        return f"""coalesce({name}, 0) * ({partners} + coalesce(old.{partners}, 0))
-                   + coalesce(old.{name}, 0) * {partners}"""
+        own, old_own = f"nvl({name}, 0)", f"nvl(old_{name}, 0)"
+        partners, old_partners = (f"nvl({age}{partner}_row_count, 0)" for age in ("", "old_"))
+        return f"{own} * ({partners} + {old_partners}) + {old_own} * {partners}"
 
     columns = [f"{added('first_row_count', 'second')} AS pair_count"]
     for side, partner in _PARTNER.items():
         for part in _PARTS[job.statistic]:
             name = f"{side}_{part}"
-            total = f"greatest({name}, old.{name})" if part == "max" else added(name, partner)
+            total = f"greatest({name}, old_{name})" if part == "max" else added(name, partner)
             columns.append(f"{total} AS {name}")
     return both.selectExpr(*MOMENT, *columns).where("pair_count > 0")
 
@@ -112,14 +113,14 @@ def join_samples(first: DataFrame, second: DataFrame, job: AlertJob) -> DataFram
         readings.select(*MOMENT, finite(signal.metric).alias(signal.metric))
         for readings, signal in zip((first, second), job.signals.values())
     )
-    return left.join(right, list(MOMENT))
+    return left.join(right.hint("merge"), list(MOMENT))
 
 
 def breaching_samples(first: DataFrame, second: DataFrame, job: AlertJob) -> DataFrame:
     """The pairs of finite readings in which a value is above its threshold, with their label.
 
     The test is made before the join, so harmless pairs are never built, and each of the two joins
-    has the rare readings above a threshold on one side.
+    only has to hash the rare readings above a threshold.
     """
     left, right = (
         readings.where(is_finite(signal.metric)).select(*MOMENT, signal.metric)
@@ -127,7 +128,9 @@ def breaching_samples(first: DataFrame, second: DataFrame, job: AlertJob) -> Dat
     )
     left_over = exceeds(job.first.metric, job.first.threshold)
     right_over = exceeds(job.second.metric, job.second.threshold)
-    by_left = left.where(left_over).join(right, list(MOMENT))
-    by_right_alone = left.where(~left_over).join(right.where(right_over), list(MOMENT))
+    high_left = left.where(left_over).hint("shuffle_hash")
+    high_right = right.where(right_over).hint("shuffle_hash")
+    by_left = high_left.join(right, list(MOMENT))
+    by_right_alone = left.where(~left_over).join(high_right, list(MOMENT))
     label = alert_label(job, job.first.metric, job.second.metric)
     return by_left.union(by_right_alone).withColumn("alert", label)

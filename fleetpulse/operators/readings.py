@@ -1,13 +1,13 @@
 """From raw rows to readings: rows with a ``server_id`` and a real ``sample_time``."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULT_DAY
-from fleetpulse.functions.clock import is_clock_time, on_day
+from fleetpulse.functions.clock import is_clock_time, on_day, utc
 from fleetpulse.functions.numbers import is_finite, is_plausible
 from fleetpulse.layouts import KEY_COLUMNS, METRICS
 from fleetpulse.operators.sharing import union_all
@@ -28,6 +28,26 @@ def to_readings(raw: DataFrame, day: date = DEFAULT_DAY) -> DataFrame:
     return raw.where(has_key()).select("server_id", on_day("ts", day).alias("sample_time"), *others)
 
 
+def readings_between(
+    raw: DataFrame, day: date, start: datetime, end: datetime | None = None
+) -> DataFrame:
+    """``to_readings`` for the time from ``start`` to before ``end``, or to the end of the day.
+
+    Valid clock times sort as text, and a test of the text lets the scan skip whole row groups.
+    """
+    midnight, next_midnight = utc(day), utc(day + timedelta(days=1))
+
+    def shortest_text(moment: datetime) -> str:
+        if moment >= next_midnight:
+            return "24:00:00"
+        clock = max(moment, midnight).astimezone(midnight.tzinfo).time()
+        return clock.isoformat().rstrip("0") if clock.microsecond else clock.isoformat()
+
+    ts = F.col("ts")
+    in_range = (ts >= shortest_text(start)) & (ts < shortest_text(end or next_midnight))
+    return to_readings(raw.where(in_range), day)
+
+
 def plausible(readings: DataFrame, metric: str) -> DataFrame:
     """The readings of one metric, without nulls and sensor glitches."""
     return readings.where(is_plausible(metric)).select(*MOMENT, metric)

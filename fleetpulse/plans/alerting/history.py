@@ -1,6 +1,6 @@
 """A stored history of alerts in which a range of time can be recomputed."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetpulse.config import DEFAULT_DAY, EARLIEST_PAIR, AlertJob
 from fleetpulse.functions.clock import instant, utc
 from fleetpulse.operators.alerts import alert_schema, alert_windows
-from fleetpulse.operators.readings import to_readings
+from fleetpulse.operators.readings import readings_between, to_readings
 from fleetpulse.sources.sliced import SlicedTable, time_slice, time_slices
 
 
@@ -55,15 +55,9 @@ class AlertHistory:
             else:
                 job = job.with_all_windows()
 
-        read_until = until + timedelta(seconds=job.window.size)
-        readings = (self._readings_between(raw, read_from, read_until) for raw in (first, second))
+        read_to = until + timedelta(seconds=job.window.size)
+        readings = (readings_between(raw, self._day, read_from, read_to) for raw in (first, second))
         recomputed = alert_windows(*readings, job).where(in_range)
         slices = time_slices(int(since.timestamp()), int(until.timestamp()))
         untouched = self._table.read(slices).where(~in_range)
         self._table.replace(slices, untouched.unionByName(recomputed))
-
-    def _readings_between(self, raw: DataFrame, start: datetime, end: datetime) -> DataFrame:
-        """Valid clock times sort as text, and a test of the text can skip whole row groups."""
-        last = end.time().isoformat() if end.date() == self._day else "24:00:00"
-        in_range = (F.col("ts") >= start.time().isoformat("seconds")) & (F.col("ts") < last)
-        return to_readings(raw.where(in_range), self._day)

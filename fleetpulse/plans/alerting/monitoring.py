@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.concurrency import run_together
 from fleetpulse.config import DEFAULT_DAY, JOBS, AlertJob
 from fleetpulse.plans.alerting.alert_files import read_alert_report, write_alert_report
-from fleetpulse.plans.ingest.loading import publish_dataset
 from fleetpulse.sources.topics import TopicFolder
 from fleetpulse.streaming.landing import Landing
+from fleetpulse.streaming.publishing import Publisher
 
 
 def run_monitoring(
@@ -26,13 +26,13 @@ def run_monitoring(
 ) -> dict[str, DataFrame]:
     """Take a wide CSV data set through every stage, and return each job's report by its name.
 
-    ``folder`` receives ``topics``, ``quarantine``, ``raw`` and ``reports``. The ``jobs`` carry the
+    ``folder`` receives ``publisher``, ``topics``, ``raw`` and ``reports``. The ``jobs`` carry the
     thresholds. Each is a branch of its own that lands its two topics and reports on them, and can
     run with or without the other. Calling this again after a failure finishes the work without
     publishing or landing anything twice.
     """
     topics = TopicFolder(spark, f"{folder}/topics")
-    publish_dataset(spark, dataset, topics, f"{folder}/quarantine", multiline=multiline)
+    Publisher(spark, f"{folder}/publisher", topics).run(dataset, multiline=multiline)
 
     def run_branch(job: AlertJob) -> DataFrame:
         landing = Landing(spark, f"{folder}/raw", job.layouts).run(topics)

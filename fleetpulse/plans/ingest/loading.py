@@ -1,63 +1,15 @@
-"""Jobs that take in the wide data set."""
+"""Jobs that check and store the wide data set."""
 
-import hashlib
-import logging
 from datetime import date
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fleetpulse.concurrency import run_together
 from fleetpulse.functions.clock import utc_hour
-from fleetpulse.layouts import DATASET_SCHEMA, METRICS
+from fleetpulse.layouts import METRICS
 from fleetpulse.operators.readings import has_key, to_readings
-from fleetpulse.operators.records import faulty_records, judge, sound_records, to_messages, typed
-from fleetpulse.operators.sharing import cached
-from fleetpulse.sources.csv_files import read_csv
-from fleetpulse.sources.scratch import observed
+from fleetpulse.operators.records import faulty_records, judge, sound_records, typed
 from fleetpulse.sources.tables import write_table
-from fleetpulse.sources.topics import Broker
-
-logger = logging.getLogger(__name__)
-
-
-class Published(NamedTuple):
-    """The number of records that a run published and that it quarantined."""
-
-    records: int
-    quarantined: int
-
-
-def publish_dataset(
-    spark: SparkSession,
-    dataset: str,
-    broker: Broker,
-    quarantine: str,
-    *,
-    delivery: str | None = None,
-    multiline: bool = False,
-    strict: bool = False,
-) -> Published:
-    """Send each record of a wide CSV data set to the four topics.
-
-    A record needs five finite numbers; ``ts`` and ``server_id`` pass unchecked. Other records go to
-    the ``quarantine`` table, or fail the run if it is ``strict``. A topic folder takes each
-    ``delivery`` once. By default it is named after the path, so new content there needs a new name.
-    """
-    records = read_csv(spark, dataset, DATASET_SCHEMA, multiline=multiline)
-    name = delivery or hashlib.sha256(dataset.encode()).hexdigest()[:16]
-    with cached(judge(records, METRICS)) as judged:
-        sound, sent = observed(sound_records(judged, strict=strict), count=F.count("*"))
-        faulty, set_aside = observed(faulty_records(judged), count=F.count("*"))
-        writes = [
-            lambda: broker.publish(to_messages(sound), name),
-            lambda: write_table(faulty, quarantine),
-        ]
-        is_new, _ = run_together(spark, writes)
-    report = Published(sent.get["count"] if is_new else 0, set_aside.get["count"])
-    logger.info("published %d records and quarantined %d", *report)
-    return report
 
 
 def store_checked(

@@ -12,11 +12,12 @@ from fleetpulse.layouts import DATASET_COLUMNS, POSITION_COLUMNS
 from fleetpulse.operators.csv_lines import Scan, audit_files, scan_datasets, scan_raw_tables
 from fleetpulse.operators.messages import decode, message_readings, rejected
 from fleetpulse.operators.traffic import count_topics
-from fleetpulse.plans.ingest.loading import archive_day, publish_dataset, store_checked
+from fleetpulse.plans.ingest.loading import archive_day, store_checked
 from fleetpulse.sources import tables
 from fleetpulse.sources.csv_files import write_csv
 from fleetpulse.sources.scratch import output_folder, work_folder
 from fleetpulse.sources.topics import TopicFolder
+from fleetpulse.streaming.publishing import Publisher
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ def publish_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = TopicFolder(spark, f"{folder}/topics")
     with work_folder(spark, "dataset") as work:
         multiline = write_csv(tables.dataset(spark, data_dir), f"{work}/csv").multiline
-        publish_dataset(spark, f"{work}/csv", topics, f"{folder}/quarantine", multiline=multiline)
+        Publisher(spark, f"{folder}/publisher", topics).run(f"{work}/csv", multiline=multiline)
     return decode(topics.read()).select("topic", "payload", *DATASET_COLUMNS)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.config import JOBS
-from fleetpulse.layouts import DISK
+from fleetpulse.layouts import DISK, LAYOUTS
 from fleetpulse.operators import completeness, silences
 from fleetpulse.operators.messages import message_readings
 from fleetpulse.operators.records import quality_profile
@@ -25,7 +25,8 @@ def merge_topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the topics with the raw tables where they overlap, to find lost and doubled rows."""
     sent = message_readings(tables.messages(spark, data_dir))
-    return completeness.reconcile(sent, inputs.all_readings(spark, data_dir))
+    raw_tables = {layout: tables.raw_table(spark, data_dir, layout) for layout in LAYOUTS}
+    return completeness.reconcile(sent, raw_tables)
 
 
 def reassemble_wide_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,15 @@ from fleetpulse.sources.scratch import observed
 # A file that may hold line breaks inside cells cannot be split among tasks, so none gets large.
 ROWS_PER_FILE = 1_000_000
 
+_READ_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "recursiveFileLookup": True,
+    "enforceSchema": False,
+    # With pruning in the tokenizer, only the headers of the columns in use would be checked.
+    "columnPruning": False,
+}
+
 
 class Written(NamedTuple):
     """What a write produced. ``multiline`` says whether any cell holds a line break."""
@@ -22,7 +31,7 @@ class Written(NamedTuple):
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: str,
     *,
     multiline: bool = False,
@@ -34,16 +43,15 @@ def read_csv(
     position. A cell that does not fit its type becomes null, or fails the read with ``FAILFAST``.
     ``multiline`` allows line breaks inside quoted cells, at the price of one task per file.
     """
-    return spark.read.options(
-        header=True,
-        escape='"',
-        mode=mode,
-        multiLine=multiline,
-        recursiveFileLookup=True,
-        enforceSchema=False,
-        # With pruning in the tokenizer, only the headers of the columns in use would be checked.
-        columnPruning=False,
-    ).csv(path, schema=schema)
+    return spark.read.options(**_READ_OPTIONS).csv(path, schema, mode=mode, multiLine=multiline)
+
+
+def stream_csv(
+    spark: SparkSession, path: str, schema: str, batch_bytes: int, *, multiline: bool = False
+) -> DataFrame:
+    """The same as ``read_csv``, as a stream that takes new files in batches of a limited size."""
+    reader = spark.readStream.options(**_READ_OPTIONS, maxBytesPerTrigger=batch_bytes)
+    return reader.csv(path, schema, multiLine=multiline)
 
 
 def write_csv(rows: DataFrame, path: str, *, header: bool = True) -> Written:

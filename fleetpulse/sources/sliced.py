@@ -53,6 +53,10 @@ class SlicedTable:
         self._files = FileSystem(spark, path)
         self._index_file = f"{path}/_index.json"
 
+    def latest_batch(self) -> int | None:
+        """The batch that was applied last, if any."""
+        return self._index().batch_id
+
     def slices(self) -> list[int]:
         """The slices that hold rows."""
         return sorted(self._index().turns)

@@ -65,10 +65,9 @@ class TopicFolder:
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def subscribe(self, layouts: Sequence[Layout] | None = None) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
         stream = (
             self.spark.readStream.schema(MESSAGE_SCHEMA)
-            .option("maxBytesPerTrigger", self.batch_bytes or cores * _BATCH_BYTES_PER_CORE)
+            .option("maxBytesPerTrigger", self.batch_bytes or default_batch_bytes(self.spark))
             .parquet(self.path, recursiveFileLookup=True)
         )
         if layouts is None:
@@ -113,6 +112,11 @@ class KafkaBroker:
         return from_kafka_records(reader.load())
 
 
+def default_batch_bytes(spark: SparkSession) -> int:
+    """The bytes of files that a stream takes at once, so that a backlog is worked off in steps."""
+    return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+
+
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages in the columns that the Kafka sink takes."""
     return messages.select("topic", F.encode("payload", "UTF-8").alias("value"))

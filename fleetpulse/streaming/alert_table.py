@@ -80,6 +80,10 @@ class AlertTable:
                         ELSE 'inserted' END AS change_kind"""
         return self._kept().selectExpr(*alert_columns(self._job), kind)
 
+    def latest_batch(self) -> int | None:
+        """The last batch that added readings, if any."""
+        return self._windows.latest_batch()
+
     def slices(self) -> list[int]:
         """The time slices that hold windows."""
         return self._windows.slices()

@@ -20,6 +20,8 @@ from fleetpulse.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
 
+BATCH_PREFIX = "batch-"
+
 
 class Landing(StreamJob):
     """Append each well-formed message once to its raw table, and all others to a quarantine.
@@ -42,13 +44,25 @@ class Landing(StreamJob):
         self.received: Counter[str] = Counter()
         self._quarantine = f"{folder}/quarantine/{name}"
         self._as_csv = file_format == "csv"
-        files = FileSystem(spark, folder)
+        self.files = FileSystem(spark, folder)
         for path in (self._quarantine, *map(self.table_path, layouts)):
-            files.make_folder(path)
+            self.files.make_folder(path)
 
     def table_path(self, layout: Layout) -> str:
+        """The folder of a raw table. Each batch is a folder within it."""
         return f"{self.folder}/{layout.table}"
 
+    def batches_after(self, batch_id: int) -> list[int]:
+        """The later batches that every raw table holds in full."""
+        tables = [self.table_path(layout) for layout in self.layouts]
+        names = self.files.names(tables[0], BATCH_PREFIX)
+        return [
+            number
+            for name in names
+            if (number := int(name.removeprefix(BATCH_PREFIX))) > batch_id
+            and all(self.files.exists(f"{table}/{name}/_SUCCESS") for table in tables)
+        ]
+
     def process(self, messages: DataFrame, batch_id: int) -> None:
         kept_payload = F.expr("if(reason IS NULL, NULL, payload)")
         with cached(decode(messages, self.layouts).withColumn("payload", kept_payload)) as decoded:
@@ -62,7 +76,8 @@ class Landing(StreamJob):
         return [*tables, partial(self._set_aside, decoded, batch_id)]
 
     def _land(self, decoded: DataFrame, batch_id: int, layout: Layout) -> dict[str, int]:
-        rows, path = raw_rows(decoded, layout), f"{self.table_path(layout)}/batch-{batch_id}"
+        rows = raw_rows(decoded, layout)
+        path = f"{self.table_path(layout)}/{BATCH_PREFIX}{batch_id}"
         if self._as_csv:
             return {layout.topic: write_csv(rows.select(*layout.columns), path).rows}
         rows, seen = observed(rows.select(*layout.columns, *POSITION_COLUMNS), count=F.count("*"))
@@ -72,7 +87,7 @@ class Landing(StreamJob):
     def _set_aside(self, decoded: DataFrame, batch_id: int) -> dict[str, int]:
         counts = {one.topic: F.expr(f"count_if(topic = '{one.topic}')") for one in self.layouts}
         rows, seen = observed(rejected(decoded), **counts)
-        rows.write.parquet(f"{self._quarantine}/batch-{batch_id}", mode="overwrite")
+        rows.write.parquet(f"{self._quarantine}/{BATCH_PREFIX}{batch_id}", mode="overwrite")
         return seen.get
 
     def table(self, layout: Layout, number_type: str | None = None) -> DataFrame:

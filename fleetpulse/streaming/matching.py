@@ -33,7 +33,7 @@ class LivePairs(StreamJob):
 
         def side(name: str, batches: str) -> DataFrame:
             own = f"topic = '{signals[name].layout.topic}' AND batch {batches} {batch_id}"
-            return halves.where(own).select(*MOMENT, signals[name].metric)
+            return halves.where(own).select(*MOMENT, signals[name].metric).hint("merge")
 
         pairs = side("first", "=").join(side("second", "<="), list(MOMENT))
         if self._halves.has_earlier(batch_id, touched):

@@ -1,19 +1,20 @@
 """Scheduled runs that land what has arrived and update the stored alerts with it."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.config import DEFAULT_DAY, AlertJob
+from fleetpulse.layouts import Layout
 from fleetpulse.operators.pairing import both_sides, sides_by_topic
 from fleetpulse.operators.readings import to_readings
-from fleetpulse.sources.filesystem import FileSystem
+from fleetpulse.sources.csv_files import read_csv
 from fleetpulse.sources.topics import Broker
 from fleetpulse.streaming.alert_table import AlertTable
-from fleetpulse.streaming.landing import Landing
+from fleetpulse.streaming.landing import BATCH_PREFIX, Landing
 
 _HISTORY_BATCH = -1
 
@@ -21,9 +22,9 @@ _HISTORY_BATCH = -1
 class AlertRefresh(Landing):
     """A landing that keeps an alert table equal to the alert job's result over its raw tables.
 
-    The first run takes in the rows that the raw tables hold already. After that, each run reads
-    only new messages and upserts only their windows. As in the batch job, all clock times are
-    placed on ``day``.
+    The first run takes in the files that the raw tables hold already. After that, each run reads
+    only new messages, and batches that a plain landing has added meanwhile, and upserts only their
+    windows. As in the batch job, all clock times are placed on ``day``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, job: AlertJob, day: date = DEFAULT_DAY):
@@ -31,16 +32,11 @@ class AlertRefresh(Landing):
         self.job = job
         self.day = day
         self.alerts = AlertTable(spark, f"{folder}/alerts/{job.name}", job)
-        self._history_mark = f"{folder}/alerts/{job.name}/history_taken"
         self._run = time.time_ns()
 
     def start(self, broker: Broker, every: str | None = None) -> StreamingQuery:
-        files = FileSystem(self.spark, self.folder)
-        if not files.exists(self._history_mark):
-            first, second = (to_readings(self.table(layout), self.day) for layout in self.layouts)
-            self.alerts.add(_HISTORY_BATCH, both_sides(first, second, self.job))
-            files.write_text(self._history_mark, "")
         self._run = time.time_ns()
+        self._catch_up()
         return super().start(broker, every)
 
     def writes(self, decoded: DataFrame, batch_id: int) -> list[Callable[[], dict[str, int]]]:
@@ -58,3 +54,29 @@ class AlertRefresh(Landing):
     def changes(self) -> DataFrame:
         """The stored alerts, with what this object's latest run did to each in ``change_kind``."""
         return self.alerts.changes(self._run)
+
+    def _catch_up(self) -> None:
+        """Take in what the raw tables hold and the alerts lack."""
+        latest = self.alerts.latest_batch()
+        if latest is None:
+            latest = _HISTORY_BATCH
+            self._add_landed(latest, {layout: self._history(layout) for layout in self.layouts})
+        if missed := self.batches_after(latest):
+            names = [f"{BATCH_PREFIX}{batch_id}" for batch_id in missed]
+            self._add_landed(max(missed), dict.fromkeys(self.layouts, names), self._run)
+
+    def _history(self, layout: Layout) -> list[str]:
+        """The files and folders in a raw table that no landing has put there."""
+        names = self.files.names(self.table_path(layout))
+        return [name for name in names if not name.startswith((BATCH_PREFIX, "_", "."))]
+
+    def _add_landed(
+        self, batch_id: int, names: Mapping[Layout, Sequence[str]], run: int = 0
+    ) -> None:
+        def readings(layout: Layout) -> DataFrame:
+            paths = [f"{self.table_path(layout)}/{name}" for name in names[layout]]
+            raw = read_csv(self.spark, paths, layout.schema(), multiline=True)
+            return to_readings(raw, self.day)
+
+        if any(names.values()):
+            self.alerts.add(batch_id, both_sides(*map(readings, self.layouts), self.job), run)

@@ -36,11 +36,12 @@ def test_the_whole_flow_finishes_after_a_stop_without_doing_anything_twice(run,
         assert (tmp_path / f"out/reports/{name}.csv").read_text() == report
     landed = spark.read.csv(str(tmp_path / "out/raw/net_data/*"), header=True)
     assert landed.count() == 9
-    assert spark.read.parquet(str(tmp_path / "out/quarantine")).first().server_id == "s4"
+    quarantine = spark.read.parquet(str(tmp_path / "out/publisher/quarantine/*"))
+    assert [record.server_id for record in quarantine.collect()] == ["s4"]
 
 
 def test_the_stages_can_run_one_by_one(run, tmp_path):
-    printed = run("publish ~/dataset.csv --topics ~/topics --quarantine ~/faulty")
+    printed = run("publish ~/dataset.csv ~/publisher --topics ~/topics")
     assert printed == "published 9 records, quarantined 1\n"
     printed = run("land cpu_mem ~/raw --topics ~/topics")
     assert printed == "topic-cpu: 9\ntopic-mem: 9\nreceived 18 messages\n"
@@ -59,7 +60,7 @@ def test_the_stages_can_run_one_by_one(run, tmp_path):
 
 
 def test_stored_alerts_can_be_refreshed_and_watched(run):
-    run("publish ~/dataset.csv --topics ~/topics --quarantine ~/faulty")
+    run("publish ~/dataset.csv ~/publisher --topics ~/topics")
     assert "|inserted|10|" in run("refresh net_disk ~/raw --topics ~/topics").replace(" ", "")
     assert run("watch net_disk ~/live --topics ~/topics").count("raised") == 3
 

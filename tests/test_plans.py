@@ -77,6 +77,19 @@ def test_rows_that_are_used_twice_are_scanned_once(large, small_tables, explain,
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["align_mem_to_cpu", "join_cpu_mem_samples", "sample_threshold_breaches", "smoothed_cpu"],
+)
+def test_readings_are_not_broadcast_however_well_they_compress(spark, small_tables, explain, name):
+    assert "Broadcast" not in explain(QUERIES[name](spark, small_tables))
+
+
+def test_reconciling_pushes_the_overlap_to_each_raw_table(large, small_tables, explain):
+    plan = explain(QUERIES["reconcile_landing"](large, small_tables), "formatted")
+    assert plan.count("GreaterThanOrEqual(ts,") == 4
+
+
 def test_decoding_pushes_the_topic_to_the_scan_and_parses_once(large, small_tables, explain):
     plan = explain(message_readings(tables.messages(large, small_tables), [CPU]), "formatted")
     assert "EqualTo(topic,topic-cpu)" in plan

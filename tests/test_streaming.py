@@ -19,6 +19,7 @@ from fleetpulse.streaming.alerts import AlertChangeLog, LiveAlerts
 from fleetpulse.streaming.job import StreamJob, wait_for
 from fleetpulse.streaming.landing import Landing
 from fleetpulse.streaming.matching import DistinctMessages, LivePairs
+from fleetpulse.streaming.publishing import Publisher
 from fleetpulse.streaming.refresh import AlertRefresh
 from fleetpulse.streaming.summaries import (
     LatestReadings,
@@ -30,6 +31,7 @@ from tests import awkward
 from tests.ahead import work_ahead
 from tests.building import at, payload, write_rows
 from tests.comparison import assert_matches_statement, assert_same_rows, rows_of
+from tests.worked_example import DATASET
 
 # For each query, the job behind it and how the query shows that job's output.
 JOBS = {
@@ -84,7 +86,7 @@ def folder(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
-def crash_before_commit(job: StreamJob, topics: TopicFolder) -> None:
+def crash_before_commit(job: StreamJob | Publisher, source: TopicFolder | str) -> None:
     """Let the job store a batch and then fail, so that Spark delivers that batch again."""
     process = job.process
 
@@ -94,7 +96,7 @@ def crash_before_commit(job: StreamJob, topics: TopicFolder) -> None:
 
     job.process = process_and_crash
     with pytest.raises(StreamingQueryException, match="planned crash"):
-        job.run(topics)
+        job.run(source)
 
 
 def disorderly_deliveries() -> Iterator[list[tuple]]:
@@ -128,6 +130,27 @@ def test_disorder_restarts_and_a_repeated_batch_change_nothing(results, awkward_
     assert_matches_statement(results[name].result(), QUERIES[name], awkward_tables)
 
 
+def test_a_publisher_sends_each_file_once_despite_a_crash(spark, feed, folder, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "first.csv").write_text(DATASET)
+    crash_before_commit(Publisher(spark, folder, feed.topics), str(inbox))
+
+    header, record, *_ = DATASET.splitlines()
+    (inbox / "second.csv").write_text(f"{header}\n{record}\n21:00:00,s9,1,1,1,1,\n")
+    publisher = Publisher(spark, folder, feed.topics).run(str(inbox))
+    assert (publisher.published, publisher.quarantined) == (1, 1)
+    assert rows_of(publisher.quarantine().select("server_id", "faults")) == [("s9", "disk_io")]
+    assert rows_of(feed.topics.read().groupBy("topic").count().select("count")) == [(10,)] * 4
+
+
+def test_a_strict_publisher_sends_nothing_of_a_faulty_batch(spark, feed, folder, tmp_path):
+    (tmp_path / "dataset.csv").write_text(DATASET + "21:00:00,s9,1,high,1,1,1\n")
+    with pytest.raises(StreamingQueryException, match="faulty mem_pct"):
+        Publisher(spark, folder, feed.topics, strict=True).run(str(tmp_path / "dataset.csv"))
+    assert feed.topics.read().isEmpty()
+
+
 def test_two_landings_share_a_folder_and_count_their_own_messages(spark, feed, folder):
     topics = feed.send((CPU, "21:00:00", 1), (CPU, "21:00:05", "high"), (DISK, "21:00:00", 2))
     one = Landing(spark, folder, CPU_MEM.layouts).run(topics)
@@ -163,6 +186,15 @@ def test_a_refresh_tells_what_each_run_changed(spark, feed, folder):
     assert {kind for _, kind in run(feed.topics)} == {"unchanged"}
 
 
+def test_a_refresh_catches_up_with_what_a_plain_landing_has_added(spark, feed, folder):
+    AlertRefresh(spark, folder, CPU_MEM).run(feed.send((CPU, "21:00:00", 10)))
+    for reading in ((MEM, "21:00:00", 80), (CPU, "21:00:00", 20)):
+        Landing(spark, folder, CPU_MEM.layouts).run(feed.send(reading))
+    for _ in range(2):
+        alerts = AlertRefresh(spark, folder, CPU_MEM).run(feed.topics).result()
+        assert rows_of(alerts.select("avg_cpu", "avg_mem")) == [(15.0, 80.0)]
+
+
 def test_a_late_message_retracts_entries_of_the_change_log(spark, feed, folder):
     def sample(ts: str, net_in: float) -> list[tuple]:
         return [(NET, ts, net_in, 1), (DISK, ts, 1)]
