@@ -13,25 +13,19 @@ _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def split_cells(line: str) -> Column:
-    """The line's cells, still in their quotes; null if the quoting is broken."""
+    """The line's cells without their quotes; null if the quoting is broken."""
     text = F.col(line)
+    as_written = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_CELL}),"))
     return F.when(~text.contains('"'), F.split(text, ",")).when(
-        text.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z"),
-        F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_CELL}),")),
+        text.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z"), F.transform(as_written, _unquoted)
     )
 
 
-def _unquoted(cell: str) -> str:
-    inner = f"substring({cell}, 2, length({cell}) - 2)"
-    return f"""if(startswith({cell}, '"'), replace({inner}, '""', '"'), {cell})"""
-
-
 def cell_text(cells: str, position: str | int) -> Column:
-    """The unquoted cell at a position counted from 1; null if it is empty or absent."""
-    cell = _unquoted(f"try_element_at({cells}, {position})")
-    return F.expr(f"nullif({cell}, '')")
+    """The cell at a position counted from 1; null if it is empty or absent."""
+    return F.expr(f"nullif(try_element_at({cells}, {position}), '')")
 
 
-def cell_texts(cells: str) -> Column:
-    """All cells, unquoted."""
-    return F.expr(f"transform({cells}, cell -> {_unquoted('cell')})")
+def _unquoted(cell: Column) -> Column:
+    inner = F.substring(cell, 2, F.length(cell) - 2)
+    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

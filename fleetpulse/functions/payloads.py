@@ -44,29 +44,32 @@ def plain_metric(payload: str, layout: Layout, metric: str) -> Column:
 
 
 def parse_payload(payload: str, topic: str, layouts: Sequence[Layout]) -> Column:
-    """Any payload of the layouts' topics as a struct of its keys, all metrics and ``fault``.
+    """Any payload of the layouts' topics as a struct of its typed ``content`` and its ``fault``.
 
-    ``fault`` is null, ``not_json_object``, ``missing_field`` or ``bad_value``. The whole parser is
-    one expression. That keeps it out of the code that Spark generates for plain payloads, which
-    would otherwise grow too long for the JVM to compile.
+    The whole parser is one expression. That keeps it out of the code that Spark generates for plain
+    payloads, which would otherwise grow too long for the JVM to compile.
     """
-    values = {name: _string(f"fields.{name}") for name in KEY_COLUMNS}
+    metrics = [metric for layout in layouts for metric in layout.metrics]
+    values = [f"{_string(f'fields.{name}')} AS {name}" for name in KEY_COLUMNS]
+    values += [f"{_number(f'fields.{name}')} AS {name}" for name in metrics]
+    result = f"struct(content AS content, {_fault(topic, layouts)} AS fault)"
+    from_fields = _let("content", f"struct({', '.join(values)})", result)
+    return F.expr(_let("fields", _object_fields(payload, [*KEY_COLUMNS, *metrics]), from_fields))
+
+
+def _fault(topic: str, layouts: Sequence[Layout]) -> str:
+    """What is wrong with a payload, given its raw ``fields`` and their typed ``content``."""
     absent = [f"fields.{name} IS NULL" for name in KEY_COLUMNS]
-    unusable = [f"{value} IS NULL" for value in values.values()]
+    unusable = [f"content.{name} IS NULL" for name in KEY_COLUMNS]
     for layout in layouts:
-        for metric in layout.metrics:
-            field, is_required = f"fields.{metric}", f"{topic} = '{layout.topic}'"
-            values[metric] = _number(field)
-            absent.append(f"{is_required} AND {field} IS NULL")
-            unusable.append(
-                f"{is_required} AND NOT is_variant_null({field}) AND {values[metric]} IS NULL"
-            )
-    values["fault"] = f"""CASE WHEN fields IS NULL THEN 'not_json_object'
-                               WHEN {" OR ".join(absent)} THEN 'missing_field'
-                               WHEN {" OR ".join(unusable)} THEN 'bad_value' END"""
-    result = ", ".join(f"{value} AS {name}" for name, value in values.items())
-    names = [name for name in values if name != "fault"]
-    return F.expr(_let("fields", _object_fields(payload, names), f"struct({result})"))
+        for name in layout.metrics:
+            is_required = f"{topic} = '{layout.topic}'"
+            is_usable = f"abs(content.{name}) < double('inf') OR is_variant_null(fields.{name})"
+            absent.append(f"{is_required} AND fields.{name} IS NULL")
+            unusable.append(f"{is_required} AND ({is_usable}) IS NOT TRUE")
+    return f"""CASE WHEN fields IS NULL THEN 'not_json_object'
+                    WHEN {" OR ".join(absent)} THEN 'missing_field'
+                    WHEN {" OR ".join(unusable)} THEN 'bad_value' END"""
 
 
 def _object_fields(payload: str, names: Sequence[str]) -> str:
@@ -76,11 +79,11 @@ def _object_fields(payload: str, names: Sequence[str]) -> str:
     ``from_json`` ignores whatever follows the first value. So the payload is parsed as the first
     item of an array, whose second item, a hash of the payload, is reached only if nothing follows.
     """
-    schema = ", ".join(f"{name} variant" for name in (*names, "end_marker"))
+    schema = ", ".join([*(f"{name} variant" for name in names), "end_marker string"])
     marker = f"string(xxhash64({payload}))"
     wrapped = f"""concat('[', {payload}, ',{{"end_marker":', {marker}, '}}]')"""
     items = f"from_json({wrapped}, 'array<struct<{schema}>>', {_STANDARD_JSON})"
-    is_alone = f"size(items) = 2 AND string(get(items, 1).end_marker) = {marker}"
+    is_alone = f"size(items) = 2 AND get(items, 1).end_marker = {marker}"
     return _let("items", items, f"if({is_alone}, get(items, 0), NULL)")
 
 
@@ -95,7 +98,6 @@ def _string(field: str) -> str:
 
 
 def _number(field: str) -> str:
-    """The field's value if it is a JSON number that is finite as a double, else null."""
-    number = f"try_cast({field} AS double)"
-    is_number = f"schema_of_variant({field}) NOT IN ('STRING', 'BOOLEAN')"
-    return f"if({is_number} AND abs({number}) < double('inf'), {number}, NULL)"
+    """The field's value if it is a JSON number, else null."""
+    is_no_number = f"schema_of_variant({field}) IN ('STRING', 'BOOLEAN')"
+    return f"if({is_no_number}, NULL, try_cast({field} AS double))"

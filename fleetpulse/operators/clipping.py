@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.numbers import is_finite
 from fleetpulse.operators.lookup import ARRAY_LIMIT, GroupLookup, split_busy
 from fleetpulse.operators.sharing import shared, union_all
-from fleetpulse.sources.scratch import checkpoint
+from fleetpulse.sources.scratch import stash
 
 
 def clipped_baselines(
@@ -89,7 +89,7 @@ def _clip_arrays(values: DataFrame, deviations: float, max_rounds: int) -> DataF
 
 def _clip_by_aggregation(values: DataFrame, deviations: float, max_rounds: int) -> DataFrame:
     """What remains of a server is always an interval, so only its two ends change per pass."""
-    values, _ = checkpoint(values)
+    values, _ = stash(values)
     remaining = values.withColumn("readings", F.expr("bigint(NULL)"))
     reach = f"{deviations}D * deviation"
     finished = []

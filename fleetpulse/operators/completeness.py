@@ -18,7 +18,7 @@ from fleetpulse.operators.pairing import both_sides, moment_totals, paired
 from fleetpulse.operators.readings import MOMENT, readings_between
 from fleetpulse.operators.sharing import shared, union_all
 from fleetpulse.operators.totals import merge_totals, pane_totals, windows_from_panes
-from fleetpulse.sources.scratch import checkpoint
+from fleetpulse.sources.scratch import stash
 
 
 def run_summary(first: DataFrame, second: DataFrame, job: AlertJob) -> DataFrame:
@@ -117,7 +117,7 @@ def reconcile(
     """
     layout_of_topic = " ".join(f"WHEN '{one.topic}' THEN '{one.name}'" for one in raw_tables)
     micros = F.unix_micros("sample_time")
-    messages, starts = checkpoint(
+    messages, starts = stash(
         sent.selectExpr(f"CASE topic {layout_of_topic} END AS layout", *MOMENT),
         **{one.name: F.min(F.when(F.col("layout") == one.name, micros)) for one in raw_tables},
     )

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.csv_cells import cell_text, cell_texts, split_cells
+from fleetpulse.functions.csv_cells import cell_text, split_cells
 from fleetpulse.functions.numbers import finite, parse_number
 from fleetpulse.layouts import DATASET_COLUMNS, DATASET_FILE, KEY_COLUMNS, LAYOUTS, METRICS
 from fleetpulse.operators.lookup import GroupLookup
@@ -39,9 +39,9 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _with_names(headers: DataFrame) -> DataFrame:
-    """Add the header's unquoted cells as ``names`` and their number as ``width``."""
+    """Add the header's cells as ``names`` and their number as ``width``."""
     split = headers.withColumn("names", split_cells("header"))
-    return split.withColumns({"names": cell_texts("names"), "width": F.array_size("names")})
+    return split.withColumn("width", F.array_size("names"))
 
 
 def _by_file_name(values: dict[str, str | int | Sequence[str]]) -> Column:

@@ -3,6 +3,9 @@
 A *spell* is an unbroken run of alerting windows of one server and resource. A *burst* is a stretch
 in which clearly more servers begin spells than a fleet of that size usually does. Spells that begin
 in a burst are its candidates. The ranking says where to look first; it proves no cause.
+
+A spell that is already under way at a server's first report may have begun at any time. It can be a
+candidate but is no sign of a burst, or the start of the data would always look like one.
 """
 
 from collections.abc import Mapping
@@ -16,7 +19,7 @@ from fleetpulse.functions.labels import exceeds
 from fleetpulse.operators.alerts import pair_windows, raw_value, with_labels
 from fleetpulse.operators.sharing import shared, union_all
 from fleetpulse.operators.totals import time_window
-from fleetpulse.sources.scratch import checkpoint
+from fleetpulse.sources.scratch import checkpoint, stash
 
 # How much each kind of evidence, from 0 to 1, adds to a candidate's score.
 EVIDENCE_WEIGHTS = {
@@ -44,7 +47,7 @@ def incident_origins(
     jobs must use the same windows.
     """
     (window,) = {job.window for job in pairs}
-    windows, _ = checkpoint(union_all(_resource_windows(rows, job) for job, rows in pairs.items()))
+    windows, _ = stash(union_all(_resource_windows(rows, job) for job, rows in pairs.items()))
     spells, _ = checkpoint(_spells(windows, window))
     bursts = _bursts(windows, spells, window, min_servers, surprise)
 
@@ -117,6 +120,7 @@ def _resource_windows(pairs: DataFrame, job: AlertJob) -> DataFrame:
         F.lit(job.name).alias("job"),
         "server_id",
         "window_start",
+        F.min("time_min").over(Window.partitionBy("server_id")).alias("first_report"),
         F.array(*breaches).alias("breaches"),
     )
 
@@ -125,17 +129,17 @@ def _spells(windows: DataFrame, window: SlidingWindow) -> DataFrame:
     series = Window.partitionBy("server_id", "resource")
     place = F.row_number().over(series.orderBy("window_start")).cast("bigint")
     return (
-        windows.selectExpr("server_id", "window_start", "inline(breaches)")
+        windows.selectExpr("server_id", "window_start", "first_report", "inline(breaches)")
         .where("resource IS NOT NULL")
         .withColumn("run", F.unix_seconds("window_start") - place * window.slide)
-        .groupBy("server_id", "resource", "run")
+        .groupBy("server_id", "resource", "first_report", "run")
         .agg(
             F.expr("min(high_at) AS onset_time"),
             F.expr("max(value) AS peak"),
             F.expr("max(threshold) AS threshold"),
         )
         # Windows overlap, so a label that flickers can give two runs from one high reading.
-        .groupBy("server_id", "resource", "onset_time")
+        .groupBy("server_id", "resource", "first_report", "onset_time")
         .agg(
             F.expr("max(peak) AS peak"),
             F.expr("1 - try_divide(max(threshold), max(peak)) AS severity"),
@@ -150,7 +154,8 @@ def _bursts(
     """``burst_start`` and ``burst_end``. A burst reaches one window back, for a lone origin."""
     reporting = windows.groupBy("window_start", "job").agg(F.expr("count(*) AS reporting"))
     beginning = (
-        spells.groupBy(time_window("onset_time", window))
+        spells.where("onset_time > first_report")
+        .groupBy(time_window("onset_time", window))
         .agg(F.expr("count(DISTINCT server_id) AS beginning"))
         .selectExpr("window.start AS window_start", "beginning")
     )

@@ -38,7 +38,7 @@ def decode(messages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFram
     )
 
     def field(name: str, if_plain: Column) -> Column:
-        return F.when(plain, if_plain).otherwise(F.col(f"parsed.{name}"))
+        return F.when(plain, if_plain).otherwise(F.col(f"parsed.content.{name}"))
 
     fields = {name: field(name, payloads.plain_key("payload", name)) for name in KEY_COLUMNS}
     for layout in layouts:

@@ -3,9 +3,11 @@
 A moment with m rows on one side and n on the other has m * n pairs. Aggregates never build them:
 each side is totalled per moment and weighted by the other side's row count. A storm of retries thus
 collapses before the shuffle instead of multiplying after it.
+
+The totals are named after their side and part: ``first_sum``, ``second_count`` and so on.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.config import AlertJob, Signal
@@ -17,26 +19,23 @@ from fleetpulse.operators.totals import merge_totals
 
 _PARTNER = {"first": "second", "second": "first"}
 
-# The totals from which each statistic is computed, with their types.
-_PARTS = {"avg": {"count": "bigint", "sum": "double"}, "max": {"max": "double"}}
-
+# The parts from which each statistic is computed, and the aggregate that takes each from readings.
+_PARTS = {"avg": {"count": F.count, "sum": F.sum}, "max": {"max": F.max}}
 
-def totals_schema(job: AlertJob) -> str:
-    """The columns in which the job's two signals are totalled."""
-    parts = _PARTS[job.statistic].items()
-    return ", ".join(f"{side}_{part} {kind}" for side in _PARTNER for part, kind in parts)
 
-
-def _value(signal: Signal) -> str:
-    """The reading as a double, after passing through the type of its raw table."""
-    return f"double({signal.layout.number_type}({signal.metric}))"
+def paired(
+    first: DataFrame, second: DataFrame, job: AlertJob, *, deduplicate: bool = False
+) -> DataFrame:
+    """The ``pair_totals`` of two signals' readings. With ``deduplicate``, equal rows count once."""
+    sides = both_sides(first, second, job)
+    return pair_totals(moment_totals(sides.distinct() if deduplicate else sides, job), job)
 
 
 def both_sides(first: DataFrame, second: DataFrame, job: AlertJob) -> DataFrame:
     """The readings of both signals as one series of ``is_first`` and a finite or null ``value``."""
 
     def side(readings: DataFrame, signal: Signal, is_first: bool) -> DataFrame:
-        value = finite(_value(signal)).alias("value")
+        value = _value(signal).alias("value")
         return readings.select(*MOMENT, F.lit(is_first).alias("is_first"), value)
 
     return side(first, job.first, True).union(side(second, job.second, False))
@@ -44,21 +43,19 @@ def both_sides(first: DataFrame, second: DataFrame, job: AlertJob) -> DataFrame:
 
 def sides_by_topic(readings: DataFrame, job: AlertJob) -> DataFrame:
     """The same as ``both_sides``, for readings of the job's two topics that arrive mixed."""
-    is_first = f"topic = '{job.first.layout.topic}'"
-    value = finite(f"if({is_first}, {_value(job.first)}, {_value(job.second)})")
-    return readings.select(*MOMENT, F.expr(f"{is_first} AS is_first"), value.alias("value"))
+    is_first = F.col("topic") == job.first.layout.topic
+    value = F.when(is_first, _value(job.first)).otherwise(_value(job.second))
+    return readings.select(*MOMENT, is_first.alias("is_first"), value.alias("value"))
 
 
 def moment_totals(sides: DataFrame, job: AlertJob) -> DataFrame:
     """Per moment, each side's ``_row_count`` and the totals of its values."""
-    columns = []
-    for side, own in (("first", "is_first"), ("second", "NOT is_first")):
-        columns.append(f"bigint({own}) AS {side}_row_count")
-        for part in _PARTS[job.statistic]:
-            counted = f"bigint({own} AND value IS NOT NULL)"
-            unit = counted if part == "count" else f"if({own}, value, NULL)"
-            columns.append(f"{unit} AS {side}_{part}")
-    return merge_totals(sides.selectExpr(*MOMENT, *columns), *MOMENT)
+    totals = []
+    for side, is_own in (("first", F.col("is_first")), ("second", ~F.col("is_first"))):
+        totals.append(F.count_if(is_own).alias(f"{side}_row_count"))
+        for part, aggregate in _PARTS[job.statistic].items():
+            totals.append(aggregate(F.when(is_own, F.col("value"))).alias(f"{side}_{part}"))
+    return sides.groupBy(*MOMENT).agg(*totals)
 
 
 def pair_totals(moments: DataFrame, job: AlertJob) -> DataFrame:
@@ -68,16 +65,7 @@ def pair_totals(moments: DataFrame, job: AlertJob) -> DataFrame:
         for part in _PARTS[job.statistic]:
             name = f"{side}_{part}"
             columns.append(name if part == "max" else f"{name} * {partner}_row_count AS {name}")
-    paired = moments.where("first_row_count > 0 AND second_row_count > 0")
-    return paired.selectExpr(*MOMENT, *columns)
-
-
-def paired(
-    first: DataFrame, second: DataFrame, job: AlertJob, *, deduplicate: bool = False
-) -> DataFrame:
-    """The ``pair_totals`` of two signals. With ``deduplicate``, equal rows count once."""
-    sides = both_sides(first, second, job)
-    return pair_totals(moment_totals(sides.distinct() if deduplicate else sides, job), job)
+    return moments.selectExpr(*MOMENT, *columns).where("pair_count > 0")
 
 
 def added_pair_totals(new: DataFrame, earlier: DataFrame, job: AlertJob) -> DataFrame:
@@ -91,7 +79,7 @@ def added_pair_totals(new: DataFrame, earlier: DataFrame, job: AlertJob) -> Data
 
     def added(name: str, partner: str) -> str:
         own, old_own = f"nvl({name}, 0)", f"nvl(old_{name}, 0)"
-        partners, old_partners = (f"nvl({age}{partner}_row_count, 0)" for age in ("", "old_"))
+        partners, old_partners = f"nvl({partner}_row_count, 0)", f"nvl(old_{partner}_row_count, 0)"
         return f"{own} * ({partners} + {old_partners}) + {old_own} * {partners}"
 
     columns = [f"{added('first_row_count', 'second')} AS pair_count"]
@@ -103,11 +91,21 @@ def added_pair_totals(new: DataFrame, earlier: DataFrame, job: AlertJob) -> Data
     return both.selectExpr(*MOMENT, *columns).where("pair_count > 0")
 
 
+def totals_schema(job: AlertJob) -> str:
+    """The columns in which the job's two signals are totalled."""
+    return ", ".join(
+        f"{side}_{part} {'bigint' if part == 'count' else 'double'}"
+        for side in _PARTNER
+        for part in _PARTS[job.statistic]
+    )
+
+
 def join_samples(first: DataFrame, second: DataFrame, job: AlertJob) -> DataFrame:
     """One row per pair, with both readings as stored and non-finite ones as null.
 
     Here the pairs are the result, so repeats multiply. Both inputs reach the join unaggregated,
-    which lets adaptive execution split a crowded moment among tasks.
+    which lets adaptive execution split a crowded moment among tasks. Neither is ever broadcast:
+    readings compress so well that their file size says little about their size in memory.
     """
     left, right = (
         readings.select(*MOMENT, finite(signal.metric).alias(signal.metric))
@@ -134,3 +132,8 @@ def breaching_samples(first: DataFrame, second: DataFrame, job: AlertJob) -> Dat
     by_right_alone = left.where(~left_over).join(high_right, list(MOMENT))
     label = alert_label(job, job.first.metric, job.second.metric)
     return by_left.union(by_right_alone).withColumn("alert", label)
+
+
+def _value(signal: Signal) -> Column:
+    """The reading as a finite double or null, after passing through the type of its raw table."""
+    return finite(f"double({signal.layout.number_type}({signal.metric}))")

@@ -13,7 +13,7 @@ from fleetpulse.functions.numbers import finite, is_plausible, parse_number
 from fleetpulse.functions.payloads import to_payload
 from fleetpulse.layouts import DATASET_COLUMNS, KEY_COLUMNS, LAYOUTS, METRICS
 from fleetpulse.operators.readings import to_readings
-from fleetpulse.operators.sharing import shared
+from fleetpulse.operators.sharing import shared, union_all
 
 
 def typed(records: DataFrame) -> DataFrame:
@@ -59,12 +59,16 @@ def faulty_records(judged: DataFrame) -> DataFrame:
 
 
 def to_messages(records: DataFrame) -> DataFrame:
-    """Split each typed record into one ``topic`` and ``payload`` per layout, in a single pass."""
-    messages = [
-        F.struct(F.lit(layout.topic).alias("topic"), to_payload(layout).alias("payload"))
+    """Split each typed record into one ``topic`` and ``payload`` per layout.
+
+    The records are read once per topic, so they should be cached. In return each task, and each
+    file that it writes, holds one topic, and subscribers of the other topics skip it unread.
+    """
+    keyed = records.fillna("", KEY_COLUMNS)
+    return union_all(
+        keyed.select(F.lit(layout.topic).alias("topic"), to_payload(layout).alias("payload"))
         for layout in LAYOUTS
-    ]
-    return records.fillna("", KEY_COLUMNS).select(F.inline(F.array(*messages)))
+    )
 
 
 def quality_profile(records: DataFrame) -> DataFrame:

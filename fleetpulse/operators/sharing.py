@@ -22,9 +22,13 @@ def shared(rows: DataFrame, *keys: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that feed several writes, so that they are fetched and parsed once."""
+    """Keep rows that feed several writes, so that they are fetched and parsed once.
+
+    The cache is filled first, because writes that start together would each compute it.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -8,7 +8,7 @@ from fleetpulse.layouts import POSITION_COLUMNS
 from fleetpulse.operators.messages import decode
 from fleetpulse.operators.quantiles import exact_percentiles
 from fleetpulse.operators.sharing import shared
-from fleetpulse.sources.scratch import checkpoint
+from fleetpulse.sources.scratch import stash
 
 OFFSETS_PER_BLOCK = 1 << 18
 
@@ -55,7 +55,7 @@ def mark_out_of_order(readings: DataFrame, block_offsets: int = OFFSETS_PER_BLOC
 def lag_by_minute(readings: DataFrame) -> DataFrame:
     """Per topic and minute of arrival, the mean, 95th percentile and greatest lag in seconds."""
     keys = ["topic", "minute_start"]
-    arrivals, _ = checkpoint(
+    arrivals, _ = stash(
         readings.select(
             *POSITION_COLUMNS,
             "sample_time",

@@ -45,21 +45,33 @@ def _report_through_files(
 def cpu_mem_alerts(
     spark: SparkSession, data_dir: str, job: AlertJob = CPU_MEM, single_file: bool = False
 ) -> DataFrame:
-    """Label each server's windows by mean CPU and memory use, from raw CSV to a CSV report."""
+    """Label each server's windows by mean CPU and memory use, from raw CSV to a CSV report.
+
+    The two tables are first written as a landing would leave them. The result is the report as read
+    back: one row per server and window, with or without an alert. ``job`` holds the thresholds and
+    the window; ``single_file`` delivers one named file instead of a folder.
+    """
     return _report_through_files(spark, data_dir, job, single_file)
 
 
 def net_disk_alerts(
     spark: SparkSession, data_dir: str, job: AlertJob = NET_DISK, single_file: bool = False
 ) -> DataFrame:
-    """Label each server's windows by peak traffic and disk use, from raw CSV to a CSV report."""
+    """Label each server's windows by peak traffic and disk use, from raw CSV to a CSV report.
+
+    It runs like ``cpu_mem_alerts``, but takes maxima, since a flood of a few seconds would vanish
+    in a mean. ``job`` also says from which time of day windows are reported.
+    """
     return _report_through_files(spark, data_dir, job, single_file)
 
 
 def monitoring_end_to_end(
     spark: SparkSession, data_dir: str, jobs: Sequence[AlertJob] = JOBS
 ) -> DataFrame:
-    """Take the wide data set through topics and raw tables to both reports, and return them."""
+    """Take the wide data set through topics and raw tables to both reports, and return them.
+
+    One row per job, server and window. The other job's two values are null.
+    """
     with work_folder(spark, "dataset") as work:
         multiline = write_csv(tables.dataset(spark, data_dir), f"{work}/csv").multiline
         folder = output_folder(spark, "monitoring")
@@ -70,7 +82,10 @@ def monitoring_end_to_end(
 
 
 def export_alert_file(spark: SparkSession, data_dir: str, file: str | None = None) -> DataFrame:
-    """Deliver the CPU and memory alerts as one sorted CSV file, and return its numbered lines."""
+    """Deliver the CPU and memory alerts as one sorted CSV file, and return its numbered lines.
+
+    For readers that cannot take a folder of parts. The cells come back as the text in the file.
+    """
     file = file or f"{output_folder(spark, 'export')}/cpu_mem_alerts.csv"
     written = write_csv_file(alert_report(*inputs.sides(spark, data_dir, CPU_MEM), CPU_MEM), file)
     cells = read_csv(spark, file, report_schema(CPU_MEM, "string"), multiline=written.multiline)
@@ -78,27 +93,44 @@ def export_alert_file(spark: SparkSession, data_dir: str, file: str | None = Non
 
 
 def preview_alerts(spark: SparkSession, data_dir: str, rows: int = 50) -> DataFrame:
-    """Show the first sorted CPU and memory windows, with the size of the whole result."""
+    """Show the first sorted CPU and memory windows, with the size of the whole result.
+
+    A quick look at a run. Each task keeps only its own first ``rows``, so nothing is fully sorted.
+    """
     return alert_reports.preview(inputs.alerts(spark, data_dir, CPU_MEM), rows)
 
 
 def joined_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each job's pairs, servers, time span and windows, to verify a run."""
+    """Report each job's pairs, servers, time span and windows, to verify a run.
+
+    Always one row per job. Too few pairs point to lost readings, and too many to repeated ones.
+    """
     return union_all(run_summary(*inputs.sides(spark, data_dir, job), job) for job in JOBS)
 
 
 def join_cpu_mem_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each server's CPU and memory readings of the same moment side by side."""
+    """Put each server's CPU and memory readings of the same moment side by side.
+
+    One row per pair, so repeated rows multiply and rows without a partner vanish. These are the
+    pairs that the alert job averages.
+    """
     return join_samples(*inputs.sides(spark, data_dir, CPU_MEM), CPU_MEM)
 
 
 def sample_threshold_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the single network and disk samples behind the alerts."""
+    """List the single network and disk samples behind the alerts.
+
+    One row per pair of finite readings of which one is above its threshold, compared unrounded and
+    labelled like a window.
+    """
     return breaching_samples(*inputs.sides(spark, data_dir, NET_DISK), NET_DISK)
 
 
 def deduplicated_cpu_mem_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise CPU and memory alerts with rows that landed twice counted once."""
+    """Raise CPU and memory alerts with rows that landed twice counted once.
+
+    Retries would otherwise weigh more in the means. Differing readings of one moment all stay.
+    """
     first, second = inputs.sides(spark, data_dir, CPU_MEM)
     return alert_windows(first, second, CPU_MEM, deduplicate=True).drop("window_end")
 
@@ -108,28 +140,45 @@ def _all_windows(spark: SparkSession, data_dir: str) -> dict[AlertJob, DataFrame
 
 
 def server_health_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show both jobs' values and labels together, per server and window."""
+    """Show both jobs' values and labels together, per server and window.
+
+    Leading windows are kept. Where only one job has the window, the other's columns are null.
+    """
     return alert_reports.side_by_side(_all_windows(spark, data_dir))
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge consecutive windows with the same CPU or memory alert into episodes."""
+    """Merge consecutive windows with the same CPU or memory alert into episodes.
+
+    One row per episode, with its bounds, its number of windows and its peaks. A missing window or
+    another label ends it.
+    """
     return alert_reports.episodes(inputs.alerts(spark, data_dir, CPU_MEM), CPU_MEM)
 
 
 def debounced_alert_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn CPU and memory alerts into pages: one per lasting trouble, however its label flaps."""
+    """Turn CPU and memory alerts into pages: one per lasting trouble, however its label flaps.
+
+    One row per trouble that reaches six alerting windows. Two quiet minutes resolve it.
+    """
     return alert_reports.pages(inputs.alerts(spark, data_dir, CPU_MEM))
 
 
 def alert_summary_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the servers by their number of CPU and memory alerts."""
+    """Rank the servers by their number of CPU and memory alerts.
+
+    One row per server, also if it never alerts, with its windows by label and its first alert.
+    Servers with equally many alerts share a rank.
+    """
     names = ("stress_windows", "cpu_windows", "mem_windows")
     return alert_reports.summary_by_server(inputs.alerts(spark, data_dir, CPU_MEM), CPU_MEM, names)
 
 
 def fleet_alert_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the servers with network or disk alerts per window, to tell storms from one fault."""
+    """Count the servers with network or disk alerts per window, to tell storms from one fault.
+
+    One row per window in which any server reports, leading windows included.
+    """
     alerts = inputs.alerts(spark, data_dir, NET_DISK.with_all_windows())
     names = ("both_servers", "ddos_servers", "thrash_servers")
     return alert_reports.fleet_timeline(alerts, NET_DISK, names)
@@ -141,7 +190,11 @@ def _limits(supplied: Row | None, job: AlertJob) -> tuple[float | None, float |
 
 
 def alerts_by_threshold_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the alerts that both jobs would raise under each supplied set of thresholds."""
+    """Count the alerts that both jobs would raise under each supplied set of thresholds.
+
+    One row per set and job, over all windows. A set that lacks one of a job's thresholds raises
+    nothing in that job.
+    """
     # The sets are hand-written settings and do not grow with the readings.
     supplied = tables.threshold_sets(spark, data_dir).collect()
     sets = {job: {row.set_id: _limits(row, job) for row in supplied} for job in JOBS}
@@ -152,12 +205,18 @@ def alerts_by_threshold_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrate_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive thresholds that only 10%, 5% or 1% of the data set's own windows exceed."""
+    """Derive thresholds that only 10%, 5% or 1% of the data set's own windows exceed.
+
+    One row per window statistic and level, with the exact percentile and the windows above it.
+    """
     return tuning.calibrate(_all_windows(spark, data_dir))
 
 
 def rounding_sensitive_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the network and disk windows whose label depends on rounding before comparing."""
+    """List the network and disk windows whose label depends on rounding before comparing.
+
+    One row per such window, with its unrounded maxima and both labels.
+    """
     windows = pair_windows(inputs.pairs(spark, data_dir, NET_DISK), NET_DISK)
     return tuning.rounding_sensitive(windows, NET_DISK)
 
@@ -165,7 +224,10 @@ def rounding_sensitive_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def alerts_by_window_size(
     spark: SparkSession, data_dir: str, settings: Sequence[SlidingWindow] = WINDOW_SETTINGS
 ) -> DataFrame:
-    """Raise CPU and memory alerts with other windows, to tell spikes from lasting stress."""
+    """Raise CPU and memory alerts with other windows, to tell spikes from lasting stress.
+
+    One row per setting, server and alerting window. A spike shows only in the short windows.
+    """
     pairs = inputs.pairs(spark, data_dir, CPU_MEM)
     return tuning.alerts_per_window_setting(pairs, CPU_MEM, settings)
 
@@ -177,7 +239,11 @@ def backfill_alert_range(
     end: time = time(22),
     set_id: int | None = None,
 ) -> DataFrame:
-    """Store the CPU and memory alerts, then redo one range under a threshold set (the newest)."""
+    """Store the CPU and memory alerts, then redo one range under a threshold set (the newest).
+
+    Windows that start from ``start`` to before ``end`` are recomputed from the raw tables under
+    ``set_id``. The result is the whole stored table.
+    """
     sets = tables.threshold_sets(spark, data_dir)
     if set_id is not None:
         sets = sets.where(F.col("set_id") == set_id)

@@ -12,38 +12,59 @@ from fleetpulse.sources.scratch import output_folder
 
 
 def metric_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Downsample all readings to minutes and hours, per server and fleet, into a table by grain."""
+    """Downsample all readings to minutes and hours, per server and fleet, into a table by grain.
+
+    For dashboards and long retention. The rows of the whole fleet have an empty ``server_id``.
+    """
     rollups = capacity.rollups(inputs.metric_values(spark, data_dir))
     return tables.write_table(rollups, output_folder(spark, "rollups"), ["grain"])
 
 
 def server_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each server's exact median, 95th and 99th percentile of every metric."""
+    """Give each server's exact median, 95th and 99th percentile of every metric.
+
+    One row per server and metric. Each percentile is one of the server's own finite readings.
+    """
     return capacity.percentiles_by_server(inputs.metric_values(spark, data_dir))
 
 
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per server which resources move together."""
+    """Measure per server which resources move together.
+
+    One row per server and pair of metrics, over the records whose five values are all plausible.
+    """
     return capacity.correlations(inputs.complete_records(spark, data_dir))
 
 
 def memory_growth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each server's memory trend and estimate the hours left until the alert limit."""
+    """Fit each server's memory trend and estimate the hours left until the alert limit.
+
+    One row per server, from a least-squares line. A steady rise points to a leak.
+    """
     memory = inputs.readings(spark, data_dir, MEM)
     return capacity.growth_trend(memory, "mem_pct", CPU_MEM.second.threshold)
 
 
 def approx_fleet_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the fleet's median and tail of every metric per minute."""
+    """Estimate the fleet's median and tail of every metric per minute.
+
+    One row per metric and minute. The sketches are merged, so no readings are sorted or shuffled.
+    """
     return sketches.percentiles_by_minute(inputs.metric_values(spark, data_dir))
 
 
 def approx_active_servers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the reporting servers per minute, hour and day from stored minute sketches."""
+    """Estimate the reporting servers per minute, hour and day from stored minute sketches.
+
+    Distinct counts cannot be added up, but their sketches can be merged without the records.
+    """
     minutes = sketches.minute_sketches(to_readings(tables.dataset(spark, data_dir)))
     return sketches.active_servers(tables.write_table(minutes, output_folder(spark, "sketches")))
 
 
 def approx_chatty_servers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, in bounded memory, the servers that send 1% or more of all records."""
+    """Find, in bounded memory, the servers that send 1% or more of all records.
+
+    One row per such server, with an estimate of its records. These are the fleet's hot keys.
+    """
     return sketches.heavy_senders(tables.dataset(spark, data_dir))

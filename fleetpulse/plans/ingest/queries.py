@@ -23,7 +23,11 @@ logger = logging.getLogger(__name__)
 
 
 def publish_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each wide record as four JSON messages, and read the topics back, decoded."""
+    """Publish each wide record as four JSON messages, and read the topics back, decoded.
+
+    The table is first written as the CSV data set that a publisher reads. One row per message, with
+    its JSON text and its fields. Records without five numbers are quarantined instead.
+    """
     folder = output_folder(spark, "published")
     topics = TopicFolder(spark, f"{folder}/topics")
     with work_folder(spark, "dataset") as work:
@@ -41,45 +45,76 @@ def _reported(scan: Scan) -> DataFrame:
 
 
 def scan_dataset_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read delivered wide CSV files by header name, with a status for every line."""
+    """Read delivered wide CSV files by header name, with a status for every line.
+
+    One row per non-empty data line of each ``dataset.csv``. Files whose header lacks or repeats a
+    column are refused, and are listed in a table that a logged warning names.
+    """
     return _reported(scan_datasets(tables.csv_lines(spark, data_dir)))
 
 
 def scan_landed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read delivered raw CSV files by their fixed layouts, with a status for every line."""
+    """Read delivered raw CSV files by their fixed layouts, with a status for every line.
+
+    One row per non-empty data line, with unreadable numbers as null. Files with any other header
+    than their layout's are refused, and are listed in a table that a logged warning names.
+    """
     return _reported(scan_raw_tables(tables.csv_lines(spark, data_dir)))
 
 
 def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, before loading, the CSV files that would be read wrongly by position."""
+    """Find, before loading, the CSV files that would be read wrongly by position.
+
+    One row per file: how its header compares with the expected one, and how many of its lines are
+    blank, repeat the header, or have broken quotes or the wrong number of cells.
+    """
     return audit_files(tables.csv_lines(spark, data_dir))
 
 
 def quarantine_metric_rows(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Store sound and faulty wide records apart, and return the faulty ones with their faults."""
+    """Store sound and faulty wide records apart, and return the faulty ones with their faults.
+
+    A record is faulty without a valid clock time, a server and five numbers. With ``strict``, the
+    first such record fails the job.
+    """
     records = tables.dataset(spark, data_dir)
     _, faulty = store_checked(records, output_folder(spark, "checked"), strict=strict)
     return faulty
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the messages that cannot be routed or decoded to a dead-letter table."""
+    """Write the messages that cannot be routed or decoded to a dead-letter table.
+
+    One row per such message, with its position, its unchanged payload and the reason. These are
+    exactly the messages that no landing stores.
+    """
     dead_letters = rejected(decode(tables.messages(spark, data_dir)))
     return tables.write_table(dead_letters, output_folder(spark, "dead-letters"))
 
 
 def topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the messages per topic and in total, and those that are fit to land."""
+    """Count the messages per topic and in total, and those that are fit to land.
+
+    Stray topics are listed too, so that a misconfigured producer shows up.
+    """
     return count_topics(tables.messages(spark, data_dir))
 
 
 def archive_typed_metrics(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
-    """Turn the text data set into a typed table divided by hour, and read it back."""
+    """Turn the text data set into a typed table divided by hour, and read it back.
+
+    One row per record that has a server and a valid time, dated ``day``. A cell that is no number
+    becomes null, and its record stays.
+    """
     return archive_day(tables.dataset(spark, data_dir), output_folder(spark, "archive"), day)
 
 
 def date_messages_across_midnight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each message's clock time the date that its arrival implies."""
+    """Give each message's clock time the date that its arrival implies.
+
+    One row per usable message. Without this, a reading from 00:00:05 would be filed before one from
+    23:59:55.
+    """
     return message_readings(tables.messages(spark, data_dir)).select(
         *POSITION_COLUMNS,
         "server_id",

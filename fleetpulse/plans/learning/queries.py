@@ -19,36 +19,60 @@ TRAINING_END = time(22, 30)
 
 
 def clipped_disk_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each server's normal disk level without its outliers, and a threshold of its own."""
+    """Find each server's normal disk level without its outliers, and a threshold of its own.
+
+    One row per server. Readings beyond three standard deviations are dropped until none is left, at
+    most ten times.
+    """
     return clipped_baselines(inputs.readings(spark, data_dir, DISK), "disk_io")
 
 
 def cpu_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each server's CPU history into stretches of steady level, to date lasting changes."""
+    """Cut each server's CPU history into stretches of steady level, to date lasting changes.
+
+    One row per stretch, with its first and last minute and its mean level.
+    """
     levels = steady_levels(inputs.readings(spark, data_dir, CPU), "cpu_pct")
     return levels.withColumnRenamed("level", "cpu_level")
 
 
 def cluster_server_workloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the servers into five kinds of workload, so that like servers can share thresholds."""
+    """Divide the servers into five kinds of workload, so that like servers can share thresholds.
+
+    One row per server, with its five mean readings and its cluster.
+    """
     return cluster_workloads(inputs.complete_records(spark, data_dir))
 
 
 def multivariate_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag records whose five metrics are an unusual combination for their server."""
+    """Flag records whose five metrics are an unusual combination for their server.
+
+    One row per flagged record, with its squared Mahalanobis distance. High CPU without traffic can
+    be flagged although each value alone is normal.
+    """
     return multivariate_anomalies(inputs.complete_records(spark, data_dir))
 
 
 def predict_cpu_breach(spark: SparkSession, data_dir: str, split: time = TRAINING_END) -> DataFrame:
-    """Learn before the split, and from then on give the risk of a CPU alert in the next slot."""
+    """Learn before the split, and from then on give the risk of a CPU alert in the next slot.
+
+    One row per half minute in which a server is within the limit, with the ``risk`` and whether the
+    next one really ``breached`` it.
+    """
     return breach_risk(inputs.readings(spark, data_dir, CPU), utc(DEFAULT_DAY, split))
 
 
 def forecast_cpu(spark: SparkSession, data_dir: str, split: time = TRAINING_END) -> DataFrame:
-    """Learn before the split, and from then on forecast the next half minute's mean CPU use."""
+    """Learn before the split, and from then on forecast the next half minute's mean CPU use.
+
+    One row per server and half minute, with the ``forecast`` beside the mean that really followed.
+    """
     return forecast(inputs.readings(spark, data_dir, CPU), utc(DEFAULT_DAY, split))
 
 
 def rank_incident_origins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each fleet-wide burst of alerts, rank the servers and resources that likely began it."""
+    """For each fleet-wide burst of alerts, rank the servers and resources that likely began it.
+
+    One row per burst and place, up to five, with the score and the evidence that makes it up.
+    """
     return incident_origins({job: inputs.pairs(spark, data_dir, job) for job in JOBS})

@@ -16,63 +16,98 @@ from fleetpulse.sources.scratch import output_folder
 
 
 def merge_topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the landed disk readings, then repair and correct them from the retained messages."""
+    """Compact the landed disk readings, then repair and correct them from the retained messages.
+
+    One row per server and time. The newest message wins, and ``change_kind`` says what it did.
+    """
     table = CompactedReadings(spark, output_folder(spark, "compacted"), "disk_io")
     table.rebuild(inputs.readings(spark, data_dir, DISK))
     return table.merge(message_readings(tables.messages(spark, data_dir), [DISK]))
 
 
 def reconcile_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the topics with the raw tables where they overlap, to find lost and doubled rows."""
+    """Compare the topics with the raw tables where they overlap, to find lost and doubled rows.
+
+    One row per layout and server. Readings are compared by their number per moment, not by value.
+    """
     sent = message_readings(tables.messages(spark, data_dir))
     raw_tables = {layout: tables.raw_table(spark, data_dir, layout) for layout in LAYOUTS}
     return completeness.reconcile(sent, raw_tables)
 
 
 def reassemble_wide_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild one wide record per server and moment from the raw tables, incomplete ones too."""
+    """Rebuild one wide record per server and moment from the raw tables, incomplete ones too.
+
+    Of several readings the greatest finite one is taken. ``sources`` counts the tables that have
+    the moment.
+    """
     return completeness.reassemble(inputs.all_readings(spark, data_dir))
 
 
 def unmatched_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per server the readings that the alert jobs lose for want of a partner."""
+    """Count per server the readings that the alert jobs lose for want of a partner.
+
+    One row per layout and server that has such readings, with the time of the first and the last.
+    """
     return union_all(
         completeness.unmatched(*inputs.sides(spark, data_dir, job), job) for job in JOBS
     )
 
 
 def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the moments that multiply in the join, and tell retries from conflicting readings."""
+    """List the moments that multiply in the join, and tell retries from conflicting readings.
+
+    One row per job, server and time that has more than one row on either side.
+    """
     return union_all(
         completeness.repeated_keys(*inputs.sides(spark, data_dir, job), job) for job in JOBS
     )
 
 
 def metric_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count missing, unreadable and impossible cells per server and metric, to find bad agents."""
+    """Count missing, unreadable and impossible cells per server and metric, to find bad agents.
+
+    Every record counts, whatever its time, and each of its cells falls in exactly one class.
+    """
     return quality_profile(tables.dataset(spark, data_dir))
 
 
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late and how far out of order messages arrive, to choose a lateness allowance."""
+    """Measure how late and how far out of order messages arrive, to choose a lateness allowance.
+
+    One row per topic and minute of arrival. A message is out of order if a lower offset of its
+    partition carries a later reading.
+    """
     return lag_by_minute(message_readings(tables.messages(spark, data_dir)))
 
 
 def server_clock_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by how much at least each server's clock runs ahead of the broker's."""
+    """Measure by how much at least each server's clock runs ahead of the broker's.
+
+    One row per server, with the messages that arrived before their own clock time.
+    """
     return clock_leads(message_readings(tables.messages(spark, data_dir)))
 
 
 def server_id_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ids that are another spelling of a known server, and so split its windows."""
+    """Find the ids that are another spelling of a known server, and so split its windows.
+
+    One row per alias, with the usual spelling and when the alias was in use.
+    """
     return completeness.id_aliases(inputs.reports(spark, data_dir))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where a server sent nothing for longer than a window, so that no alert could fire."""
+    """Find where a server sent nothing for longer than a window, so that no alert could fire.
+
+    One row per gap between two reports. A row in any raw table is a report, even without a value.
+    """
     return silences.gaps(inputs.reports(spark, data_dir))
 
 
 def stuck_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find disk sensors that repeat one value for a window's length or more."""
+    """Find disk sensors that repeat one value for a window's length or more.
+
+    One row per run of at least three equal readings. A stuck sensor hides real trouble.
+    """
     return silences.stuck_runs(inputs.readings(spark, data_dir, DISK), "disk_io")

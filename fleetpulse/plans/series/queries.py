@@ -12,42 +12,70 @@ from fleetpulse.plans.inputs import readings
 
 
 def align_mem_to_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every CPU reading the server's latest memory reading of the last 30 seconds."""
+    """Give every CPU reading the server's latest memory reading of the last 30 seconds.
+
+    Unlike the exact join of the alert job, this loses no finite CPU reading and multiplies none.
+    """
     cpu = readings(spark, data_dir, CPU).where(is_finite("cpu_pct"))
     return join_latest(cpu, readings(spark, data_dir, MEM), "mem_pct", "mem_time")
 
 
 def resample_memory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every server's memory use on a 10-second grid, bridging gaps of up to a minute."""
+    """Put every server's memory use on a 10-second grid, bridging gaps of up to a minute.
+
+    One row per server and grid time, either ``measured`` or interpolated, so that servers with
+    different sampling can be compared.
+    """
     return resample(readings(spark, data_dir, MEM), "mem_pct")
 
 
 def smoothed_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth each server's CPU series with a half-life of 30 seconds, so that spikes weigh less."""
+    """Smooth each server's CPU series with a half-life of 30 seconds, so that spikes weigh less.
+
+    One row per server and time. The decay goes by elapsed time, so uneven sampling does no harm.
+    """
     return smooth(readings(spark, data_dir, CPU), "cpu_pct").withColumnRenamed("value", "cpu_value")
 
 
 def cpu_baseline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag CPU readings that depart sharply from the server's own last five minutes."""
+    """Flag CPU readings that depart sharply from the server's own last five minutes.
+
+    One row per reading more than three standard deviations from a baseline of at least ten
+    readings. This finds trouble far below the fixed threshold.
+    """
     return baseline_anomalies(readings(spark, data_dir, CPU), "cpu_pct")
 
 
 def top_servers_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the five servers with the highest incoming traffic in every window."""
+    """Name the five servers with the highest incoming traffic in every window.
+
+    One row per window and place, by each server's unrounded maximum.
+    """
     return floods.top_servers(readings(spark, data_dir, NET), "net_in")
 
 
 def traffic_balance_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set incoming against outgoing traffic per window, to tell floods from real demand."""
+    """Set incoming against outgoing traffic per window, to tell floods from real demand.
+
+    One row per server and window, with both sums and their ratio. Real demand is answered, and a
+    flood is not.
+    """
     return floods.traffic_balance(readings(spark, data_dir, NET))
 
 
 def flood_cpu_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare a server's CPU use in the minutes before and after each onset of a flood."""
+    """Compare a server's CPU use in the minutes before and after each onset of a flood.
+
+    One row per onset: traffic above the alert limit after more than 30 seconds without any.
+    """
     onsets = floods.flood_onsets(readings(spark, data_dir, NET))
     return floods.cpu_impact(onsets, readings(spark, data_dir, CPU))
 
 
 def flood_target_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the servers that are flooded in lockstep, to reveal the targets of one attack."""
+    """Group the servers that are flooded in lockstep, to reveal the targets of one attack.
+
+    Servers that share three successive onsets are linked, and chains of links form a group. One row
+    per flooded server, with its group and that group's size.
+    """
     return floods.target_groups(floods.flood_onsets(readings(spark, data_dir, NET)))

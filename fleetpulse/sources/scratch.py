@@ -53,3 +53,12 @@ def checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str
         return rows.checkpoint(), {}
     rows, observation = observed(rows, **measures)
     return rows.checkpoint(), observation.get
+
+
+def stash(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """The same as ``checkpoint``, for many rows: as Parquet they shrink and are read by column."""
+    path = output_folder(rows.sparkSession, "stash")
+    measured, observation = observed(rows, **measures) if measures else (rows, None)
+    measured.write.parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored, observation.get if observation else {}

@@ -36,17 +36,27 @@ def _run_in_periods(job: StreamJob, data_dir: str, layouts: Sequence[Layout], ru
 
 
 def land_cpu_mem(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the CPU and memory topics as two raw CSV tables, and read them back."""
+    """Land the CPU and memory topics as two raw CSV tables, and read them back.
+
+    One row per well-formed message, retries included. The others go to a quarantine.
+    """
     return _run(spark, data_dir, Landing, CPU_MEM.layouts)
 
 
 def land_net_disk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the network and disk topics as two raw CSV tables, and read them back."""
+    """Land the network and disk topics as two raw CSV tables, and read them back.
+
+    It runs like ``land_cpu_mem`` and shares no progress with it.
+    """
     return _run(spark, data_dir, Landing, NET_DISK.layouts)
 
 
 def landing_restart_recovery(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
-    """Land all four topics with stops in between, and account for every partition's offsets."""
+    """Land all four topics with stops in between, and account for every partition's offsets.
+
+    The log is released in ``runs`` steps, and the landing ends and resumes at each. One row per
+    topic and partition, counted from what is stored: landed and rejected add up to its messages.
+    """
     landing = Landing(spark, output_folder(spark, "recovery"), LAYOUTS, "parquet")
     _run_in_periods(landing, data_dir, LAYOUTS, runs)
     return landing.accounts()
@@ -59,62 +69,99 @@ def _refresh_with_history(spark: SparkSession, data_dir: str, job: AlertJob) ->
 
 
 def scheduled_cpu_mem_refresh(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
-    """Keep the stored CPU and memory alerts current through successive scheduled runs."""
+    """Keep the stored CPU and memory alerts current through successive scheduled runs.
+
+    The raw tables start with the rows landed so far, and the log is released over ``runs`` runs.
+    The result is the stored table, which equals the batch job's result over old and new rows
+    together.
+    """
     refresh = _refresh_with_history(spark, data_dir, CPU_MEM)
     _run_in_periods(refresh, data_dir, CPU_MEM.layouts, runs)
     return with_clock_bounds(refresh.result())
 
 
 def scheduled_net_disk_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the network and disk backlog into the stored alerts, and show what that changed."""
+    """Upsert the network and disk backlog into the stored alerts, and show what that changed.
+
+    The alerts are first stored for the rows landed so far. One row per server and window, marked as
+    ``inserted``, ``updated`` or ``unchanged`` by the backlog.
+    """
     refresh = _refresh_with_history(spark, data_dir, NET_DISK)
     return refresh.run(tables.message_log(spark, data_dir)).changes()
 
 
 def stream_join_cpu_mem(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair CPU and memory messages as they flow, whichever comes first and however late."""
+    """Pair CPU and memory messages as they flow, whichever comes first and however late.
+
+    One row per pair of the same server and event time. Repeated messages multiply.
+    """
     return _run(spark, data_dir, LivePairs, CPU_MEM)
 
 
 def stream_cpu_mem_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise CPU and memory alerts straight from the topics."""
+    """Raise CPU and memory alerts straight from the topics.
+
+    One row per server and window, including the first ones and those that are still open.
+    """
     return _run(spark, data_dir, LiveAlerts, CPU_MEM)
 
 
 def stream_net_disk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise network and disk alerts straight from the topics, also across midnight."""
+    """Raise network and disk alerts straight from the topics, also across midnight.
+
+    One row per server and window, including the first ones and those that are still open.
+    """
     return _run(spark, data_dir, LiveAlerts, NET_DISK)
 
 
 def stream_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log when each server's network and disk alert is raised, changed or cleared."""
+    """Log when each server's network and disk alert is raised, changed or cleared.
+
+    One row per window whose label differs from that of the server's preceding window.
+    """
     return _run(spark, data_dir, AlertChangeLog, NET_DISK)
 
 
 def stream_late_rows(
     spark: SparkSession, data_dir: str, allowance_seconds: float = 30
 ) -> DataFrame:
-    """Average CPU use over punctual messages only, keeping the late ones in a side table."""
+    """Average CPU use over punctual messages only, keeping the late ones in a side table.
+
+    A message is late if it arrived more than ``allowance_seconds`` after its sample was taken. One
+    row per server and window, with its number of messages and their unrounded mean.
+    """
     return _run(spark, data_dir, PunctualWindows, allowance_seconds=allowance_seconds)
 
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove retries from the four topics, so that they cannot multiply in a join."""
+    """Remove retries from the four topics, so that they cannot multiply in a join.
+
+    One row per distinct topic, server, event time and values, however far apart the copies arrive.
+    """
     return _run(spark, data_dir, DistinctMessages)
 
 
 def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep counters of messages and bytes per topic and minute."""
+    """Keep counters of messages and bytes per topic and minute.
+
+    Every message counts under the minute of its arrival, whatever its topic or payload.
+    """
     return _run(spark, data_dir, TopicThroughput)
 
 
 def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of each server's newest value of every metric."""
+    """Keep a table of each server's newest value of every metric.
+
+    One row per server and metric. Neither a late older reading nor a null replaces a value.
+    """
     return _run(spark, data_dir, LatestReadings)
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track stretches of uninterrupted reporting, and which servers have fallen silent."""
+    """Track stretches of uninterrupted reporting, and which servers have fallen silent.
+
+    One row per stretch of a server's messages that lie less than 30 seconds apart.
+    """
     return _run(spark, data_dir, ReportingSessions)
 
 
@@ -127,7 +174,10 @@ def _append_all(rows: DataFrame, purpose: str) -> DataFrame:
 def stream_final_cpu_mem_alerts(
     spark: SparkSession, data_dir: str, delay: str = "2 minutes"
 ) -> DataFrame:
-    """Emit each CPU and memory window once, when the watermark closes it, for paging."""
+    """Emit each CPU and memory window once, when the watermark closes it, for paging.
+
+    Windows that end within ``delay`` of the newest message are still open and are not returned.
+    """
     messages = tables.message_backlog(spark, data_dir).subscribe(CPU_MEM.layouts)
     return _append_all(watermarked.final_alerts(messages, CPU_MEM, delay), "final-alerts")
 
@@ -135,6 +185,9 @@ def stream_final_cpu_mem_alerts(
 def stream_distinct_net_disk_pairs(
     spark: SparkSession, data_dir: str, delay: str = "1 hour"
 ) -> DataFrame:
-    """Join the network and disk topics without their retries, in state that a watermark bounds."""
+    """Join the network and disk topics without their retries, in state that a watermark bounds.
+
+    One row per distinct pair. A message waits ``delay`` for its partner.
+    """
     messages = tables.message_backlog(spark, data_dir).subscribe(NET_DISK.layouts)
     return _append_all(watermarked.distinct_pairs(messages, NET_DISK, delay), "distinct-pairs")

@@ -8,7 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from fleetpulse.config import CPU_MEM
 from fleetpulse.functions import clock, numbers
-from fleetpulse.functions.csv_cells import cell_texts, split_cells
+from fleetpulse.functions.csv_cells import split_cells
 from fleetpulse.functions.labels import alert_label
 from tests.awkward import BAD_TIMES, NO_NUMBERS, ODD_NUMBERS
 from tests.building import at, frame
@@ -110,5 +110,5 @@ def test_sound_lines_split_as_the_csv_module_splits_them_and_broken_ones_are_nul
     sound = ["a,b", ",", ' a ,"b,c","d""e",""', f'"{"x," * 50_000}",1']
     broken = ['"open', '"a"b,c', 'a"b,c', ' "a",b']
     lines = frame(spark, "line string", [(line,) for line in sound + broken])
-    cells = lines.select(split_cells("line").alias("cells")).select(cell_texts("cells"))
+    cells = lines.select(split_cells("line"))
     assert [found for (found,) in rows_of(cells)] == [*csv.reader(sound), *[None] * len(broken)]

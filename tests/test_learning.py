@@ -233,7 +233,7 @@ def test_without_training_the_forecast_is_no_change_and_the_risk_is_constant(spa
 
 
 def test_the_server_that_starts_a_spreading_flood_ranks_first(spark, tmp_path):
-    """One server is flooded, eight follow, and two others have unrelated trouble all along."""
+    """One server is flooded and eight follow. Others have unrelated trouble from the start."""
     chance = random.Random(5)
     flood_from = {"s07": 600, **{f"s{n}": 620 + 5 * (n % 4) for n in range(10, 18)}}
     rows = {layout.table: [] for layout in LAYOUTS}
@@ -244,7 +244,7 @@ def test_the_server_that_starts_a_spreading_flood_ranks_first(spark, tmp_path):
                 values["net_in"] = 8000.0
             if server == "s01" and second % 120 == 0:
                 values["disk_io"] = 5000.0
-            if server == "s02":
+            if server >= "s24":
                 values["mem_pct"] = 95.0
             for layout in LAYOUTS:
                 ts = at("21:00:00", second).time().isoformat()

@@ -9,7 +9,7 @@ from fleetpulse.config import CPU_MEM, NET_DISK
 from fleetpulse.layouts import CPU
 from fleetpulse.operators.alerts import alert_report
 from fleetpulse.operators.messages import message_readings
-from fleetpulse.operators.records import judge, sound_records, to_messages
+from fleetpulse.operators.records import judge
 from fleetpulse.plans import inputs
 from fleetpulse.plans.catalog import QUERIES
 from fleetpulse.sources import tables
@@ -61,7 +61,6 @@ def test_reports_per_server_reuse_the_partitioning_of_the_windows(
 @pytest.mark.parametrize(
     "name, tables_read",
     [
-        ("alert_summary_by_server", 2),
         ("alerts_by_window_size", 2),
         ("cpu_baseline_anomalies", 1),
         ("joined_time_bounds", 4),
@@ -85,6 +84,11 @@ def test_readings_are_not_broadcast_however_well_they_compress(spark, small_tabl
     assert "Broadcast" not in explain(QUERIES[name](spark, small_tables))
 
 
+def test_ranking_servers_does_not_compute_their_windows_again(large, small_tables, explain):
+    plan = explain(QUERIES["alert_summary_by_server"](large, small_tables))
+    assert "FileScan" not in plan and "window_start" not in plan
+
+
 def test_reconciling_pushes_the_overlap_to_each_raw_table(large, small_tables, explain):
     plan = explain(QUERIES["reconcile_landing"](large, small_tables), "formatted")
     assert plan.count("GreaterThanOrEqual(ts,") == 4
@@ -99,8 +103,9 @@ def test_decoding_pushes_the_topic_to_the_scan_and_parses_once(large, small_tabl
 def test_the_code_that_sees_every_row_is_short_enough_to_be_compiled(large, small_tables, explain):
     for rows in (
         message_readings(tables.messages(large, small_tables)),
-        to_messages(sound_records(judge(tables.dataset(large, small_tables)))),
-        inputs.complete_records(large, small_tables),
+        judge(tables.dataset(large, small_tables)),
+        QUERIES["scan_dataset_csv"](large, small_tables),
+        QUERIES["scan_landed_csv"](large, small_tables),
         alert_report(*inputs.sides(large, small_tables, CPU_MEM), CPU_MEM),
     ):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))
