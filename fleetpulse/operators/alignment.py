@@ -7,6 +7,7 @@ from fleetpulse.functions.clock import MICROS, floor_time, seconds_between, shif
 from fleetpulse.functions.numbers import is_finite
 from fleetpulse.operators.readings import MOMENT, mean_per_moment
 from fleetpulse.operators.sharing import union_all
+from fleetpulse.operators.skew import salt_crowded
 
 _TOLERANCES_PER_BLOCK = 4
 
@@ -49,7 +50,8 @@ def join_latest(
         .where(seconds_between(time_column, "sample_time") <= tolerance)
         .select(*MOMENT, time_column, metric)
     )
-    return readings.join(latest.hint("merge"), list(MOMENT), "left")
+    readings, latest = salt_crowded(readings, latest, MOMENT)
+    return readings.join(latest.hint("merge"), [*MOMENT, "salt"], "left").drop("salt")
 
 
 def resample(readings: DataFrame, metric: str, step: int = 10, max_gap: int = 60) -> DataFrame:

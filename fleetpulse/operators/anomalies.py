@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import MICROS, floor_time
 from fleetpulse.layouts import METRICS
-from fleetpulse.operators.lookup import GroupLookup, repeat_rows
 from fleetpulse.operators.readings import MOMENT, plausible
 from fleetpulse.operators.sharing import shared, union_all
+from fleetpulse.operators.skew import GroupLookup, repeat_rows
 from fleetpulse.operators.totals import merge_totals
 
 _SUMS = ("value_count", "value_sum", "square_sum")

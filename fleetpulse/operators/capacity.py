@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from fleetpulse.config import DEFAULT_DAY
 from fleetpulse.functions.clock import HOUR, MICROS, MINUTE, floor_time, instant, utc
 from fleetpulse.layouts import METRICS
-from fleetpulse.operators.lookup import ARRAY_LIMIT, split_busy
 from fleetpulse.operators.quantiles import exact_percentiles
 from fleetpulse.operators.readings import plausible
 from fleetpulse.operators.sharing import shared
+from fleetpulse.operators.skew import ARRAY_LIMIT, split_busy
 from fleetpulse.operators.totals import merge_totals
 
 WHOLE_FLEET = ""

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.numbers import is_finite
-from fleetpulse.operators.lookup import ARRAY_LIMIT, GroupLookup, split_busy
 from fleetpulse.operators.sharing import shared, union_all
+from fleetpulse.operators.skew import ARRAY_LIMIT, GroupLookup, split_busy
 from fleetpulse.sources.scratch import stash
 
 

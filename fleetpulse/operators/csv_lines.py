@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.csv_cells import cell_text, split_cells
 from fleetpulse.functions.numbers import finite, parse_number
 from fleetpulse.layouts import DATASET_COLUMNS, DATASET_FILE, KEY_COLUMNS, LAYOUTS, METRICS
-from fleetpulse.operators.lookup import GroupLookup
 from fleetpulse.operators.records import typed
+from fleetpulse.operators.skew import GroupLookup
 
 _FILE_NAME = "substring_index(file_path, '/', -1)"
 _IS_DATA = "line_no > header_no AND line_text != ''"

@@ -1,6 +1,6 @@
 """Network floods: when they begin, what they do to the CPU, and whom they hit together."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.config import NET_DISK, SlidingWindow
@@ -8,10 +8,10 @@ from fleetpulse.functions.clock import floor_time, seconds_between
 from fleetpulse.functions.labels import exceeds
 from fleetpulse.functions.numbers import is_finite
 from fleetpulse.operators.components import component_roots, with_least_member
-from fleetpulse.operators.lookup import GroupLookup, smaller_side
 from fleetpulse.operators.readings import MOMENT, plausible
 from fleetpulse.operators.sharing import shared, union_all
 from fleetpulse.operators.silences import resumptions
+from fleetpulse.operators.skew import GroupLookup, join_smaller
 from fleetpulse.operators.totals import window_totals
 from fleetpulse.sources.scratch import checkpoint
 
@@ -30,23 +30,25 @@ def cpu_impact(onsets: DataFrame, cpu: DataFrame, seconds: int = 60) -> DataFram
     The range condition becomes an equi-join on buckets of time, three of which cover an onset's
     range. Onsets lie a quiet spell apart, so a reading meets only a few of them.
     """
-    own_bucket = F.unix_seconds(floor_time("onset_time", seconds))
-    buckets = F.array(own_bucket - seconds, own_bucket, own_bucket + seconds)
-    ranges = smaller_side(onsets.withColumn("bucket", F.explode(buckets)))
-    nearby = (
-        plausible(cpu, "cpu_pct")
-        .withColumn("bucket", F.unix_seconds(floor_time("sample_time", seconds)))
-        .join(ranges, ["server_id", "bucket"])
-        .withColumn("lag", seconds_between("onset_time", "sample_time"))
-    )
+
+    def bucket(timestamp: str) -> Column:
+        return F.unix_seconds(floor_time(timestamp, seconds))
+
+    onsets, _ = checkpoint(onsets)
+    around_onset = [bucket("onset_time") + shift for shift in (-seconds, 0, seconds)]
+    nearby = join_smaller(
+        plausible(cpu, "cpu_pct").withColumn("bucket", bucket("sample_time")),
+        onsets.withColumn("bucket", F.explode(F.array(*around_onset))),
+        ["server_id", "bucket"],
+    ).withColumn("lag", seconds_between("onset_time", "sample_time"))
     sides = {"before": f"lag >= -{seconds} AND lag < 0", "after": f"lag >= 0 AND lag < {seconds}"}
     measures = [
         F.expr(f"{function}(cpu_pct) FILTER (WHERE {inside}) AS {name}_{side}")
         for side, inside in sides.items()
         for name, function in (("readings", "count"), ("cpu", "avg"))
     ]
-    # The ranges themselves are added, so that an onset without readings still gets its row.
-    return union_all([nearby, ranges]).groupBy("server_id", "onset_time").agg(*measures)
+    # The onsets themselves are added, so that one without readings still gets its row.
+    return union_all([nearby, onsets]).groupBy("server_id", "onset_time").agg(*measures)
 
 
 def target_groups(onsets: DataFrame, run_length: int = 3, resolution: int = 10) -> DataFrame:

@@ -15,8 +15,11 @@ from fleetpulse.functions.labels import alert_label, exceeds
 from fleetpulse.functions.numbers import finite, is_finite
 from fleetpulse.operators.readings import MOMENT
 from fleetpulse.operators.sharing import union_all
+from fleetpulse.operators.skew import salt_crowded
 from fleetpulse.operators.totals import merge_totals
 
+SALTED_MOMENT = [*MOMENT, "first_salt", "second_salt"]
+
 _PARTNER = {"first": "second", "second": "first"}
 
 # The parts from which each statistic is computed, and the aggregate that takes each from readings.
@@ -100,18 +103,22 @@ def totals_schema(job: AlertJob) -> str:
     )
 
 
+def salt_sides(first: DataFrame, second: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Prepare readings for a join on ``SALTED_MOMENT``, whichever side crowds a moment."""
+    first, second = salt_crowded(first, second, MOMENT, "first_salt")
+    second, first = salt_crowded(second, first, MOMENT, "second_salt")
+    return first, second
+
+
 def join_samples(first: DataFrame, second: DataFrame, job: AlertJob) -> DataFrame:
     """One row per pair, with both readings as stored and non-finite ones as null.
 
-    Here the pairs are the result, so repeats multiply. Both inputs reach the join unaggregated,
-    which lets adaptive execution split a crowded moment among tasks. Neither is ever broadcast:
-    readings compress so well that their file size says little about their size in memory.
+    Here the pairs are the result, so repeats multiply. Neither side is ever broadcast: readings
+    compress so well that their file size says little about their size in memory.
     """
-    left, right = (
-        readings.select(*MOMENT, finite(signal.metric).alias(signal.metric))
-        for readings, signal in zip((first, second), job.signals.values())
-    )
-    return left.join(right.hint("merge"), list(MOMENT))
+    left, right = salt_sides(first, second)
+    values = [finite(signal.metric).alias(signal.metric) for signal in job.signals.values()]
+    return left.join(right.hint("merge"), SALTED_MOMENT).select(*MOMENT, *values)
 
 
 def breaching_samples(first: DataFrame, second: DataFrame, job: AlertJob) -> DataFrame:
@@ -120,18 +127,15 @@ def breaching_samples(first: DataFrame, second: DataFrame, job: AlertJob) -> Dat
     The test is made before the join, so harmless pairs are never built, and each of the two joins
     only has to hash the rare readings above a threshold.
     """
-    left, right = (
-        readings.where(is_finite(signal.metric)).select(*MOMENT, signal.metric)
-        for readings, signal in zip((first, second), job.signals.values())
-    )
-    left_over = exceeds(job.first.metric, job.first.threshold)
-    right_over = exceeds(job.second.metric, job.second.threshold)
+    one, other = job.first.metric, job.second.metric
+    left, right = salt_sides(first.where(is_finite(one)), second.where(is_finite(other)))
+    left_over, right_over = exceeds(one, job.first.threshold), exceeds(other, job.second.threshold)
     high_left = left.where(left_over).hint("shuffle_hash")
     high_right = right.where(right_over).hint("shuffle_hash")
-    by_left = high_left.join(right, list(MOMENT))
-    by_right_alone = left.where(~left_over).join(high_right, list(MOMENT))
-    label = alert_label(job, job.first.metric, job.second.metric)
-    return by_left.union(by_right_alone).withColumn("alert", label)
+    by_left = high_left.join(right, SALTED_MOMENT)
+    by_right_alone = left.where(~left_over).join(high_right, SALTED_MOMENT)
+    label = alert_label(job, one, other).alias("alert")
+    return by_left.union(by_right_alone).select(*MOMENT, one, other, label)
 
 
 def _value(signal: Signal) -> Column:

@@ -1,5 +1,7 @@
 """Working with groups of which one may hold a large share of all rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ _HOT_SHARE = 10_000
 # The most values of one group that are ever put in one array.
 ARRAY_LIMIT = 500_000
 
+# A join key is crowded from about this many rows on. Such keys show up in a small probe, which
+# decides only where rows go, never whether they count.
+CROWDED_ROWS = 10_000
+_PROBE_SHARE = 0.005
+
 
 class GroupLookup:
     """A table with one row per group, computed once and measured.
@@ -57,13 +64,45 @@ class GroupLookup:
         return joined.drop("salt", "copies", "group_rows")
 
 
-def smaller_side(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute the smaller side of a join once. It is broadcast only if it measures small.
+def join_smaller(
+    rows: DataFrame, smaller: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """An inner join whose ``smaller`` side is computed first, and broadcast if it measures small.
 
-    Otherwise both sides are shuffled, and adaptive execution splits the other side's hot keys.
+    Otherwise both sides are shuffled, with the crowded keys of ``rows`` divided.
     """
-    stored, measured = checkpoint(rows, bytes=_bytes(rows))
-    return stored.hint("broadcast" if measured["bytes"] <= broadcast_bytes else "merge")
+    stored, measured = checkpoint(smaller, bytes=_bytes(smaller))
+    if measured["bytes"] <= broadcast_bytes:
+        return rows.join(F.broadcast(stored), list(keys))
+    rows, stored = salt_crowded(rows, stored, keys)
+    return rows.join(stored.hint("merge"), [*keys, "salt"]).drop("salt")
+
+
+def salt_crowded(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], salt: str = "salt"
+) -> tuple[DataFrame, DataFrame]:
+    """Prepare a join on ``keys`` and the new column ``salt``, which divides the crowded keys.
+
+    Their ``rows`` are salted by the task that reads them, and their ``partners`` are repeated for
+    every salt. Adaptive execution cannot be left to do this: it goes by compressed size, and copies
+    of one row compress to almost nothing.
+    """
+    key = F.xxhash64(*keys)
+    largest = (
+        rows.sample(_PROBE_SHARE, seed=0)
+        .groupBy(key.alias("key"))
+        .count()
+        .where(F.col("count") >= CROWDED_ROWS * _PROBE_SHARE)
+        .orderBy(F.desc("count"))
+        .take(_HOT_SHARE)
+    )
+    if not largest:
+        return rows.withColumn(salt, F.lit(0)), partners.withColumn(salt, F.lit(0))
+    is_crowded = key.isin([group.key for group in largest])
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own_salt = F.when(is_crowded, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_crowded, salts - 1).otherwise(0)))
+    return rows.withColumn(salt, own_salt), partners.withColumn(salt, every_salt)
 
 
 def split_busy(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:

@@ -10,7 +10,7 @@ from fleetpulse.operators.quantiles import exact_percentiles
 from fleetpulse.operators.sharing import shared
 from fleetpulse.sources.scratch import stash
 
-OFFSETS_PER_BLOCK = 1 << 18
+OFFSETS_PER_BLOCK = 1 << 16
 
 
 def count_topics(messages: DataFrame) -> DataFrame:

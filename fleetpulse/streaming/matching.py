@@ -1,10 +1,12 @@
 """Matching messages across batches: partners on another topic, and copies on the same."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetpulse.config import AlertJob
+from fleetpulse.config import AlertJob, Signal
 from fleetpulse.layouts import METRICS
-from fleetpulse.operators.messages import message_readings
+from fleetpulse.operators.messages import message_readings, of_topics
+from fleetpulse.operators.pairing import SALTED_MOMENT, salt_sides
 from fleetpulse.operators.readings import MOMENT, MOMENT_SCHEMA
 from fleetpulse.sources.sliced import BatchLog
 from fleetpulse.streaming.job import StreamJob
@@ -13,36 +15,38 @@ from fleetpulse.streaming.job import StreamJob
 class LivePairs(StreamJob):
     """Join a job's two topics by server and time. A pair is appended when its second half arrives.
 
-    Unlike a stateful stream join, the joins of a batch run under adaptive execution, which can
-    split a moment that a storm of retries has crowded.
+    Both halves are logged, so a partner is found however late it comes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, job: AlertJob):
         super().__init__(spark, folder, job.layouts)
-        self._job = job
+        self._signals = list(job.signals.values())
         schema = f"{MOMENT_SCHEMA}, {job.first.metric} double, {job.second.metric} double"
         self._halves = BatchLog(spark, f"{folder}/halves", f"{schema}, topic string")
         self._pairs = BatchLog(spark, f"{folder}/pairs", schema)
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
-        signals = self._job.signals
-        metrics = [signal.metric for signal in signals.values()]
-        readings = message_readings(messages, self.layouts).select(*MOMENT, *metrics, "topic")
+        columns = [*MOMENT, *(signal.metric for signal in self._signals)]
+        readings = message_readings(messages, self.layouts).select(*columns, "topic")
         touched = self._halves.append(batch_id, readings)
         halves = self._halves.read(touched)
+        first, second = salt_sides(*(self._side(halves, signal) for signal in self._signals))
 
-        def side(name: str, batches: str) -> DataFrame:
-            own = f"topic = '{signals[name].layout.topic}' AND batch {batches} {batch_id}"
-            return halves.where(own).select(*MOMENT, signals[name].metric).hint("merge")
-
-        pairs = side("first", "=").join(side("second", "<="), list(MOMENT))
+        is_new = F.col("batch") == batch_id
+        pairs = first.where(is_new).join(second, SALTED_MOMENT).select(*columns)
         if self._halves.has_earlier(batch_id, touched):
-            pairs = pairs.union(side("first", "<").join(side("second", "="), list(MOMENT)))
+            completed = first.where(~is_new).join(second.where(is_new), SALTED_MOMENT)
+            pairs = pairs.union(completed.select(*columns))
         self._pairs.append(batch_id, pairs)
 
     def result(self) -> DataFrame:
         return self._pairs.read().drop("batch").withColumnRenamed("sample_time", "event_time")
 
+    @staticmethod
+    def _side(halves: DataFrame, signal: Signal) -> DataFrame:
+        own = of_topics(halves, signal.layout)
+        return own.select(*MOMENT, signal.metric, "batch").hint("merge")
+
 
 class DistinctMessages(StreamJob):
     """Append each message once. Copies agree in topic, server, time and values, not in spelling.

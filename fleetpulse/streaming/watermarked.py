@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.config import AlertJob
+from fleetpulse.layouts import Layout
 from fleetpulse.operators.alerts import label_windows
 from fleetpulse.operators.messages import message_readings
 from fleetpulse.operators.pairing import moment_totals, pair_totals, sides_by_topic
@@ -17,6 +18,8 @@ from fleetpulse.operators.readings import MOMENT
 from fleetpulse.operators.totals import window_totals
 from fleetpulse.streaming.job import triggered
 
+_RETRY_PARTS = 1024
+
 
 def final_alerts(messages: DataFrame, job: AlertJob, delay: str) -> DataFrame:
     """The job's labelled windows, each emitted once, when it closes.
@@ -30,13 +33,7 @@ def final_alerts(messages: DataFrame, job: AlertJob, delay: str) -> DataFrame:
 
 def distinct_pairs(messages: DataFrame, job: AlertJob, delay: str) -> DataFrame:
     """A stream-stream join of the job's topics on server and time, with retries removed first."""
-    first, second = (
-        message_readings(messages, [signal.layout])
-        .select(*MOMENT, *signal.layout.metrics)
-        .withWatermark("sample_time", delay)
-        .dropDuplicates()
-        for signal in job.signals.values()
-    )
+    first, second = (_without_retries(messages, layout, delay) for layout in job.layouts)
     metrics = [name for layout in job.layouts for name in layout.metrics]
     pairs = first.join(second, list(MOMENT))
     return pairs.select("server_id", F.col("sample_time").alias("event_time"), *metrics)
@@ -51,3 +48,15 @@ def start_appending(rows: DataFrame, folder: str, every: str | None = None) -> S
 def read_appended(rows: DataFrame, folder: str) -> DataFrame:
     """What ``start_appending`` has written for that stream so far."""
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _without_retries(messages: DataFrame, layout: Layout, delay: str) -> DataFrame:
+    """A stream drops copies only after their shuffle, so a storm is first thinned out in parts."""
+    return (
+        message_readings(messages, [layout])
+        .select(*MOMENT, *layout.metrics, F.pmod(F.hash("msg_offset"), _RETRY_PARTS).alias("part"))
+        .withWatermark("sample_time", delay)
+        .dropDuplicates()
+        .drop("part")
+        .dropDuplicates()
+    )

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from fleetpulse.config import CPU_MEM
 from fleetpulse.operators.alerts import alert_windows
+from fleetpulse.operators.alignment import join_latest
 from fleetpulse.operators.capacity import percentiles_by_server
 from fleetpulse.operators.components import component_roots
-from fleetpulse.operators.lookup import GroupLookup, repeat_rows
+from fleetpulse.operators.pairing import breaching_samples, join_samples
 from fleetpulse.operators.quantiles import exact_percentiles
+from fleetpulse.operators.readings import MOMENT
+from fleetpulse.operators.skew import CROWDED_ROWS, GroupLookup, join_smaller, repeat_rows
 from fleetpulse.operators.smoothing import smooth
 from fleetpulse.operators.traffic import mark_out_of_order
 from fleetpulse.plans import inputs
@@ -21,6 +24,42 @@ from tests.building import at, frame, series
 from tests.comparison import assert_matches_statement, assert_same_rows, rows_of
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """A session that shuffles for every join and leaves small partitions apart."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+JOINS = {
+    "pairs": lambda cpu, mem: join_samples(cpu, mem, CPU_MEM),
+    "breaches": lambda cpu, mem: breaching_samples(cpu, mem, CPU_MEM),
+    "as of": lambda cpu, mem: join_latest(cpu, mem, "mem_pct", "mem_time"),
+    "measured": lambda cpu, mem: join_smaller(cpu, mem, MOMENT, broadcast_bytes=0),
+}
+
+
+@pytest.mark.parametrize(
+    "join, crowded", [*((join, "cpu_pct") for join in JOINS), ("pairs", "mem_pct")]
+)
+def test_a_join_divides_a_crowded_moment_and_loses_no_row(uncoalesced, join, crowded):
+    copies = 3 * CROWDED_ROWS
+
+    def readings(metric: str):
+        """One reading per second, and on the crowded side many copies of the first."""
+        return uncoalesced.range(1 - copies if metric == crowded else 0, 100, 1, 16).selectExpr(
+            "'a' AS server_id", "timestamp_seconds(greatest(id, 0)) sample_time", f"99D {metric}"
+        )
+
+    joined = JOINS[join](readings("cpu_pct"), readings("mem_pct")).where("mem_pct = 99")
+    moments = joined.withColumn("task", F.spark_partition_id()).groupBy("sample_time")
+    hot, *others = sorted(rows_of(moments.agg(F.count("*"), F.count_distinct("task"))))
+    assert [row[1:] for row in others] == [(1, 1)] * 99
+    assert hot[1] == copies and hot[2] >= 4
+
+
 def test_a_storm_of_retries_is_weighed_without_building_its_pairs(spark):
     copies = spark.range(1_000_000).selectExpr(
         "'a' AS server_id", "timestamp_seconds(0) AS sample_time", "id % 2 * 10D AS value"
@@ -55,11 +94,8 @@ def test_servers_too_busy_for_an_array_get_the_same_percentiles(spark, awkward_t
     assert_matches_statement(found, server_percentiles, awkward_tables)
 
 
-def test_a_lookup_too_large_to_broadcast_spreads_a_hot_group(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = session.range(0, 30_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS key")
+def test_a_lookup_too_large_to_broadcast_spreads_a_hot_group(uncoalesced):
+    rows = uncoalesced.range(0, 30_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS key")
     groups = rows.groupBy("key").agg(F.expr("count(*) AS group_rows"), F.expr("count(*) AS size"))
     attached = GroupLookup(groups, "key", broadcast_bytes=0).attach(rows, "key != 1")
 
