@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext, suppress
 from dataclasses import replace
 from datetime import date
 
@@ -12,6 +13,7 @@ from fleetpulse.config import DEFAULT_DAY, EARLIEST_PAIR, JOBS, AlertJob, Slidin
 from fleetpulse.plans.alerting.alert_files import read_alert_report, write_alert_report
 from fleetpulse.plans.alerting.monitoring import run_monitoring
 from fleetpulse.plans.catalog import QUERIES
+from fleetpulse.sources.filesystem import FileSystem
 from fleetpulse.sources.tables import write_table
 from fleetpulse.sources.topics import Broker, KafkaBroker, TopicFolder
 from fleetpulse.streaming.alerts import AlertChangeLog
@@ -34,14 +36,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _publish(options: argparse.Namespace) -> None:
     """Send each record of a wide CSV data set to the four topics."""
     publisher = Publisher(_session(), options.folder, _broker(options), strict=options.strict)
-    publisher.run(options.dataset, options.every, multiline=options.multiline)
+    with _until_stopped(options):
+        publisher.run(options.dataset, options.every, multiline=options.multiline)
     print(f"published {publisher.published} records, quarantined {publisher.quarantined}")
 
 
 def _land(options: argparse.Namespace) -> None:
     """Append a job's two topics to their raw tables."""
     landing = Landing(_session(), options.folder, _JOBS[options.job].layouts, options.format)
-    landing.run(_broker(options), options.every)
+    with _until_stopped(options):
+        landing.run(_broker(options), options.every)
     for topic, count in sorted(landing.received.items()):
         print(f"{topic}: {count}")
     print(f"received {landing.received.total()} messages")
@@ -83,14 +87,17 @@ def _monitor(options: argparse.Namespace) -> None:
 def _refresh(options: argparse.Namespace) -> None:
     """Land new messages and bring the stored alerts up to date with them."""
     refresh = AlertRefresh(_session(), options.folder, _job(options.job, options), options.day)
-    refresh.run(_broker(options), options.every)
+    with _until_stopped(options):
+        refresh.run(_broker(options), options.every)
     refresh.changes().groupBy("change_kind").count().orderBy("change_kind").show()
 
 
 def _watch(options: argparse.Namespace) -> None:
     """Keep alerts and a log of their changes current, straight from the topics."""
     log = AlertChangeLog(_session(), options.folder, _job(options.job, options))
-    changes = log.run(_broker(options), options.every).result()
+    with _until_stopped(options):
+        log.run(_broker(options), options.every)
+    changes = log.result()
     changes.orderBy(changes.window_start.desc(), "server_id").show(options.show, truncate=False)
 
 
@@ -112,10 +119,18 @@ def _session() -> SparkSession:
     return SparkSession.builder.appName("fleetpulse").getOrCreate()
 
 
+def _until_stopped(options: argparse.Namespace) -> AbstractContextManager:
+    """Ctrl-C is the normal end of a job that keeps running, and a failure of any other."""
+    return suppress(KeyboardInterrupt) if options.every else nullcontext()
+
+
 def _broker(options: argparse.Namespace) -> Broker:
     if options.kafka:
         settings = dict(setting.split("=", 1) for setting in options.kafka_option)
         return KafkaBroker(_session(), options.kafka, settings)
+    if options.every:
+        # A job that keeps running may be started before anything is published.
+        FileSystem(_session(), options.topics).make_folder(options.topics)
     return TopicFolder(_session(), options.topics)
 
 

@@ -88,11 +88,11 @@ class FileSystem:
         HDFS relinks the blocks and moves no data. Elsewhere the bytes pass through a small buffer.
         """
         rest = [part for part in parts[1:] if self._fs.getFileStatus(self._path(part)).getLen()]
-        if not rest or self._relink(parts[0], rest):
+        if rest and self._relink(parts[0], rest):
             self.move(parts[0], target)
             return
         copy_bytes = self._jvm.org.apache.hadoop.io.IOUtils.copyBytes
-        output = self._fs.create(self._path(target), False)
+        output = self._without_checksum_files().create(self._path(target), False)
         try:
             for part in parts:
                 source = self._fs.open(self._path(part))
@@ -103,6 +103,11 @@ class FileSystem:
         finally:
             output.close()
 
+    def _without_checksum_files(self):
+        """Hadoop's local file system puts a hidden checksum file beside each file it writes."""
+        checksummed = self._jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem")
+        return self._fs.getRawFileSystem() if checksummed.isInstance(self._fs) else self._fs
+
     def _relink(self, head: str, rest: Sequence[str]) -> bool:
         first = self._path(head)
         others = self._jvm.java.lang.reflect.Array.newInstance(first.getClass(), len(rest))

@@ -8,6 +8,7 @@ to deliver a batch again after a failure. ``fleetpulse.streaming.watermarked`` h
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +55,9 @@ def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
 
 def wait_for(query: StreamingQuery) -> None:
     """Wait until the query ends, and stop it if the wait is interrupted."""
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    # Ctrl-C in the middle of a call to the JVM would break the connection, so a helper makes it.
+    with ThreadPoolExecutor(max_workers=1) as helper:
+        try:
+            helper.submit(query.awaitTermination).result()
+        finally:
+            query.stop()

@@ -64,13 +64,14 @@ def test_one_named_file_keeps_the_order_of_many_parts(spark, tmp_path, monkeypat
     file.write_text("an earlier export")
     assert write_csv_file(spark.range(0, 1000, 1, 12), str(file)).rows == 1000
     assert file.read_text().split() == ["id", *map(str, range(1000))]
-    assert [entry for entry in tmp_path.iterdir() if entry.suffix != ".crc"] == [file]
+    assert list(tmp_path.iterdir()) == [file]
 
 
 def test_an_export_without_rows_is_just_the_header(spark, empty_tables, tmp_path):
     file = tmp_path / "alerts.csv"
     assert export_alert_file(spark, empty_tables, str(file)).isEmpty()
     assert file.read_text() == "server_id,window_start,window_end,avg_cpu,avg_mem,alert\n"
+    assert list(tmp_path.iterdir()) == [file]
 
 
 def test_lines_are_numbered_across_the_pieces_of_a_split_file(spark, tmp_path):
