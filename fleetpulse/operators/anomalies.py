@@ -7,7 +7,7 @@ from fleetpulse.functions.clock import MICROS, floor_time
 from fleetpulse.layouts import METRICS
 from fleetpulse.operators.readings import MOMENT, plausible
 from fleetpulse.operators.sharing import shared, union_all
-from fleetpulse.operators.skew import GroupLookup, repeat_rows
+from fleetpulse.operators.skew import Lookup, repeat_rows
 from fleetpulse.operators.totals import merge_totals
 
 _SUMS = ("value_count", "value_sum", "square_sum")
@@ -98,7 +98,7 @@ def multivariate_anomalies(
         factor.append(f"{entry} AS l{i}{j}")
     means = [f"mean{place}" for place in range(size)]
     factored = moments.selectExpr("server_id", "group_rows", *means, *factor)
-    models = GroupLookup(factored, "server_id")
+    models = Lookup(factored, "server_id")
 
     solution = []
     for i, name in enumerate(METRICS):

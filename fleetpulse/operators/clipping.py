@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.numbers import is_finite
 from fleetpulse.operators.sharing import shared, union_all
-from fleetpulse.operators.skew import ARRAY_LIMIT, GroupLookup, split_busy
+from fleetpulse.operators.skew import ARRAY_LIMIT, Lookup, split_busy
 from fleetpulse.sources.scratch import stash
 
 
@@ -103,7 +103,7 @@ def _clip_by_aggregation(values: DataFrame, deviations: float, max_rounds: int)
             F.expr("nvl(stddev_samp(value), 0) AS deviation"),
         )
         drops_more = f"{done < max_rounds} AND greatest(mean - low, high - mean) > {reach}"
-        state = GroupLookup(
+        state = Lookup(
             statistics.selectExpr("*", "readings AS group_rows", f"{drops_more} AS goes_on"),
             "server_id",
             unfinished=F.expr("count_if(goes_on)"),

@@ -16,7 +16,7 @@ from fleetpulse.functions.csv_cells import cell_text, split_cells
 from fleetpulse.functions.numbers import finite, parse_number
 from fleetpulse.layouts import DATASET_COLUMNS, DATASET_FILE, KEY_COLUMNS, LAYOUTS, METRICS
 from fleetpulse.operators.records import typed
-from fleetpulse.operators.skew import GroupLookup
+from fleetpulse.operators.skew import Lookup
 
 _FILE_NAME = "substring_index(file_path, '/', -1)"
 _IS_DATA = "line_no > header_no AND line_text != ''"
@@ -50,11 +50,11 @@ def _by_file_name(values: dict[str, str | int | Sequence[str]]) -> Column:
     return F.coalesce(*(F.when(name == known, F.lit(value)) for known, value in values.items()))
 
 
-def _judge(headers: DataFrame) -> GroupLookup:
-    return GroupLookup(headers, "file_path", refused=F.expr("count_if(NOT accepted)"))
+def _judge(headers: DataFrame) -> Lookup:
+    return Lookup(headers, "file_path", refused=F.expr("count_if(NOT accepted)"))
 
 
-def _scan(rows: DataFrame, files: GroupLookup) -> Scan:
+def _scan(rows: DataFrame, files: Lookup) -> Scan:
     refused = files.table.where("NOT accepted").select("file_path", "header")
     return Scan(rows, refused, files.measured["refused"])
 
@@ -157,7 +157,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
                    WHEN cells IS NULL THEN 'malformed'
                    ELSE 'data' END"""
     return (
-        _with_cells(GroupLookup(headers, "file_path").attach(lines))
+        _with_cells(Lookup(headers, "file_path").attach(lines))
         .withColumn("kind", F.expr(kind))
         .groupBy("file_path", "header_status")
         .agg(

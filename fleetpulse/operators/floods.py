@@ -11,7 +11,7 @@ from fleetpulse.operators.components import component_roots, with_least_member
 from fleetpulse.operators.readings import MOMENT, plausible
 from fleetpulse.operators.sharing import shared, union_all
 from fleetpulse.operators.silences import resumptions
-from fleetpulse.operators.skew import GroupLookup, join_smaller
+from fleetpulse.operators.skew import Lookup
 from fleetpulse.operators.totals import window_totals
 from fleetpulse.sources.scratch import checkpoint
 
@@ -34,13 +34,12 @@ def cpu_impact(onsets: DataFrame, cpu: DataFrame, seconds: int = 60) -> DataFram
     def bucket(timestamp: str) -> Column:
         return F.unix_seconds(floor_time(timestamp, seconds))
 
-    onsets, _ = checkpoint(onsets)
     around_onset = [bucket("onset_time") + shift for shift in (-seconds, 0, seconds)]
-    nearby = join_smaller(
-        plausible(cpu, "cpu_pct").withColumn("bucket", bucket("sample_time")),
-        onsets.withColumn("bucket", F.explode(F.array(*around_onset))),
-        ["server_id", "bucket"],
-    ).withColumn("lag", seconds_between("onset_time", "sample_time"))
+    ranges = Lookup(
+        onsets.withColumn("bucket", F.explode(F.array(*around_onset))), "server_id", "bucket"
+    )
+    readings = plausible(cpu, "cpu_pct").withColumn("bucket", bucket("sample_time"))
+    nearby = ranges.attach(readings).withColumn("lag", seconds_between("onset_time", "sample_time"))
     sides = {"before": f"lag >= -{seconds} AND lag < 0", "after": f"lag >= 0 AND lag < {seconds}"}
     measures = [
         F.expr(f"{function}(cpu_pct) FILTER (WHERE {inside}) AS {name}_{side}")
@@ -48,7 +47,7 @@ def cpu_impact(onsets: DataFrame, cpu: DataFrame, seconds: int = 60) -> DataFram
         for name, function in (("readings", "count"), ("cpu", "avg"))
     ]
     # The onsets themselves are added, so that one without readings still gets its row.
-    return union_all([nearby, onsets]).groupBy("server_id", "onset_time").agg(*measures)
+    return union_all([nearby, ranges.table]).groupBy("server_id", "onset_time").agg(*measures)
 
 
 def target_groups(onsets: DataFrame, run_length: int = 3, resolution: int = 10) -> DataFrame:
@@ -74,7 +73,7 @@ def target_groups(onsets: DataFrame, run_length: int = 3, resolution: int = 10)
     sizes = servers.groupBy("group_id").count().selectExpr(
         "group_id", "count AS group_rows", "count AS group_size"
     )
-    grouped = GroupLookup(sizes, "group_id").attach(servers)
+    grouped = Lookup(sizes, "group_id").attach(servers)
     return grouped.select("server_id", "onsets", "group_id", "group_size")
 
 

@@ -1,113 +1,95 @@
-"""Working with groups of which one may hold a large share of all rows."""
+"""Joining and dividing rows of which one key may hold a large share."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.sources.scratch import checkpoint
+from fleetpulse.sources.scratch import checkpoint, observed
 
 BROADCAST_BYTES = 32 << 20
 
-# A group is hot if it holds more than one in this many rows, so fewer than this many can be hot.
-_HOT_SHARE = 10_000
-
 # The most values of one group that are ever put in one array.
 ARRAY_LIMIT = 500_000
 
-# A join key is crowded from about this many rows on. Such keys show up in a small probe, which
-# decides only where rows go, never whether they count.
+# Keys with fewer rows than this are never worth dividing.
 CROWDED_ROWS = 10_000
-_PROBE_SHARE = 0.005
+
+# Keys are counted in a fixed number of hash buckets, so the counts stay small at any scale. A
+# crowded bucket is cut into portions of a share of all rows that no ordinary bucket comes near.
+_BUCKETS = 1 << 15
+_PORTION_SHARE = 1 / 5_000
+_LEAST_PORTION = 1_000
 
 
-class GroupLookup:
-    """A table with one row per group, computed once and measured.
+class Lookup:
+    """The smaller side of a join, computed once and measured.
 
-    ``groups`` has flat columns: the ``key``, the group's number of rows in ``group_rows``, and the
-    values to hand out. ``measures`` are further aggregates to take on the way.
+    ``table`` has flat columns. If it has one row per key with that key's number of rows in
+    ``group_rows``, the other side need not be counted. ``measures`` are further aggregates to take
+    on the way, and end up in ``measured``.
     """
 
     def __init__(
         self,
-        groups: DataFrame,
-        key: str,
+        table: DataFrame,
+        *keys: str,
         broadcast_bytes: int = BROADCAST_BYTES,
         **measures: Column,
     ):
-        self.table, self.measured = checkpoint(
-            groups, bytes=_bytes(groups), total_rows=F.expr("nvl(sum(group_rows), 0)"), **measures
-        )
-        self._key = key
+        self.table, self.measured = checkpoint(table, bytes=_bytes(table), **measures)
+        self._keys = list(keys)
         self._is_small = self.measured["bytes"] <= broadcast_bytes
 
     def attach(self, rows: DataFrame, condition: str = "true") -> DataFrame:
-        """Join the rows with those groups that meet ``condition``.
+        """Join the rows with those of the table that meet ``condition``.
 
-        A table that measured small is broadcast. Otherwise a hot group is repeated in proportion
-        to its size, and its rows pick a copy by the task that reads them. Unlike a hash of the row
-        that also divides identical rows, and unlike a random number it is stable in a retry.
+        A table that measured small is broadcast. Otherwise both sides are salted and shuffled.
         """
+        wanted = self.table.where(condition).drop("group_rows")
         if self._is_small:
-            groups = self.table.where(condition).drop("group_rows")
-            return rows.join(F.broadcast(groups), self._key)
-        share = f"group_rows / {self.measured['total_rows']}"
-        sized = self.table.withColumn("copies", F.expr(f"int(ceil({share} * {_HOT_SHARE}))"))
-        hot = sized.where("copies > 1").select(self._key, "copies")
-        salted_rows = rows.join(F.broadcast(hot), self._key, "left").selectExpr(
-            *rows.columns, "spark_partition_id() % nvl(copies, 1) AS salt"
-        )
-        salted_groups = sized.where(condition).withColumn(
-            "salt", F.expr("explode(sequence(0, copies - 1))")
-        )
-        joined = salted_rows.join(salted_groups.hint("merge"), [self._key, "salt"])
-        return joined.drop("salt", "copies", "group_rows")
-
-
-def join_smaller(
-    rows: DataFrame, smaller: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """An inner join whose ``smaller`` side is computed first, and broadcast if it measures small.
-
-    Otherwise both sides are shuffled, with the crowded keys of ``rows`` divided.
-    """
-    stored, measured = checkpoint(smaller, bytes=_bytes(smaller))
-    if measured["bytes"] <= broadcast_bytes:
-        return rows.join(F.broadcast(stored), list(keys))
-    rows, stored = salt_crowded(rows, stored, keys)
-    return rows.join(stored.hint("merge"), [*keys, "salt"]).drop("salt")
+            return rows.join(F.broadcast(wanted), self._keys)
+        sizes = self.table if "group_rows" in self.table.columns else None
+        rows, wanted = salt_crowded(rows, wanted, self._keys, sizes=sizes)
+        return rows.join(wanted.hint("merge"), [*self._keys, "salt"]).drop("salt")
 
 
 def salt_crowded(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], salt: str = "salt"
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    salt: str = "salt",
+    sizes: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Prepare a join on ``keys`` and the new column ``salt``, which divides the crowded keys.
 
-    Their ``rows`` are salted by the task that reads them, and their ``partners`` are repeated for
-    every salt. Adaptive execution cannot be left to do this: it goes by compressed size, and copies
-    of one row compress to almost nothing.
+    Adaptive execution cannot be left to do this: it goes by compressed size, and copies of one row
+    compress to almost nothing. So the ``rows`` are counted, unless ``sizes`` has their number per
+    key in ``group_rows``. The ``partners`` of a crowded key are repeated once per portion, and its
+    rows pick a portion by the task that reads them. Unlike a hash of the row that also divides
+    identical rows, and unlike a random number it is the same when the task is retried.
+
+    The keys must have the same types on both sides.
     """
-    key = F.xxhash64(*keys)
-    largest = (
-        rows.sample(_PROBE_SHARE, seed=0)
-        .groupBy(key.alias("key"))
-        .count()
-        .where(F.col("count") >= CROWDED_ROWS * _PROBE_SHARE)
-        .orderBy(F.desc("count"))
-        .take(_HOT_SHARE)
-    )
-    if not largest:
+    bucket = F.pmod(F.xxhash64(*keys), _BUCKETS)
+    if sizes is None:
+        sizes = rows.withColumn("group_rows", F.lit(1))
+    crowded = _portions_of_crowded_buckets(sizes, bucket)
+    if not crowded:
         return rows.withColumn(salt, F.lit(0)), partners.withColumn(salt, F.lit(0))
-    is_crowded = key.isin([group.key for group in largest])
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own_salt = F.when(is_crowded, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_crowded, salts - 1).otherwise(0)))
-    return rows.withColumn(salt, own_salt), partners.withColumn(salt, every_salt)
+
+    by_bucket = F.expr(f"map({', '.join(f'{one}L, {count}' for one, count in crowded.items())})")
+    portions = F.when(bucket.isin(list(crowded)), by_bucket[bucket]).otherwise(1)
+    return (
+        rows.withColumn(salt, F.spark_partition_id() % portions),
+        partners.withColumn(salt, F.explode(F.sequence(F.lit(0), portions - 1))),
+    )
 
 
 def split_busy(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that have at most ``limit``, and the other rows if there are any."""
-    sizes = GroupLookup(
+    sizes = Lookup(
         rows.groupBy(key).agg(F.expr("count(*) AS group_rows")),
         key,
         busy=F.expr(f"count_if(group_rows > {limit})"),
@@ -117,14 +99,27 @@ def split_busy(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFr
     return sizes.attach(rows, f"group_rows <= {limit}"), sizes.attach(rows, f"group_rows > {limit}")
 
 
-def repeat_rows(rows: DataFrame, copies: str, portion: int = ARRAY_LIMIT) -> DataFrame:
+def repeat_rows(rows: DataFrame, copies: str, portion: int = CROWDED_ROWS) -> DataFrame:
     """Each row as often as its column ``copies`` says. Many copies are dealt out among tasks."""
-    portions = rows.withColumn("done", F.expr(f"explode(sequence(0, {copies} - 1, {portion}))"))
-    each_copy = F.expr(f"explode(array_repeat(0, int(least({copies} - done, {portion}))))")
+    size = f"greatest({portion}, bigint(ceil(sqrt({copies}))))"
+    portions = rows.withColumn("done", F.expr(f"explode(sequence(0, {copies} - 1, {size}))"))
+    each_copy = F.expr(f"explode(array_repeat(0, int(least({copies} - done, {size}))))")
     dealt = portions.repartition(*portions.columns)
     return dealt.withColumn("copy", each_copy).drop(copies, "done", "copy")
 
 
+def _portions_of_crowded_buckets(sizes: DataFrame, bucket: Column) -> dict[int, int]:
+    counts, seen = observed(
+        sizes.groupBy(bucket).agg(F.sum("group_rows").alias("bucket_rows")),
+        total=F.sum("bucket_rows"),
+    )
+    large = counts.where(F.col("bucket_rows") >= CROWDED_ROWS).collect()
+    if not large:
+        return {}
+    portion = max(seen.get["total"] * _PORTION_SHARE, _LEAST_PORTION)
+    return {one: math.ceil(count / portion) for one, count in large if count > portion}
+
+
 def _bytes(rows: DataFrame) -> Column:
     """An aggregate for the size of rows that have flat columns."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]

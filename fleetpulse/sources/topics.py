@@ -12,7 +12,7 @@ from fleetpulse.sources.filesystem import FileSystem
 
 # The low bits of monotonically_increasing_id() number the rows of one task.
 _ROWS_PER_TASK = 1 << 33
-_BATCH_BYTES_PER_CORE = 256 << 20
+_BATCH_BYTES_PER_CORE = 128 << 20
 
 
 class Broker(Protocol):
@@ -41,6 +41,7 @@ class TopicFolder:
         """Add the messages all at once, unless a delivery of that name is there already.
 
         Each writing task acts as one partition, and each delivery takes the next range of offsets.
+        Those stay unique as long as only one publisher writes at a time.
         """
         files = FileSystem(self.spark, self.path)
         earlier = files.names(self.path, "delivery-")

@@ -96,9 +96,9 @@ ODD_PAYLOADS = {
 Sample = tuple[datetime, str | None, str | None, dict[str, float | None]]
 
 
-def tables() -> dict[str, list[tuple]]:
-    """The rows of every table. They are the same in each call."""
-    chance = random.Random(7)
+def tables(seed: int = 7) -> dict[str, list[tuple]]:
+    """The rows of every table. The same seed gives the same rows."""
+    chance = random.Random(seed)
     samples = list(_samples(chance))
     return {
         "server_metrics": list(_wide_rows(samples, chance)),

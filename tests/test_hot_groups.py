@@ -15,7 +15,7 @@ from fleetpulse.operators.components import component_roots
 from fleetpulse.operators.pairing import breaching_samples, join_samples
 from fleetpulse.operators.quantiles import exact_percentiles
 from fleetpulse.operators.readings import MOMENT
-from fleetpulse.operators.skew import CROWDED_ROWS, GroupLookup, join_smaller, repeat_rows
+from fleetpulse.operators.skew import CROWDED_ROWS, Lookup, repeat_rows
 from fleetpulse.operators.smoothing import smooth
 from fleetpulse.operators.traffic import mark_out_of_order
 from fleetpulse.plans import inputs
@@ -37,7 +37,7 @@ JOINS = {
     "pairs": lambda cpu, mem: join_samples(cpu, mem, CPU_MEM),
     "breaches": lambda cpu, mem: breaching_samples(cpu, mem, CPU_MEM),
     "as of": lambda cpu, mem: join_latest(cpu, mem, "mem_pct", "mem_time"),
-    "measured": lambda cpu, mem: join_smaller(cpu, mem, MOMENT, broadcast_bytes=0),
+    "lookup": lambda cpu, mem: Lookup(mem, *MOMENT, broadcast_bytes=0).attach(cpu),
 }
 
 
@@ -97,7 +97,7 @@ def test_servers_too_busy_for_an_array_get_the_same_percentiles(spark, awkward_t
 def test_a_lookup_too_large_to_broadcast_spreads_a_hot_group(uncoalesced):
     rows = uncoalesced.range(0, 30_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS key")
     groups = rows.groupBy("key").agg(F.expr("count(*) AS group_rows"), F.expr("count(*) AS size"))
-    attached = GroupLookup(groups, "key", broadcast_bytes=0).attach(rows, "key != 1")
+    attached = Lookup(groups, "key", broadcast_bytes=0).attach(rows, "key != 1")
 
     by_size = attached.withColumn("task", F.spark_partition_id()).groupBy("size")
     cold, hot = sorted(rows_of(by_size.agg(F.count("*"), F.count_distinct("task"))))
