@@ -40,6 +40,11 @@ def write_alert_report(
     return written
 
 
+def report_path(folder: str, job: AlertJob, single_file: bool) -> str:
+    """The usual place of the job's report within a folder."""
+    return f"{folder}/{job.name}.csv" if single_file else f"{folder}/{job.name}"
+
+
 def report_schema(job: AlertJob, number_type: str | None = None) -> str:
     """The schema of the job's report, optionally with another type for the two values."""
     number = number_type or PUBLISHED_TYPES[job.statistic]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.concurrency import run_together
 from fleetpulse.config import DEFAULT_DAY, JOBS, AlertJob
-from fleetpulse.plans.alerting.alert_files import read_alert_report, write_alert_report
+from fleetpulse.plans.alerting.alert_files import read_alert_report, report_path, write_alert_report
 from fleetpulse.sources.topics import TopicFolder
 from fleetpulse.streaming.landing import Landing
 from fleetpulse.streaming.publishing import Publisher
@@ -37,7 +37,7 @@ def run_monitoring(
     def run_branch(job: AlertJob) -> DataFrame:
         landing = Landing(spark, f"{folder}/raw", job.layouts).run(topics)
         first, second = map(landing.table_path, job.layouts)
-        output = f"{folder}/reports/{job.name}{'.csv' if single_file else ''}"
+        output = report_path(f"{folder}/reports", job, single_file)
         written = write_alert_report(
             spark, job, first, second, output, day=day, single_file=single_file, multiline=True
         )

@@ -16,6 +16,7 @@ from fleetpulse.operators.sharing import union_all
 from fleetpulse.plans import inputs
 from fleetpulse.plans.alerting.alert_files import (
     read_alert_report,
+    report_path,
     report_schema,
     write_alert_report,
 )
@@ -30,9 +31,9 @@ WINDOW_SETTINGS = (SlidingWindow(45, 20), SlidingWindow(60, 60), SlidingWindow(3
 
 
 def _report_through_files(
-    spark: SparkSession, data_dir: str, job: AlertJob, single_file: bool
+    spark: SparkSession, data_dir: str, job: AlertJob, output: str | None, single_file: bool
 ) -> DataFrame:
-    output = f"{output_folder(spark, 'report')}/{job.name}{'.csv' if single_file else ''}"
+    output = output or report_path(output_folder(spark, "report"), job, single_file)
     with work_folder(spark, "raw") as raw:
         multiline = export_raw_tables(spark, data_dir, job.layouts, raw)
         first, second = (f"{raw}/{layout.table}" for layout in job.layouts)
@@ -43,26 +44,35 @@ def _report_through_files(
 
 
 def cpu_mem_alerts(
-    spark: SparkSession, data_dir: str, job: AlertJob = CPU_MEM, single_file: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    job: AlertJob = CPU_MEM,
+    output: str | None = None,
+    single_file: bool = False,
 ) -> DataFrame:
     """Label each server's windows by mean CPU and memory use, from raw CSV to a CSV report.
 
     The two tables are first written as a landing would leave them. The result is the report as read
     back: one row per server and window, with or without an alert. ``job`` holds the thresholds and
-    the window; ``single_file`` delivers one named file instead of a folder.
+    the window. The report replaces an earlier one at ``output``, and with ``single_file`` is one
+    file of that name instead of a folder.
     """
-    return _report_through_files(spark, data_dir, job, single_file)
+    return _report_through_files(spark, data_dir, job, output, single_file)
 
 
 def net_disk_alerts(
-    spark: SparkSession, data_dir: str, job: AlertJob = NET_DISK, single_file: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    job: AlertJob = NET_DISK,
+    output: str | None = None,
+    single_file: bool = False,
 ) -> DataFrame:
     """Label each server's windows by peak traffic and disk use, from raw CSV to a CSV report.
 
     It runs like ``cpu_mem_alerts``, but takes maxima, since a flood of a few seconds would vanish
     in a mean. ``job`` also says from which time of day windows are reported.
     """
-    return _report_through_files(spark, data_dir, job, single_file)
+    return _report_through_files(spark, data_dir, job, output, single_file)
 
 
 def monitoring_end_to_end(

@@ -100,13 +100,16 @@ def topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_topics(tables.messages(spark, data_dir))
 
 
-def archive_typed_metrics(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
+def archive_typed_metrics(
+    spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY, folder: str | None = None
+) -> DataFrame:
     """Turn the text data set into a typed table divided by hour, and read it back.
 
     One row per record that has a server and a valid time, dated ``day``. A cell that is no number
-    becomes null, and its record stays.
+    becomes null, and its record stays. Loading a day into the same ``folder`` again replaces it.
     """
-    return archive_day(tables.dataset(spark, data_dir), output_folder(spark, "archive"), day)
+    folder = folder or output_folder(spark, "archive")
+    return archive_day(tables.dataset(spark, data_dir), folder, day)
 
 
 def date_messages_across_midnight(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ class FileSystem:
     def write_text(self, path: str, text: str) -> None:
         """Create or replace a small file in one step."""
         draft = f"{path}.draft"
-        stream = self._fs.create(self._path(draft), True)
+        stream = self._without_checksum_files().create(self._path(draft), True)
         try:
             stream.write(text.encode())
         finally:

@@ -186,7 +186,7 @@ def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def _replace_folders(rows: DataFrame, path: str, folders_by: list[str]) -> set[int]:
     """Replace just the folders for which there are rows; return the slices written."""
     rows, observation = observed(rows, slices=F.collect_set("slice"))
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
     writer.partitionBy(*folders_by).parquet(path)
     return set(observation.get["slices"])
 

@@ -1,6 +1,10 @@
-"""The streaming jobs, run over the retained log of a data folder until it is used up."""
+"""The streaming jobs, run over the retained log of a data folder until it is used up.
 
-from collections.abc import Sequence
+A job keeps its output and its progress in a new folder. Given the ``folder`` of an earlier call, it
+resumes instead, and takes only the files that the log has gained since.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,9 +29,11 @@ from fleetpulse.streaming.summaries import (
 )
 
 
-def _run(spark: SparkSession, data_dir: str, job: type[StreamJob], *args, **kwargs) -> DataFrame:
-    subscriber = job(spark, output_folder(spark, job.__name__), *args, **kwargs)
-    return subscriber.run(tables.message_log(spark, data_dir)).result()
+def _run(
+    spark: SparkSession, data_dir: str, folder: str | None, kind: type[StreamJob], **settings
+) -> DataFrame:
+    job = kind(spark, folder or output_folder(spark, kind.__name__), **settings)
+    return job.run(tables.message_log(spark, data_dir)).result()
 
 
 def _run_in_periods(job: StreamJob, data_dir: str, layouts: Sequence[Layout], runs: int) -> None:
@@ -35,20 +41,20 @@ def _run_in_periods(job: StreamJob, data_dir: str, layouts: Sequence[Layout], ru
         job.run(topics)
 
 
-def land_cpu_mem(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_cpu_mem(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Land the CPU and memory topics as two raw CSV tables, and read them back.
 
     One row per well-formed message, retries included. The others go to a quarantine.
     """
-    return _run(spark, data_dir, Landing, CPU_MEM.layouts)
+    return _run(spark, data_dir, folder, Landing, layouts=CPU_MEM.layouts)
 
 
-def land_net_disk(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_net_disk(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Land the network and disk topics as two raw CSV tables, and read them back.
 
     It runs like ``land_cpu_mem`` and shares no progress with it.
     """
-    return _run(spark, data_dir, Landing, NET_DISK.layouts)
+    return _run(spark, data_dir, folder, Landing, layouts=NET_DISK.layouts)
 
 
 def landing_restart_recovery(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
@@ -90,85 +96,103 @@ def scheduled_net_disk_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.run(tables.message_log(spark, data_dir)).changes()
 
 
-def stream_join_cpu_mem(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_join_cpu_mem(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Pair CPU and memory messages as they flow, whichever comes first and however late.
 
     One row per pair of the same server and event time. Repeated messages multiply.
     """
-    return _run(spark, data_dir, LivePairs, CPU_MEM)
+    return _run(spark, data_dir, folder, LivePairs, job=CPU_MEM)
 
 
-def stream_cpu_mem_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cpu_mem_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Raise CPU and memory alerts straight from the topics.
 
     One row per server and window, including the first ones and those that are still open.
     """
-    return _run(spark, data_dir, LiveAlerts, CPU_MEM)
+    return _run(spark, data_dir, folder, LiveAlerts, job=CPU_MEM)
 
 
-def stream_net_disk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_net_disk_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Raise network and disk alerts straight from the topics, also across midnight.
 
     One row per server and window, including the first ones and those that are still open.
     """
-    return _run(spark, data_dir, LiveAlerts, NET_DISK)
+    return _run(spark, data_dir, folder, LiveAlerts, job=NET_DISK)
 
 
-def stream_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_changes(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Log when each server's network and disk alert is raised, changed or cleared.
 
     One row per window whose label differs from that of the server's preceding window.
     """
-    return _run(spark, data_dir, AlertChangeLog, NET_DISK)
+    return _run(spark, data_dir, folder, AlertChangeLog, job=NET_DISK)
 
 
 def stream_late_rows(
-    spark: SparkSession, data_dir: str, allowance_seconds: float = 30
+    spark: SparkSession, data_dir: str, allowance_seconds: float = 30, folder: str | None = None
 ) -> DataFrame:
     """Average CPU use over punctual messages only, keeping the late ones in a side table.
 
     A message is late if it arrived more than ``allowance_seconds`` after its sample was taken. One
     row per server and window, with its number of messages and their unrounded mean.
     """
-    return _run(spark, data_dir, PunctualWindows, allowance_seconds=allowance_seconds)
+    return _run(spark, data_dir, folder, PunctualWindows, allowance_seconds=allowance_seconds)
 
 
-def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_messages(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Remove retries from the four topics, so that they cannot multiply in a join.
 
     One row per distinct topic, server, event time and values, however far apart the copies arrive.
     """
-    return _run(spark, data_dir, DistinctMessages)
+    return _run(spark, data_dir, folder, DistinctMessages)
 
 
-def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_topic_throughput(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep counters of messages and bytes per topic and minute.
 
     Every message counts under the minute of its arrival, whatever its topic or payload.
     """
-    return _run(spark, data_dir, TopicThroughput)
+    return _run(spark, data_dir, folder, TopicThroughput)
 
 
-def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_readings(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep a table of each server's newest value of every metric.
 
     One row per server and metric. Neither a late older reading nor a null replaces a value.
     """
-    return _run(spark, data_dir, LatestReadings)
+    return _run(spark, data_dir, folder, LatestReadings)
 
 
-def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reporting_sessions(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Track stretches of uninterrupted reporting, and which servers have fallen silent.
 
     One row per stretch of a server's messages that lie less than 30 seconds apart.
     """
-    return _run(spark, data_dir, ReportingSessions)
+    return _run(spark, data_dir, folder, ReportingSessions)
 
 
-def _append_all(rows: DataFrame, purpose: str) -> DataFrame:
-    folder = output_folder(rows.sparkSession, purpose)
+def _run_watermarked(
+    spark: SparkSession, data_dir: str, transform: Callable, job: AlertJob, delay: str
+) -> DataFrame:
+    backlog = tables.message_backlog(watermarked.stateful_session(spark), data_dir)
+    rows = transform(backlog.subscribe(job.layouts), job, delay)
+    folder = output_folder(spark, transform.__name__)
     wait_for(watermarked.start_appending(rows, folder))
-    return watermarked.read_appended(rows, folder)
+    return watermarked.read_appended(spark, folder, rows.schema)
 
 
 def stream_final_cpu_mem_alerts(
@@ -178,8 +202,7 @@ def stream_final_cpu_mem_alerts(
 
     Windows that end within ``delay`` of the newest message are still open and are not returned.
     """
-    messages = tables.message_backlog(spark, data_dir).subscribe(CPU_MEM.layouts)
-    return _append_all(watermarked.final_alerts(messages, CPU_MEM, delay), "final-alerts")
+    return _run_watermarked(spark, data_dir, watermarked.final_alerts, CPU_MEM, delay)
 
 
 def stream_distinct_net_disk_pairs(
@@ -189,5 +212,4 @@ def stream_distinct_net_disk_pairs(
 
     One row per distinct pair. A message waits ``delay`` for its partner.
     """
-    messages = tables.message_backlog(spark, data_dir).subscribe(NET_DISK.layouts)
-    return _append_all(watermarked.distinct_pairs(messages, NET_DISK, delay), "distinct-pairs")
+    return _run_watermarked(spark, data_dir, watermarked.distinct_pairs, NET_DISK, delay)

@@ -5,9 +5,10 @@ is ignored once the stream has moved more than ``delay`` past its time, and that
 only when the stream has moved that far past its end.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetpulse.config import AlertJob
 from fleetpulse.layouts import Layout
@@ -19,6 +20,24 @@ from fleetpulse.operators.totals import window_totals
 from fleetpulse.streaming.job import triggered
 
 _RETRY_PARTS = 1024
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A session of its own for these streams. Where ``spark`` sets the same keys, it wins.
+
+    State goes to RocksDB, so that it can outgrow the heap. Its partitions are never coalesced and
+    each commits files in every batch, so there is one per core rather than Spark's 200.
+    """
+    defaults = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    session = spark.newSession()
+    for key, default in defaults.items():
+        session.conf.set(key, spark.conf.get(key, default))
+    return session
 
 
 def final_alerts(messages: DataFrame, job: AlertJob, delay: str) -> DataFrame:
@@ -45,9 +64,9 @@ def start_appending(rows: DataFrame, folder: str, every: str | None = None) -> S
     return writer.start(f"{folder}/rows", checkpointLocation=f"{folder}/checkpoint")
 
 
-def read_appended(rows: DataFrame, folder: str) -> DataFrame:
-    """What ``start_appending`` has written for that stream so far."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+def read_appended(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """What ``start_appending`` has written to that folder so far."""
+    return spark.read.schema(schema).parquet(f"{folder}/rows")
 
 
 def _without_retries(messages: DataFrame, layout: Layout, delay: str) -> DataFrame:

@@ -3,13 +3,16 @@
 import csv
 import math
 import random
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
-from fleetpulse.config import CPU_MEM
+import pytest
+
+from fleetpulse.config import CPU_MEM, DEFAULT_DAY
 from fleetpulse.functions import clock, numbers
 from fleetpulse.functions.csv_cells import split_cells
 from fleetpulse.functions.labels import alert_label
+from fleetpulse.operators.readings import readings_between
 from tests.awkward import BAD_TIMES, NO_NUMBERS, ODD_NUMBERS
 from tests.building import at, frame
 from tests.comparison import rows_of
@@ -47,6 +50,17 @@ def test_clock_time_is_placed_on_the_utc_day_even_where_local_clocks_skip_it(spa
     ]
 
 
+@pytest.mark.parametrize(
+    "seconds, expected",
+    [([5, 5.5], 3), ([5.5, 10], 2), ([5.500001], 2), ([-86_400, 5], 1), ([86_400], 0)],
+)
+def test_a_range_of_times_holds_however_they_are_spelt(spark, seconds, expected):
+    spellings = ["04.999999", "05", "05.000", "05.49", "05.5", "05.500000", "10", "10.0"]
+    raw = frame(spark, "ts string, server_id string", [(f"21:00:{one}", "a") for one in spellings])
+    bounds = [at("21:00:00", one).replace(tzinfo=UTC) for one in seconds]
+    assert readings_between(raw, DEFAULT_DAY, *bounds).count() == expected
+
+
 def test_nearest_instant_crosses_midnight_both_ways_and_takes_the_earlier_of_a_tie(spark):
     cases = {
         ("23:59:55", datetime(2025, 3, 15, 0, 3)): datetime(2025, 3, 14, 23, 59, 55),

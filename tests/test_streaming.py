@@ -161,6 +161,14 @@ def test_two_landings_share_a_folder_and_count_their_own_messages(spark, feed, f
     assert rows_of(one.quarantine().select("msg_offset", "reason")) == [(1, "bad_value")]
 
 
+def test_a_named_query_resumes_in_the_folder_of_an_earlier_call(spark, folder, tmp_path):
+    log = Feed(spark, tmp_path / "topic_messages.parquet")
+    for value in (1, 2):
+        log.send((CPU, "21:00:00", value))
+        landed = QUERIES["land_cpu_mem"](spark, str(tmp_path), folder)
+    assert_same_rows(landed.select("cpu_pct"), [(1.0,), (2.0,)])
+
+
 def test_a_continuous_job_takes_messages_as_they_come(spark, feed, folder):
     counters = TopicThroughput(spark, folder)
     query = counters.start(feed.send((CPU, "21:00:00", 1)), every="100 milliseconds")
@@ -186,13 +194,16 @@ def test_a_refresh_tells_what_each_run_changed(spark, feed, folder):
     assert {kind for _, kind in run(feed.topics)} == {"unchanged"}
 
 
-def test_a_refresh_catches_up_with_what_a_plain_landing_has_added(spark, feed, folder):
+def test_a_refresh_takes_in_earlier_files_and_what_a_plain_landing_adds(spark, feed, folder):
+    history = Path(folder, CPU.table, CPU.file_name)
+    history.parent.mkdir(parents=True)
+    history.write_text("ts,server_id,cpu_pct\n21:00:00,web,60\n")
     AlertRefresh(spark, folder, CPU_MEM).run(feed.send((CPU, "21:00:00", 10)))
     for reading in ((MEM, "21:00:00", 80), (CPU, "21:00:00", 20)):
         Landing(spark, folder, CPU_MEM.layouts).run(feed.send(reading))
     for _ in range(2):
         alerts = AlertRefresh(spark, folder, CPU_MEM).run(feed.topics).result()
-        assert rows_of(alerts.select("avg_cpu", "avg_mem")) == [(15.0, 80.0)]
+        assert rows_of(alerts.select("avg_cpu", "avg_mem")) == [(30.0, 80.0)]
 
 
 def test_a_late_message_retracts_entries_of_the_change_log(spark, feed, folder):
@@ -230,7 +241,7 @@ def test_messages_beyond_the_allowance_are_counted_and_kept_aside(spark, feed, f
 
 def append_available(rows, folder: str):
     wait_for(watermarked.start_appending(rows, folder))
-    return watermarked.read_appended(rows, folder)
+    return watermarked.read_appended(rows.sparkSession, folder, rows.schema)
 
 
 def test_a_watermark_emits_a_window_once_and_then_ignores_it(spark, feed, folder):
