@@ -164,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--strict", action="store_true", help="fail at a faulty record")
 
     land = command("land", _land, _subscriber_options)
-    land.add_argument("--format", choices=("csv", "parquet"), default="csv")
+    land.add_argument("--format", choices=("csv", "parquet"), default="csv", help="alerts need csv")
 
     alerts = command("alerts", _alerts, _rule_options, _report_options, _show_option)
     alerts.add_argument("job", choices=_JOBS)

@@ -18,7 +18,7 @@ MOMENT_SCHEMA = "server_id string, sample_time timestamp"
 
 
 def has_key() -> Column:
-    """Whether a raw row names a server and a valid clock time. Null counts as false."""
+    """Whether a raw row names a server and a valid clock time. False or null if it does not."""
     return F.expr("server_id != ''") & is_clock_time("ts")
 
 

@@ -1,6 +1,6 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
-Nothing is kept on an executor's own disk, so losing one costs only its running tasks.
+Unlike files on an executor's own disk, they outlive the loss of an executor.
 """
 
 import re

@@ -62,5 +62,6 @@ def threshold_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_table(rows: DataFrame, path: str, folders_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in the place of an earlier one, and return it as it is stored."""
     FileSystem(rows.sparkSession, path).check_replaceable(path)
-    rows.write.mode("overwrite").partitionBy(*folders_by).parquet(path)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
+    writer.partitionBy(*folders_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -1,5 +1,6 @@
 """A stored alert table that new readings bring up to date without a recomputation."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from fleetpulse.operators.pairing import (
 from fleetpulse.operators.readings import MOMENT_SCHEMA
 from fleetpulse.operators.sharing import union_all
 from fleetpulse.operators.totals import merged_columns
+from fleetpulse.sources.filesystem import FileSystem
 from fleetpulse.sources.scratch import observed
 from fleetpulse.sources.sliced import BatchLog, SlicedTable, time_slice, time_slices
 
@@ -33,10 +35,17 @@ class AlertTable:
     A log of totals per moment lets a reading find partners from any earlier batch. The pairs that a
     batch adds are totalled per window and upserted. Each row also remembers its values from before
     the ``run`` (any number that the caller chooses) that last rewrote it.
+
+    Only touched windows are relabelled, so a table keeps the rules under which it was begun.
     """
 
     def __init__(self, spark: SparkSession, folder: str, job: AlertJob):
         self._job = job
+        self._files = FileSystem(spark, folder)
+        self._rules_file = f"{folder}/rules.json"
+        stored_rules = self._files.read_text(self._rules_file)
+        if stored_rules and json.loads(stored_rules) != _rules(job):
+            raise ValueError(f"the alerts in {folder} follow other rules: {stored_rules}")
         totals, number = totals_schema(job), PUBLISHED_TYPES[job.statistic]
         previous = ", ".join(f"previous_{name} {number}" for name in job.value_columns)
         self._moments = BatchLog(
@@ -54,6 +63,8 @@ class AlertTable:
 
     def add(self, batch_id: int, sides: DataFrame, run: int = 0) -> set[int]:
         """Take in a batch of ``both_sides`` readings; return the slices of windows it can alter."""
+        if not self._files.exists(self._rules_file):
+            self._files.write_text(self._rules_file, json.dumps(_rules(self._job)))
         size = self._job.window.size
         moments, seen = observed(
             moment_totals(sides, self._job), reach=F.collect_set(time_slice("sample_time", size))
@@ -114,3 +125,12 @@ class AlertTable:
             .agg(*merged_columns(added), *(F.max(name).alias(name) for name in before_run))
         )
         return with_labels(merged, self._job).withColumn("run", F.lit(run).cast("bigint"))
+
+
+def _rules(job: AlertJob) -> dict:
+    """The settings on which the stored windows and their labels depend."""
+    return {
+        "thresholds": {signal.column: signal.threshold for signal in job.signals.values()},
+        "window": [job.window.size, job.window.slide],
+        "compare_rounded": job.compare_rounded,
+    }

@@ -92,10 +92,11 @@ class Landing(StreamJob):
 
     def table(self, layout: Layout, number_type: str | None = None) -> DataFrame:
         """One raw table, with its metrics in the layout's type or in another."""
-        path, schema = self.table_path(layout), layout.schema(number_type)
+        path, number_type = self.table_path(layout), number_type or layout.number_type
         if self._as_csv:
-            return read_csv(self.spark, path, schema, multiline=True)
-        return self._read_parquet(path, f"{schema}, {POSITION_SCHEMA}")
+            return read_csv(self.spark, path, layout.schema(number_type), multiline=True)
+        stored = self._read_parquet(path, f"{layout.schema('double')}, {POSITION_SCHEMA}")
+        return stored.withColumns({name: F.col(name).cast(number_type) for name in layout.metrics})
 
     def quarantine(self) -> DataFrame:
         """The ill-formed messages with their position and ``reason``."""

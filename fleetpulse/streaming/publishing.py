@@ -1,8 +1,8 @@
 """Publishing the wide data set to the four topics."""
 
-import hashlib
 import logging
 from typing import Self
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +36,14 @@ class Publisher:
         self._spark = spark
         self._broker = broker
         self._strict = strict
-        self._name = hashlib.sha256(folder.encode()).hexdigest()[:16]
         self._checkpoint = f"{folder}/checkpoint"
         self._quarantine = f"{folder}/quarantine"
-        FileSystem(spark, folder).make_folder(self._quarantine)
+        files = FileSystem(spark, folder)
+        files.make_folder(self._quarantine)
+        # Batch numbers start again in each new folder, so deliveries also carry this name.
+        if not files.exists(f"{folder}/name"):
+            files.write_text(f"{folder}/name", uuid4().hex)
+        self._name = files.read_text(f"{folder}/name")
 
     def start(
         self, dataset: str, every: str | None = None, *, multiline: bool = False

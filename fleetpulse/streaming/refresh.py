@@ -45,7 +45,9 @@ class AlertRefresh(Landing):
             self.alerts.add(batch_id, sides_by_topic(readings, self.job), self._run)
             return {}
 
-        return [*super().writes(decoded, batch_id), update_alerts]
+        landing = super().writes(decoded, batch_id)
+        # A batch that is delivered again may have been caught up with, together with earlier ones.
+        return landing if batch_id == self.alerts.latest_batch() else [*landing, update_alerts]
 
     def result(self) -> DataFrame:
         """The stored alerts."""

@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -138,7 +139,7 @@ def test_a_publisher_sends_each_file_once_despite_a_crash(spark, feed, folder, t
 
     header, record, *_ = DATASET.splitlines()
     (inbox / "second.csv").write_text(f"{header}\n{record}\n21:00:00,s9,1,1,1,1,\n")
-    publisher = Publisher(spark, folder, feed.topics).run(str(inbox))
+    publisher = Publisher(spark, f"file://{folder}", feed.topics).run(str(inbox))
     assert (publisher.published, publisher.quarantined) == (1, 1)
     assert rows_of(publisher.quarantine().select("server_id", "faults")) == [("s9", "disk_io")]
     assert rows_of(feed.topics.read().groupBy("topic").count().select("count")) == [(10,)] * 4
@@ -161,6 +162,12 @@ def test_two_landings_share_a_folder_and_count_their_own_messages(spark, feed, f
     assert rows_of(one.quarantine().select("msg_offset", "reason")) == [(1, "bad_value")]
 
 
+def test_a_table_landed_as_parquet_reads_back_in_its_type_with_offsets(spark, feed, folder):
+    landing = Landing(spark, folder, [CPU], "parquet").run(feed.send((CPU, "21:00:00", 1.5)))
+    assert dict(landing.table(CPU).dtypes)["cpu_pct"] == CPU.number_type
+    assert rows_of(landing.table(CPU)) == [("21:00:00", "web", 1.5, CPU.topic, 0, 0)]
+
+
 def test_a_named_query_resumes_in_the_folder_of_an_earlier_call(spark, folder, tmp_path):
     log = Feed(spark, tmp_path / "topic_messages.parquet")
     for value in (1, 2):
@@ -169,6 +176,14 @@ def test_a_named_query_resumes_in_the_folder_of_an_earlier_call(spark, folder, t
     assert_same_rows(landed.select("cpu_pct"), [(1.0,), (2.0,)])
 
 
+def test_a_backlog_is_worked_off_in_batches_of_limited_size(spark, feed, folder):
+    for value in (1, 2, 3):
+        feed.send((CPU, "21:00:00", value))
+    landing = Landing(spark, folder, [CPU]).run(replace(feed.topics, batch_bytes=1))
+    assert landing.batches_after(-1) == [0, 1, 2]
+    assert landing.received == {CPU.topic: 3}
+
+
 def test_a_continuous_job_takes_messages_as_they_come(spark, feed, folder):
     counters = TopicThroughput(spark, folder)
     query = counters.start(feed.send((CPU, "21:00:00", 1)), every="100 milliseconds")
@@ -206,6 +221,19 @@ def test_a_refresh_takes_in_earlier_files_and_what_a_plain_landing_adds(spark, f
         assert rows_of(alerts.select("avg_cpu", "avg_mem")) == [(30.0, 80.0)]
 
 
+def test_a_batch_that_was_caught_up_with_is_not_taken_in_again(spark, feed, folder):
+    Landing(spark, folder, CPU_MEM.layouts).run(feed.send((CPU, "21:00:00", 10)))
+    crash_before_commit(Landing(spark, folder, CPU_MEM.layouts), feed.send((CPU, "21:00:00", 20)))
+    refresh = AlertRefresh(spark, folder, CPU_MEM).run(feed.send((MEM, "21:00:00", 80)))
+    assert rows_of(refresh.result().select("avg_cpu", "avg_mem")) == [(15.0, 80.0)]
+
+
+def test_stored_alerts_refuse_to_go_on_under_other_rules(spark, feed, folder):
+    LiveAlerts(spark, folder, CPU_MEM).run(feed.send((CPU, "21:00:00", 10)))
+    with pytest.raises(ValueError, match="other rules"):
+        LiveAlerts(spark, folder, CPU_MEM.with_thresholds(50, 50))
+
+
 def test_a_late_message_retracts_entries_of_the_change_log(spark, feed, folder):
     def sample(ts: str, net_in: float) -> list[tuple]:
         return [(NET, ts, net_in, 1), (DISK, ts, 1)]
