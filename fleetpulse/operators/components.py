@@ -4,10 +4,12 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 number of edges never grows, and long chains shrink geometrically.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.sources.scratch import checkpoint
+from fleetpulse.sources.scratch import stored, work_folder
 
 _SALTS = 256
 
@@ -27,13 +29,20 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """Map every ``node`` that is not the smallest of its component to that smallest, its ``root``.
 
     ``edges`` has two columns of one orderable type. Direction, repeats and loops do not matter.
+    Each step is stored, and removed as soon as the next one is.
     """
     ends = ", ".join(edges.columns)
     links = edges.selectExpr(f"greatest({ends}) AS node", f"least({ends}) AS root")
-    links, _ = checkpoint(links.where("node != root").distinct())
-    while not _are_stars(links):
-        links, _ = checkpoint(_small_star(_large_star(links)))
-    return links
+    step = links.where("node != root").distinct()
+    with ExitStack() as earlier:
+        while True:
+            with ExitStack() as current:
+                links = stored(step, current.enter_context(work_folder(edges.sparkSession, "stars")))
+                earlier.close()
+                earlier.push(current.pop_all())
+            if _are_stars(links):
+                return stored(links)
+            step = _small_star(_large_star(links))
 
 
 def _are_stars(links: DataFrame) -> bool:

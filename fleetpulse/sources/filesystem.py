@@ -26,6 +26,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

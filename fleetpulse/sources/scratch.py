@@ -1,10 +1,11 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
-Unlike files on an executor's own disk, they outlive the loss of an executor.
+Unlike files on an executor's own disk, they outlive the loss of an executor. Steps that only lead
+to a result go to a ``work_folder``, which is removed afterwards. What a returned DataFrame still
+reads is left in place.
 """
 
 import re
-import tempfile
 from contextlib import AbstractContextManager
 from typing import Any
 from uuid import uuid4
@@ -15,14 +16,15 @@ from fleetpulse.sources.filesystem import FileSystem
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder. Only a local session without one gets a temporary folder."""
+    """The cluster's shared folder. A session that names none gets one in its warehouse."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = FileSystem(spark, warehouse).qualified(f"{warehouse}/_scratch")
+        if folder.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="fleetpulse-")
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -55,10 +57,14 @@ def checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str
     return rows.checkpoint(), observation.get
 
 
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write the rows as Parquet and read them back, in a ``work_folder`` if one is given."""
+    path = f"{folder}/{uuid4().hex}" if folder else output_folder(rows.sparkSession, "stash")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stash(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """The same as ``checkpoint``, for many rows: as Parquet they shrink and are read by column."""
-    path = output_folder(rows.sparkSession, "stash")
     measured, observation = observed(rows, **measures) if measures else (rows, None)
-    measured.write.parquet(path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored, observation.get if observation else {}
+    return stored(measured), observation.get if observation else {}
