@@ -1,0 +1,33 @@
+"""Giving rows the totals of their group, although one group may hold a large share of all rows.
+
+A window would send the whole group to one task. Here the totals are aggregated map side first, and
+note in a bit mask which salts their group has. They are then repeated for just those salts, so a
+hot group is joined in many parts and a group of one row costs one row.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_SALTS = 64
+
+
+def salt(*spread_by: Column | str) -> Column:
+    """The column ``salt``, from values that differ within a group."""
+    return F.pmod(F.xxhash64(*spread_by), _SALTS).cast("int").alias("salt")
+
+
+def totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """One row per group of salted rows, with the named aggregates, ready for ``join_totals``."""
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return rows.groupBy(*keys).agg(F.expr("bit_or(shiftleft(1L, salt)) AS salts"), *named)
+
+
+def join_totals(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join salted rows with their group's row. The keys must not be null."""
+    each_salt = F.expr(f"explode(filter(sequence(0, {_SALTS - 1}), s -> getbit(salts, s) = 1))")
+    spread = groups.withColumn("salt", each_salt).drop("salts")
+    return rows.join(spread.hint("merge"), [*keys, "salt"], how)
