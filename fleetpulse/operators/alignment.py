@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import MICROS, floor_time, seconds_between, shift_time
+from fleetpulse.functions.clock import MICROS, floor_time, seconds_between
 from fleetpulse.functions.numbers import is_finite
-from fleetpulse.operators.readings import MOMENT, mean_per_moment
-from fleetpulse.operators.sharing import union_all
-from fleetpulse.operators.skew import salt_crowded
-
-_TOLERANCES_PER_BLOCK = 4
+from fleetpulse.operators.crowded_join import CrowdedJoin
+from fleetpulse.operators.readings import BLOCK_SECONDS, MOMENT, mean_per_moment
+from fleetpulse.operators.sharing import shared, union_all
+from fleetpulse.operators.totals import running_totals
 
 
 def join_latest(
@@ -18,40 +17,21 @@ def join_latest(
     """An as-of join: give each reading the server's latest finite ``metric`` from ``other``.
 
     That value may be up to ``tolerance`` seconds old, and its time goes to ``time_column``; of
-    several at that time the greatest counts. The search runs over distinct moments within blocks
-    of time, and a value near a block's end is also sent to the next block.
+    several at that time the greatest counts. The search is a running maximum over distinct moments.
     """
-    moments = (
-        union_all(
-            [
-                readings.selectExpr(*MOMENT, "true AS wanted"),
-                other.where(is_finite(metric)).selectExpr(*MOMENT, f"{metric} AS value"),
-            ]
-        )
-        .groupBy(*MOMENT)
-        .agg(F.expr("any(wanted) AS wanted"), F.expr("max(value) AS value"))
-    )
-    block_seconds = max(_TOLERANCES_PER_BLOCK * tolerance, 1)
-    own_block = floor_time("sample_time", block_seconds)
-    last_block = F.when(F.expr("value IS NOT NULL"), floor_time("expiry", block_seconds))
-    blocks = F.array_distinct(F.array(own_block, F.coalesce(last_block, own_block)))
-    so_far = Window.partitionBy("server_id", "block").orderBy("sample_time")
-    value_time = F.expr("if(value IS NULL, NULL, sample_time)")
-    latest = (
-        moments.withColumn("expiry", shift_time("sample_time", tolerance))
-        .withColumn("block", F.explode(blocks))
-        .withColumns(
-            {
-                time_column: F.last(value_time, ignorenulls=True).over(so_far),
-                metric: F.last("value", ignorenulls=True).over(so_far),
-            }
-        )
-        .where(F.col("wanted") & (F.col("block") == own_block))
-        .where(seconds_between(time_column, "sample_time") <= tolerance)
-        .select(*MOMENT, time_column, metric)
+    offer = f"struct(sample_time AS time, {metric} AS value) AS offer_max"
+    moments = union_all(
+        [
+            readings.selectExpr(*MOMENT, "1L AS wanted_count"),
+            other.where(is_finite(metric)).selectExpr(*MOMENT, offer),
+        ]
     )
-    readings, latest = salt_crowded(readings, latest, MOMENT)
-    return readings.join(latest.hint("merge"), [*MOMENT, "salt"], "left").drop("salt")
+    block = floor_time("sample_time", BLOCK_SECONDS)
+    wanted = running_totals(moments, ["server_id"], "sample_time", block).where("wanted_count > 0")
+    is_fresh = seconds_between("new_offer_max.time", "sample_time") <= tolerance
+    found = F.when(is_fresh, F.col("new_offer_max"))
+    latest = wanted.select(*MOMENT, found["time"].alias(time_column), found["value"].alias(metric))
+    return CrowdedJoin(MOMENT, readings).join(readings, shared(latest))
 
 
 def resample(readings: DataFrame, metric: str, step: int = 10, max_gap: int = 60) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import MICROS, floor_time
 from fleetpulse.layouts import METRICS
-from fleetpulse.operators.readings import MOMENT, plausible
+from fleetpulse.operators.readings import BLOCK_SECONDS, MOMENT, plausible
 from fleetpulse.operators.sharing import shared, union_all
 from fleetpulse.operators.skew import Lookup, repeat_rows
 from fleetpulse.operators.totals import merge_totals
@@ -19,17 +19,16 @@ def baseline_anomalies(
     lookback: int = 300,
     min_readings: int = 10,
     max_score: float = 3.0,
-    cell_seconds: int = 60,
 ) -> DataFrame:
     """The plausible readings that depart sharply from the server's preceding ``lookback`` seconds.
 
     ``score`` is the distance from the baseline's mean in sample standard deviations, which are
-    taken to be at least 1. Simultaneous readings are not part of a baseline. A task handles
-    ``cell_seconds`` of a server at a time, and equal readings as one row.
+    taken to be at least 1. Simultaneous readings are not part of a baseline. A task handles one
+    second of a server at a time, and equal readings as one row.
     """
     distinct = plausible(readings, metric).groupBy(*MOMENT, metric).agg(F.expr("count(*) copies"))
     variance = "try_divide(square_sum - value_sum * baseline_mean, value_count - 1)"
-    scored = _with_trailing_sums(distinct, metric, lookback, cell_seconds).selectExpr(
+    scored = _with_trailing_sums(distinct, metric, lookback).selectExpr(
         *distinct.columns,
         "value_count AS baseline_readings",
         "try_divide(value_sum, value_count) AS baseline_mean",
@@ -39,17 +38,13 @@ def baseline_anomalies(
     return repeat_rows(scored.where(is_anomaly), "copies")
 
 
-def _with_trailing_sums(
-    distinct: DataFrame, metric: str, lookback: int, cell_seconds: int
-) -> DataFrame:
+def _with_trailing_sums(distinct: DataFrame, metric: str, lookback: int) -> DataFrame:
     """Add the ``_SUMS`` over the server's readings of the ``lookback`` seconds before each row.
 
-    A sliding frame would be summed anew for every row, and would hold a server in one task. So time
+    A sliding frame over the readings would hold a server in one task, however fast it is. So time
     is cut into cells, each kept like a ledger: it opens with the totals of the cells of one
     lookback before it, a reading enters at its own time, and it leaves one lookback later.
     """
-    if lookback % cell_seconds:
-        raise ValueError(f"a lookback of {lookback} s is not a multiple of {cell_seconds} s")
     value = F.col(metric).cast("double")
 
     def sums(count: Column) -> dict[str, Column]:
@@ -57,17 +52,19 @@ def _with_trailing_sums(
 
     placed = (
         shared(distinct)
-        .withColumn("cell", F.unix_seconds(floor_time("sample_time", cell_seconds)))
+        .withColumn("cell", F.unix_seconds(floor_time("sample_time", BLOCK_SECONDS)))
         .withColumn("offset", F.expr(f"unix_micros(sample_time) - cell * {MICROS}"))
     )
     entering_and_leaving = placed.withColumn("age", F.explode(F.lit([0, lookback]))).withColumns(
         sums(F.expr("if(age = 0, copies, -copies)"))
     )
     cell_totals = merge_totals(placed.withColumns(sums(F.col("copies"))), "server_id", "cell")
-    ages = f"explode(sequence({cell_seconds}, {lookback}, {cell_seconds})) AS age"
-    openings = cell_totals.selectExpr("*", "-1 AS offset", ages)
+    trailing = Window.partitionBy("server_id").orderBy("cell").rangeBetween(-lookback, -1)
+    openings = cell_totals.withColumns(
+        {"offset": F.lit(-1), **{name: F.sum(name).over(trailing) for name in _SUMS}}
+    )
 
-    ledger = union_all([entering_and_leaving, openings]).withColumn("cell", F.expr("cell + age"))
+    ledger = union_all([entering_and_leaving.withColumn("cell", F.expr("cell + age")), openings])
     in_cell = Window.partitionBy("server_id", "cell").orderBy("offset")
     before = in_cell.rangeBetween(Window.unboundedPreceding, -1)
     return ledger.withColumns({name: F.sum(name).over(before) for name in _SUMS}).where("age = 0")

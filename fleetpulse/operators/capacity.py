@@ -13,7 +13,6 @@ from fleetpulse.layouts import METRICS
 from fleetpulse.operators.quantiles import exact_percentiles
 from fleetpulse.operators.readings import plausible
 from fleetpulse.operators.sharing import shared
-from fleetpulse.operators.skew import ARRAY_LIMIT, split_busy
 from fleetpulse.operators.totals import merge_totals
 
 WHOLE_FLEET = ""
@@ -54,30 +53,17 @@ def rollups(values: DataFrame) -> DataFrame:
     )
 
 
-def percentiles_by_server(
-    values: DataFrame, percents: Sequence[int] = (50, 95, 99), array_limit: int = ARRAY_LIMIT
-) -> DataFrame:
+def percentiles_by_server(values: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Per server and ``metric``, exact percentiles ``p50``, ``p95``, ... without interpolation.
 
-    A server with at most ``array_limit`` values is shuffled once and sorted as an array. A busier
-    one is counted by value and stays spread over the cluster.
+    The values are scanned once and counted, so a busy server stays spread over the cluster.
     """
     keys = ["server_id", "metric"]
-    ordinary, busy = split_busy(values, "server_id", array_limit)
-    picks = [f"element_at(sorted, int(({p} * readings + 99) div 100)) AS p{p}" for p in percents]
-    from_arrays = (
-        ordinary.groupBy(*keys)
-        .agg(F.expr("count(*) AS readings"), F.expr("sort_array(collect_list(value)) AS sorted"))
-        .selectExpr(*keys, "readings", *picks)
-    )
-    if busy is None:
-        return from_arrays
-    from_counts = (
-        exact_percentiles(busy, keys, percents)
+    return (
+        exact_percentiles(values, keys, percents)
         .groupBy(*keys, F.col("total").alias("readings"))
         .agg(*(F.expr(f"max(value) FILTER (WHERE percent = {p}) AS p{p}") for p in percents))
     )
-    return from_arrays.unionByName(from_counts)
 
 
 def correlations(records: DataFrame, min_records: int = 3) -> DataFrame:

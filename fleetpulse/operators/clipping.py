@@ -1,121 +1,74 @@
 """A server's normal level, found by discarding outliers again and again (sigma clipping)."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.numbers import is_finite
-from fleetpulse.operators.sharing import shared, union_all
-from fleetpulse.operators.skew import ARRAY_LIMIT, Lookup, split_busy
-from fleetpulse.sources.scratch import stash
+from fleetpulse.operators.sharing import union_all
+from fleetpulse.operators.skew import Lookup
+from fleetpulse.sources.scratch import stored, work_folder
 
 
 def clipped_baselines(
-    readings: DataFrame,
-    metric: str,
-    deviations: float = 3.0,
-    max_rounds: int = 10,
-    array_limit: int = ARRAY_LIMIT,
+    readings: DataFrame, metric: str, deviations: float = 3.0, max_rounds: int = 10
 ) -> DataFrame:
     """Per server, the ``baseline`` and ``threshold`` of the finite readings that survive clipping.
 
     Each pass drops the readings more than ``deviations`` sample standard deviations from the mean
     of those that remain, until none is dropped or ``max_rounds`` passes have dropped some.
 
-    A server with at most ``array_limit`` readings is shuffled once and clipped as an array. A
-    busier one stays spread over the cluster and is aggregated once per pass.
+    The readings are scanned once, into a count per server and value. What remains of a server is
+    always an interval, so a pass only aggregates those counts and moves the interval's ends.
     """
     values = readings.where(is_finite(metric)).selectExpr("server_id", f"double({metric}) AS value")
-    ordinary, busy = split_busy(values, "server_id", array_limit)
-    clipped = _clip_arrays(ordinary, deviations, max_rounds)
-    if busy is not None:
-        clipped = clipped.unionByName(_clip_by_aggregation(busy, deviations, max_rounds))
-    return clipped.selectExpr(
-        "server_id",
-        "readings",
-        "kept",
-        "mean AS baseline",
-        f"mean + {deviations}D * deviation AS threshold",
-        "rounds",
-    )
-
-
-def _with_statistics(values: Column, use: Callable[[Column, Column], Column]) -> Column:
-    """``use(mean, deviation)`` of an array, where each of the two sums is taken only once."""
-    count = F.array_size(values)
-
-    def given_total(total: Column) -> Column:
-        mean = total / count
-        return F.aggregate(
-            values,
-            F.lit(0.0),
-            lambda squares, value: squares + (value - mean) * (value - mean),
-            lambda squares: use(mean, F.sqrt(squares / F.greatest(count - 1, F.lit(1)))),
-        )
-
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, given_total)
-
-
-def _clip_arrays(values: DataFrame, deviations: float, max_rounds: int) -> DataFrame:
-    def clip_once(state: Column, done: Column) -> Column:
-        def keep_near(mean: Column, deviation: Column) -> Column:
-            def is_near(value: Column) -> Column:
-                return F.abs(value - mean) <= deviation * deviations
+    reach = f"{deviations}D * deviation"
+    with work_folder(readings.sparkSession, "clipping") as folder:
+        counts = stored(values.groupBy("server_id", "value").agg(F.expr("count(*) copies")), folder)
+        remaining = counts.withColumn("readings", F.expr("bigint(NULL)"))
+        finished = []
+        for done in range(max_rounds + 1):
+            drops_more = f"{done < max_rounds} AND greatest(mean - low, high - mean) > {reach}"
+            state = Lookup(
+                _statistics(remaining).selectExpr("*", "readings group_rows", f"{drops_more} goes_on"),
+                "server_id",
+                folder=folder,
+                unfinished=F.expr("count_if(goes_on)"),
+            )
+            finished.append(state.table.where("NOT goes_on").withColumn("rounds", F.lit(done)))
+            if not state.measured["unfinished"]:
+                break
+            remaining = state.attach(counts, "goes_on").where(
+                f"value BETWEEN low AND high AND abs(value - mean) <= {reach}"
+            )
+        columns = ("readings", "kept", "mean AS baseline", f"mean + {reach} AS threshold", "rounds")
+        return stored(union_all(finished).selectExpr("server_id", *columns))
 
-            near = F.filter(state.kept, is_near)
-            clipped = F.struct(near.alias("kept"), (done + 1).alias("rounds"))
-            return F.when(F.forall(state.kept, is_near), state).otherwise(clipped)
 
-        # Once a pass has dropped nothing, "rounds" falls behind and the later passes are skipped.
-        return F.when(state.rounds < done, state).otherwise(_with_statistics(state.kept, keep_near))
+def _statistics(counts: DataFrame) -> DataFrame:
+    """Per server, the number, ends, mean and deviation of counted values.
 
-    start = F.expr("struct(transform(all_values, value -> value) AS kept, 0 AS rounds)")
-    passes = F.lit(list(range(max_rounds))).cast("array<int>")
-    clipped = shared(
-        values.groupBy("server_id")
-        .agg(F.collect_list("value").alias("all_values"), F.expr("count(*) AS readings"))
-        .select("server_id", "readings", F.aggregate(passes, start, clip_once).alias("state"))
-    )
-    return clipped.withColumn("final", _with_statistics(F.col("state.kept"), F.array)).selectExpr(
-        "server_id",
-        "readings",
-        "bigint(array_size(state.kept)) AS kept",
-        "final[0] AS mean",
-        "final[1] AS deviation",
-        "state.rounds",
+    Spark's numerically stable variance takes no weights. So it is taken among the values with equal
+    counts, of which n readings have fewer than sqrt(2n) groups, and those are then pooled.
+    """
+    parts = counts.groupBy("server_id", "readings", "copies").agg(
+        F.expr("sum(copies) AS weight"),
+        F.expr("min(value) AS least"),
+        F.expr("max(value) AS most"),
+        F.expr("avg(value) AS centre"),
+        F.expr("var_pop(value) AS variance"),
     )
-
-
-def _clip_by_aggregation(values: DataFrame, deviations: float, max_rounds: int) -> DataFrame:
-    """What remains of a server is always an interval, so only its two ends change per pass."""
-    values, _ = stash(values)
-    remaining = values.withColumn("readings", F.expr("bigint(NULL)"))
-    reach = f"{deviations}D * deviation"
-    finished = []
-    for done in range(max_rounds + 1):
-        statistics = remaining.groupBy("server_id").agg(
-            F.expr("nvl(max(readings), count(*)) AS readings"),
-            F.expr("count(*) AS kept"),
-            F.expr("min(value) AS low"),
-            F.expr("max(value) AS high"),
-            F.expr("if(min(value) = max(value), min(value), avg(value)) AS mean"),
-            F.expr("nvl(stddev_samp(value), 0) AS deviation"),
+    server = Window.partitionBy("server_id")
+    pooled = F.expr("sum(weight * centre)").over(server) / F.sum("weight").over(server)
+    squares = "sum(weight * (variance + pow(centre - pooled, 2)))"
+    return (
+        parts.withColumn("pooled", pooled)
+        .groupBy("server_id")
+        .agg(
+            F.expr("nvl(max(readings), sum(weight)) AS readings"),
+            F.expr("sum(weight) AS kept"),
+            F.expr("min(least) AS low"),
+            F.expr("max(most) AS high"),
+            F.expr("if(min(least) = max(most), min(least), max(pooled)) AS mean"),
+            F.expr(f"if(min(least) = max(most), 0, sqrt({squares} / (sum(weight) - 1))) deviation"),
         )
-        drops_more = f"{done < max_rounds} AND greatest(mean - low, high - mean) > {reach}"
-        state = Lookup(
-            statistics.selectExpr("*", "readings AS group_rows", f"{drops_more} AS goes_on"),
-            "server_id",
-            unfinished=F.expr("count_if(goes_on)"),
-        )
-        finished.append(
-            state.table.where("NOT goes_on").selectExpr(
-                "server_id", "readings", "kept", "mean", "deviation", f"{done} AS rounds"
-            )
-        )
-        if not state.measured["unfinished"]:
-            break
-        remaining = state.attach(values, "goes_on").where(
-            f"value BETWEEN low AND high AND abs(value - mean) <= {reach}"
-        )
-    return union_all(finished)
+    )

@@ -1,14 +1,17 @@
 """Kinds of workload, learnt by k-means from the servers' mean readings.
 
-A single k-means run can end far from the best division, and restarts over a large fleet are costly.
-So Spark first condenses the profiles into a bounded number of weighted grid cells. The restarts are
-made on those, and the best centres are then refined on all profiles.
+A single k-means run can end far from the best division, so several distributed runs start from
+different seeds, side by side, and the tightest result is taken.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.concurrency import run_together
 from fleetpulse.sources.scratch import checkpoint
 
 PROFILE = {
@@ -18,19 +21,16 @@ PROFILE = {
     "net_out": "mean_net_out",
     "disk_io": "mean_disk_io",
 }
-MAX_CELLS = 2048
 
-_AXES = [f"{name}_z" for name in PROFILE.values()]
-_RESTARTS = 24
 _MAX_STEPS = 100
-# Refinement ends when no centre moves further than this many standard deviations.
+# A run ends when no centre moves further than this many standard deviations.
 _SETTLED = 2e-3
 # Means that differ by less than this share differ only by the order in which they were added up.
 _NOISE = 1e-12
 
 
 def cluster_workloads(
-    records: DataFrame, clusters: int = 5, seed: int = 0, max_cells: int = MAX_CELLS
+    records: DataFrame, clusters: int = 5, seed: int = 0, restarts: int = 18
 ) -> DataFrame:
     """Per server, its mean of each metric and a ``cluster_id`` from 0.
 
@@ -38,12 +38,28 @@ def cluster_workloads(
     clusters than asked for only if there are fewer distinct profiles.
     """
     points = _standardised_profiles(records)
-    cells = _condense(points, clusters, max_cells)
-    cluster_id = F.lit(0)
-    if len(cells):
-        centres = _best_of_restarts(cells[:, 1:], cells[:, 0], min(clusters, len(cells)), seed)
-        cluster_id = _nearest(_refine(points, centres))
-    return points.select("server_id", *PROFILE.values(), cluster_id.alias("cluster_id"))
+    columns = ["server_id", *PROFILE.values(), "cluster_id"]
+    if points.isEmpty():
+        return points.withColumn("cluster_id", F.lit(0)).select(*columns)
+    fits = [partial(_fit, points, clusters, seed + restart) for restart in range(restarts)]
+    _, best = min(run_together(records.sparkSession, fits), key=lambda fit: fit[0])
+    return best.transform(points).select(*columns)
+
+
+def _fit(points: DataFrame, clusters: int, seed: int) -> tuple[tuple[int, float], KMeansModel]:
+    """One run, and what it is judged by: its missing clusters, then its squared distances."""
+    model = KMeans(
+        k=clusters,
+        seed=seed,
+        # Seeding by distance finds rare kinds, but varies little. Random seeds find what it misses.
+        initMode="random" if seed % 3 == 2 else "k-means||",
+        initSteps=1 if seed % 3 else clusters,
+        maxIter=_MAX_STEPS,
+        tol=_SETTLED,
+        predictionCol="cluster_id",
+    ).fit(points)
+    missing = clusters - sum(size > 0 for size in model.summary.clusterSizes)
+    return (missing, model.summary.trainingCost), model
 
 
 def _standardised_profiles(records: DataFrame) -> DataFrame:
@@ -52,83 +68,12 @@ def _standardised_profiles(records: DataFrame) -> DataFrame:
         for metric, name in PROFILE.items()
     )
     profiles, fleet = checkpoint(
-        records.groupBy("server_id").agg(*means),
+        records.groupBy("server_id").agg(*means).sortWithinPartitions("server_id"),
         **{name: F.expr(f"array(avg({name}), stddev_pop({name}))") for name in PROFILE.values()},
     )
     axes = []
-    for name, axis in zip(PROFILE.values(), _AXES):
+    for name in PROFILE.values():
         mean, spread = fleet[name]
         varies = spread and spread > _NOISE * abs(mean)
-        axes.append(f"({name} - {mean!r}D) / {spread!r}D AS {axis}" if varies else f"0D AS {axis}")
-    return profiles.selectExpr("*", *axes)
-
-
-def _centroids(points: DataFrame, keys: list[Column]) -> DataFrame:
-    """Per key, the number of points and their mean."""
-    means = (F.avg(axis).alias(f"{axis}_mean") for axis in _AXES)
-    grouped = points.groupBy(*keys).agg(F.expr("double(count(*)) AS weight"), *means)
-    return grouped.select(*grouped.columns[len(keys) :])
-
-
-def _condense(points: DataFrame, least: int, most: int) -> np.ndarray:
-    """Rows of weight and position: the distinct points if they are few, else grid cells."""
-    cells = _centroids(points, [F.col(axis) for axis in _AXES]).take(most + 1)
-    if len(cells) > most:
-        width = 0.125
-        # Halving the width multiplies the cells by at most 32, so the search cannot overshoot.
-        while not least <= len(cells) <= max(most, 32 * least):
-            width *= 2 if len(cells) > most else 0.5
-            grid = [F.expr(f"rint({axis} / {width!r}D)") for axis in _AXES]
-            cells = _centroids(points, grid).take(max(most, 32 * least) + 1)
-    return np.array(sorted(cells))
-
-
-def _best_of_restarts(cells: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """Weighted k-means from several k-means++ seedings (Arthur and Vassilvitskii, 2007)."""
-    random = np.random.default_rng(seed)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((cells[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def attempt() -> np.ndarray:
-        chosen, odds = [], weights
-        while len(chosen) < count and odds.any():
-            chosen.append(random.choice(len(cells), p=odds / odds.sum()))
-            odds = weights * distances(cells[chosen]).min(axis=1)
-        centres = cells[chosen]
-        owners = distances(centres).argmin(axis=1)
-        for _ in range(_MAX_STEPS):
-            membership = (owners == np.arange(len(centres))[:, None]) * weights
-            moved = membership @ cells / membership.sum(axis=1, keepdims=True)
-            previous, owners = owners, distances(moved).argmin(axis=1)
-            if len(np.unique(owners)) < len(centres):
-                break
-            centres = moved
-            if (owners == previous).all():
-                break
-        return centres
-
-    attempts = (attempt() for _ in range(_RESTARTS))
-    return min(attempts, key=lambda centres: weights @ distances(centres).min(axis=1))
-
-
-def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's steps over all points. A step that would leave a cluster empty is not taken."""
-    accepted = centres
-    for _ in range(_MAX_STEPS):
-        moved = np.array(sorted(_centroids(points, [_nearest(centres)]).collect()))[:, 1:]
-        if len(moved) < len(centres):
-            break
-        accepted = centres
-        if np.linalg.norm(moved[:, None, :] - centres, axis=2).min(axis=1).max() <= _SETTLED:
-            break
-        centres = moved
-    return accepted
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    options = []
-    for number, centre in enumerate(sorted(centres.tolist())):
-        gaps = (f"({axis} - {value!r}D)" for axis, value in zip(_AXES, centre))
-        options.append(f"struct({' + '.join(f'{gap} * {gap}' for gap in gaps)} d, {number} id)")
-    return F.expr(f"array_min(array({', '.join(options)})).id")
+        axes.append(F.expr(f"({name} - {mean!r}D) / {spread!r}D" if varies else "0D"))
+    return profiles.withColumn("features", array_to_vector(F.array(*axes)))

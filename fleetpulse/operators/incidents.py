@@ -1,8 +1,8 @@
 """Fleet-wide bursts of alerts, and the servers and resources that probably started them.
 
 A *spell* is an unbroken run of alerting windows of one server and resource. A *burst* is a stretch
-in which clearly more servers begin spells than a fleet of that size usually does. Spells that begin
-in a burst are its candidates. The ranking says where to look first; it proves no cause.
+in which more servers begin spells than chance can explain in a fleet of that size. Spells that
+begin in a burst are its candidates. The ranking says where to look first; it proves no cause.
 
 A spell that is already under way at a server's first report may have begun at any time. It can be a
 candidate but is no sign of a burst, or the start of the data would always look like one.
@@ -10,16 +10,17 @@ candidate but is no sign of a burst, or the start of the data would always look
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.config import AlertJob, SlidingWindow
 from fleetpulse.functions.clock import floor_time, seconds_between, shift_time
 from fleetpulse.functions.labels import exceeds
 from fleetpulse.operators.alerts import pair_windows, raw_value, with_labels
+from fleetpulse.operators.numbering import number_sorted
 from fleetpulse.operators.sharing import shared, union_all
 from fleetpulse.operators.totals import time_window
-from fleetpulse.sources.scratch import checkpoint, stash
+from fleetpulse.sources.scratch import stored, work_folder
 
 # How much each kind of evidence, from 0 to 1, adds to a candidate's score.
 EVIDENCE_WEIGHTS = {
@@ -35,22 +36,27 @@ EVIDENCE_WEIGHTS = {
 
 
 def incident_origins(
-    pairs: Mapping[AlertJob, DataFrame],
-    places: int = 5,
-    min_servers: int = 3,
-    surprise: float = 2.0,
+    pairs: Mapping[AlertJob, DataFrame], min_servers: int = 3, false_alarm: float = 0.05
 ) -> DataFrame:
-    """The ``places`` most likely origins of each burst, from each job's pair totals.
+    """Every candidate of each burst with its ``place``, the likeliest origin first.
 
-    A window is part of a burst if at least ``min_servers`` servers begin a spell in it, and that is
-    ``surprise`` Poisson standard deviations above what the reporting servers usually produce. The
-    jobs must use the same windows.
+    ``pairs`` has each job's pair totals; the jobs must use the same windows. A window is part of a
+    burst if at least ``min_servers`` servers begin a spell in it, and so many are so unlikely that
+    servers with independent trouble show any burst at all with the probability ``false_alarm``.
     """
     (window,) = {job.window for job in pairs}
-    windows, _ = stash(union_all(_resource_windows(rows, job) for job, rows in pairs.items()))
-    spells, _ = checkpoint(_spells(windows, window))
-    bursts = _bursts(windows, spells, window, min_servers, surprise)
-
+    windows = union_all(_resource_windows(rows, job) for job, rows in pairs.items())
+    with work_folder(windows.sparkSession, "incidents") as folder:
+        windows = stored(windows, folder)
+        spells = stored(_spells(windows, window), folder)
+        scored = _scored(spells, _bursts(windows, spells, window, min_servers, false_alarm), window)
+        order = (F.desc("score"), "onset_time", "server_id", "resource")
+        ranked = number_sorted(scored, "place", "burst_start", *order)
+    return ranked.select(*scored.columns[:3], "place", *scored.columns[3:])
+
+
+def _scored(spells: DataFrame, bursts: DataFrame, window: SlidingWindow) -> DataFrame:
+    """The spells that begin in a burst, with their evidence and score."""
     # Bursts do not overlap, so these two tables hold at most a few rows per slide of the clock.
     steps = f"sequence(unix_seconds(burst_start), unix_seconds(burst_end) - 1, {window.slide})"
     burst_steps = bursts.withColumn("step", F.expr(f"explode({steps})"))
@@ -73,19 +79,15 @@ def incident_origins(
 
     delay = seconds_between("first_onset", "onset_time")
     score = " + ".join(f"{weight}D * {name}" for name, weight in EVIDENCE_WEIGHTS.items())
-    ranking = burst.orderBy(F.desc("score"), "onset_time", "server_id", "resource")
     return (
         candidates.join(F.broadcast(resources), ["burst_start", "resource"])
         .withColumn("earliness", F.pow(0.5, delay / window.size))
         .withColumn("spread", F.expr("spells / burst_spells"))
         .withColumn("score", F.expr(score))
-        .withColumn("place", F.row_number().over(ranking))
-        .where(f"place <= {places}")
         .select(
             "burst_start",
             "burst_end",
             "burst_spells",
-            "place",
             "server_id",
             "resource",
             "onset_time",
@@ -149,7 +151,11 @@ def _spells(windows: DataFrame, window: SlidingWindow) -> DataFrame:
 
 
 def _bursts(
-    windows: DataFrame, spells: DataFrame, window: SlidingWindow, min_servers: int, surprise: float
+    windows: DataFrame,
+    spells: DataFrame,
+    window: SlidingWindow,
+    min_servers: int,
+    false_alarm: float,
 ) -> DataFrame:
     """``burst_start`` and ``burst_end``. A burst reaches one window back, for a lone origin."""
     reporting = windows.groupBy("window_start", "job").agg(F.expr("count(*) AS reporting"))
@@ -165,9 +171,12 @@ def _bursts(
         .agg(F.expr("max(reporting) AS reporting"), F.expr("nvl(max(beginning), 0) AS beginning"))
     )
     expected = F.col("reporting") * timeline.selectExpr("sum(beginning) / sum(reporting)").scalar()
-    needed = F.greatest(F.lit(min_servers), expected + surprise * F.sqrt(expected))
+    # Each window is a test of its own, so they share the probability of a false alarm (Bonferroni).
+    allowed = F.log(false_alarm / timeline.selectExpr("greatest(count(*), 1)").scalar())
     return (
-        timeline.where(F.col("beginning") >= needed)
+        timeline.withColumn("expected", expected)
+        .where(f"beginning >= {min_servers} AND beginning > expected")
+        .where(_log_poisson_tail(F.col("beginning"), F.col("expected")) <= allowed)
         .withColumn("reach", shift_time("window_start", -window.size))
         .groupBy(F.session_window("reach", f"{2 * window.size} seconds"))
         .count()
@@ -176,3 +185,12 @@ def _bursts(
             F.expr("session_window.end AS burst_end"),
         )
     )
+
+
+def _log_poisson_tail(count: Column, mean: Column) -> Column:
+    """A close upper bound on the log probability of ``count`` or more, for a count above the mean.
+
+    It takes the first term by Stirling's formula, and the others as a geometric series.
+    """
+    first_term = count - mean + count * (F.log(mean) - F.log(count)) - F.log(2 * F.pi() * count) / 2
+    return first_term - F.log1p(-mean / (count + 1))

@@ -13,12 +13,8 @@ from pyspark.sql import functions as F
 from fleetpulse.config import AlertJob, Signal
 from fleetpulse.functions.labels import alert_label, exceeds
 from fleetpulse.functions.numbers import finite, is_finite
+from fleetpulse.operators.crowded_join import CrowdedJoin
 from fleetpulse.operators.readings import MOMENT
-from fleetpulse.operators.sharing import union_all
-from fleetpulse.operators.skew import salt_crowded
-from fleetpulse.operators.totals import merge_totals
-
-SALTED_MOMENT = [*MOMENT, "first_salt", "second_salt"]
 
 _PARTNER = {"first": "second", "second": "first"}
 
@@ -44,21 +40,21 @@ def both_sides(first: DataFrame, second: DataFrame, job: AlertJob) -> DataFrame:
     return side(first, job.first, True).union(side(second, job.second, False))
 
 
-def sides_by_topic(readings: DataFrame, job: AlertJob) -> DataFrame:
+def sides_by_topic(readings: DataFrame, job: AlertJob, *carried: str) -> DataFrame:
     """The same as ``both_sides``, for readings of the job's two topics that arrive mixed."""
     is_first = F.col("topic") == job.first.layout.topic
     value = F.when(is_first, _value(job.first)).otherwise(_value(job.second))
-    return readings.select(*MOMENT, is_first.alias("is_first"), value.alias("value"))
+    return readings.select(*MOMENT, *carried, is_first.alias("is_first"), value.alias("value"))
 
 
-def moment_totals(sides: DataFrame, job: AlertJob) -> DataFrame:
+def moment_totals(sides: DataFrame, job: AlertJob, *also_by: str) -> DataFrame:
     """Per moment, each side's ``_row_count`` and the totals of its values."""
     totals = []
     for side, is_own in (("first", F.col("is_first")), ("second", ~F.col("is_first"))):
         totals.append(F.count_if(is_own).alias(f"{side}_row_count"))
         for part, aggregate in _PARTS[job.statistic].items():
             totals.append(aggregate(F.when(is_own, F.col("value"))).alias(f"{side}_{part}"))
-    return sides.groupBy(*MOMENT).agg(*totals)
+    return sides.groupBy(*MOMENT, *also_by).agg(*totals)
 
 
 def pair_totals(moments: DataFrame, job: AlertJob) -> DataFrame:
@@ -71,14 +67,12 @@ def pair_totals(moments: DataFrame, job: AlertJob) -> DataFrame:
     return moments.selectExpr(*MOMENT, *columns).where("pair_count > 0")
 
 
-def added_pair_totals(new: DataFrame, earlier: DataFrame, job: AlertJob) -> DataFrame:
-    """``pair_totals`` over just the pairs that ``new`` moment totals add to ``earlier`` ones.
+def added_pair_totals(moments: DataFrame, job: AlertJob, *carried: str) -> DataFrame:
+    """``pair_totals`` over just the pairs that new moment totals add to their ``old_`` ones.
 
     New rows pair with all rows of the other side, and earlier rows with its new rows. Merging the
     result into stored windows gives what a recomputation would, however late the rows are.
     """
-    as_old = {name: f"old_{name}" for name in earlier.columns if name not in MOMENT}
-    both = merge_totals(union_all([new, earlier.withColumnsRenamed(as_old)]), *MOMENT)
 
     def added(name: str, partner: str) -> str:
         own, old_own = f"nvl({name}, 0)", f"nvl(old_{name}, 0)"
@@ -91,7 +85,7 @@ def added_pair_totals(new: DataFrame, earlier: DataFrame, job: AlertJob) -> Data
             name = f"{side}_{part}"
             total = f"greatest({name}, old_{name})" if part == "max" else added(name, partner)
             columns.append(f"{total} AS {name}")
-    return both.selectExpr(*MOMENT, *columns).where("pair_count > 0")
+    return moments.selectExpr(*MOMENT, *carried, *columns).where("pair_count > 0")
 
 
 def totals_schema(job: AlertJob) -> str:
@@ -103,37 +97,30 @@ def totals_schema(job: AlertJob) -> str:
     )
 
 
-def salt_sides(first: DataFrame, second: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Prepare readings for a join on ``SALTED_MOMENT``, whichever side crowds a moment."""
-    first, second = salt_crowded(first, second, MOMENT, "first_salt")
-    second, first = salt_crowded(second, first, MOMENT, "second_salt")
-    return first, second
-
-
 def join_samples(first: DataFrame, second: DataFrame, job: AlertJob) -> DataFrame:
     """One row per pair, with both readings as stored and non-finite ones as null.
 
-    Here the pairs are the result, so repeats multiply. Neither side is ever broadcast: readings
-    compress so well that their file size says little about their size in memory.
+    Here the pairs are the result, so repeats multiply.
     """
-    left, right = salt_sides(first, second)
-    values = [finite(signal.metric).alias(signal.metric) for signal in job.signals.values()]
-    return left.join(right.hint("merge"), SALTED_MOMENT).select(*MOMENT, *values)
+    left, right = (
+        readings.select(*MOMENT, finite(signal.metric).alias(signal.metric))
+        for readings, signal in ((first, job.first), (second, job.second))
+    )
+    return CrowdedJoin(MOMENT, left, right).join(left, right)
 
 
 def breaching_samples(first: DataFrame, second: DataFrame, job: AlertJob) -> DataFrame:
     """The pairs of finite readings in which a value is above its threshold, with their label.
 
-    The test is made before the join, so harmless pairs are never built, and each of the two joins
-    only has to hash the rare readings above a threshold.
+    The test is made in the scans, so harmless pairs are never built.
     """
     one, other = job.first.metric, job.second.metric
-    left, right = salt_sides(first.where(is_finite(one)), second.where(is_finite(other)))
+    left = first.where(is_finite(one)).select(*MOMENT, one)
+    right = second.where(is_finite(other)).select(*MOMENT, other)
     left_over, right_over = exceeds(one, job.first.threshold), exceeds(other, job.second.threshold)
-    high_left = left.where(left_over).hint("shuffle_hash")
-    high_right = right.where(right_over).hint("shuffle_hash")
-    by_left = high_left.join(right, SALTED_MOMENT)
-    by_right_alone = left.where(~left_over).join(high_right, SALTED_MOMENT)
+    pairing = CrowdedJoin(MOMENT, first, second)
+    by_left = pairing.join(left.where(left_over), right)
+    by_right_alone = pairing.join(left.where(~left_over), right.where(right_over))
     label = alert_label(job, one, other).alias("alert")
     return by_left.union(by_right_alone).select(*MOMENT, one, other, label)
 

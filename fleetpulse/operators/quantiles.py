@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.sources.scratch import checkpoint
+from fleetpulse.sources.scratch import stash, stored, work_folder
 
 SORT_LIMIT = 1_000_000
 
@@ -25,25 +25,31 @@ def exact_percentiles(
     than ``sort_limit`` of a group's values: while there may be more, a histogram shows which cells
     hold the wanted positions, and only those go on.
     """
-    counts, measured = checkpoint(
-        rows.groupBy(*keys, "value").agg(F.expr("count(*) AS weight")), values=F.count("*")
-    )
-    # Each stretch of candidates knows how many of its group's values lie before it.
-    candidates = counts.selectExpr("*", "0L AS before", "bigint(NULL) AS total")
-
-    largest = measured["values"]
-    for cells in _CELLS_PER_DOUBLING:
-        if largest <= sort_limit:
-            break
-        candidates, largest = _narrow(candidates, keys, percents, cells)
-
-    percent = F.explode(F.lit(list(percents))).alias("percent")
-    return (
-        _locate(candidates, keys, "value")
-        .select("*", percent)
-        .where(_holds("percent"))
-        .selectExpr(*keys, "percent", "value", "total", "total - before - weight AS above")
-    )
+    counts = rows.groupBy(*keys, "value").agg(F.expr("count(*) AS weight"))
+    with work_folder(rows.sparkSession, "percentiles") as folder:
+        counts, measured = stash(counts, folder, values=F.count("*"))
+        # Each stretch of candidates knows how many of its group's values lie before it.
+        candidates = counts.selectExpr("*", "0L AS before", "bigint(NULL) AS total")
+
+        largest = measured["values"]
+        for cells in _CELLS_PER_DOUBLING:
+            if largest <= sort_limit:
+                break
+            candidates, largest = _narrow(candidates, keys, percents, cells, folder)
+
+        percent = F.explode(F.lit(list(percents))).alias("percent")
+        return stored(
+            _locate(candidates, keys, "value")
+            .select("*", percent)
+            .where(_holds("percent"))
+            .selectExpr(*keys, "percent", "value", "total", "total - before - weight AS above")
+        )
+
+
+def value_cell(cells_per_doubling: int) -> Column:
+    """A histogram cell that ascends with the finite ``value``, on a logarithmic scale."""
+    magnitude = f"floor((log2(abs(value)) + 1100) * {cells_per_doubling})"
+    return F.expr(f"if(value = 0, 0, bigint(sign(value)) * {magnitude})")
 
 
 def _holds(percent: str | int) -> str:
@@ -64,16 +70,16 @@ def _locate(entries: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 
 def _narrow(
-    candidates: DataFrame, keys: Sequence[str], percents: Sequence[int], cells: int
+    candidates: DataFrame, keys: Sequence[str], percents: Sequence[int], cells: int, folder: str
 ) -> tuple[DataFrame, int]:
     """Keep the cells that hold a wanted position; also return the most values in any of them."""
-    cell = f"if(value = 0, 0, bigint(sign(value)) * floor((log2(abs(value)) + 1100) * {cells}))"
-    placed = candidates.withColumn("cell", F.expr(cell))
+    placed = candidates.withColumn("cell", value_cell(cells))
     histogram = placed.groupBy(*keys, "before", "total", "cell").agg(
         F.expr("sum(weight) AS weight"), F.expr("count(*) AS distinct_values")
     )
-    wanted, measured = checkpoint(
+    wanted, measured = stash(
         _locate(histogram, keys, "cell").where(" OR ".join(map(_holds, percents))),
+        folder,
         largest=F.expr("nvl(max(distinct_values), 0)"),
     )
     stretches = wanted.select(*keys, "cell", "before", "total")

@@ -16,6 +16,10 @@ from fleetpulse.operators.sharing import union_all
 MOMENT = ("server_id", "sample_time")
 MOMENT_SCHEMA = "server_id string, sample_time timestamp"
 
+# Work in order of time is done within blocks of this length, and then across their summaries.
+# However fast a server reports, a block holds at most a million moments and a day 86,400 blocks.
+BLOCK_SECONDS = 1
+
 
 def has_key() -> Column:
     """Whether a raw row names a server and a valid clock time. False or null if it does not."""

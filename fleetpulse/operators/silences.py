@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.clock import MINUTE, floor_time, seconds_between
-from fleetpulse.operators.readings import greatest_per_moment
+from fleetpulse.functions.clock import floor_time, seconds_between
+from fleetpulse.operators.readings import BLOCK_SECONDS, greatest_per_moment
 
 
 def resumptions(readings: DataFrame, silence_seconds: int) -> DataFrame:
@@ -34,11 +34,7 @@ def gaps(readings: DataFrame, longer_than: int = 30) -> DataFrame:
 
 
 def stuck_runs(
-    readings: DataFrame,
-    metric: str,
-    min_readings: int = 3,
-    min_seconds: int = 30,
-    block_seconds: int = 2 * MINUTE,
+    readings: DataFrame, metric: str, min_readings: int = 3, min_seconds: int = 30
 ) -> DataFrame:
     """The longest runs of a server's successive readings with exactly one value, if long enough.
 
@@ -51,7 +47,7 @@ def stuck_runs(
     in_block = Window.partitionBy("server_id", "block").orderBy("run_start")
     singles = (
         greatest_per_moment(readings, metric)
-        .withColumn("block", floor_time("sample_time", block_seconds))
+        .withColumn("block", floor_time("sample_time", BLOCK_SECONDS))
         .selectExpr("*", "sample_time AS run_start", "sample_time AS run_end", "1L AS readings")
         .withColumns(
             {

@@ -2,17 +2,15 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.sources.scratch import checkpoint, observed
+from fleetpulse.sources.scratch import checkpoint, observed, stash
 
 BROADCAST_BYTES = 32 << 20
 
-# The most values of one group that are ever put in one array.
-ARRAY_LIMIT = 500_000
-
 # Keys with fewer rows than this are never worth dividing.
 CROWDED_ROWS = 10_000
 
@@ -28,17 +26,19 @@ class Lookup:
 
     ``table`` has flat columns. If it has one row per key with that key's number of rows in
     ``group_rows``, the other side need not be counted. ``measures`` are further aggregates to take
-    on the way, and end up in ``measured``.
+    on the way, and end up in ``measured``. Given a work ``folder``, the table is kept there.
     """
 
     def __init__(
         self,
         table: DataFrame,
         *keys: str,
+        folder: str | None = None,
         broadcast_bytes: int = BROADCAST_BYTES,
         **measures: Column,
     ):
-        self.table, self.measured = checkpoint(table, bytes=_bytes(table), **measures)
+        keep = partial(stash, folder=folder) if folder else checkpoint
+        self.table, self.measured = keep(table, bytes=total_bytes(table), **measures)
         self._keys = list(keys)
         self._is_small = self.measured["bytes"] <= broadcast_bytes
 
@@ -51,16 +51,45 @@ class Lookup:
         if self._is_small:
             return rows.join(F.broadcast(wanted), self._keys)
         sizes = self.table if "group_rows" in self.table.columns else None
-        rows, wanted = salt_crowded(rows, wanted, self._keys, sizes=sizes)
+        rows, wanted = _salt_crowded(rows, wanted, self._keys, sizes)
         return rows.join(wanted.hint("merge"), [*self._keys, "salt"]).drop("salt")
 
 
-def salt_crowded(
-    rows: DataFrame,
-    partners: DataFrame,
-    keys: Sequence[str],
-    salt: str = "salt",
-    sizes: DataFrame | None = None,
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, which its owner sizes to the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are far more work than bytes, so that Spark does not merge them again."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def deal(parts: DataFrame, number: Column, *whole: str) -> DataFrame:
+    """Deal the numbered parts of each whole to the partitions in turn, and note which in ``task``."""
+    count = shuffle_partitions(parts.sparkSession)
+    task = F.pmod(F.hash(*whole).cast("long") + number, count).cast("int")
+    return parts.withColumn("task", task).repartitionById(count, F.col("task"))
+
+
+def repeat_rows(rows: DataFrame, copies: str, portion: int = CROWDED_ROWS) -> DataFrame:
+    """Each row as often as its column ``copies`` says. Many copies are dealt out among tasks."""
+    size = f"greatest({portion}, bigint(ceil(sqrt({copies}))))"
+    portions = rows.withColumn("done", F.expr(f"explode(sequence(0, {copies} - 1, {size}))"))
+    each_copy = F.expr(f"explode(array_repeat(0, int(least({copies} - done, {size}))))")
+    dealt = deal(portions, F.expr(f"done div {size}"), *rows.columns)
+    return dealt.withColumn("copy", each_copy).drop(copies, "done", "task", "copy")
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate for the size of rows that have flat columns."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    widths = [str(8 * len(rows.columns)), *(f"nvl(octet_length({name}), 0)" for name in texts)]
+    return F.expr(f"nvl(sum({' + '.join(widths)}), 0)")
+
+
+def _salt_crowded(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], sizes: DataFrame | None
 ) -> tuple[DataFrame, DataFrame]:
     """Prepare a join on ``keys`` and the new column ``salt``, which divides the crowded keys.
 
@@ -68,7 +97,8 @@ def salt_crowded(
     compress to almost nothing. So the ``rows`` are counted, unless ``sizes`` has their number per
     key in ``group_rows``. The ``partners`` of a crowded key are repeated once per portion, and its
     rows pick a portion by the task that reads them. Unlike a hash of the row that also divides
-    identical rows, and unlike a random number it is the same when the task is retried.
+    identical rows, and unlike a random number it is the same when the task is retried. A row has
+    one partner, so a portion is no more work than the tasks that it came from.
 
     The keys must have the same types on both sides.
     """
@@ -77,35 +107,14 @@ def salt_crowded(
         sizes = rows.withColumn("group_rows", F.lit(1))
     crowded = _portions_of_crowded_buckets(sizes, bucket)
     if not crowded:
-        return rows.withColumn(salt, F.lit(0)), partners.withColumn(salt, F.lit(0))
+        return rows.withColumn("salt", F.lit(0)), partners.withColumn("salt", F.lit(0))
 
     by_bucket = F.expr(f"map({', '.join(f'{one}L, {count}' for one, count in crowded.items())})")
     portions = F.when(bucket.isin(list(crowded)), by_bucket[bucket]).otherwise(1)
     return (
-        rows.withColumn(salt, F.spark_partition_id() % portions),
-        partners.withColumn(salt, F.explode(F.sequence(F.lit(0), portions - 1))),
-    )
-
-
-def split_busy(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that have at most ``limit``, and the other rows if there are any."""
-    sizes = Lookup(
-        rows.groupBy(key).agg(F.expr("count(*) AS group_rows")),
-        key,
-        busy=F.expr(f"count_if(group_rows > {limit})"),
+        rows.withColumn("salt", F.spark_partition_id() % portions),
+        partners.withColumn("salt", F.explode(F.sequence(F.lit(0), portions - 1))),
     )
-    if not sizes.measured["busy"]:
-        return rows, None
-    return sizes.attach(rows, f"group_rows <= {limit}"), sizes.attach(rows, f"group_rows > {limit}")
-
-
-def repeat_rows(rows: DataFrame, copies: str, portion: int = CROWDED_ROWS) -> DataFrame:
-    """Each row as often as its column ``copies`` says. Many copies are dealt out among tasks."""
-    size = f"greatest({portion}, bigint(ceil(sqrt({copies}))))"
-    portions = rows.withColumn("done", F.expr(f"explode(sequence(0, {copies} - 1, {size}))"))
-    each_copy = F.expr(f"explode(array_repeat(0, int(least({copies} - done, {size}))))")
-    dealt = portions.repartition(*portions.columns)
-    return dealt.withColumn("copy", each_copy).drop(copies, "done", "copy")
 
 
 def _portions_of_crowded_buckets(sizes: DataFrame, bucket: Column) -> dict[int, int]:
@@ -118,10 +127,3 @@ def _portions_of_crowded_buckets(sizes: DataFrame, bucket: Column) -> dict[int,
         return {}
     portion = max(seen.get["total"] * _PORTION_SHARE, _LEAST_PORTION)
     return {one: math.ceil(count / portion) for one, count in large if count > portion}
-
-
-def _bytes(rows: DataFrame) -> Column:
-    """An aggregate for the size of rows that have flat columns."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    widths = [str(8 * len(rows.columns)), *(f"nvl(octet_length({name}), 0)" for name in texts)]
-    return F.expr(f"nvl(sum({' + '.join(widths)}), 0)")

@@ -4,9 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.clock import floor_time, seconds_between
-from fleetpulse.operators.readings import MOMENT, mean_per_moment
-
-_HALF_LIVES_PER_BLOCK = 4
+from fleetpulse.operators.readings import BLOCK_SECONDS, MOMENT, mean_per_moment
 
 # Running sums are scaled to the start of an era, so that their weights stay below 2^900 and fit a
 # double. What lies more than a whole era back has shrunk by 2^-900 and is beyond its precision.
@@ -30,7 +28,7 @@ def smooth(readings: DataFrame, metric: str, half_life: int = 30) -> DataFrame:
     step = F.expr("previous.value - value") * growth("block", "previous.sample_time")
     points = (
         mean_per_moment(readings, metric)
-        .withColumn("block", floor_time("sample_time", _HALF_LIVES_PER_BLOCK * half_life))
+        .withColumn("block", floor_time("sample_time", BLOCK_SECONDS))
         .withColumn("previous", F.lag(F.struct("sample_time", "value")).over(in_block))
         .withColumn("steps", _or_zero(F.sum(step).over(in_block)))
     )

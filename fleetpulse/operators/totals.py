@@ -6,28 +6,48 @@ window together with a late batch to its new state.
 """
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.config import SlidingWindow
 from fleetpulse.functions.clock import floor_time
+from fleetpulse.operators.sharing import shared, union_all
 
 _MERGE_BY_SUFFIX = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
 
 
-def merged_columns(totals: DataFrame) -> list[Column]:
-    """One aggregate for each column that has a merging suffix."""
-    return [
-        F.expr(f"{function}({name}) AS {name}")
-        for name in totals.columns
-        if (function := _MERGE_BY_SUFFIX.get(name.rpartition("_")[2]))
-    ]
-
-
 def merge_totals(totals: DataFrame, *keys: str | Column) -> DataFrame:
     """One row of totals per key. Columns without a merging suffix are dropped."""
-    return totals.groupBy(*keys).agg(*merged_columns(totals))
+    merged = (F.expr(f"{function}({name}) AS {name}") for name, function in _merging(totals).items())
+    return totals.groupBy(*keys).agg(*merged)
+
+
+def running_totals(totals: DataFrame, keys: Sequence[str], order: str, block: Column) -> DataFrame:
+    """The totals per key and value of ``order``, and three more columns for each of them.
+
+    ``old_NAME`` merges the key's earlier rows, ``new_NAME`` those and the row itself, ``all_NAME``
+    all its rows. ``block`` must ascend with ``order``. Rows are sorted only within their block,
+    which opens with the totals of the blocks before it, so a large key spreads over many tasks.
+    """
+    merging = _merging(totals)
+    steps = shared(merge_totals(totals, *keys, order)).withColumn("block", block)
+    whole_key, whole_block = Window.partitionBy(*keys), Window.partitionBy(*keys, "block")
+    earlier_blocks = whole_key.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier, so_far = (
+        whole_block.orderBy(order).rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0)
+    )
+    opening, running = {}, {}
+    for name, function in merging.items():
+        merged = F.expr(f"{function}({name})")
+        opening |= {f"all_{name}": merged.over(whole_key), name: merged.over(earlier_blocks)}
+        running[f"old_{name}"], running[f"new_{name}"] = merged.over(earlier), merged.over(so_far)
+        running[f"all_{name}"] = F.first(f"all_{name}").over(so_far)
+
+    # An opening has no value of ``order``, so it sorts first.
+    openings = merge_totals(steps, *keys, "block").withColumns(opening)
+    return union_all([steps, openings]).withColumns(running).where(F.isnotnull(order)).drop("block")
 
 
 def time_window(timestamp: str, window: SlidingWindow) -> Column:
@@ -71,3 +91,12 @@ def windows_from_panes(
     starts = f"sequence({latest_start}, pane - {window.size - 1}, -{window.slide})"
     copies = by_server("server_id").withColumn("start", F.expr(f"explode({starts})"))
     return merge_totals(copies, "server_id", F.timestamp_seconds("start").alias("window_start"))
+
+
+def _merging(totals: DataFrame) -> dict[str, str]:
+    """The aggregate for each column that has a merging suffix."""
+    return {
+        name: function
+        for name in totals.columns
+        if (function := _MERGE_BY_SUFFIX.get(name.rpartition("_")[2]))
+    }

@@ -73,6 +73,6 @@ def forecast_cpu(spark: SparkSession, data_dir: str, split: time = TRAINING_END)
 def rank_incident_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each fleet-wide burst of alerts, rank the servers and resources that likely began it.
 
-    One row per burst and place, up to five, with the score and the evidence that makes it up.
+    One row per burst and candidate, with its place, its score and the evidence that makes it up.
     """
     return incident_origins({job: inputs.pairs(spark, data_dir, job) for job in JOBS})

@@ -49,7 +49,10 @@ def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observatio
 
 
 def checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Compute the rows once into the shared folder; return them with the named aggregates."""
+    """Compute the rows once into the shared folder; return them with the named aggregates.
+
+    With ``spark.cleaner.referenceTracking.cleanCheckpoints``, Spark removes them once unreferenced.
+    """
     shared_folder(rows.sparkSession)
     if not measures:
         return rows.checkpoint(), {}
@@ -64,7 +67,9 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stash(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def stash(
+    rows: DataFrame, folder: str | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """The same as ``checkpoint``, for many rows: as Parquet they shrink and are read by column."""
     measured, observation = observed(rows, **measures) if measures else (rows, None)
-    return stored(measured), observation.get if observation else {}
+    return stored(measured, folder), observation.get if observation else {}

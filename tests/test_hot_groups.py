@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from fleetpulse.config import CPU_MEM
 from fleetpulse.operators.alerts import alert_windows
 from fleetpulse.operators.alignment import join_latest
-from fleetpulse.operators.capacity import percentiles_by_server
 from fleetpulse.operators.components import component_roots
+from fleetpulse.operators.groups import join_totals, salt, totals
+from fleetpulse.operators.numbering import number_sorted
 from fleetpulse.operators.pairing import breaching_samples, join_samples
 from fleetpulse.operators.quantiles import exact_percentiles
 from fleetpulse.operators.readings import MOMENT
 from fleetpulse.operators.skew import CROWDED_ROWS, Lookup, repeat_rows
 from fleetpulse.operators.smoothing import smooth
 from fleetpulse.operators.traffic import mark_out_of_order
-from fleetpulse.plans import inputs
-from fleetpulse.plans.capacity.queries import server_percentiles
-from tests.building import at, frame, series
+from fleetpulse.plans.catalog import QUERIES
+from tests.building import at, frame, series, write_tables
 from tests.comparison import assert_matches_statement, assert_same_rows, rows_of
 
 
@@ -42,22 +42,93 @@ JOINS = {
 
 
 @pytest.mark.parametrize(
-    "join, crowded", [*((join, "cpu_pct") for join in JOINS), ("pairs", "mem_pct")]
+    "join, cpu_copies, mem_copies, splits",
+    [
+        ("pairs", 5_000, 5_000, 1),
+        ("pairs", 20, 200_000, 1),
+        ("breaches", 200_000, 20, 1),
+        ("as of", 200_000, 1, 1),
+        ("lookup", 3 * CROWDED_ROWS, 1, 16),
+    ],
 )
-def test_a_join_divides_a_crowded_moment_and_loses_no_row(uncoalesced, join, crowded):
-    copies = 3 * CROWDED_ROWS
-
-    def readings(metric: str):
-        """One reading per second, and on the crowded side many copies of the first."""
-        return uncoalesced.range(1 - copies if metric == crowded else 0, 100, 1, 16).selectExpr(
+def test_a_join_divides_a_crowded_moment_and_loses_no_row(
+    uncoalesced, join, cpu_copies, mem_copies, splits
+):
+    def readings(metric: str, copies: int):
+        """One reading per second, and many copies of the first."""
+        return uncoalesced.range(1 - copies, 100, 1, splits).selectExpr(
             "'a' AS server_id", "timestamp_seconds(greatest(id, 0)) sample_time", f"99D {metric}"
         )
 
-    joined = JOINS[join](readings("cpu_pct"), readings("mem_pct")).where("mem_pct = 99")
-    moments = joined.withColumn("task", F.spark_partition_id()).groupBy("sample_time")
-    hot, *others = sorted(rows_of(moments.agg(F.count("*"), F.count_distinct("task"))))
+    joined = JOINS[join](readings("cpu_pct", cpu_copies), readings("mem_pct", mem_copies))
+    by_task = joined.where("mem_pct = 99").groupBy("sample_time", F.spark_partition_id()).count()
+    hot, *others = sorted(rows_of(by_task.groupBy("sample_time").agg(F.sum("count"), F.max("count"))))
     assert [row[1:] for row in others] == [(1, 1)] * 99
-    assert hot[1] == copies and hot[2] >= 4
+    assert hot[1] == cpu_copies * mem_copies and hot[2] < 0.4 * hot[1]
+
+
+def test_a_moment_with_many_different_values_is_paired_in_tiles(uncoalesced):
+    cpu, mem = (
+        uncoalesced.range(0, 1500, 1, 1).selectExpr(
+            "'a' AS server_id", "timestamp_seconds(0) sample_time", f"nullif(double(id), 0) {metric}"
+        )
+        for metric in ("cpu_pct", "mem_pct")
+    )
+    by_task = join_samples(cpu, mem, CPU_MEM).groupBy(F.spark_partition_id())
+    _, pairs, sums = zip(*rows_of(by_task.agg(F.count("*"), F.expr("sum(cpu_pct * mem_pct)"))))
+    assert (sum(pairs), sum(sums)) == (1500**2, sum(range(1500)) ** 2)
+    assert max(pairs) < 0.2 * sum(pairs)
+
+
+@pytest.fixture(scope="module")
+def dense_minute(tmp_path_factory) -> str:
+    """One server reports a hundred times a second. Its disk sensor sticks after ten seconds."""
+    chance = random.Random(7)
+    times = [at("21:00:00", step / 100).time().isoformat() for step in range(6000)]
+    return write_tables(
+        tmp_path_factory.mktemp("dense"),
+        cpu_data=[(ts, "gateway", 100 * chance.random() ** 9) for ts in times],
+        mem_data=[(ts, "gateway", 100 * chance.random()) for ts in times[:2500:170]],
+        disk_data=[(ts, "gateway", float(min(n // 7, 150))) for n, ts in enumerate(times)],
+    )
+
+
+@pytest.mark.parametrize(
+    "name", ["align_mem_to_cpu", "cpu_baseline_anomalies", "smoothed_cpu", "stuck_readings"]
+)
+def test_a_dense_minute_of_one_server_is_sorted_in_many_tasks(uncoalesced, dense_minute, name):
+    result = QUERIES[name](uncoalesced, dense_minute)
+    assert_matches_statement(result, QUERIES[name], dense_minute)
+    large = [sizes for sizes in shuffled_bytes(result) if sum(sizes) > 30_000]
+    assert len(large) >= 2 and all(max(sizes) < 0.4 * sum(sizes) for sizes in large)
+
+
+def shuffled_bytes(computed) -> list[list[int]]:
+    """For each shuffle of a DataFrame that has been computed, the sizes of its partitions."""
+    found, nodes = [], [computed._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "ShuffleQueryStage":
+            found.append(list(node.mapStats().get().bytesByPartitionId()))
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return found
+
+
+def test_a_group_with_a_third_of_the_rows_gets_its_total_in_every_task(uncoalesced):
+    rows = uncoalesced.range(9000).select(F.expr("if(id % 3 = 0, 0, id) AS key"), salt("id"))
+    joined = join_totals(rows, totals(rows, ["key"], size=F.count("*")), ["key"])
+    by_size = joined.withColumn("task", F.spark_partition_id()).groupBy("size")
+    found = by_size.agg(F.count("*"), F.count_distinct("task"))
+    assert_same_rows(found, [(1, 6000, 8), (3000, 3000, 8)])
+
+
+def test_a_large_group_is_numbered_across_tasks(uncoalesced):
+    rows = uncoalesced.range(1000).selectExpr("id < 990 AS is_large", "id")
+    expected = [(n < 990, n, (990 if n < 990 else 1000) - n) for n in range(1000)]
+    numbered = number_sorted(rows, "place", "is_large", F.desc("id"))
+    assert_same_rows(numbered, expected)
+    assert len(numbered.inputFiles()) == 8
 
 
 def test_a_storm_of_retries_is_weighed_without_building_its_pairs(spark):
@@ -89,11 +160,6 @@ def test_narrowing_by_histograms_finds_the_exact_percentiles(spark):
     assert sorted(rows_of(found)) == sorted(expected)
 
 
-def test_servers_too_busy_for_an_array_get_the_same_percentiles(spark, awkward_tables):
-    found = percentiles_by_server(inputs.metric_values(spark, awkward_tables), array_limit=150)
-    assert_matches_statement(found, server_percentiles, awkward_tables)
-
-
 def test_a_lookup_too_large_to_broadcast_spreads_a_hot_group(uncoalesced):
     rows = uncoalesced.range(0, 30_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS key")
     groups = rows.groupBy("key").agg(F.expr("count(*) AS group_rows"), F.expr("count(*) AS size"))

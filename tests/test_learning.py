@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULT_DAY
 from fleetpulse.functions.clock import instant, shift_time, utc
-from fleetpulse.layouts import CPU, DISK, LAYOUTS, METRICS
+from fleetpulse.layouts import CPU, LAYOUTS, METRICS
 from fleetpulse.operators.clipping import clipped_baselines
 from fleetpulse.operators.clustering import cluster_workloads
 from fleetpulse.operators.level_shifts import steady_levels
@@ -54,17 +54,15 @@ def test_clipped_baselines_match_brute_force(spark, data_dir):
     assert_same_rows(baselines, clipped_by_brute_force(data_dir))
 
 
-def test_servers_too_busy_for_an_array_are_clipped_alike(spark, awkward_tables):
-    readings = inputs.readings(spark, awkward_tables, DISK)
-    baselines = clipped_baselines(readings, "disk_io", array_limit=30)
-    assert_same_rows(baselines, clipped_by_brute_force(awkward_tables))
+def test_equal_readings_have_no_deviation_at_all(spark):
+    readings = series(spark, "disk_io", [("a", second, 4519.4) for second in range(1000)])
+    assert rows_of(clipped_baselines(readings, "disk_io")) == [("a", 1000, 1000, 4519.4, 4519.4, 0)]
 
 
-@pytest.mark.parametrize("array_limit", [1000, 1])
-def test_clipping_stops_after_the_last_pass_allowed(spark, array_limit):
+def test_clipping_stops_after_the_last_pass_allowed(spark):
     values = [*map(float, range(40)), 1e3, 1e5, 1e7, 1e9]
     readings = series(spark, "disk_io", [("a", 0, value) for value in values])
-    baselines = clipped_baselines(readings, "disk_io", max_rounds=2, array_limit=array_limit)
+    baselines = clipped_baselines(readings, "disk_io", max_rounds=2)
     assert clip("a", values)[-1] > 2
     assert_same_rows(baselines, [clip("a", values, max_rounds=2)])
 
@@ -153,12 +151,12 @@ def test_workload_clusters_are_tight_and_carry_the_exact_means(spark, data_dir):
         assert_good_clusters(rows_of(clustered))
 
 
-def test_a_fleet_that_has_to_be_condensed_is_clustered_as_well(spark):
+def test_rare_kinds_of_workload_get_clusters_of_their_own(spark):
     chance = np.random.default_rng(1)
     kinds = chance.uniform(0, 100, (5, 5))[chance.choice(5, 900, p=[0.6, 0.2, 0.15, 0.04, 0.01])]
     profiles = (kinds + chance.normal(0, 6, kinds.shape)).tolist()
     records = frame(spark, PROFILE_SCHEMA, [(f"s{n}", *one) for n, one in enumerate(profiles)])
-    assert_good_clusters(rows_of(cluster_workloads(records, max_cells=200)))
+    assert_good_clusters(rows_of(cluster_workloads(records)))
 
 
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
@@ -232,33 +230,49 @@ def test_without_training_the_forecast_is_no_change_and_the_risk_is_constant(spa
     assert len(set(rows_of(breach_risk(cpu, SPLIT).select("risk")))) == 1
 
 
-def test_the_server_that_starts_a_spreading_flood_ranks_first(spark, tmp_path):
-    """One server is flooded and eight follow. Others have unrelated trouble from the start."""
+def fleet_tables(folder, servers: int, seconds: int, trouble: Callable[[str, int], dict]) -> str:
+    """Tables of calm readings every five seconds, except for those that ``trouble`` gives."""
     chance = random.Random(5)
-    flood_from = {"s07": 600, **{f"s{n}": 620 + 5 * (n % 4) for n in range(10, 18)}}
     rows = {layout.table: [] for layout in LAYOUTS}
-    for server in (f"s{n:02}" for n in range(30)):
-        for second in range(0, 1200, 5):
-            values = {name: chance.uniform(20, 60) for name in METRICS}
-            if flood_from.get(server, math.inf) <= second < 720:
-                values["net_in"] = 8000.0
-            if server == "s01" and second % 120 == 0:
-                values["disk_io"] = 5000.0
-            if server >= "s24":
-                values["mem_pct"] = 95.0
+    for server in (f"s{n:02}" for n in range(servers)):
+        for second in range(0, seconds, 5):
+            values = {name: chance.uniform(20, 60) for name in METRICS} | trouble(server, second)
+            ts = at("21:00:00", second).time().isoformat()
             for layout in LAYOUTS:
-                ts = at("21:00:00", second).time().isoformat()
                 rows[layout.table].append((ts, server, *map(values.get, layout.metrics)))
+    return write_tables(folder, **rows)
 
-    ranked = queries.rank_incident_origins(spark, write_tables(tmp_path, **rows))
+
+def test_the_server_that_starts_a_spreading_flood_ranks_first(spark, tmp_path):
+    """One server is flooded and eight follow. Others have unrelated trouble from the start."""
+    flood_from = {"s07": 600, **{f"s{n}": 620 + 5 * (n % 4) for n in range(10, 18)}}
+
+    def trouble(server: str, second: int) -> dict:
+        values = {"mem_pct": 95.0} if server >= "s24" else {}
+        if flood_from.get(server, math.inf) <= second < 720:
+            values["net_in"] = 8000.0
+        if server == "s01" and second % 120 == 0:
+            values["disk_io"] = 5000.0
+        return values
+
+    ranked = queries.rank_incident_origins(spark, fleet_tables(tmp_path, 30, 1200, trouble))
     first = ranked.where("place = 1").select("server_id", "resource", "onset_time")
     assert rows_of(first) == [("s07", "net", at("21:10:00"))]
+    assert_same_rows(ranked.where("resource = 'net'").select("server_id"), zip(flood_from))
+
+
+def test_independent_spikes_are_no_burst(spark, tmp_path, empty_tables):
+    chance = random.Random(9)
+    noise = fleet_tables(tmp_path, 60, 7200, lambda *_: {"net_in": 8000.0 * (chance.random() < 0.01)})
+    assert queries.rank_incident_origins(spark, noise).isEmpty()
+    assert queries.rank_incident_origins(spark, empty_tables).isEmpty()
 
 
-def test_incident_candidates_begin_within_their_burst_and_are_ranked_by_score(spark, data_dir):
-    ranked = queries.rank_incident_origins(spark, data_dir).toArrow().to_pandas()
+def test_all_candidates_of_each_burst_are_ranked_by_score(spark, data_root):
+    ranked = queries.rank_incident_origins(spark, str(data_root / "sf0.1")).toArrow().to_pandas()
+    assert ranked.place.max() > 5
     assert ranked.onset_time.between(ranked.burst_start, ranked.burst_end, "left").all()
     assert ranked.score.between(0, 1).all()
     for _, burst in ranked.sort_values("place").groupby("burst_start"):
-        assert list(burst.place) == list(range(1, len(burst) + 1))
+        assert list(burst.place) == list(range(1, burst.burst_spells.max() + 1))
         assert burst.score.is_monotonic_decreasing
