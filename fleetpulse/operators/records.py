@@ -36,11 +36,14 @@ def _is_sound(name: str) -> Column:
 def judge(records: DataFrame, checked: tuple[str, ...] = DATASET_COLUMNS) -> DataFrame:
     """Type the records, and name the faulty ones among their ``checked`` columns in ``faults``.
 
-    A record with a fault also keeps its ``cells`` as they were written.
+    A record with a fault also keeps its ``cells`` as they were written. If the records come from
+    CSV lines, one with a ``surplus_line`` has the fault "line".
     """
     faults = F.concat_ws(",", *(F.when(_is_sound(name), None).otherwise(name) for name in checked))
+    if "surplus_line" in records.columns:
+        faults = F.when(F.isnull("surplus_line"), faults).otherwise("line")
     return (
-        typed(records.withColumn("cells", F.struct(*DATASET_COLUMNS)))
+        typed(records.withColumn("cells", F.struct(*records.columns)))
         .withColumn("faults", faults)
         .withColumn("cells", F.expr("if(faults = '', NULL, cells)"))
     )

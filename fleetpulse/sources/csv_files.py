@@ -3,11 +3,14 @@
 import posixpath
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from fleetpulse.operators.numbering import number_pieces
 from fleetpulse.sources.filesystem import FileSystem
 from fleetpulse.sources.scratch import observed
+from fleetpulse.sources.topics import file_stream
 
 # A file that may hold line breaks inside cells cannot be split among tasks, so none gets large.
 ROWS_PER_FILE = 1_000_000
@@ -21,6 +24,8 @@ _READ_OPTIONS = {
     "columnPruning": False,
 }
 
+_QUOTED_CELL = r'(?<![^,])"(?:[^"]++|"")*+"'
+
 
 class Written(NamedTuple):
     """What a write produced. ``multiline`` says whether any cell holds a line break."""
@@ -39,19 +44,70 @@ def read_csv(
 ) -> DataFrame:
     """Read a file, or all files under a folder, with a declared schema.
 
-    A file whose header differs from the schema fails the read, rather than being bound by
-    position. A cell that does not fit its type becomes null, or fails the read with ``FAILFAST``.
-    ``multiline`` allows line breaks inside quoted cells, at the price of one task per file.
+    A file whose header differs from the schema, if only in case, fails the read rather than being
+    bound by position. So does a line with a surplus cell. A cell that does not fit its type becomes
+    null, or fails the read with ``FAILFAST``. ``multiline`` allows line breaks inside quoted cells,
+    at the price of one task per file. The rows belong to a case-sensitive copy of the session.
+    """
+    rows = read_csv_lines(spark, path, schema, multiline=multiline, mode=mode)
+    # Naming a cell keeps the scan from being pruned to the line's text alone, which Spark refuses.
+    complaint = f"concat_ws(' ', 'surplus cell in the line of', {rows.columns[0]}, ':', surplus_line)"
+    return rows.where(f"if(surplus_line IS NULL, true, raise_error({complaint}))").drop("surplus_line")
+
+
+def read_csv_lines(
+    spark: SparkSession,
+    path: str | list[str],
+    schema: str,
+    *,
+    multiline: bool = False,
+    mode: Literal["PERMISSIVE", "FAILFAST"] = "PERMISSIVE",
+) -> DataFrame:
+    """As ``read_csv``, but a line with a surplus cell is a row with its text in ``surplus_line``.
+
+    Such a row's cells are null, since nobody can say which of them has moved.
     """
-    return spark.read.options(**_READ_OPTIONS).csv(path, schema, mode=mode, multiLine=multiline)
+    return _parse(_case_sensitive(spark).read, path, schema, multiline, mode)
 
 
-def stream_csv(
-    spark: SparkSession, path: str, schema: str, batch_bytes: int, *, multiline: bool = False
+def stream_csv_lines(
+    spark: SparkSession, path: str, schema: str, *, multiline: bool = False
 ) -> DataFrame:
-    """The same as ``read_csv``, as a stream that takes new files in batches of a limited size."""
-    reader = spark.readStream.options(**_READ_OPTIONS, maxBytesPerTrigger=batch_bytes)
-    return reader.csv(path, schema, multiLine=multiline)
+    """As ``read_csv_lines``, as a stream that takes new files in batches of a limited size."""
+    return _parse(file_stream(_case_sensitive(spark)), path, schema, multiline, "PERMISSIVE")
+
+
+def read_back(spark: SparkSession, path: str, schema: str, *, multiline: bool = False) -> DataFrame:
+    """Read what ``write_csv`` or ``write_csv_file`` wrote, which needs no check of its lines."""
+    return spark.read.options(**_READ_OPTIONS).csv(path, schema, multiLine=multiline)
+
+
+def _parse(
+    reader: DataFrameReader | DataStreamReader,
+    path: str | list[str],
+    schema: str,
+    multiline: bool,
+    mode: str,
+) -> DataFrame:
+    parsed = reader.options(**_READ_OPTIONS, columnNameOfCorruptRecord="faulty_line").csv(
+        path, f"{schema}, faulty_line string", mode=mode, multiLine=multiline
+    )
+    names = parsed.columns[:-1]
+    commas = F.regexp_count(F.regexp_replace("faulty_line", _QUOTED_CELL, ""), F.lit(","))
+    fits = F.isnull("faulty_line") | (commas < len(names))
+    cells = (F.when(fits, F.col(name)).alias(name) for name in names)
+    return parsed.select(*cells, F.when(~fits, F.col("faulty_line")).alias("surplus_line"))
+
+
+def _case_sensitive(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which Spark compares headers exactly, as it opens each file."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.caseSensitive", "true")
+    # An isolated session would compile all its generated code anew.
+    session.conf.set("spark.sql.artifact.isolation.enabled", "false")
+    return session
 
 
 def write_csv(rows: DataFrame, path: str, *, header: bool = True) -> Written:
@@ -84,8 +140,7 @@ def write_csv_file(rows: DataFrame, file: str) -> Written:
         written = write_csv(rows, f"{work}/parts", header=False)
         files.write_text(f"{work}/parts/header", ",".join(rows.columns) + "\n")
         names = ["header", *sorted(files.names(f"{work}/parts", "part-"), key=_write_order)]
-        files.concatenate([f"{work}/parts/{name}" for name in names], f"{work}/whole")
-        files.replace_file(f"{work}/whole", file)
+        files.replace_file(files.concatenate(f"{work}/parts", names), file)
     return written
 
 
@@ -98,25 +153,11 @@ def _write_order(part_name: str) -> tuple[int, int]:
 def number_rows(scan: DataFrame) -> DataFrame:
     """Add ``file_path`` and ``line_no``, a row's place in its file from 1, to a file scan.
 
-    Each task numbers the piece of file that it reads. Only the pieces' row counts are put in
-    order, so a large file stays spread over many tasks.
+    A large file stays spread over many tasks, and its rows are not shuffled.
     """
-    piece = ["file_path", "piece_start"]
-    placed = scan.select(
-        "*",
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("piece_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-    )
-    in_piece = F.row_number().over(Window.partitionBy(*piece).orderBy("read_order"))
-    so_far = F.sum("count").over(Window.partitionBy("file_path").orderBy("piece_start"))
-    sizes = placed.groupBy(*piece).count()
-    before = sizes.select(*piece, (so_far - F.col("count")).alias("before"))
-    return (
-        placed.withColumn("in_piece", in_piece)
-        .join(before.hint("merge"), piece)
-        .select("file_path", F.expr("before + in_piece AS line_no"), *scan.columns)
-    )
+    placed = scan.selectExpr("*", "_metadata.file_path", "_metadata.file_block_start AS piece")
+    numbered = number_pieces(placed, "line_no", "file_path", "piece")
+    return numbered.select("file_path", "line_no", *scan.columns)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+import shutil
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import quote
 from uuid import uuid4
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
@@ -18,6 +22,7 @@ class FileSystem:
     """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
@@ -30,6 +35,10 @@ class FileSystem:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def arrow_uri(self, path: str) -> str:
+        """The address under which PyArrow finds the path from inside a task."""
+        return quote(re.sub(r"^s3[an]:", "s3:", self.qualified(path)), safe=":/@")
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
@@ -40,6 +49,17 @@ class FileSystem:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def size(self, path: str) -> int:
+        """The bytes of all files at or under the path."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def first_file(self, path: str) -> str | None:
+        """The name of some data file at or under the path, at any depth; none if there is none."""
+        if not self._fs.isDirectory(self._path(path)):
+            return path
+        visible = (name for name in self.names(path) if not name.startswith(("_", ".")))
+        return next(filter(None, (self.first_file(f"{path}/{name}") for name in visible)), None)
+
     def check_replaceable(self, folder: str) -> None:
         """Refuse to let a write replace anything but the output of an earlier write."""
         for name in self.names(folder):
@@ -86,26 +106,29 @@ class FileSystem:
             stream.close()
         self.replace_file(draft, path)
 
-    def concatenate(self, parts: Sequence[str], target: str) -> None:
-        """Join files end to end into a new file. The parts may be used up.
+    def concatenate(self, folder: str, names: Sequence[str]) -> str:
+        """Join files of a folder end to end, and return the whole. The parts may be used up.
 
-        HDFS relinks the blocks and moves no data. Elsewhere the bytes pass through a small buffer.
+        HDFS relinks the blocks and moves no data. Elsewhere one task streams them into a new file.
         """
-        rest = [part for part in parts[1:] if self._fs.getFileStatus(self._path(part)).getLen()]
-        if rest and self._relink(parts[0], rest):
-            self.move(parts[0], target)
-            return
-        copy_bytes = self._jvm.org.apache.hadoop.io.IOUtils.copyBytes
-        output = self._without_checksum_files().create(self._path(target), False)
-        try:
-            for part in parts:
-                source = self._fs.open(self._path(part))
-                try:
-                    copy_bytes(source, output, _COPY_BUFFER_BYTES)
-                finally:
-                    source.close()
-        finally:
-            output.close()
+        head, *rest = (f"{folder}/{name}" for name in names)
+        rest = [part for part in rest if self._fs.getFileStatus(self._path(part)).getLen()]
+        if not rest or self._relink(head, rest):
+            return head
+        uri = self.arrow_uri(folder)
+
+        def join_parts(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, path = fs.FileSystem.from_uri(uri)
+            # Each attempt of the task writes a file of its own.
+            whole = f"whole-{uuid4().hex}"
+            with system.open_output_stream(f"{path}/{whole}") as output:
+                for name in names:
+                    with system.open_input_stream(f"{path}/{name}") as part:
+                        shutil.copyfileobj(part, output, _COPY_BUFFER_BYTES)
+            yield pa.record_batch({"name": [whole]})
+
+        (joined,) = self._spark.range(0, 1, 1, 1).mapInArrow(join_parts, "name string").collect()
+        return f"{folder}/{joined.name}"
 
     def _without_checksum_files(self):
         """Hadoop's local file system puts a hidden checksum file beside each file it writes."""

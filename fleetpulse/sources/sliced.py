@@ -1,9 +1,7 @@
 """Parquet tables that are divided into slices, so that an update costs what it touches."""
 
 import json
-from collections.abc import Callable, Collection, Iterable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +10,7 @@ from pyspark.sql.types import StructType
 
 from fleetpulse.functions.clock import MINUTE
 from fleetpulse.sources.filesystem import FileSystem
-from fleetpulse.sources.scratch import observed, work_folder
-from fleetpulse.sources.tables import write_table
+from fleetpulse.sources.scratch import observed, stash, work_folder
 
 SLICE_SECONDS = 30 * MINUTE
 
@@ -53,10 +50,6 @@ class SlicedTable:
         self._files = FileSystem(spark, path)
         self._index_file = f"{path}/_index.json"
 
-    def latest_batch(self) -> int | None:
-        """The batch that was applied last, if any."""
-        return self._index().batch_id
-
     def slices(self) -> list[int]:
         """The slices that hold rows."""
         return sorted(self._index().turns)
@@ -67,7 +60,7 @@ class SlicedTable:
         wanted = turns if slices is None else turns.keys() & slices
         folders = [f"{self._path}/slice={one}/turn={turns[one]}" for one in sorted(wanted)]
         if not folders:
-            return _no_rows(self._spark, self._schema)
+            return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def replace(
@@ -87,7 +80,7 @@ class SlicedTable:
             .withColumn("slice", self._slice_of)
             .withColumn("turn", F.col("slice").isin(at_turn_zero).cast("int"))
         )
-        written = _replace_folders(placed, self._path, ["slice", "turn"])
+        written = replace_folders(placed, self._path, ["slice", "turn"])
 
         turns = {one: turn for one, turn in index.turns.items() if one not in slices}
         if strays := written & turns.keys():
@@ -102,22 +95,13 @@ class SlicedTable:
         rows: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch_id: int | None = None,
-        onward_from: Column | None = None,
     ) -> set[int]:
-        """Replace the slices that ``rows`` fall into by ``combine(their stored rows, rows)``.
-
-        With ``onward_from``, an expression over ``rows``, all slices from its least value on are
-        replaced instead.
-        """
-        stored = self.slices()
-        if not stored:
+        """Replace the slices that ``rows`` fall into by ``combine(their stored rows, rows)``."""
+        if not self.slices():
             return self.replace([], combine(self.read(), rows), batch_id)
-        reach = self._slice_of if onward_from is None else onward_from
-        with _staged(rows, reach) as (staged, touched):
-            if not touched:
-                return set()
-            if onward_from is not None:
-                touched = [later for later in stored if later >= min(touched)]
+        with work_folder(self._spark, "staged") as folder:
+            staged, seen = stash(rows, folder, slices=F.collect_set(self._slice_of))
+            touched = seen["slices"]
             return self.replace(touched, combine(self.read(touched), staged), batch_id)
 
     def _index(self) -> _Index:
@@ -126,74 +110,15 @@ class SlicedTable:
         return _Index(stored.get("batch_id"), turns)
 
 
-@dataclass(frozen=True)
-class BatchLog:
-    """An append-only table in folders by time slice and batch.
-
-    A batch that is delivered again replaces its own folders, so no row is stored twice.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-    time_column: str = "sample_time"
-
-    def append(self, batch_id: int, rows: DataFrame) -> set[int]:
-        """Store a batch and return the slices that it touches."""
-        placed = rows.withColumns({"slice": time_slice(self.time_column), "batch": F.lit(batch_id)})
-        return _replace_folders(placed, self.path, ["slice", "batch"])
-
-    def append_unseen(self, batch_id: int, rows: DataFrame) -> set[int]:
-        """Store those rows of a batch that equal no row of an earlier one. Null equals null."""
-        if not self.has_earlier(batch_id):
-            return self.append(batch_id, rows)
-        with _staged(rows, time_slice(self.time_column)) as (staged, touched):
-            earlier = self.read(touched).where(F.col("batch") < batch_id)
-            equal = [staged[name].eqNullSafe(earlier[name]) for name in staged.columns]
-            return self.append(batch_id, staged.join(earlier, equal, "left_anti"))
-
-    def read(self, slices: Collection[int] | None = None) -> DataFrame:
-        """The stored rows with their ``batch``. Other slices than those given are not listed."""
-        schema = StructType.fromDDL(f"{self.schema}, slice bigint, batch bigint")
-        folders = self._folders(slices)
-        if not folders:
-            return _no_rows(self.spark, schema).drop("slice")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).drop("slice")
-
-    def has_earlier(self, batch_id: int, slices: Collection[int] | None = None) -> bool:
-        """Whether an earlier batch has rows in any of the slices, or in any slice at all."""
-        files = FileSystem(self.spark, self.path)
-        return any(
-            int(name.removeprefix("batch=")) < batch_id
-            for folder in self._folders(slices)
-            for name in files.names(folder, "batch=")
-        )
-
-    def _folders(self, slices: Collection[int] | None) -> list[str]:
-        files = FileSystem(self.spark, self.path)
-        if slices is None:
-            return [f"{self.path}/{name}" for name in files.names(self.path, "slice=")]
-        return list(filter(files.exists, (f"{self.path}/slice={one}" for one in sorted(slices))))
-
-
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimiser knows to be empty, so that it drops out of a plan."""
     nulls = [f"cast(NULL AS {field.dataType.simpleString()}) {field.name}" for field in schema]
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
-def _replace_folders(rows: DataFrame, path: str, folders_by: list[str]) -> set[int]:
+def replace_folders(rows: DataFrame, path: str, folders_by: list[str]) -> set[int]:
     """Replace just the folders for which there are rows; return the slices written."""
     rows, observation = observed(rows, slices=F.collect_set("slice"))
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
     writer.partitionBy(*folders_by).parquet(path)
     return set(observation.get["slices"])
-
-
-@contextmanager
-def _staged(rows: DataFrame, slice_of: Column) -> Iterator[tuple[DataFrame, list[int]]]:
-    """Compute the rows once into scratch space, to learn their slices before using them."""
-    with work_folder(rows.sparkSession, "staged") as work:
-        measured, observation = observed(rows, slices=F.collect_set(slice_of))
-        yield write_table(measured, f"{work}/rows"), observation.get["slices"]

@@ -1,8 +1,6 @@
 """The Parquet tables of a data folder, each stored as ``NAME.parquet``, and Parquet output."""
 
-import sys
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,14 +39,6 @@ def message_log(spark: SparkSession, data_dir: str) -> TopicFolder:
     return TopicFolder(spark, f"{data_dir}/topic_messages.parquet")
 
 
-def message_backlog(spark: SparkSession, data_dir: str) -> TopicFolder:
-    """The retained log in a single batch.
-
-    Its files are in no order of time, so a watermark moving between them would drop messages.
-    """
-    return replace(message_log(spark, data_dir), batch_bytes=sys.maxsize)
-
-
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered CSV files, one row per line."""
     return _read(spark, data_dir, "csv_lines", CSV_LINES_SCHEMA)
@@ -59,6 +49,19 @@ def threshold_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "threshold_sets", THRESHOLD_SETS_SCHEMA)
 
 
+def threshold_set(
+    spark: SparkSession, data_dir: str, set_id: int | None = None, *, newest: bool = False
+) -> dict[str, float | None]:
+    """The limits of one set; by default of the oldest or the ``newest``, if there is any."""
+    sets = threshold_sets(spark, data_dir)
+    if set_id is not None:
+        sets = sets.where(sets.set_id == set_id)
+    supplied = sets.orderBy("set_id", ascending=not newest).first()
+    if supplied is None and set_id is not None:
+        raise ValueError(f"there is no threshold set {set_id}")
+    return supplied.asDict() if supplied else {}
+
+
 def write_table(rows: DataFrame, path: str, folders_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in the place of an earlier one, and return it as it is stored."""
     FileSystem(rows.sparkSession, path).check_replaceable(path)

@@ -6,6 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetpulse.layouts import MESSAGE_SCHEMA, Layout
 from fleetpulse.sources.filesystem import FileSystem
@@ -13,6 +14,7 @@ from fleetpulse.sources.filesystem import FileSystem
 # The low bits of monotonically_increasing_id() number the rows of one task.
 _ROWS_PER_TASK = 1 << 33
 _BATCH_BYTES_PER_CORE = 128 << 20
+_BATCH_MESSAGES_PER_CORE = 1_000_000
 
 
 class Broker(Protocol):
@@ -66,11 +68,8 @@ class TopicFolder:
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def subscribe(self, layouts: Sequence[Layout] | None = None) -> DataFrame:
-        stream = (
-            self.spark.readStream.schema(MESSAGE_SCHEMA)
-            .option("maxBytesPerTrigger", self.batch_bytes or default_batch_bytes(self.spark))
-            .parquet(self.path, recursiveFileLookup=True)
-        )
+        reader = file_stream(self.spark, self.batch_bytes).schema(MESSAGE_SCHEMA)
+        stream = reader.parquet(self.path, recursiveFileLookup=True)
         if layouts is None:
             return stream
         return stream.where(F.col("topic").isin([layout.topic for layout in layouts]))
@@ -95,7 +94,8 @@ class KafkaBroker:
         return True
 
     def subscription(self, layouts: Sequence[Layout] | None = None) -> dict[str, str]:
-        """The connector's options for reading. A busy partition is shared among all cores."""
+        """The connector's options: bounded batches, and a busy partition shared among all cores."""
+        cores = self.spark.sparkContext.defaultParallelism
         if layouts is None:
             topics = {"subscribePattern": ".*"}
         else:
@@ -103,7 +103,8 @@ class KafkaBroker:
         return {
             "kafka.bootstrap.servers": self.servers,
             "startingOffsets": "earliest",
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "minPartitions": str(cores),
+            "maxOffsetsPerTrigger": str(cores * _BATCH_MESSAGES_PER_CORE),
             **topics,
             **self.options,
         }
@@ -113,9 +114,13 @@ class KafkaBroker:
         return from_kafka_records(reader.load())
 
 
-def default_batch_bytes(spark: SparkSession) -> int:
-    """The bytes of files that a stream takes at once, so that a backlog is worked off in steps."""
-    return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader that works off a backlog of files in steps, and takes every new one.
+
+    Left to itself, Spark skips files dated over a week before the newest, such as a restored backlog.
+    """
+    batch_bytes = batch_bytes or spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="1000000d")
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:

@@ -1,14 +1,12 @@
 """A stored alert table that new readings bring up to date without a recomputation."""
 
 import json
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.config import AlertJob
 from fleetpulse.operators.alerts import (
-    PUBLISHED_TYPES,
     alert_columns,
     alert_schema,
     drop_leading,
@@ -21,20 +19,21 @@ from fleetpulse.operators.pairing import (
     pair_totals,
     totals_schema,
 )
-from fleetpulse.operators.readings import MOMENT_SCHEMA
+from fleetpulse.operators.readings import MOMENT, MOMENT_SCHEMA
 from fleetpulse.operators.sharing import union_all
-from fleetpulse.operators.totals import merged_columns
+from fleetpulse.operators.totals import merge_totals
 from fleetpulse.sources.filesystem import FileSystem
-from fleetpulse.sources.scratch import observed
-from fleetpulse.sources.sliced import BatchLog, SlicedTable, time_slice, time_slices
+from fleetpulse.sources.logs import Batch, BatchLog, KeyedLog
+
+WINDOW = ("server_id", "window_start")
 
 
 class AlertTable:
     """One row per server and window, holding its label and the totals that it came from.
 
     A log of totals per moment lets a reading find partners from any earlier batch. The pairs that a
-    batch adds are totalled per window and upserted. Each row also remembers its values from before
-    the ``run`` (any number that the caller chooses) that last rewrote it.
+    batch adds are totalled per window, and only those ``windows`` get a new version. It bears the
+    ``run`` (any number that the caller chooses) that wrote it.
 
     Only touched windows are relabelled, so a table keeps the rules under which it was begun.
     """
@@ -43,88 +42,75 @@ class AlertTable:
         self._job = job
         self._files = FileSystem(spark, folder)
         self._rules_file = f"{folder}/rules.json"
+        self._progress_file = f"{folder}/latest_batch"
         stored_rules = self._files.read_text(self._rules_file)
         if stored_rules and json.loads(stored_rules) != _rules(job):
             raise ValueError(f"the alerts in {folder} follow other rules: {stored_rules}")
-        totals, number = totals_schema(job), PUBLISHED_TYPES[job.statistic]
-        previous = ", ".join(f"previous_{name} {number}" for name in job.value_columns)
+        totals = totals_schema(job)
         self._moments = BatchLog(
             spark,
             f"{folder}/moments",
             f"{MOMENT_SCHEMA}, first_row_count bigint, second_row_count bigint, {totals}",
         )
-        self._windows = SlicedTable(
+        self.windows = KeyedLog(
             spark,
             f"{folder}/windows",
-            f"""{alert_schema(job)}, {totals}, time_min timestamp,
-                run bigint, existed boolean, {previous}""",
-            time_slice("window_start"),
+            f"{alert_schema(job)}, {totals}, time_min timestamp, run bigint",
+            "window_start",
         )
 
-    def add(self, batch_id: int, sides: DataFrame, run: int = 0) -> set[int]:
-        """Take in a batch of ``both_sides`` readings; return the slices of windows it can alter."""
+    def add(self, batch_id: int, sides: DataFrame, run: int = 0) -> Batch | None:
+        """Take in a batch of ``both_sides`` readings, if it has any; return the windows it wrote."""
         if not self._files.exists(self._rules_file):
             self._files.write_text(self._rules_file, json.dumps(_rules(self._job)))
-        size = self._job.window.size
-        moments, seen = observed(
-            moment_totals(sides, self._job), reach=F.collect_set(time_slice("sample_time", size))
-        )
-        logged = self._moments.append(batch_id, moments)
-        if not logged:
-            return set()
-        # A reading's windows start up to one window length before it.
-        touched = logged.union(*(time_slices(start, start + size) for start in seen.get["reach"]))
-        added = pair_windows(self._added_pairs(batch_id, logged), self._job)
-        merged = self._upsert(self._windows.read(touched), added, run)
-        self._windows.replace(touched, merged, batch_id)
-        return touched
+        moments = self._moments.append(batch_id, moment_totals(sides, self._job))
+        if not moments.slices:
+            return None
+
+        def combine(stored: DataFrame, added: DataFrame) -> DataFrame:
+            merged = merge_totals(union_all([stored, added]), *WINDOW)
+            return with_labels(merged, self._job).withColumn("run", F.lit(run).cast("bigint"))
+
+        added = pair_windows(self._added_pairs(batch_id, moments), self._job)
+        written = self.windows.merge(batch_id, added, combine)
+        self._files.write_text(self._progress_file, str(batch_id))
+        return written
 
     def read(self) -> DataFrame:
         """The job's result over everything added so far."""
-        return self._kept().select(*alert_columns(self._job))
+        return self._kept(self.windows.read()).select(*alert_columns(self._job))
 
     def changes(self, run: int) -> DataFrame:
         """The result with what the latest run did: ``inserted``, ``updated`` or ``unchanged``."""
-        same = " AND ".join(f"{name} <=> previous_{name}" for name in self._job.value_columns)
-        kind = f"""CASE WHEN run != {run} OR (existed AND {same}) THEN 'unchanged'
-                        WHEN existed THEN 'updated'
-                        ELSE 'inserted' END AS change_kind"""
-        return self._kept().selectExpr(*alert_columns(self._job), kind)
+        row = f"struct({', '.join(alert_columns(self._job))})"
+        kind = """CASE WHEN before IS NULL THEN 'inserted'
+                       WHEN before = after THEN 'unchanged'
+                       ELSE 'updated' END AS change_kind"""
+        return (
+            self._kept(self.windows.versions.read())
+            .groupBy(*WINDOW)
+            .agg(
+                F.expr(f"max_by({row}, batch) FILTER (WHERE run != {run}) AS before"),
+                F.expr(f"max_by({row}, batch) AS after"),
+            )
+            .selectExpr("after.*", kind)
+        )
 
     def latest_batch(self) -> int | None:
         """The last batch that added readings, if any."""
-        return self._windows.latest_batch()
-
-    def slices(self) -> list[int]:
-        """The time slices that hold windows."""
-        return self._windows.slices()
+        return json.loads(self._files.read_text(self._progress_file) or "null")
 
-    def labels(self, slices: Iterable[int]) -> DataFrame:
-        """The label of every stored window in some slices."""
-        return self._windows.read(slices).select("server_id", "window_start", "alert")
-
-    def _kept(self) -> DataFrame:
+    def _kept(self, windows: DataFrame) -> DataFrame:
         """Leading windows stay stored and are left out here, as a late pair can bring them back."""
-        stored = self._windows.read()
-        return drop_leading(stored, self._job, stored)
-
-    def _added_pairs(self, batch_id: int, slices: set[int]) -> DataFrame:
-        logged = self._moments.read(slices)
-        new = logged.where(F.col("batch") == batch_id)
-        if not self._moments.has_earlier(batch_id, slices):
-            return pair_totals(new, self._job)
-        return added_pair_totals(new, logged.where(F.col("batch") < batch_id), self._job)
-
-    def _upsert(self, stored: DataFrame, added: DataFrame, run: int) -> DataFrame:
-        before_run = {"existed": F.expr(f"existed OR run != {run}")}
-        for name in self._job.value_columns:
-            before_run[f"previous_{name}"] = F.expr(f"if(run = {run}, previous_{name}, {name})")
-        merged = (
-            union_all([stored.withColumns(before_run), added])
-            .groupBy("server_id", "window_start")
-            .agg(*merged_columns(added), *(F.max(name).alias(name) for name in before_run))
-        )
-        return with_labels(merged, self._job).withColumn("run", F.lit(run).cast("bigint"))
+        return drop_leading(windows, self._job, self.windows.versions.read())
+
+    def _added_pairs(self, batch_id: int, new: Batch) -> DataFrame:
+        if not self._moments.has_earlier(batch_id, new.slices):
+            return pair_totals(new.rows, self._job)
+        earlier = new.thin_out(self._moments.read(new.slices, batch_id), *MOMENT)
+        as_old = {name: f"old_{name}" for name in earlier.columns if name not in MOMENT}
+        both = union_all([new.rows, earlier.withColumnsRenamed(as_old)])
+        return added_pair_totals(merge_totals(both, *MOMENT), self._job)
 
 
 def _rules(job: AlertJob) -> dict:

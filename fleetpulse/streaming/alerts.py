@@ -1,14 +1,19 @@
-"""Alerts straight from the topics, and a log of how they change."""
+"""Alerts straight from the topics: kept current, as a log of changes, or emitted once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.config import AlertJob
+from fleetpulse.layouts import POSITION_SCHEMA
 from fleetpulse.operators.alert_reports import label_changes
+from fleetpulse.operators.alerts import alert_columns, alert_schema
 from fleetpulse.operators.messages import message_readings
 from fleetpulse.operators.pairing import sides_by_topic
-from fleetpulse.sources.sliced import SlicedTable, time_slice
-from fleetpulse.streaming.alert_table import AlertTable
+from fleetpulse.operators.readings import MOMENT_SCHEMA
+from fleetpulse.operators.sharing import cached
+from fleetpulse.sources.logs import Batch, BatchLog, KeyedLog
+from fleetpulse.sources.sliced import SLICE_SECONDS
+from fleetpulse.streaming.alert_table import WINDOW, AlertTable
 from fleetpulse.streaming.job import StreamJob
 
 
@@ -21,51 +26,116 @@ class LiveAlerts(StreamJob):
         self.alerts = AlertTable(spark, f"{folder}/alerts", self.job)
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
-        self._update_alerts(messages, batch_id)
+        self._add(message_readings(messages, self.layouts), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _update_alerts(self, messages: DataFrame, batch_id: int) -> set[int]:
-        readings = message_readings(messages, self.layouts)
+    def _add(self, readings: DataFrame, batch_id: int) -> Batch | None:
         return self.alerts.add(batch_id, sides_by_topic(readings, self.job))
 
 
 class AlertChangeLog(LiveAlerts):
     """Keep a log of alerts raised, changed and cleared.
 
-    A late message can add, move or retract entries, so the log is rewritten from the earliest slice
-    that a batch touches. The label in force at that point is that of the server's last earlier
-    entry, so older windows are never read.
+    A late message can add, move or retract entries, so a server's entries are worked out again from
+    the first window that a batch changes for it, and the differences are stored. The label in force
+    at that point is that of its last earlier entry, so older windows are never read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, job: AlertJob):
         super().__init__(spark, folder, job)
-        self._log = SlicedTable(
+        self._log = KeyedLog(
             spark,
             f"{folder}/changes",
             """server_id string, window_start timestamp,
                previous_alert string, alert string, change_kind string""",
-            time_slice("window_start"),
+            "window_start",
         )
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
-        touched = self._update_alerts(messages, batch_id)
-        if not touched:
+        changed = self._add(message_readings(messages, self.layouts), batch_id)
+        if not (changed and changed.slices):
             return
-        start, logged = min(touched), self._log.slices()
+        windows, is_affected = self.alerts.windows, F.expr("window_start >= since")
+        logged = changed.with_first(self._log.versions.read(before=batch_id), "window_start")
+        entries = self._log.newest(logged)
         in_force = (
-            self._log.read(one for one in logged if one < start)
+            entries.where(~is_affected)
             .groupBy("server_id")
             .agg(
                 F.max("window_start").alias("window_start"),
                 F.max_by("alert", "window_start").alias("alert"),
             )
         )
-        since = self.alerts.labels(one for one in self.alerts.slices() if one >= start)
-        changes = label_changes(in_force.unionByName(since))
-        entries = changes.where(time_slice("window_start") >= start)
-        self._log.replace([one for one in logged if one >= start], entries, batch_id)
+        onward = [one for one in windows.versions.slices() if one >= min(changed.slices)]
+        versions = changed.with_first(windows.versions.read(onward), "window_start")
+        labels = windows.newest(versions.where(is_affected).select(*WINDOW, "alert", "batch", "is_deleted"))
+        changes = changed.with_first(label_changes(in_force.unionByName(labels)), "window_start")
+        self._log.revise(batch_id, entries.where(is_affected), changes.where(is_affected))
 
     def result(self) -> DataFrame:
         return self._log.read()
+
+
+class FinalAlerts(LiveAlerts):
+    """Emit each window once, for consumers such as a pager that must never see a row revised.
+
+    A window is emitted when the stream has reached a window that starts ``delay_seconds`` after its
+    end. A message that comes after one of its windows was due is kept in ``late``. It still counts
+    in every window that has not been emitted, and in the current table ``alerts``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, job: AlertJob, delay_seconds: int = 120):
+        super().__init__(spark, folder, job)
+        self._wait = job.window.size + delay_seconds
+        self._emitted = BatchLog(spark, f"{folder}/emitted", alert_schema(job), "window_start")
+        values = ", ".join(f"{name} double" for one in job.layouts for name in one.metrics)
+        self._late = BatchLog(spark, f"{folder}/late", f"{POSITION_SCHEMA}, {MOMENT_SCHEMA}, {values}")
+
+    def process(self, messages: DataFrame, batch_id: int) -> None:
+        was_due = self._last_start_due(batch_id)
+        with cached(message_readings(messages, self.layouts)) as readings:
+            if was_due is not None:
+                is_late = F.unix_seconds("sample_time") < was_due + self.job.window.size
+                self._late.append(batch_id, readings.where(is_late))
+            changed = self._add(readings, batch_id)
+        if not (changed and changed.slices):
+            return
+        stored = self.alerts.windows.versions.slices()
+        slices = changed.slices.union(one for one in stored if was_due is None or one + SLICE_SECONDS > was_due)
+        is_due = F.unix_seconds("window_start") <= self._last_start_due(batch_id + 1)
+        due = self.alerts.windows.versions.read(slices).where(is_due)
+        if was_due is not None:
+            # Of the windows that were due before, only those that this batch has begun are new.
+            is_recent = F.unix_seconds("window_start") > was_due
+            sent = changed.thin_out(self._emitted.read(changed.slices, batch_id), *WINDOW)
+            due = due.where(is_recent | (F.col("batch") == batch_id))
+            due = due.join(sent.hint("merge"), list(WINDOW), "left_anti")
+        self._emitted.append(batch_id, self.alerts.windows.newest(due))
+
+    def emitted(self) -> DataFrame:
+        """The windows emitted so far, with the ``batch`` that did it. Rows are only ever added."""
+        return self._emitted.read()
+
+    def late(self) -> DataFrame:
+        """The messages that came too late for one of their windows, decoded, with their position."""
+        return self._late.read().drop("batch")
+
+    def result(self) -> DataFrame:
+        """Every window: the emitted ones (``is_final``), and the open ones as they stand now."""
+        emitted = self.emitted().select(*alert_columns(self.job))
+        still_open = self.alerts.read().join(emitted.hint("merge"), list(WINDOW), "left_anti")
+        return emitted.withColumn("is_final", F.lit(True)).unionByName(
+            still_open.withColumn("is_final", F.lit(False))
+        )
+
+    def _last_start_due(self, before_batch: int) -> int | None:
+        """The Unix second up to which window starts were due before a batch, if there were any."""
+        versions = self.alerts.windows.versions
+        for one in reversed(versions.slices()):
+            if versions.has_earlier(before_batch, [one]):
+                starts = versions.read([one], before_batch).select(F.unix_seconds(F.max("window_start")))
+                due = starts.first()[0] - self._wait
+                return due - due % self.job.window.slide
+        return None

@@ -13,7 +13,7 @@ from fleetpulse.concurrency import run_together
 from fleetpulse.layouts import LAYOUTS, POSITION_COLUMNS, POSITION_SCHEMA, Layout
 from fleetpulse.operators.messages import decode, raw_rows, rejected
 from fleetpulse.operators.sharing import cached, union_all
-from fleetpulse.sources.csv_files import read_csv, write_csv
+from fleetpulse.sources.csv_files import read_back, write_csv
 from fleetpulse.sources.filesystem import FileSystem
 from fleetpulse.sources.scratch import observed
 from fleetpulse.streaming.job import StreamJob
@@ -94,7 +94,7 @@ class Landing(StreamJob):
         """One raw table, with its metrics in the layout's type or in another."""
         path, number_type = self.table_path(layout), number_type or layout.number_type
         if self._as_csv:
-            return read_csv(self.spark, path, layout.schema(number_type), multiline=True)
+            return read_back(self.spark, path, layout.schema(number_type), multiline=True)
         stored = self._read_parquet(path, f"{layout.schema('double')}, {POSITION_SCHEMA}")
         return stored.withColumns({name: F.col(name).cast(number_type) for name in layout.metrics})
 

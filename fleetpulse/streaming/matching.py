@@ -1,51 +1,52 @@
 """Matching messages across batches: partners on another topic, and copies on the same."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetpulse.config import AlertJob, Signal
+from fleetpulse.config import AlertJob
 from fleetpulse.layouts import METRICS
+from fleetpulse.operators.crowded_join import CrowdedJoin
 from fleetpulse.operators.messages import message_readings, of_topics
-from fleetpulse.operators.pairing import SALTED_MOMENT, salt_sides
 from fleetpulse.operators.readings import MOMENT, MOMENT_SCHEMA
-from fleetpulse.sources.sliced import BatchLog
+from fleetpulse.sources.logs import BatchLog
 from fleetpulse.streaming.job import StreamJob
 
 
 class LivePairs(StreamJob):
     """Join a job's two topics by server and time. A pair is appended when its second half arrives.
 
-    Both halves are logged, so a partner is found however late it comes.
+    Both halves are logged, so a partner is found however late it comes. Retries multiply, unless
+    the join is ``distinct``: then a message that equals an earlier one is left out.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, job: AlertJob):
+    def __init__(self, spark: SparkSession, folder: str, job: AlertJob, distinct: bool = False):
         super().__init__(spark, folder, job.layouts)
-        self._signals = list(job.signals.values())
-        schema = f"{MOMENT_SCHEMA}, {job.first.metric} double, {job.second.metric} double"
+        self._distinct = distinct
+        self._metrics = [name for layout in job.layouts for name in layout.metrics]
+        schema = ", ".join([MOMENT_SCHEMA, *(f"{name} double" for name in self._metrics)])
         self._halves = BatchLog(spark, f"{folder}/halves", f"{schema}, topic string")
         self._pairs = BatchLog(spark, f"{folder}/pairs", schema)
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
-        columns = [*MOMENT, *(signal.metric for signal in self._signals)]
-        readings = message_readings(messages, self.layouts).select(*columns, "topic")
-        touched = self._halves.append(batch_id, readings)
-        halves = self._halves.read(touched)
-        first, second = salt_sides(*(self._side(halves, signal) for signal in self._signals))
-
-        is_new = F.col("batch") == batch_id
-        pairs = first.where(is_new).join(second, SALTED_MOMENT).select(*columns)
-        if self._halves.has_earlier(batch_id, touched):
-            completed = first.where(~is_new).join(second.where(is_new), SALTED_MOMENT)
-            pairs = pairs.union(completed.select(*columns))
+        readings = message_readings(messages, self.layouts).select(*MOMENT, *self._metrics, "topic")
+        if self._distinct:
+            new = self._halves.append_unseen(batch_id, readings.distinct())
+        else:
+            new = self._halves.append(batch_id, readings)
+        earlier = new.thin_out(self._halves.read(new.slices, batch_id).drop("batch"), *MOMENT)
+        (new_first, new_second), (old_first, _) = self._sides(new.rows), self._sides(earlier)
+        first, second = self._sides(new.rows.unionByName(earlier))
+
+        pairing = CrowdedJoin(MOMENT, first, second)
+        pairs = pairing.join(new_first, second)
+        if self._halves.has_earlier(batch_id, new.slices):
+            pairs = pairs.unionByName(pairing.join(old_first, new_second))
         self._pairs.append(batch_id, pairs)
 
     def result(self) -> DataFrame:
         return self._pairs.read().drop("batch").withColumnRenamed("sample_time", "event_time")
 
-    @staticmethod
-    def _side(halves: DataFrame, signal: Signal) -> DataFrame:
-        own = of_topics(halves, signal.layout)
-        return own.select(*MOMENT, signal.metric, "batch").hint("merge")
+    def _sides(self, halves: DataFrame) -> list[DataFrame]:
+        return [of_topics(halves, one).select(*MOMENT, *one.metrics) for one in self.layouts]
 
 
 class DistinctMessages(StreamJob):

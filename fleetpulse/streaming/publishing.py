@@ -12,10 +12,10 @@ from fleetpulse.concurrency import run_together
 from fleetpulse.layouts import DATASET_SCHEMA, METRICS
 from fleetpulse.operators.records import faulty_records, judge, sound_records, to_messages
 from fleetpulse.operators.sharing import cached
-from fleetpulse.sources.csv_files import stream_csv
+from fleetpulse.sources.csv_files import stream_csv_lines
 from fleetpulse.sources.filesystem import FileSystem
 from fleetpulse.sources.scratch import observed
-from fleetpulse.sources.topics import Broker, default_batch_bytes
+from fleetpulse.sources.topics import Broker
 from fleetpulse.streaming.job import triggered, wait_for
 
 logger = logging.getLogger(__name__)
@@ -24,10 +24,10 @@ logger = logging.getLogger(__name__)
 class Publisher:
     """Send each record of wide CSV files to the four topics, each file once.
 
-    A record needs five finite numbers; ``ts`` and ``server_id`` pass unchecked. Other records go to
-    a quarantine, or fail the run if it is ``strict``. ``folder`` holds that quarantine and the
-    progress, so a later run finishes an interrupted one and then takes only files with new names.
-    ``published`` and ``quarantined`` count the records that this object has handled.
+    A record needs seven cells, five of them finite numbers; ``ts`` and ``server_id`` pass unchecked.
+    Other records go to a quarantine, or fail the run if it is ``strict``. ``folder`` holds that
+    quarantine and the progress, so a later run finishes an interrupted one and then takes only files
+    with new names. ``published`` and ``quarantined`` count the records that this object has handled.
     """
 
     def __init__(self, spark: SparkSession, folder: str, broker: Broker, *, strict: bool = False):
@@ -49,8 +49,7 @@ class Publisher:
         self, dataset: str, every: str | None = None, *, multiline: bool = False
     ) -> StreamingQuery:
         """Resume with a CSV file or a folder of them; see ``triggered`` for ``every``."""
-        batch_bytes = default_batch_bytes(self._spark)
-        records = stream_csv(self._spark, dataset, DATASET_SCHEMA, batch_bytes, multiline=multiline)
+        records = stream_csv_lines(self._spark, dataset, DATASET_SCHEMA, multiline=multiline)
         writer = records.writeStream.foreachBatch(self.process)
         return triggered(writer, every).start(checkpointLocation=self._checkpoint)
 
@@ -74,6 +73,9 @@ class Publisher:
         logger.info("published %d records and quarantined %d", self.published, self.quarantined)
 
     def quarantine(self) -> DataFrame:
-        """The records that were not published, unchanged, with their ``faults``."""
-        reader = self._spark.read.schema(f"{DATASET_SCHEMA}, faults string")
+        """The records that were not published, unchanged, with their ``faults``.
+
+        A line with a surplus cell has no cells here, but its whole text in ``surplus_line``.
+        """
+        reader = self._spark.read.schema(f"{DATASET_SCHEMA}, surplus_line string, faults string")
         return reader.parquet(self._quarantine, recursiveFileLookup=True)

@@ -4,7 +4,7 @@ A job keeps its output and its progress in a new folder. Given the ``folder`` of
 resumes instead, and takes only the files that the log has gained since.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +15,8 @@ from fleetpulse.operators.messages import of_topics
 from fleetpulse.sources import tables
 from fleetpulse.sources.replay import export_raw_tables, replay
 from fleetpulse.sources.scratch import output_folder
-from fleetpulse.streaming import watermarked
-from fleetpulse.streaming.alerts import AlertChangeLog, LiveAlerts
-from fleetpulse.streaming.job import StreamJob, wait_for
+from fleetpulse.streaming.alerts import AlertChangeLog, FinalAlerts, LiveAlerts
+from fleetpulse.streaming.job import StreamJob
 from fleetpulse.streaming.landing import Landing
 from fleetpulse.streaming.matching import DistinctMessages, LivePairs
 from fleetpulse.streaming.refresh import AlertRefresh
@@ -68,31 +67,40 @@ def landing_restart_recovery(spark: SparkSession, data_dir: str, runs: int = 2)
     return landing.accounts()
 
 
-def _refresh_with_history(spark: SparkSession, data_dir: str, job: AlertJob) -> AlertRefresh:
-    folder = output_folder(spark, "refresh")
-    export_raw_tables(spark, data_dir, job.layouts, folder)
-    return AlertRefresh(spark, folder, job)
+def _refresh(spark: SparkSession, data_dir: str, job: AlertJob, folder: str | None) -> AlertRefresh:
+    """The refresh in a folder. One that has not begun is first given the rows landed so far."""
+    refresh = AlertRefresh(spark, folder or output_folder(spark, "refresh"), job)
+    if refresh.alerts.latest_batch() is None:
+        refresh.multiline = export_raw_tables(spark, data_dir, job.layouts, refresh.folder)
+    return refresh
 
 
-def scheduled_cpu_mem_refresh(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+def scheduled_cpu_mem_refresh(
+    spark: SparkSession, data_dir: str, runs: int = 2, folder: str | None = None
+) -> DataFrame:
     """Keep the stored CPU and memory alerts current through successive scheduled runs.
 
-    The raw tables start with the rows landed so far, and the log is released over ``runs`` runs.
-    The result is the stored table, which equals the batch job's result over old and new rows
-    together.
+    The raw tables start with the rows landed so far. With a ``folder`` each call is one run;
+    otherwise the log is released over ``runs`` runs. The result is the stored table, which equals
+    the batch job's result over old and new rows together.
     """
-    refresh = _refresh_with_history(spark, data_dir, CPU_MEM)
-    _run_in_periods(refresh, data_dir, CPU_MEM.layouts, runs)
+    refresh = _refresh(spark, data_dir, CPU_MEM, folder)
+    if folder:
+        refresh.run(tables.message_log(spark, data_dir))
+    else:
+        _run_in_periods(refresh, data_dir, CPU_MEM.layouts, runs)
     return with_clock_bounds(refresh.result())
 
 
-def scheduled_net_disk_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def scheduled_net_disk_refresh(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Upsert the network and disk backlog into the stored alerts, and show what that changed.
 
     The alerts are first stored for the rows landed so far. One row per server and window, marked as
     ``inserted``, ``updated`` or ``unchanged`` by the backlog.
     """
-    refresh = _refresh_with_history(spark, data_dir, NET_DISK)
+    refresh = _refresh(spark, data_dir, NET_DISK, folder)
     return refresh.run(tables.message_log(spark, data_dir)).changes()
 
 
@@ -185,31 +193,22 @@ def stream_reporting_sessions(
     return _run(spark, data_dir, folder, ReportingSessions)
 
 
-def _run_watermarked(
-    spark: SparkSession, data_dir: str, transform: Callable, job: AlertJob, delay: str
-) -> DataFrame:
-    backlog = tables.message_backlog(watermarked.stateful_session(spark), data_dir)
-    rows = transform(backlog.subscribe(job.layouts), job, delay)
-    folder = output_folder(spark, transform.__name__)
-    wait_for(watermarked.start_appending(rows, folder))
-    return watermarked.read_appended(spark, folder, rows.schema)
-
-
 def stream_final_cpu_mem_alerts(
-    spark: SparkSession, data_dir: str, delay: str = "2 minutes"
+    spark: SparkSession, data_dir: str, delay_seconds: int = 120, folder: str | None = None
 ) -> DataFrame:
-    """Emit each CPU and memory window once, when the watermark closes it, for paging.
+    """Emit each CPU and memory window once, when the stream has moved past it, for paging.
 
-    Windows that end within ``delay`` of the newest message are still open and are not returned.
+    One row per server and window. Those that are still open when the log ends are delivered too,
+    with ``is_final`` false. Messages that come after their window go to a side table.
     """
-    return _run_watermarked(spark, data_dir, watermarked.final_alerts, CPU_MEM, delay)
+    return _run(spark, data_dir, folder, FinalAlerts, job=CPU_MEM, delay_seconds=delay_seconds)
 
 
 def stream_distinct_net_disk_pairs(
-    spark: SparkSession, data_dir: str, delay: str = "1 hour"
+    spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Join the network and disk topics without their retries, in state that a watermark bounds.
+    """Join the network and disk topics without their retries, however late a partner comes.
 
-    One row per distinct pair. A message waits ``delay`` for its partner.
+    One row per distinct pair.
     """
-    return _run_watermarked(spark, data_dir, watermarked.distinct_pairs, NET_DISK, delay)
+    return _run(spark, data_dir, folder, LivePairs, job=NET_DISK, distinct=True)

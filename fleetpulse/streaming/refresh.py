@@ -24,13 +24,23 @@ class AlertRefresh(Landing):
 
     The first run takes in the files that the raw tables hold already. After that, each run reads
     only new messages, and batches that a plain landing has added meanwhile, and upserts only their
-    windows. As in the batch job, all clock times are placed on ``day``.
+    windows. As in the batch job, all clock times are placed on ``day``. ``multiline`` is needed if
+    cells of the earlier files hold line breaks, and keeps each of those files in one task.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, job: AlertJob, day: date = DEFAULT_DAY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        job: AlertJob,
+        day: date = DEFAULT_DAY,
+        *,
+        multiline: bool = False,
+    ):
         super().__init__(spark, folder, job.layouts)
         self.job = job
         self.day = day
+        self.multiline = multiline
         self.alerts = AlertTable(spark, f"{folder}/alerts/{job.name}", job)
         self._run = time.time_ns()
 
@@ -75,9 +85,12 @@ class AlertRefresh(Landing):
     def _add_landed(
         self, batch_id: int, names: Mapping[Layout, Sequence[str]], run: int = 0
     ) -> None:
+        # A landing's own files are small, and their cells are whatever the messages held.
+        multiline = self.multiline or batch_id != _HISTORY_BATCH
+
         def readings(layout: Layout) -> DataFrame:
             paths = [f"{self.table_path(layout)}/{name}" for name in names[layout]]
-            raw = read_csv(self.spark, paths, layout.schema(), multiline=True)
+            raw = read_csv(self.spark, paths, layout.schema(), multiline=multiline)
             return to_readings(raw, self.day)
 
         if any(names.values()):

@@ -14,8 +14,9 @@ from fleetpulse.operators.readings import MOMENT, MOMENT_SCHEMA
 from fleetpulse.operators.sharing import cached
 from fleetpulse.operators.silences import merge_sessions, session_pieces
 from fleetpulse.operators.totals import merge_totals, window_totals
+from fleetpulse.sources.logs import BatchLog, KeyedLog, staged
 from fleetpulse.sources.scratch import observed
-from fleetpulse.sources.sliced import BatchLog, SlicedTable, time_slice
+from fleetpulse.sources.sliced import SlicedTable, time_slice
 from fleetpulse.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
@@ -90,26 +91,31 @@ class ReportingSessions(StreamJob):
     """Track each server's stretches of messages that lie less than ``gap_seconds`` apart.
 
     Sessions are stored by their last sign of life. A batch can only extend or join those that were
-    still alive one gap before its earliest message, and only their slices are rewritten.
+    still alive one gap before their server's earliest message, and only what it changes is written.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 30):
         super().__init__(spark, folder)
         self._gap = gap_seconds
-        self._sessions = SlicedTable(
+        self._sessions = KeyedLog(
             spark,
             f"{folder}/sessions",
             "server_id string, session_start timestamp, last_seen timestamp, messages bigint",
-            time_slice("last_seen"),
+            "last_seen",
         )
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
-        self._sessions.merge(
-            session_pieces(message_readings(messages), self._gap),
-            lambda old, new: merge_sessions(old.union(new), self._gap),
-            batch_id,
-            onward_from=time_slice("session_start", seconds_earlier=self._gap),
-        )
+        pieces = session_pieces(message_readings(messages), self._gap)
+        versions = self._sessions.versions
+        with staged(pieces, time_slice("session_start", seconds_earlier=self._gap)) as new:
+            if not new.slices:
+                return
+            onward = [one for one in versions.slices() if one >= min(new.slices)]
+            stored = new.with_first(versions.read(onward, batch_id), "session_start")
+            in_reach = stored.where(seconds_between("last_seen", "since") < self._gap).drop("since")
+            old = self._sessions.newest(in_reach)
+            merged = merge_sessions(old.unionByName(new.rows), self._gap)
+            self._sessions.revise(batch_id, old, merged)
 
     def result(self) -> DataFrame:
         """All sessions. One has ``ended`` once the fleet has reported a whole gap without it."""
@@ -146,12 +152,12 @@ class PunctualWindows(StreamJob):
             f"{folder}/late",
             f"{POSITION_SCHEMA}, broker_ts timestamp, {MOMENT_SCHEMA}, {values}",
         )
-        self._windows = SlicedTable(
+        self._windows = KeyedLog(
             spark,
             f"{folder}/windows",
             f"""server_id string, window_start timestamp, {self._mean} double,
                 message_count bigint, value_count bigint, value_sum double""",
-            time_slice("window_start"),
+            "window_start",
         )
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
@@ -189,4 +195,4 @@ class PunctualWindows(StreamJob):
             f"bigint({self._metric} IS NOT NULL) AS value_count",
             f"{self._metric} AS value_sum",
         )
-        self._windows.merge(window_totals(units, self._window), combine, batch_id)
+        self._windows.merge(batch_id, window_totals(units, self._window), combine)

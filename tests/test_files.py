@@ -11,7 +11,13 @@ from fleetpulse.operators.csv_lines import scan_raw_tables
 from fleetpulse.plans.alerting.queries import export_alert_file
 from fleetpulse.plans.ingest.loading import archive_day, store_checked
 from fleetpulse.sources import csv_files, tables
-from fleetpulse.sources.csv_files import read_csv, read_lines, write_csv, write_csv_file
+from fleetpulse.sources.csv_files import (
+    read_csv,
+    read_csv_lines,
+    read_lines,
+    write_csv,
+    write_csv_file,
+)
 from tests.awkward import SERVERS
 from tests.building import frame
 from tests.comparison import assert_same_rows, rows_of
@@ -30,7 +36,8 @@ def test_text_survives_a_round_trip(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "header", ["server_id,ts,cpu_pct", "ts,server_id,mem_pct", "ts,server_id,cpu_pct,rack"]
+    "header",
+    ["server_id,ts,cpu_pct", "ts,server_id,mem_pct", "ts,server_id,cpu_pct,rack", "TS,server_id,cpu_pct"],
 )
 def test_a_file_with_another_header_is_refused_even_if_the_column_is_not_used(
     spark, tmp_path, header
@@ -38,6 +45,20 @@ def test_a_file_with_another_header_is_refused_even_if_the_column_is_not_used(
     (tmp_path / "cpu.csv").write_text(f"{header}\n21:00:00,web,1\n")
     with pytest.raises(SPARK_FAILURE, match="FAILED_READ_FILE"):
         read_csv(spark, str(tmp_path), CPU.schema()).select("ts").collect()
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_line_with_a_surplus_cell_is_never_read_as_data(spark, tmp_path, multiline):
+    lines = ['21:00:00,"a,""b"",c",high', "21:00:05,web,12,5", "21:00:10,web"]
+    (tmp_path / "cpu.csv").write_text("\n".join(["ts,server_id,cpu_pct", *lines]))
+    with pytest.raises(SPARK_FAILURE, match="surplus cell .* 21:00:05,web,12,5"):
+        read_csv(spark, str(tmp_path), CPU.schema(), multiline=multiline).count()
+    assert rows_of(read_csv_lines(spark, str(tmp_path), CPU.schema(), multiline=multiline)) == [
+        ("21:00:00", 'a,"b",c', None, None),
+        (None, None, None, "21:00:05,web,12,5"),
+        ("21:00:10", "web", None, None),
+    ]
 
 
 def test_a_bad_cell_is_null_unless_the_read_is_strict(spark, tmp_path):

@@ -94,7 +94,7 @@ def test_kafka_records_carry_a_message_there_and_back(spark):
     assert rows_of(received) == rows_of(sent)
 
 
-def test_a_kafka_subscription_starts_at_the_earliest_offset_and_passes_options_on(spark):
+def test_a_kafka_subscription_takes_the_whole_log_in_bounded_batches_and_passes_options_on(spark):
     options = KafkaBroker(spark, "broker.invalid:9092", {"minPartitions": "64"}).subscription(
         [CPU, MEM]
     )
@@ -103,4 +103,5 @@ def test_a_kafka_subscription_starts_at_the_earliest_offset_and_passes_options_o
         "startingOffsets": "earliest",
         "subscribe": "topic-cpu,topic-mem",
         "minPartitions": "64",
+        "maxOffsetsPerTrigger": str(spark.sparkContext.defaultParallelism * 1_000_000),
     }

@@ -1,11 +1,16 @@
 """Streaming jobs give the batch answer, whatever the order of arrival, batches and stops."""
 
+import os
 import random
+import time
 from collections.abc import Iterator
+from concurrent.futures import wait
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,9 +20,8 @@ from fleetpulse.operators.alerts import with_clock_bounds
 from fleetpulse.plans.catalog import QUERIES
 from fleetpulse.sources.replay import export_raw_tables
 from fleetpulse.sources.topics import TopicFolder
-from fleetpulse.streaming import watermarked
-from fleetpulse.streaming.alerts import AlertChangeLog, LiveAlerts
-from fleetpulse.streaming.job import StreamJob, wait_for
+from fleetpulse.streaming.alerts import AlertChangeLog, FinalAlerts, LiveAlerts
+from fleetpulse.streaming.job import StreamJob
 from fleetpulse.streaming.landing import Landing
 from fleetpulse.streaming.matching import DistinctMessages, LivePairs
 from fleetpulse.streaming.publishing import Publisher
@@ -37,11 +41,20 @@ from tests.worked_example import DATASET
 # For each query, the job behind it and how the query shows that job's output.
 JOBS = {
     "land_cpu_mem": (partial(Landing, layouts=CPU_MEM.layouts), Landing.result),
+    "land_net_disk": (partial(Landing, layouts=NET_DISK.layouts), Landing.result),
     "landing_restart_recovery": (partial(Landing, file_format="parquet"), Landing.accounts),
     "scheduled_cpu_mem_refresh": (
-        partial(AlertRefresh, job=CPU_MEM),
+        partial(AlertRefresh, job=CPU_MEM, multiline=True),
         lambda refresh: with_clock_bounds(refresh.result()),
     ),
+    "scheduled_net_disk_refresh": (
+        partial(AlertRefresh, job=NET_DISK, multiline=True),
+        AlertRefresh.changes,
+    ),
+    "stream_distinct_net_disk_pairs": (
+        partial(LivePairs, job=NET_DISK, distinct=True),
+        LivePairs.result,
+    ),
     "stream_join_cpu_mem": (partial(LivePairs, job=CPU_MEM), LivePairs.result),
     "stream_cpu_mem_alerts": (partial(LiveAlerts, job=CPU_MEM), LiveAlerts.result),
     "stream_net_disk_alerts": (partial(LiveAlerts, job=NET_DISK), LiveAlerts.result),
@@ -116,14 +129,20 @@ def results(request, spark, awkward_tables, tmp_path_factory):
     def run(name: str):
         make, show = JOBS[name]
         feed, folder = Feed(spark, root / name / "topics"), str(root / name / "output")
-        if name == "scheduled_cpu_mem_refresh":
-            export_raw_tables(spark, awkward_tables, CPU_MEM.layouts, folder)
+        if name.startswith("scheduled"):
+            export_raw_tables(spark, awkward_tables, make.keywords["job"].layouts, folder)
         first, second, third = disorderly_deliveries()
         make(spark, folder).run(feed.deliver(first))
         crash_before_commit(make(spark, folder), feed.deliver(second))
         return show(make(spark, folder).run(feed.deliver(third))).toArrow()
 
-    yield from work_ahead(request, run)
+    # With the clock stopped, a refresh's restarts are one run, whose changes are the whole backlog's.
+    with mock.patch("fleetpulse.streaming.refresh.time", time_ns=lambda: 1):
+        running = work_ahead(request, run)
+        futures = next(running)
+        wait(futures.values())
+    yield futures
+    next(running, None)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -152,6 +171,56 @@ def test_a_strict_publisher_sends_nothing_of_a_faulty_batch(spark, feed, folder,
     assert feed.topics.read().isEmpty()
 
 
+def test_a_line_with_a_surplus_cell_is_quarantined_or_stops_a_strict_publisher(spark, feed, tmp_path):
+    dataset, line = tmp_path / "dataset.csv", "21:00:05,s1,12,5,40,100,9000,300"
+    dataset.write_text(f"{DATASET}{line}\n")
+    with pytest.raises(StreamingQueryException, match=f"faulty line .*{line}"):
+        Publisher(spark, str(tmp_path / "strict"), feed.topics, strict=True).run(str(dataset))
+    publisher = Publisher(spark, str(tmp_path / "lenient"), feed.topics).run(str(dataset))
+    assert (publisher.published, publisher.quarantined) == (9, 1)
+    assert rows_of(publisher.quarantine().select("surplus_line", "faults")) == [(line, "line")]
+
+
+def test_a_publisher_refuses_a_header_in_another_case(spark, feed, folder, tmp_path):
+    (tmp_path / "dataset.csv").write_text(DATASET.replace("cpu_pct", "CPU_PCT"))
+    with pytest.raises(StreamingQueryException, match="FAILED_READ_FILE"):
+        Publisher(spark, folder, feed.topics).run(str(tmp_path / "dataset.csv"))
+
+
+def test_files_that_are_dated_a_month_back_are_published_and_landed(spark, feed, tmp_path):
+    inbox, month_ago = tmp_path / "inbox", (time.time() - 30 * 86_400,) * 2
+    inbox.mkdir()
+    publisher = Publisher(spark, str(tmp_path / "publisher"), feed.topics)
+    landing = Landing(spark, str(tmp_path / "raw"), [CPU])
+    (inbox / "today.csv").write_text(DATASET)
+    publisher.run(str(inbox))
+    landing.run(feed.topics)
+
+    (inbox / "restored.csv").write_text(DATASET)
+    os.utime(inbox / "restored.csv", month_ago)
+    publisher.run(str(inbox))
+    for file in Path(feed.topics.path).glob("delivery-*-1/*"):
+        os.utime(file, month_ago)
+    landing.run(feed.topics)
+    assert publisher.published == landing.table(CPU).count() == 18
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["scheduled_cpu_mem_refresh", "stream_alert_changes", "stream_late_rows", "stream_reporting_sessions"],
+)
+def test_a_small_batch_after_a_backlog_writes_only_its_own_rows(spark, feed, folder, small_tables, name):
+    backlog = rows_of(pq.read_table(f"{small_tables}/topic_messages.parquet"))
+    job = JOBS[name][0](spark, folder).run(feed.deliver(backlog))
+    stored = {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}
+    job.run(feed.send(*((one, "23:40:00", *[9000] * len(one.metrics)) for one in job.layouts[:2])))
+
+    assert all(file.stat().st_mtime_ns == written for file, written in stored.items())
+    added = (pq.read_table(file) for file in set(Path(folder).rglob("*.parquet")) - set(stored))
+    servers = [row["server_id"] for table in added for row in table.to_pylist()]
+    assert set(servers) == {"web"} and len(servers) <= 5
+
+
 def test_two_landings_share_a_folder_and_count_their_own_messages(spark, feed, folder):
     topics = feed.send((CPU, "21:00:00", 1), (CPU, "21:00:05", "high"), (DISK, "21:00:00", 2))
     one = Landing(spark, folder, CPU_MEM.layouts).run(topics)
@@ -267,28 +336,18 @@ def test_messages_beyond_the_allowance_are_counted_and_kept_aside(spark, feed, f
     assert windows.late_count == 1
 
 
-def append_available(rows, folder: str):
-    wait_for(watermarked.start_appending(rows, folder))
-    return watermarked.read_appended(rows.sparkSession, folder, rows.schema)
-
-
-def test_a_watermark_emits_a_window_once_and_then_ignores_it(spark, feed, folder):
-    def run(ts: str, value: float) -> list[tuple]:
-        messages = feed.send((CPU, ts, value), (MEM, ts, value)).subscribe(CPU_MEM.layouts)
-        final = append_available(watermarked.final_alerts(messages, CPU_MEM, "1 minute"), folder)
-        return rows_of(final.select("avg_cpu"))
-
-    assert run("21:00:00", 10) == []
-    assert run("21:05:00", 20) == [(10.0,)] * 3
-    assert run("21:00:01", 90) == [(10.0,)] * 3
-
-
-def test_a_watermarked_join_pairs_across_restarts_and_drops_retries(spark, feed, folder):
-    def run(*readings: tuple) -> list[tuple]:
-        messages = feed.send(*readings).subscribe(NET_DISK.layouts)
-        pairs = watermarked.distinct_pairs(messages, NET_DISK, "1 hour")
-        return rows_of(append_available(pairs, folder))
-
-    net, disk = (NET, "21:00:00", 1, 2), (DISK, "21:00:00", 3)
-    assert run(net) == []
-    assert run(net, disk, disk) == [("web", at("21:00:00"), 1, 2, 3)]
+def test_each_window_is_emitted_once_and_open_ones_and_late_messages_are_kept(spark, feed, folder):
+    alerts = FinalAlerts(spark, folder, CPU_MEM, delay_seconds=60)
+    minutes = ["21:00:00", "21:02:00", "21:00:01", "21:04:00", "21:01:00", "21:29:50", "21:31:00", "22:40:00"]
+    for value, ts in enumerate(minutes):
+        topics = feed.send((CPU, ts, value), (MEM, ts, value))
+        if value == 4:
+            crash_before_commit(FinalAlerts(spark, folder, CPU_MEM, delay_seconds=60), topics)
+        alerts.run(topics)
+
+    # The third pair comes after its windows, and the fifth begins windows that were due already.
+    emitted_by = {0.0: 1, 1.0: 3, 4.0: 4, 3.0: 5, 6.0: 7}
+    expected = [*emitted_by.items()] * 3 + [(5.0, 6), (5.0, 7), (5.0, 7)]
+    assert_same_rows(alerts.emitted().select("avg_cpu", "batch"), expected)
+    assert rows_of(alerts.result().where("NOT is_final").select("avg_cpu")) == [(7.0,)] * 3
+    assert_same_rows(alerts.late().select("msg_offset"), [(4,), (5,), (8,), (9,)])
