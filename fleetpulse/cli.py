@@ -14,7 +14,7 @@ from fleetpulse.plans.alerting.alert_files import read_alert_report, write_alert
 from fleetpulse.plans.alerting.monitoring import run_monitoring
 from fleetpulse.plans.catalog import QUERIES
 from fleetpulse.sources.filesystem import FileSystem
-from fleetpulse.sources.tables import write_table
+from fleetpulse.sources.tables import threshold_set, write_table
 from fleetpulse.sources.topics import Broker, KafkaBroker, TopicFolder
 from fleetpulse.streaming.alerts import AlertChangeLog
 from fleetpulse.streaming.landing import Landing
@@ -52,7 +52,7 @@ def _land(options: argparse.Namespace) -> None:
 
 
 def _alerts(options: argparse.Namespace) -> None:
-    """Turn a job's two raw CSV tables into a sorted alert report."""
+    """Turn a job's two raw tables, CSV or Parquet, into a sorted alert report."""
     spark, job = _session(), _job(options.job, options)
     written = write_alert_report(
         spark,
@@ -63,6 +63,7 @@ def _alerts(options: argparse.Namespace) -> None:
         day=options.day,
         single_file=options.single_file,
         multiline=options.multiline,
+        quarantine=options.quarantine,
     )
     if options.show:
         report = read_alert_report(spark, job, options.output, multiline=written.multiline)
@@ -86,7 +87,8 @@ def _monitor(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Land new messages and bring the stored alerts up to date with them."""
-    refresh = AlertRefresh(_session(), options.folder, _job(options.job, options), options.day)
+    spark, job = _session(), _job(options.job, options)
+    refresh = AlertRefresh(spark, options.folder, job, options.day, multiline=options.multiline)
     with _until_stopped(options):
         refresh.run(_broker(options), options.every)
     refresh.changes().groupBy("change_kind").count().orderBy("change_kind").show()
@@ -116,7 +118,8 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("fleetpulse").getOrCreate()
+    builder = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    return SparkSession.getActiveSession() or builder.appName("fleetpulse").getOrCreate()
 
 
 def _until_stopped(options: argparse.Namespace) -> AbstractContextManager:
@@ -137,10 +140,13 @@ def _broker(options: argparse.Namespace) -> Broker:
 def _job(name: str, options: argparse.Namespace) -> AlertJob:
     """A standard job under the rules that the options set."""
     job = _JOBS[name]
-    thresholds = (getattr(options, f"{layout.name}_threshold") for layout in job.layouts)
+    limits = vars(options)
+    if options.threshold_set:
+        folder, set_id = options.threshold_set
+        limits = threshold_set(_session(), folder, int(set_id))
     first_window = options.first_window or job.first_window
     return replace(
-        job.with_thresholds(*thresholds),
+        job.with_threshold_set(limits),
         window=SlidingWindow(options.window, options.slide),
         first_window=None if first_window == _ALL_WINDOWS else first_window,
         compare_rounded=not options.compare_raw,
@@ -164,20 +170,21 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--strict", action="store_true", help="fail at a faulty record")
 
     land = command("land", _land, _subscriber_options)
-    land.add_argument("--format", choices=("csv", "parquet"), default="csv", help="alerts need csv")
+    land.add_argument("--format", choices=("csv", "parquet"), default="csv")
 
     alerts = command("alerts", _alerts, _rule_options, _report_options, _show_option)
     alerts.add_argument("job", choices=_JOBS)
     alerts.add_argument("first", help="the CPU or network table")
     alerts.add_argument("second", help="the memory or disk table")
     alerts.add_argument("output")
+    alerts.add_argument("--quarantine", metavar="FOLDER", help="for lines with a surplus cell")
 
     monitor = command("monitor", _monitor, _rule_options, _report_options)
     monitor.add_argument("dataset", help="a CSV file or a folder of them")
     monitor.add_argument("folder", help="receives the topics, raw tables and reports")
     monitor.add_argument("--jobs", nargs="+", choices=_JOBS, default=list(_JOBS))
 
-    command("refresh", _refresh, _subscriber_options, _rule_options, _day_option)
+    command("refresh", _refresh, _subscriber_options, _rule_options, _day_option, _csv_option)
     command("watch", _watch, _subscriber_options, _rule_options, _show_option)
 
     query = command("query", _query, _show_option)
@@ -213,6 +220,12 @@ def _rule_options(parser: argparse.ArgumentParser) -> None:
             metavar="LIMIT",
             help=f"the limit for {signal.column} (default: %(default)s)",
         )
+    rules.add_argument(
+        "--threshold-set",
+        nargs=2,
+        metavar=("TABLES", "ID"),
+        help="take all limits from this set in TABLES/threshold_sets.parquet",
+    )
     rules.add_argument("--window", type=int, default=SlidingWindow.size, metavar="SECONDS")
     rules.add_argument("--slide", type=int, default=SlidingWindow.slide, metavar="SECONDS")
     rules.add_argument("--first-window", help=f"HH:mm:ss, {EARLIEST_PAIR} or {_ALL_WINDOWS}")

@@ -1,6 +1,7 @@
 """What an alert job watches, over which windows and against which limits."""
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import Literal
@@ -75,6 +76,10 @@ class AlertJob:
     def value_columns(self) -> tuple[str, str]:
         return self.first.column, self.second.column
 
+    @property
+    def thresholds(self) -> tuple[float | None, float | None]:
+        return self.first.threshold, self.second.threshold
+
     def with_thresholds(self, first: float | None, second: float | None) -> "AlertJob":
         """The same job under other limits. A missing or non-finite limit silences the job."""
         return replace(
@@ -83,6 +88,10 @@ class AlertJob:
             second=replace(self.second, threshold=second),
         )
 
+    def with_threshold_set(self, limits: Mapping[str, float | None]) -> "AlertJob":
+        """The same job under the limits of a supplied set: ``cpu_threshold`` and so on."""
+        return self.with_thresholds(*(limits.get(f"{one.name}_threshold") for one in self.layouts))
+
     def with_all_windows(self) -> "AlertJob":
         """The same job without the cut of leading windows."""
         return replace(self, first_window=None)

@@ -1,4 +1,4 @@
-"""The batch alert job: two raw CSV tables in, one sorted CSV report out."""
+"""The batch alert job: two raw tables in, one sorted CSV report out."""
 
 import logging
 from datetime import date
@@ -9,7 +9,8 @@ from fleetpulse.config import DEFAULT_DAY, AlertJob
 from fleetpulse.functions.labels import NO_ALERT
 from fleetpulse.operators.alerts import PUBLISHED_TYPES, alert_columns, alert_report
 from fleetpulse.operators.readings import to_readings
-from fleetpulse.sources.csv_files import Written, read_csv, write_csv, write_csv_file
+from fleetpulse.sources.csv_files import Written, read_back, write_csv, write_csv_file
+from fleetpulse.sources.raw_tables import read_raw_table
 
 logger = logging.getLogger(__name__)
 
@@ -24,17 +25,19 @@ def write_alert_report(
     day: date = DEFAULT_DAY,
     single_file: bool = False,
     multiline: bool = False,
+    quarantine: str | None = None,
 ) -> Written:
-    """Run a job over the CSV files or folders of its two signals, replacing an earlier report.
+    """Run a job over the files or folders of its two signals, replacing an earlier report.
 
-    ``output`` becomes a folder of files that are sorted in name order, or with ``single_file`` one
-    file of that name. ``multiline`` is needed if cells of the input hold line breaks.
+    Each table is CSV or Parquet. ``output`` becomes a folder of files that are sorted in name order,
+    or with ``single_file`` one file of that name. ``multiline`` is needed if cells of the input hold
+    line breaks. A CSV line with a surplus cell fails the job, unless a ``quarantine`` folder is given.
     """
-    first, second = (
-        to_readings(read_csv(spark, path, layout.schema(), multiline=multiline), day)
+    raw_tables = (
+        read_raw_table(spark, path, layout, multiline=multiline, quarantine=quarantine)
         for path, layout in zip((first_path, second_path), job.layouts)
     )
-    report = alert_report(first, second, job)
+    report = alert_report(*(to_readings(raw, day) for raw in raw_tables), job)
     written = write_csv_file(report, output) if single_file else write_csv(report, output)
     logger.info("%s: wrote %d windows to %s", job.name, written.rows, output)
     return written
@@ -56,5 +59,5 @@ def read_alert_report(
     spark: SparkSession, job: AlertJob, path: str, *, multiline: bool = False
 ) -> DataFrame:
     """A written report, with its values as numbers again."""
-    report = read_csv(spark, path, report_schema(job), multiline=multiline)
+    report = read_back(spark, path, report_schema(job), multiline=multiline)
     return report.fillna({"alert": NO_ALERT})

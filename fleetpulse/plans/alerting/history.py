@@ -24,6 +24,10 @@ class AlertHistory:
         """The stored windows."""
         return self._table.read()
 
+    def is_empty(self) -> bool:
+        """Whether no window is stored yet."""
+        return not self._table.slices()
+
     def rebuild(self, first: DataFrame, second: DataFrame) -> None:
         """Replace the whole history by the job's result over its two raw tables."""
         readings = (to_readings(raw, self._day) for raw in (first, second))

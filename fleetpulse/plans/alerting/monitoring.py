@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.concurrency import run_together
 from fleetpulse.config import DEFAULT_DAY, JOBS, AlertJob
 from fleetpulse.plans.alerting.alert_files import read_alert_report, report_path, write_alert_report
-from fleetpulse.sources.topics import TopicFolder
+from fleetpulse.sources.topics import Broker, TopicFolder
 from fleetpulse.streaming.landing import Landing
 from fleetpulse.streaming.publishing import Publisher
 
@@ -33,9 +34,23 @@ def run_monitoring(
     """
     topics = TopicFolder(spark, f"{folder}/topics")
     Publisher(spark, f"{folder}/publisher", topics).run(dataset, multiline=multiline)
+    return land_and_report(spark, topics, folder, jobs, day=day, single_file=single_file)
+
+
+def land_and_report(
+    spark: SparkSession,
+    topics: Broker,
+    folder: str,
+    jobs: Sequence[AlertJob] = JOBS,
+    *,
+    day: date = DEFAULT_DAY,
+    single_file: bool = False,
+    file_format: Literal["csv", "parquet"] = "csv",
+) -> dict[str, DataFrame]:
+    """Land what is new on the topics in ``folder/raw``, and report on all that is landed there."""
 
     def run_branch(job: AlertJob) -> DataFrame:
-        landing = Landing(spark, f"{folder}/raw", job.layouts).run(topics)
+        landing = Landing(spark, f"{folder}/raw", job.layouts, file_format).run(topics)
         first, second = map(landing.table_path, job.layouts)
         output = report_path(f"{folder}/reports", job, single_file)
         written = write_alert_report(

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import time
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.config import CPU_MEM, JOBS, NET_DISK, AlertJob, SlidingWindow
@@ -11,8 +11,10 @@ from fleetpulse.functions.labels import NO_ALERT
 from fleetpulse.operators import alert_reports, tuning
 from fleetpulse.operators.alerts import alert_report, alert_windows, pair_windows
 from fleetpulse.operators.completeness import run_summary
+from fleetpulse.operators.messages import message_readings
 from fleetpulse.operators.pairing import breaching_samples, join_samples
 from fleetpulse.operators.sharing import union_all
+from fleetpulse.operators.timeliness import alert_history
 from fleetpulse.plans import inputs
 from fleetpulse.plans.alerting.alert_files import (
     read_alert_report,
@@ -21,9 +23,9 @@ from fleetpulse.plans.alerting.alert_files import (
     write_alert_report,
 )
 from fleetpulse.plans.alerting.history import AlertHistory
-from fleetpulse.plans.alerting.monitoring import run_monitoring
+from fleetpulse.plans.alerting.monitoring import land_and_report, run_monitoring
 from fleetpulse.sources import tables
-from fleetpulse.sources.csv_files import number_rows, read_csv, write_csv, write_csv_file
+from fleetpulse.sources.csv_files import number_rows, read_back, write_csv, write_csv_file
 from fleetpulse.sources.replay import export_raw_tables
 from fleetpulse.sources.scratch import output_folder, work_folder
 
@@ -86,6 +88,24 @@ def monitoring_end_to_end(
         multiline = write_csv(tables.dataset(spark, data_dir), f"{work}/csv").multiline
         folder = output_folder(spark, "monitoring")
         reports = run_monitoring(spark, f"{work}/csv", folder, jobs, multiline=multiline)
+    return _stacked(reports, jobs)
+
+
+def land_parquet_and_alert(
+    spark: SparkSession, data_dir: str, set_id: int | None = None, folder: str | None = None
+) -> DataFrame:
+    """Land the four topics as Parquet, and run both alert jobs under a supplied threshold set.
+
+    One row per job, server and window, as read back from the reports. The set is ``set_id``, or the
+    oldest. Given the ``folder`` of an earlier call, it lands only what is new and reports again.
+    """
+    limits = tables.threshold_set(spark, data_dir, set_id)
+    jobs = [job.with_threshold_set(limits) for job in JOBS]
+    topics, folder = tables.message_log(spark, data_dir), folder or output_folder(spark, "landing")
+    return _stacked(land_and_report(spark, topics, folder, jobs, file_format="parquet"), jobs)
+
+
+def _stacked(reports: dict[str, DataFrame], jobs: Sequence[AlertJob]) -> DataFrame:
     both = union_all(report.withColumn("job", F.lit(name)) for name, report in reports.items())
     values = [name for job in jobs for name in job.value_columns]
     return both.select("job", "server_id", "window_start", "window_end", *values, "alert")
@@ -98,7 +118,7 @@ def export_alert_file(spark: SparkSession, data_dir: str, file: str | None = Non
     """
     file = file or f"{output_folder(spark, 'export')}/cpu_mem_alerts.csv"
     written = write_csv_file(alert_report(*inputs.sides(spark, data_dir, CPU_MEM), CPU_MEM), file)
-    cells = read_csv(spark, file, report_schema(CPU_MEM, "string"), multiline=written.multiline)
+    cells = read_back(spark, file, report_schema(CPU_MEM, "string"), multiline=written.multiline)
     return number_rows(cells).drop("file_path").fillna({"alert": NO_ALERT})
 
 
@@ -194,9 +214,15 @@ def fleet_alert_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_reports.fleet_timeline(alerts, NET_DISK, names)
 
 
-def _limits(supplied: Row | None, job: AlertJob) -> tuple[float | None, float | None]:
-    first, second = (supplied and supplied[f"{layout.name}_threshold"] for layout in job.layouts)
-    return first, second
+def alert_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure when each alert could first be raised from the topics, and whether it stood.
+
+    One row per job, server and window that ever has an alert, with its first and its final label.
+    The delay counts from the window's end, so it is negative for an alert in an open window.
+    """
+    messages = tables.messages(spark, data_dir)
+    histories = {job: alert_history(message_readings(messages, job.layouts), job) for job in JOBS}
+    return union_all(rows.select(F.lit(job.name).alias("job"), "*") for job, rows in histories.items())
 
 
 def alerts_by_threshold_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +233,10 @@ def alerts_by_threshold_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     # The sets are hand-written settings and do not grow with the readings.
     supplied = tables.threshold_sets(spark, data_dir).collect()
-    sets = {job: {row.set_id: _limits(row, job) for row in supplied} for job in JOBS}
+    sets = {
+        job: {row.set_id: job.with_threshold_set(row.asDict()).thresholds for row in supplied}
+        for job in JOBS
+    }
     return union_all(
         tuning.replay_threshold_sets(alerts, job, sets[job])
         for job, alerts in _all_windows(spark, data_dir).items()
@@ -248,21 +277,18 @@ def backfill_alert_range(
     start: time = time(21),
     end: time = time(22),
     set_id: int | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Store the CPU and memory alerts, then redo one range under a threshold set (the newest).
 
     Windows that start from ``start`` to before ``end`` are recomputed from the raw tables under
-    ``set_id``. The result is the whole stored table.
+    ``set_id``. The result is the whole stored table. Given the ``folder`` of an earlier call, it
+    changes only that range of the table that is stored there.
     """
-    sets = tables.threshold_sets(spark, data_dir)
-    if set_id is not None:
-        sets = sets.where(F.col("set_id") == set_id)
-    supplied = sets.orderBy(F.desc("set_id")).first()
-    if supplied is None and set_id is not None:
-        raise ValueError(f"there is no threshold set {set_id}")
-
+    job = CPU_MEM.with_threshold_set(tables.threshold_set(spark, data_dir, set_id, newest=True))
     first, second = (tables.raw_table(spark, data_dir, layout) for layout in CPU_MEM.layouts)
-    history = AlertHistory(spark, output_folder(spark, "alert-history"), CPU_MEM)
-    history.rebuild(first, second)
-    history.backfill(first, second, start, end, _limits(supplied, CPU_MEM))
+    history = AlertHistory(spark, folder or output_folder(spark, "alert-history"), CPU_MEM)
+    if history.is_empty():
+        history.rebuild(first, second)
+    history.backfill(first, second, start, end, job.thresholds)
     return history.read().drop("window_end")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.config import CPU_MEM
 from fleetpulse.layouts import MEM
 from fleetpulse.operators import capacity, sketches
+from fleetpulse.operators.drift import distribution_drift
 from fleetpulse.operators.readings import to_readings
 from fleetpulse.plans import inputs
 from fleetpulse.sources import tables
@@ -28,6 +29,16 @@ def server_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.percentiles_by_server(inputs.metric_values(spark, data_dir))
 
 
+def metric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare a new data set with the landed readings, to see where thresholds may no longer fit.
+
+    One row per server and metric, with both sides' sizes and medians and a distance from 0 (alike)
+    to 1 (no overlap). The rows of the whole fleet have an empty ``server_id``.
+    """
+    landed, new = inputs.metric_values(spark, data_dir), inputs.dataset_values(spark, data_dir)
+    return distribution_drift(landed, new)
+
+
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per server which resources move together.
 

@@ -1,18 +1,22 @@
 """Ingest jobs over a folder of tables."""
 
 import logging
-from datetime import date
+from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.concurrency import run_together
 from fleetpulse.config import DEFAULT_DAY
-from fleetpulse.functions.clock import utc_date
-from fleetpulse.layouts import DATASET_COLUMNS, POSITION_COLUMNS
+from fleetpulse.functions.clock import utc, utc_date
+from fleetpulse.layouts import DATASET_COLUMNS, LAYOUTS, POSITION_COLUMNS, Layout
 from fleetpulse.operators.csv_lines import Scan, audit_files, scan_datasets, scan_raw_tables
 from fleetpulse.operators.messages import decode, message_readings, rejected
+from fleetpulse.operators.sharing import union_all
 from fleetpulse.operators.traffic import count_topics
 from fleetpulse.plans.ingest.loading import archive_day, store_checked
+from fleetpulse.plans.ingest.retention import TARGET_FILE_BYTES, expire_and_compact
 from fleetpulse.sources import tables
 from fleetpulse.sources.csv_files import write_csv
 from fleetpulse.sources.scratch import output_folder, work_folder
@@ -21,6 +25,8 @@ from fleetpulse.streaming.publishing import Publisher
 
 logger = logging.getLogger(__name__)
 
+RETAINED_FROM = utc(DEFAULT_DAY, time(21, 30))
+
 
 def publish_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each wide record as four JSON messages, and read the topics back, decoded.
@@ -124,3 +130,26 @@ def date_messages_across_midnight(spark: SparkSession, data_dir: str) -> DataFra
         F.col("sample_time").alias("event_time"),
         utc_date("sample_time").alias("event_date"),
     )
+
+
+def expire_and_compact_landing(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = RETAINED_FROM,
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Rewrite the raw tables without the readings before a cutoff, in files of a good size.
+
+    One row per remaining row, read back, with its ``layout``. Rows without a valid time go to a
+    quarantine. Each table's numbers of rows and files are logged.
+    """
+    folder = output_folder(spark, "retained")
+
+    def maintained(layout: Layout) -> DataFrame:
+        table = f"{data_dir}/{layout.table}.parquet"
+        path = expire_and_compact(spark, table, layout, cutoff, folder, target_bytes).path
+        return spark.read.parquet(path).selectExpr(
+            f"'{layout.name}' AS layout", "ts", "nullif(server_id, '') AS server_id", *layout.metrics
+        )
+
+    return union_all(run_together(spark, [partial(maintained, layout) for layout in LAYOUTS]))

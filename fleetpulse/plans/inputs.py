@@ -7,7 +7,7 @@ from fleetpulse.layouts import LAYOUTS, Layout
 from fleetpulse.operators.alerts import alert_windows
 from fleetpulse.operators.pairing import paired
 from fleetpulse.operators.readings import MOMENT, by_metric, to_readings
-from fleetpulse.operators.records import complete_readings
+from fleetpulse.operators.records import complete_readings, typed
 from fleetpulse.operators.sharing import union_all
 from fleetpulse.sources import tables
 
@@ -32,6 +32,13 @@ def metric_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_metric(all_readings(spark, data_dir).values())
 
 
+def dataset_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for every number in the wide data set, in the type in which it would be landed."""
+    records = typed(to_readings(tables.dataset(spark, data_dir)))
+    as_landed = [f"{one.number_type}({name}) AS {name}" for one in LAYOUTS for name in one.metrics]
+    return by_metric([records.selectExpr(*MOMENT, *as_landed)])
+
+
 def complete_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide records that have a valid key and five plausible numbers."""
     return complete_readings(tables.dataset(spark, data_dir))

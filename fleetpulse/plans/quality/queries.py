@@ -15,13 +15,15 @@ from fleetpulse.sources import tables
 from fleetpulse.sources.scratch import output_folder
 
 
-def merge_topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_topic_backlog(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Compact the landed disk readings, then repair and correct them from the retained messages.
 
     One row per server and time. The newest message wins, and ``change_kind`` says what it did.
+    Given the ``folder`` of an earlier call, it merges into the table that is stored there.
     """
-    table = CompactedReadings(spark, output_folder(spark, "compacted"), "disk_io")
-    table.rebuild(inputs.readings(spark, data_dir, DISK))
+    table = CompactedReadings(spark, folder or output_folder(spark, "compacted"), "disk_io")
+    if table.is_empty():
+        table.rebuild(inputs.readings(spark, data_dir, DISK))
     return table.merge(message_readings(tables.messages(spark, data_dir), [DISK]))
 
 

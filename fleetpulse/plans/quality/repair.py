@@ -18,6 +18,10 @@ class CompactedReadings:
         schema = f"{MOMENT_SCHEMA}, {metric} double, change_kind string"
         self._table = SlicedTable(spark, path, schema, time_slice("sample_time"))
 
+    def is_empty(self) -> bool:
+        """Whether no reading is stored yet."""
+        return not self._table.slices()
+
     def rebuild(self, readings: DataFrame) -> None:
         """Replace the table by each moment's greatest finite reading."""
         rows = compact(readings, self._metric).select(

@@ -6,6 +6,7 @@ import pytest
 
 from fleetpulse.cli import main
 from fleetpulse.plans.catalog import QUERIES
+from tests.building import write_tables
 from tests.worked_example import DATASET, REPORTS
 
 
@@ -59,6 +60,27 @@ def test_the_stages_can_run_one_by_one(run, tmp_path):
     ]
 
 
+def test_alerts_run_over_parquet_landings_and_under_a_supplied_threshold_set(run, tmp_path):
+    run("publish ~/dataset.csv ~/publisher --topics ~/topics")
+    run("land cpu_mem ~/raw --topics ~/topics --format parquet")
+    alerts = "alerts cpu_mem ~/raw/cpu_data ~/raw/mem_data ~/report --show 0"
+    run(alerts)
+    assert joined_parts(tmp_path / "report") == REPORTS["cpu_mem"]
+
+    write_tables(tmp_path / "tables", threshold_sets=[(1, 99, 99, 0, 0), (2, 1, 1, None, None)])
+    run(f"{alerts} --threshold-set ~/tables 2")
+    assert joined_parts(tmp_path / "report").count("High CPU + Memory stress") == 10
+
+
+def test_alerts_go_on_past_a_surplus_cell_if_it_can_be_quarantined(run, spark, tmp_path):
+    (tmp_path / "cpu.csv").write_text("ts,server_id,cpu_pct\n21:00:00,s1,12,5\n21:00:00,s1,50\n")
+    (tmp_path / "mem.csv").write_text("ts,server_id,mem_pct\n21:00:00,s1,1\n")
+    run("alerts cpu_mem ~/cpu.csv ~/mem.csv ~/report --show 0 --quarantine ~/aside")
+    assert joined_parts(tmp_path / "report").endswith('s1,21:00:00,21:00:30,50.00,1.00,""\n')
+    aside = spark.read.parquet(str(tmp_path / "aside/cpu_data")).collect()
+    assert [row.surplus_line for row in aside] == ["21:00:00,s1,12,5"]
+
+
 def test_stored_alerts_can_be_refreshed_and_watched(run):
     run("publish ~/dataset.csv ~/publisher --topics ~/topics")
     assert "|inserted|10|" in run("refresh net_disk ~/raw --topics ~/topics").replace(" ", "")

@@ -13,6 +13,7 @@ from fleetpulse.operators.records import judge
 from fleetpulse.plans import inputs
 from fleetpulse.plans.catalog import QUERIES
 from fleetpulse.sources import tables
+from tests.building import write_tables
 
 # HotSpot leaves longer methods to its interpreter.
 LONGEST_COMPILED_METHOD = 8000
@@ -61,9 +62,11 @@ def test_reports_per_server_reuse_the_partitioning_of_the_windows(
 @pytest.mark.parametrize(
     "name, tables_read",
     [
+        ("alert_timeliness", 2),
         ("alerts_by_window_size", 2),
         ("cpu_baseline_anomalies", 1),
         ("joined_time_bounds", 4),
+        ("metric_drift", 5),
         ("preview_alerts", 2),
         ("server_id_aliases", 4),
         ("smoothed_cpu", 1),
@@ -89,6 +92,18 @@ def test_ranking_servers_does_not_compute_their_windows_again(large, small_table
     assert "FileScan" not in plan and "window_start" not in plan
 
 
+def test_numbering_the_lines_of_an_export_shuffles_no_rows(large, small_tables, explain):
+    assert shuffles(explain(QUERIES["export_alert_file"](large, small_tables))) == []
+
+
+def test_thresholds_reach_the_scans_although_a_moment_is_crowded(large, tmp_path, explain):
+    net, disk = ("21:00:00", "web", 9000.0, 1.0), ("21:00:00", "web", 1.0)
+    crowded = write_tables(tmp_path, net_data=[net] * 200, disk_data=[disk] * 200)
+    plan = explain(QUERIES["sample_threshold_breaches"](large, crowded), "formatted")
+    assert "left_part" in plan
+    assert plan.count("GreaterThan(net_in,4672.74)") == plan.count("GreaterThan(disk_io,4519.4)") == 2
+
+
 def test_reconciling_pushes_the_overlap_to_each_raw_table(large, small_tables, explain):
     plan = explain(QUERIES["reconcile_landing"](large, small_tables), "formatted")
     assert plan.count("GreaterThanOrEqual(ts,") == 4

@@ -8,16 +8,21 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fleetpulse.config import CPU_MEM, NET_DISK
+from fleetpulse.config import CPU_MEM, DEFAULT_DAY, NET_DISK
+from fleetpulse.functions.clock import utc
 from fleetpulse.layouts import DISK
+from fleetpulse.operators.components import component_roots
 from fleetpulse.operators.messages import message_readings
 from fleetpulse.plans import inputs
 from fleetpulse.plans.alerting.history import AlertHistory
+from fleetpulse.plans.catalog import QUERIES
+from fleetpulse.plans.ingest.retention import expire_and_compact
 from fleetpulse.plans.quality.repair import CompactedReadings
-from fleetpulse.sources import tables
+from fleetpulse.sources import logs, scratch, tables
+from fleetpulse.sources.logs import BatchLog, KeyedLog
 from fleetpulse.sources.scratch import output_folder, work_folder
-from fleetpulse.sources.sliced import BatchLog, SlicedTable
-from tests.building import at, frame, series
+from fleetpulse.sources.sliced import SlicedTable
+from tests.building import at, frame, series, write_rows
 from tests.comparison import assert_same_rows, rows_of
 
 SCHEMA = "key bigint, total bigint"
@@ -75,6 +80,24 @@ def test_a_log_keeps_one_copy_of_a_repeated_batch_and_can_skip_rows_that_it_has(
     assert_same_rows(log.read().select("value", "batch"), [(None, 0), (1.0, 0), (2.0, 1)])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_keyed_log_stores_only_what_changes(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(logs, "BROADCAST_BYTES", broadcast_bytes)
+    schema = "server_id string, sample_time timestamp, value double"
+    log = KeyedLog(spark, str(tmp_path), schema, "sample_time")
+
+    def add(stored, added):
+        return stored.union(added).groupBy("server_id", "sample_time").agg(F.expr("sum(value) value"))
+
+    log.merge(0, series(spark, "value", [("a", 0, 1.0), ("b", 0, 2.0), ("c", 3600, 3.0)]), add)
+    for _ in range(2):
+        log.merge(1, series(spark, "value", [("a", 0, 10.0)]), add)
+    log.revise(2, log.read(), series(spark, "value", [("a", 0, 11.0), ("b", 0, None)]))
+    assert_same_rows(log.read().select("server_id", "value"), [("a", 11.0), ("b", None)])
+    later = log.versions.read().where("batch > 0").select("batch", "server_id")
+    assert_same_rows(later, [(1, "a"), (2, "b"), (2, "c")])
+
+
 @pytest.mark.parametrize(
     "job, start, end",
     [
@@ -111,6 +134,37 @@ def test_merging_the_same_messages_again_changes_nothing(spark, awkward_tables,
     assert_same_rows(compacted.merge(sent), [(*row[:-1], "unchanged") for row in merged])
 
 
+def test_queries_go_on_from_the_table_in_their_folder(spark, awkward_tables, tmp_path):
+    for name in ("merge_topic_backlog", "scheduled_net_disk_refresh"):
+        QUERIES[name](spark, awkward_tables, folder=str(tmp_path / name))
+        again = QUERIES[name](spark, awkward_tables, folder=str(tmp_path / name))
+        assert set(rows_of(again.select("change_kind"))) == {("unchanged",)}
+
+    backfill, folder = QUERIES["backfill_alert_range"], str(tmp_path / "history")
+    backfill(spark, awkward_tables, time(21), time(21, 30), folder=folder)
+    in_two_steps = backfill(spark, awkward_tables, time(21, 30), time(22), folder=folder)
+    assert_same_rows(in_two_steps, rows_of(backfill(spark, awkward_tables)))
+
+
+def test_expiry_accounts_for_every_row_and_a_repeat_writes_nothing(spark, tmp_path):
+    for number, ts in enumerate(["21:29:59.999999", "21:30:00", "21:30:00", "23:00:00", "9:00", None]):
+        write_rows(tmp_path / f"landed/batch-{number}/rows.parquet", DISK.table, [(ts, None, 1.0)])
+    cutoff = utc(DEFAULT_DAY, time(21, 30))
+    first = expire_and_compact(spark, str(tmp_path / "landed"), DISK, cutoff, str(tmp_path / "first"))
+    assert first[1:] == (3, 1, 2, 6, 1)
+    quarantine = spark.read.parquet(str(tmp_path / "first/quarantine" / DISK.table))
+    assert_same_rows(quarantine.select("ts"), [("9:00",), (None,)])
+
+    second = expire_and_compact(spark, first.path, DISK, cutoff, str(tmp_path / "second"))
+    assert second == (first.path, 3, 0, 0, 1, 1) and not (tmp_path / "second").exists()
+
+
+def test_a_loop_leaves_only_its_result_in_scratch_space(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    component_roots(spark.range(40).selectExpr("id", "id + 1 AS next"))
+    assert len(list((tmp_path / "fleetpulse").iterdir())) == 1
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert output_folder(spark, "report").startswith(shared)
