@@ -42,12 +42,14 @@ def _naive(value):
 
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [value is None for value in row], [v for v in row if isinstance(v, float)]
+    numbers = [(1, 0) if math.isnan(v) else (0, v) for v in row if isinstance(v, float)]
+    return exact, [value is None for value in row], numbers
 
 
 def _close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-8, abs_tol=1e-9)
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=1e-8, abs_tol=1e-9)
     return left == right
 
 

@@ -38,6 +38,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the generated tables at each scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -51,6 +53,14 @@ def generated_tables(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(data_root) -> str:
+    """The generated tables with nulls, repeated rows and repeated keys mixed in."""
+    if not (data_root / "odd").is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder named odd")
+    return str(data_root / "odd")
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
