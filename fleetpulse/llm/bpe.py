@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from fleetpulse.llm.batches import concatenate_by_text, offsets_of, pieces, runs_within, strings
-from fleetpulse.llm.ranges import shuffle_partitions
+from fleetpulse.operators.skew import shuffle_partitions
 from fleetpulse.sources.scratch import stored
 
 # The pre-tokenizer that goes with the public 50k byte-level vocabularies.

@@ -28,7 +28,7 @@ def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def filled_lines(text: Column) -> Column:
+def filled_lines(text: Column | str) -> Column:
     """The lines that hold a word, as they stand."""
     return F.filter(F.split(or_empty(text), "\n"), lambda line: trimmed(line) != "")
 

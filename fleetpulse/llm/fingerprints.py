@@ -26,18 +26,18 @@ _SKETCH_LANES, _SKETCH_BITS = 128, 16
 _DIGEST_WORDS = 16
 
 
-def fingerprint(text: Column) -> Column:
+def fingerprint(text: Column | str) -> Column:
     """The fingerprint of a text, as an array of lanes."""
     digests = F.transform(filled_lines(text), lambda line: let(F.sha2(trimmed(line), 512), _words))
     return _reduced(let(digests, _summed))
 
 
-def insert(lanes: Column, paragraphs: Column) -> Column:
+def insert(lanes: Column, paragraphs: Column | str) -> Column:
     """The fingerprint after adding the paragraphs of a text."""
     return _reduced(F.zip_with(lanes, fingerprint(paragraphs), lambda a, b: a + b))
 
 
-def delete(lanes: Column, paragraphs: Column) -> Column:
+def delete(lanes: Column, paragraphs: Column | str) -> Column:
     """The fingerprint after removing the paragraphs of a text. It undoes ``insert``."""
     return _reduced(F.zip_with(lanes, fingerprint(paragraphs), lambda a, b: a - b))
 

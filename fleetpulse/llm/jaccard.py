@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.batches import pieces
-from fleetpulse.llm.groups import join_totals, salt, totals
 from fleetpulse.llm.minhash import Banding, ngram_sets
-from fleetpulse.llm.ranges import shuffle_partitions
 from fleetpulse.operators.components import component_roots
+from fleetpulse.operators.groups import join_totals, salt, totals
+from fleetpulse.operators.skew import spread
 from fleetpulse.sources.scratch import stored, work_folder
 
 # A tile compares two blocks, each of about this many documents or n-grams at most.
@@ -149,9 +149,7 @@ def _verified(
     def verify(members: pa.Table) -> pa.Table:
         return _verify_tile(members, n, threshold)
 
-    # Tiles cost far more time than their bytes suggest, so their partitions must not be merged.
-    spread = tiles.repartition(shuffle_partitions(texts.sparkSession), *tile)
-    return spread.groupBy(*tile).applyInArrow(
+    return spread(tiles, *tile).groupBy(*tile).applyInArrow(
         verify, "doc_id bigint, salts bigint, links bigint, root bigint"
     )
 

@@ -6,14 +6,11 @@ are found from the key column alone and then fixed, so a retried task deals its
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, which its owner sizes to the data."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+from fleetpulse.operators.skew import shuffle_partitions
 
 
 def in_ranges(rows: DataFrame, key: str) -> DataFrame:

@@ -7,12 +7,10 @@ may be on any file system that both Spark and PyArrow can open.
 """
 
 import os
-import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate
 from pathlib import Path
-from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -23,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.batches import pieces, runs_within
-from fleetpulse.llm.ranges import in_ranges, shuffle_partitions
+from fleetpulse.llm.ranges import in_ranges
 from fleetpulse.llm.shards import Shard, ShardWriter
 from fleetpulse.llm.word_encoder import WordEncoder
+from fleetpulse.operators.skew import spread
 from fleetpulse.sources.filesystem import FileSystem
 from fleetpulse.sources.scratch import stored, work_folder
 
@@ -50,7 +49,7 @@ def write_token_files(
     files.make_folder(folder)
     write = partial(
         _write_range,
-        folder=files.qualified(folder),
+        folder=files.arrow_uri(folder),
         tokenizer=spark.sparkContext.broadcast({"json": Path(tokenizer_path).read_text("utf-8")}),
         end_id=end_id,
         shard_tokens=shard_tokens,
@@ -66,8 +65,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     little-endian unsigned 32-bit integers.
     """
     manifest = spark.read.parquet(f"{folder}/manifest")
-    return manifest.repartition(shuffle_partitions(spark), "file").mapInArrow(
-        partial(_read_shards, folder=FileSystem(spark, folder).qualified(folder)),
+    return spread(manifest, "file").mapInArrow(
+        partial(_read_shards, folder=FileSystem(spark, folder).arrow_uri(folder)),
         "doc_id bigint, start bigint, n_tokens bigint, ids binary",
     )
 
@@ -90,7 +89,7 @@ def _write_range(
     end_id: int,
     shard_tokens: int,
 ) -> Iterator[pa.RecordBatch]:
-    system, path = _open(folder)
+    system, path = fs.FileSystem.from_uri(folder)
     remaining = pieces(batches)
     piece, start = next(remaining, None), 0
     while piece is not None:
@@ -122,7 +121,7 @@ def _encoder(tokenizer: Broadcast) -> WordEncoder:
 
 
 def _read_shards(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    system, path = _open(folder)
+    system, path = fs.FileSystem.from_uri(folder)
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         with system.open_input_file(f"{path}/{entry['file']}") as file:
             shard = Shard(file)
@@ -137,8 +136,3 @@ def _read_shards(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
                         "ids": pa.array([text.tobytes() for text in texts], pa.binary()),
                     }
                 )
-
-
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's file system and path for a qualified Hadoop path."""
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", folder), safe=":/@"))
