@@ -22,7 +22,7 @@ from fleetpulse.llm.batches import pieces, strings
 from fleetpulse.llm.expressions import or_empty
 from fleetpulse.llm.grammar import INSULT, Grammar, compose
 from fleetpulse.llm.lexicon import STEM_LENGTHS, STEM_MARK, Lexicon
-from fleetpulse.llm.ranges import shuffle_partitions
+from fleetpulse.operators.skew import spread
 from fleetpulse.sources.scratch import stored, work_folder
 
 SAMPLE_DOCUMENTS = 12_000
@@ -132,10 +132,10 @@ def _weigh(
 def _learn_insults(examples: DataFrame, toxic_share: float) -> tuple[str, ...]:
     """The words and stems that mark toxic examples, by a likelihood-ratio test and then a cover."""
     words = F.array_distinct(F.regexp_extract_all(F.lower(or_empty("text")), F.lit(r"\p{L}+"), 0))
-    spread = examples.repartition(shuffle_partitions(examples.sparkSession), "doc_id")
+    examples = spread(examples, "doc_id")
     terms = F.array_distinct(F.flatten(F.transform(words, _terms_of)))
     counts = (
-        spread.select("toxic", F.explode(terms).alias("term"))
+        examples.select("toxic", F.explode(terms).alias("term"))
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
         .withColumn("precision", F.col("toxic") / (F.col("all") + 1))
@@ -150,7 +150,7 @@ def _learn_insults(examples: DataFrame, toxic_share: float) -> tuple[str, ...]:
         .limit(_CANDIDATE_TERMS)
     )
     uses = (
-        spread.where("toxic = 1")
+        examples.where("toxic = 1")
         .select("doc_id", F.explode(words).alias("word"))
         .withColumn("term", F.explode(_terms_of(F.col("word"))))
         .join(F.broadcast(candidates.select("term", "precision")), "term", "left")
@@ -175,6 +175,7 @@ def _cover(uses: list[dict], seeds: set[str]) -> tuple[str, ...]:
     """Greedily take the term that adds most to the documents that are not yet explained.
 
     So a word is not taken for an insult merely because it stands in many copies of a toxic text.
+    Candidates that begin like a taken term are its other forms, and are taken with it.
     """
     words_by_term, reliability = defaultdict(dict), {}
     for use in uses:
@@ -206,7 +207,14 @@ def _cover(uses: list[dict], seeds: set[str]) -> tuple[str, ...]:
             taken.append(term)
         elif actual > 1:
             heappush(queue, (-actual, term))
-    return tuple(sorted(taken))
+    families = {term[: STEM_LENGTHS[0]] for term in taken}
+    taken += [term for term in words_by_term if term[: STEM_LENGTHS[0]] in families]
+    stems = {term[:-1] for term in taken if term.endswith(STEM_MARK)}
+
+    def is_covered(term: str) -> bool:
+        return any(term.startswith(stem) and term != stem + STEM_MARK for stem in stems)
+
+    return tuple(sorted(term for term in taken if not is_covered(term)))
 
 
 def _fit_curve(examples: pa.Table, steps: int = 200) -> tuple[float, float, float]:
