@@ -120,7 +120,7 @@ def _main_lines(lines: list[Line], shared: set[int]) -> list[int]:
     own_chars = Counter()
     for at, line in content.items():
         if at not in shared and not line.is_link:
-            own_chars[line.in_article, line.container] += len(line.text)
+            own_chars[line.in_article, line.container] += 0 if line.is_headline else len(line.text)
 
     # The body is the layout element with most of the page's own text, in an article if there is one.
     has_article, body = max(own_chars, key=lambda key: (key[0], own_chars[key]), default=(False, -1))
