@@ -4,15 +4,16 @@ Pages that lie side by side in a host's paths share a template. Their lines are
 common subsequence, and the shared ones are deleted, whatever the template's markup calls them.
 
 Differencing alone errs in two ways, which the markup then corrects. Neighbours may share real
-paragraphs, so shared prose stays where it stands amid the page's own text. And comments, adverts
-and teasers differ from page to page, so they go where the markup gives them away.
+paragraphs, so a shared one stays where it is set like the page's own text and apart from the rest.
+And comments, adverts and teasers differ from page to page, so they go where the markup names them or
+where they lie outside the article.
 
 Pages are dealt into ranges of host and path, so a large host spreads over many tasks. Each page is
 shuffled once, and a task holds three parsed pages at a time.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from itertools import chain
 from os.path import commonprefix
 from typing import NamedTuple
@@ -117,18 +118,51 @@ def _align_with_nearest(page: _Page, *adjacent: _Page | None) -> tuple[_Page | N
 def _main_lines(lines: list[Line], shared: set[int]) -> list[int]:
     """The positions of the lines that are not shared, after the markup's corrections."""
     content = {at: line for at, line in enumerate(lines) if not line.is_furniture}
-    own_chars = Counter()
-    for at, line in content.items():
-        if at not in shared and not line.is_link:
-            own_chars[line.in_article, line.container] += 0 if line.is_headline else len(line.text)
-
-    # The body is the layout element with most of the page's own text, in an article if there is one.
-    has_article, body = max(own_chars, key=lambda key: (key[0], own_chars[key]), default=(False, -1))
-
-    def is_main(at: int, line: Line) -> bool:
-        in_body = line.in_article if has_article else line.container == body
-        if at in shared:
-            return in_body and not line.is_link and (line.container == body or line.is_headline)
-        return in_body or (line.is_headline and bool(shared)) or not (has_article or line.is_link)
-
-    return [at for at, line in content.items() if is_main(at, line)]
+    own = {
+        at: line
+        for at, line in content.items()
+        if at not in shared and (line.is_headline or not line.is_link)
+    }
+    article = _article(lines, own)
+    settings = {
+        (line.container, block_class) for line in own.values() for block_class in (line.block_class, "")
+    }
+    has_layout = len({line.container for line in lines}) > 1
+
+    def stands_amid_own_text(at: int, line: Line) -> bool:
+        is_set_apart = line.in_article or (has_layout and line.container != 0)
+        is_menu = at in shared and line.is_link
+        return is_set_apart and not is_menu and (line.container, line.block_class) in settings
+
+    return [
+        at
+        for at, line in content.items()
+        if at in article and (at in own or stands_amid_own_text(at, line))
+    ]
+
+
+def _article(lines: list[Line], own: dict[int, Line]) -> Container[int]:
+    """Where the article lies: as the markup says, or else around the headline and the longest text."""
+    headlines = [at for at, line in own.items() if line.is_headline]
+    if any(line.in_article for line in own.values()):
+        marked = [at for at, line in enumerate(lines) if line.in_article]
+        titles = [] if set(headlines) & set(marked) else [at for at in headlines if at < marked[0]]
+        return {*titles[-1:], *marked}
+
+    lengths = Counter()
+    for line in own.values():
+        lengths[line.container] += 0 if line.is_headline else len(line.text)
+    longest = max(lengths, key=lengths.get, default=None)
+    body = [at for at, line in own.items() if line.container == longest and not line.is_headline]
+    titles = [at for at in headlines if body and at < body[-1]]
+    if not titles:
+        return range(len(lines))
+
+    # The smallest element that holds both reaches as far as the lines are joined at least as deeply.
+    start, end = min(titles[-1], body[0]), body[-1] + 1
+    depth = min(line.joint_depth for line in lines[start + 1 : end])
+    while start > 0 and lines[start].joint_depth >= depth:
+        start -= 1
+    while end < len(lines) and lines[end].joint_depth >= depth:
+        end += 1
+    return range(start, end)

@@ -13,14 +13,23 @@ _UNSHOWN = set(
     title video""".split()
 )
 _CONTAINERS = set(
-    """article aside body center details dialog div fieldset footer form header html main menu nav
-    section""".split()
+    "article aside center details dialog div fieldset footer form header main menu nav section td".split()
 )
-_PROSE = set(
-    """address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup legend li ol p
-    pre summary table td th tr ul""".split()
+_BREAKS = _CONTAINERS | set(
+    """address blockquote body br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr html
+    legend li ol p pre summary table th tr ul""".split()
 )
-_BREAKS = _CONTAINERS | _PROSE | {"br", "hr"}
+
+# The open elements that a start tag ends, as their own end tags may be left out.
+_ENDED_BY = {
+    "a": ("a",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "li": ("li",),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # Elements, ARIA roles and words of class names and ids that mark what surrounds an article.
 _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
@@ -38,10 +47,16 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Line(NamedTuple):
-    """A block's text. ``container`` numbers the innermost layout element around it."""
+    """A block's text, with the ``class`` attribute of that block.
+
+    ``container`` numbers the innermost layout element around it, and is 0 if there is none.
+    ``joint_depth`` is the depth of the innermost element that also holds the line before.
+    """
 
     text: str
+    block_class: str
     container: int
+    joint_depth: int
     is_link: bool
     is_headline: bool
     is_furniture: bool
@@ -51,7 +66,9 @@ class Line(NamedTuple):
 @dataclass(slots=True)
 class _Element:
     tag: str = ""
+    block_class: str = ""
     container: int = 0
+    depth: int = 0
     is_link: bool = False
     is_headline: bool = False
     is_furniture: bool = False
@@ -79,6 +96,7 @@ class _LineReader(HTMLParser):
         self._open = [_Element()]
         self._open_tags = Counter()
         self._containers = 0
+        self._least_depth = 0
         self._parts: list[tuple[str, _Element]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -88,8 +106,8 @@ class _LineReader(HTMLParser):
             return
         if tag in _BREAKS:
             self._close("p")
-        if tag == self._open[-1].tag and tag in ("a", "dd", "dt", "li", "td", "th"):
-            self._close(tag)
+        while self._open[-1].tag in _ENDED_BY.get(tag, ()):
+            self._close(self._open[-1].tag)
         self._open.append(self._element(tag, dict(attrs)))
         self._open_tags[tag] += 1
 
@@ -114,22 +132,35 @@ class _LineReader(HTMLParser):
         if text:
             at = next(element for data, element in parts if data.strip())
             linked = sum(len(data.strip()) for data, element in parts if element.is_link)
-            is_link = 2 * linked > len(text)
-            self.lines.append(
-                Line(text, at.container, is_link, at.is_headline, at.is_furniture, at.in_article)
+            line = Line(
+                text=text,
+                block_class=at.block_class,
+                container=at.container,
+                joint_depth=self._least_depth,
+                is_link=2 * linked > len(text),
+                is_headline=at.is_headline,
+                is_furniture=at.is_furniture,
+                in_article=at.in_article,
             )
+            self.lines.append(line)
+            self._least_depth = at.depth
 
     def _close(self, tag: str) -> None:
         closed = None
         while self._open_tags[tag] and closed != tag:
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
+        self._least_depth = min(self._least_depth, self._open[-1].depth)
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         element = replace(self._open[-1], tag=tag)
+        if tag in _BREAKS:
+            element.block_class = attributes.get("class") or ""
         if tag in _CONTAINERS:
             self._containers += 1
             element.container = self._containers
+        # Sections divide one text, so they count as part of what holds them.
+        element.depth += tag in _BREAKS and tag != "section"
         element.is_link |= tag == "a"
         element.is_headline |= tag == "h1"
         element.is_hidden |= tag in _UNSHOWN or _is_hidden(attributes)

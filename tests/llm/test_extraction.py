@@ -71,6 +71,25 @@ def test_what_differs_between_pages_goes_where_the_markup_gives_it_away(spark):
     assert_same_rows(texts_of(spark, rows), [(n, f"Title {n}\nText {n}.\nThe end.") for n in (1, 2)])
 
 
+def test_layouts_whose_names_say_nothing(spark):
+    """In each layout, A and B are the article's paragraphs and C is a reader's comment."""
+    layouts = [
+        "<p>Site menu</p><h1>T</h1><p>A</p><p>B</p><p>Small print</p>",
+        "<div><p>Site menu</p><h1>T</h1><p>A</p><p>B</p><p>Small print</p></div>",
+        "<div>Site</div><div><h1>T</h1><p>A<p class=k>Join us<p>B</div><div><p>C</div>",
+        "<h1>Site</h1><div><h1><a href=x>T</a></h1><div>A</div><div>B</div></div><div>C</div>",
+        "<div><section><h1>T</h1><p>A</section><section><p>B</section></div><section>C</section>",
+        "<table><tr><td>Site<td><h1>T</h1>A<br>B<tr><td>C<td>Small print</table>",
+    ]
+    rows, expected = [], []
+    for page_id in range(2 * len(layouts)):
+        parts = {name: prose(10 * page_id + size, size) for name, size in zip("TABC", (2, 9, 8, 3))}
+        page = re.sub(r"\b[TABC]\b", lambda name: parts[name[0]], layouts[page_id // 2])
+        rows.append((page_id, f"http://host{page_id // 2}.example/{page_id}", page))
+        expected.append((page_id, "\n".join(parts[name] for name in "TAB")))
+    assert_same_rows(texts_of(spark, rows), expected)
+
+
 def test_odd_pages_keep_their_rows(spark):
     long = [prose(n, 3) for n in range(20_000)]
     cases = [
