@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns of ``documents``.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.llm import mixing, tables
@@ -64,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in preparing:
             docs = stored(stage(spark, docs, sf_dir), folder)
         return stored(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
