@@ -26,7 +26,8 @@ def _align(left: np.ndarray, right: np.ndarray, offset: int) -> list[int]:
         half = len(left) // 2
         reach = _lengths(left[:half], right) + _lengths(left[half:][::-1], right[::-1])[::-1]
         cut = int(reach.argmax())
-        middle = _align(left[:half], right[:cut], start) + _align(left[half:], right[cut:], start + half)
+        middle = _align(left[:half], right[:cut], start)
+        middle += _align(left[half:], right[cut:], start + half)
     return [*range(offset, start), *middle, *range(end - tail, end)]
 
 

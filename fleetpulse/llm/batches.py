@@ -66,7 +66,9 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def concatenate_by_text(lists: pa.ListArray, codes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+def concatenate_by_text(
+    lists: pa.ListArray, codes: np.ndarray, offsets: np.ndarray
+) -> pa.ListArray:
     """For each text, the lists of its words joined end to end. ``lists`` is indexed by code."""
     placed = lists.take(codes)
     return pa.ListArray.from_arrays(placed.offsets.to_numpy()[offsets], placed.values)

@@ -69,7 +69,9 @@ def _lines_to_drop(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFr
     contained = sized.select(
         "site", "site_pages", "salt", F.explode(F.array_distinct("lines")).alias("line")
     ).dropna()
-    counted = totals(contained, ["site", "line"], pages=F.count("*"), site_pages=F.max("site_pages"))
+    counted = totals(
+        contained, ["site", "line"], pages=F.count("*"), site_pages=F.max("site_pages")
+    )
     boilerplate = counted.where(
         (F.col("pages") >= min_pages) & (F.col("pages") / F.col("site_pages") > max_ratio)
     )

@@ -5,8 +5,8 @@ common subsequence, and the shared ones are deleted, whatever the template's mar
 
 Differencing alone errs in two ways, which the markup then corrects. Neighbours may share real
 paragraphs, so a shared one stays where it is set like the page's own text and apart from the rest.
-And comments, adverts and teasers differ from page to page, so they go where the markup names them or
-where they lie outside the article.
+And comments, adverts and teasers differ from page to page, so they go where the markup names them
+or where they lie outside the article.
 
 Pages are dealt into ranges of host and path, so a large host spreads over many tasks. Each page is
 shuffled once, and a task holds three parsed pages at a time.
@@ -66,7 +66,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     )
     ordered = in_overlapping_ranges(keyed, "place").sortWithinPartitions("side", "place", "html")
     extracted = ordered.drop("range", "place").mapInArrow(
-        _extract, "page_id bigint, url string, text string, partner_id bigint, n_shared_lines bigint"
+        _extract,
+        "page_id bigint, url string, text string, partner_id bigint, n_shared_lines bigint",
     )
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "partner_id", "n_shared_lines")
@@ -124,9 +125,7 @@ def _main_lines(lines: list[Line], shared: set[int]) -> list[int]:
         if at not in shared and (line.is_headline or not line.is_link)
     }
     article = _article(lines, own)
-    settings = {
-        (line.container, block_class) for line in own.values() for block_class in (line.block_class, "")
-    }
+    settings = {(line.container, name) for line in own.values() for name in (line.block_class, "")}
     has_layout = len({line.container for line in lines}) > 1
 
     def stands_amid_own_text(at: int, line: Line) -> bool:
@@ -142,7 +141,7 @@ def _main_lines(lines: list[Line], shared: set[int]) -> list[int]:
 
 
 def _article(lines: list[Line], own: dict[int, Line]) -> Container[int]:
-    """Where the article lies: as the markup says, or else around the headline and the longest text."""
+    """Where the article lies: as marked up, or else around the headline and the longest text."""
     headlines = [at for at, line in own.items() if line.is_headline]
     if any(line.in_article for line in own.values()):
         marked = [at for at, line in enumerate(lines) if line.in_article]
@@ -158,7 +157,7 @@ def _article(lines: list[Line], own: dict[int, Line]) -> Container[int]:
     if not titles:
         return range(len(lines))
 
-    # The smallest element that holds both reaches as far as the lines are joined at least as deeply.
+    # The smallest element that holds both reaches as far as lines are joined at least as deeply.
     start, end = min(titles[-1], body[0]), body[-1] + 1
     depth = min(line.joint_depth for line in lines[start + 1 : end])
     while start > 0 and lines[start].joint_depth >= depth:

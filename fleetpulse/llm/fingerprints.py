@@ -50,7 +50,9 @@ def likeness(left: Column, right: Column) -> Column:
         return F.try_divide(_dot(a, b), F.sqrt(_dot(a, a) * _dot(b, b)))
 
     estimate = let(F.array(_sketch(left), _sketch(right)), cosine)
-    return F.when(left == right, 1.0).otherwise(F.least(F.greatest(estimate, F.lit(0.0)), F.lit(1.0)))
+    return F.when(left == right, 1.0).otherwise(
+        F.least(F.greatest(estimate, F.lit(0.0)), F.lit(1.0))
+    )
 
 
 def to_hex(lanes: Column) -> Column:

@@ -8,8 +8,10 @@ multiplies their weights. A clause weighs the sum over the arcs on which the cas
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-SYMBOLS = range(11)
-OTHER, INSULT, INTENSIFIER, VIOLENCE, INTENT, TARGET, NEGATION, REPORT, QUOTE, PAUSE, ABUSE = SYMBOLS
+# The classes of words, and the symbol that the transducers put out for a match.
+SYMBOLS = range(10)
+OTHER, INSULT, INTENSIFIER, VIOLENCE, INTENT, TARGET, NEGATION, REPORT, QUOTE, PAUSE = SYMBOLS
+ABUSE = len(SYMBOLS)
 
 Arc = tuple[int, int, float]
 Transducer = Callable[[int, int], Arc]

@@ -13,11 +13,12 @@ _UNSHOWN = set(
     title video""".split()
 )
 _CONTAINERS = set(
-    "article aside center details dialog div fieldset footer form header main menu nav section td".split()
+    """article aside center details dialog div fieldset footer form header main menu nav section
+    td""".split()
 )
 _BREAKS = _CONTAINERS | set(
-    """address blockquote body br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr html
-    legend li ol p pre summary table th tr ul""".split()
+    """address blockquote body br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr
+    html legend li ol p pre summary table th tr ul""".split()
 )
 
 # The open elements that a start tag ends, as their own end tags may be left out.
@@ -36,8 +37,8 @@ _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = set(
     """ad ads advert adverts advertisement alert alertdialog banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies dialog footer header masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo related replies reply search
-    share sidebar social sponsor sponsored subscribe toolbar""".split()
+    modal nav navbar navigation newsletter notice pagination popup promo related replies reply
+    search share sidebar social sponsor sponsored subscribe toolbar""".split()
 )
 
 # A class name that starts with one of these describes its element, as "has-sidebar" does.

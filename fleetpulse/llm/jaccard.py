@@ -5,7 +5,7 @@
 3. A text travels to each of its anchors once, however many bands they share. An anchor with many
    members is cut into tiles of bounded size, which spread over the cluster.
 4. A tile verifies its candidates on their full n-gram sets. A pair belongs to the first band that
-   it shares, so it is counted once. The tile returns link counts and a spanning forest, never pairs.
+   it shares, so it is counted once. The tile returns only link counts and a spanning forest.
 5. The connected components of those forests are the classes.
 
 No bucket is capped. Exact link counts take time quadratic in a group of different, similar texts.
@@ -53,7 +53,8 @@ def jaccard_join(
     for all. Rows without an id are left out, and other columns are ignored.
     """
     banding = Banding.for_recall(threshold, recall)
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version")).dropna(subset="doc_id")
+    named = docs.where("doc_id IS NOT NULL")
+    texts = named.select("doc_id", "text", F.xxhash64("text").alias("version"))
     with work_folder(docs.sparkSession, "jaccard") as folder:
         sketches = stored(_sketches(texts, n, banding), folder)
         members = stored(_with_representatives(sketches), folder)
@@ -74,7 +75,7 @@ def jaccard_join(
 
 
 def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """One row of each class that ``jaccard_join`` found, that of the least id, with all its columns.
+    """One row of each class that ``jaccard_join`` found: the least id, with all its columns.
 
     Rows without an id are in no class, and stay.
     """
@@ -154,7 +155,9 @@ def _verified(
     )
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], n: int, banding: Banding) -> Iterator[pa.RecordBatch]:
+def _sketch(
+    batches: Iterator[pa.RecordBatch], n: int, banding: Banding
+) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         sets = ngram_sets(piece["text"], n)
         bands = banding.band_hashes(sets).ravel()
@@ -207,14 +210,17 @@ def _owned_pairs(
 
 
 def _intersection_sizes(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each pair, from the product of the sides' incidence matrices over their common n-grams."""
-    (rows, row_of), (columns, column_of) = (np.unique(s, return_inverse=True) for s in (left, right))
+    """For each pair, from a product of incidence matrices over the n-grams that both sides have."""
+    (rows, row_of), (columns, column_of) = (
+        np.unique(s, return_inverse=True) for s in (left, right)
+    )
     sides = [_postings(sets, side) for side in (rows, columns)]
     common = np.intersect1d(sides[0][0], sides[1][0])
     sizes = np.zeros((len(rows), len(columns)))
     for start in range(0, len(common), _MATRIX_COLUMNS):
         grams = common[start : start + _MATRIX_COLUMNS]
-        sizes += _incidence(*sides[0], len(rows), grams) @ _incidence(*sides[1], len(columns), grams).T
+        by_row = _incidence(*sides[0], len(rows), grams)
+        sizes += by_row @ _incidence(*sides[1], len(columns), grams).T
     return sizes[row_of, column_of]
 
 

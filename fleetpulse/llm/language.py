@@ -47,6 +47,8 @@ NATIONAL_SUFFIXES = {
 
 # From the widest group of addresses to the narrowest.
 _LEVELS = ("suffix", "domain", "host")
+_SUFFIX = r"\.([a-z][^.]*)$"
+_DOMAIN = r"[^.]*(\.(ac|com?|edu|gov|net|org)\.\w\w|\.[^.]*)?$"
 
 # A level's prior counts as this many pages on the next narrower level.
 _PRIOR_PAGES = 5
@@ -76,7 +78,8 @@ def identify_languages(
     Null, empty and letterless texts are "und" with confidence 0. A model that learned no language
     can reject nothing else. Ties go to "und", then to the first language in the alphabet. A null or
     unknown declaration is no evidence. Rows without a host form one host. Repeated rows count
-    repeatedly, ids may be null, and other columns are ignored. Texts are read once and not shuffled.
+    repeatedly, ids may be null, and other columns are ignored. Texts are read once and not
+    shuffled.
     """
     spark = docs.sparkSession
     place = F.array_position(F.lit(list(model.languages)), language_code(declared)) - 1
@@ -96,12 +99,9 @@ def identify_languages(
     fuse = partial(
         _fuse, languages=model.languages, declarations=_declarations(read, len(model.languages))
     )
-    fused = _with_address_counts(read, len(model.languages)).mapInArrow(
-        fuse,
-        _extended(
-            read.select("id", "text_hash"), "language string, confidence double, text_language string"
-        ),
-    )
+    findings = "language string, confidence double, text_language string"
+    counted = _with_address_counts(read, len(model.languages))
+    fused = counted.mapInArrow(fuse, _extended(read.select("id", "text_hash"), findings))
     learned = F.col("language").isin(list(model.languages[1:] or model.languages))
     return fused.select(
         F.col("id").alias(id_column),
@@ -115,7 +115,9 @@ def identify_languages(
 
 def drop_rejected(docs: DataFrame, identified: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows, with all their columns, that ``identify_languages`` accepted."""
-    rejected = identified.where("NOT accepted").select(F.xxhash64(id_column, "text_hash").alias("key"))
+    rejected = identified.where("NOT accepted").select(
+        F.xxhash64(id_column, "text_hash").alias("key")
+    )
     rows = docs.select(
         F.struct("*").alias("row"), F.xxhash64(id_column, F.xxhash64("text")).alias("key")
     )
@@ -159,14 +161,15 @@ def _with_address_counts(read: DataFrame, languages: int) -> DataFrame:
         "host",
         "host_counts",
         F.col("salts").alias("row_salts"),
-        F.regexp_extract("host", r"[^.]*(\.(ac|com?|edu|gov|net|org)\.\w\w|\.[^.]*)?$", 0).alias("domain"),
-        F.regexp_extract("host", r"\.([a-z][^.]*)$", 1).alias("suffix"),
+        F.regexp_extract("host", _DOMAIN, 0).alias("domain"),
+        F.regexp_extract("host", _SUFFIX, 1).alias("suffix"),
         salt("host"),
     )
     summed = F.array(*(F.sum(F.col("host_counts")[one]) for one in range(languages)))
     counted = hosts
     for level in ("domain", "suffix"):
-        counted = join_totals(counted, totals(hosts, [level], **{f"{level}_counts": summed}), [level])
+        level_totals = totals(hosts, [level], **{f"{level}_counts": summed})
+        counted = join_totals(counted, level_totals, [level])
     return join_totals(rows, counted.drop("salt").withColumnRenamed("row_salts", "salts"), ["host"])
 
 
@@ -191,7 +194,8 @@ def _fuse(
 
         # Even a host that has always kept to one language may carry a page in another.
         prior = 0.999 * prior + 0.001 / len(languages)
-        evidence = _matrix(batch["likelihoods"]) + np.log(prior * declared_as[batch["declared"].to_numpy()])
+        declaration = declared_as[batch["declared"].to_numpy()]
+        evidence = _matrix(batch["likelihoods"]) + np.log(declaration * prior)
         odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
         yield pa.record_batch(
             {

@@ -18,8 +18,8 @@ from fleetpulse.llm.grammar import (
 
 # Starting words in English, German, French and Spanish. Further insults are learned from labels.
 SEED_WORDS = {
-    INSULT: """idiot idiots moron morons imbecile cretin stupid dumb fool loser losers jerk scum trash
-        clown pathetic worthless disgusting bastard asshole bitch
+    INSULT: """idiot idiots moron morons imbecile cretin stupid dumb fool loser losers jerk scum
+        trash clown pathetic worthless disgusting bastard asshole bitch
         dummkopf trottel arschloch abschaum versager dumm
         imbécile crétin abruti connard ordure stupide
         idiota imbécil estúpido estúpida gilipollas escoria""",

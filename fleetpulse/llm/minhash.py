@@ -25,7 +25,7 @@ class Banding:
 
     @classmethod
     def for_recall(cls, threshold: float, recall: float, max_hashes: int = 256) -> "Banding":
-        """The longest, and so most selective, bands that reach the recall right at the threshold."""
+        """The longest, and so most selective, bands that reach the recall at the threshold."""
         if not (0 < threshold <= 1 and 0 < recall < 1):
             raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")
         for rows in range(max_hashes, 0, -1):

@@ -84,7 +84,8 @@ def plan_mix(
         source: divmod(round(targets[source]), size) if size else (0, 0)
         for source, size in sizes.items()
     }
-    thresholds = _thresholds(measured, {source: rest for source, (_, rest) in parts.items() if rest})
+    budgets = {source: rest for source, (_, rest) in parts.items() if rest}
+    thresholds = _thresholds(measured, budgets)
     rows = [
         (source, size, float(targets[source]), parts[source][0], thresholds.get(source, 0))
         for source, size in sizes.items()
@@ -101,7 +102,7 @@ def with_copies(measured: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def take_mix(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
-    """Each row, with all its columns, as often as the plan takes it. The seed is that of ``measure``."""
+    """Each whole row as often as the plan takes it. The seed must be that of ``measure``."""
     drawn = docs.select(F.struct("*").alias("row"), "source", _draw(seed).alias("draw"))
     return with_copies(drawn, plan).select(F.expr("inline(array_repeat(row, int(copies)))"))
 

@@ -55,7 +55,7 @@ CURRENT_POLICY = Policy(
 
 
 def build_ledger(docs: DataFrame) -> DataFrame:
-    """One row per input row: ``doc_id``, the measurements, and ``failed_rules`` with a bit per rule.
+    """For every row: ``doc_id``, the measurements, and ``failed_rules`` with a bit per rule.
 
     ``n_dup_lines`` counts the lines with a word that equal an earlier line. ``n_repeat_words``
     counts the words in any window of eight that occurs twice or more. A null text measures like an
@@ -129,7 +129,9 @@ def _repeated_words(words: Column) -> Column:
     starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
     hashes = let(
         F.transform(words, lambda word: F.xxhash64(word)),
-        lambda hashed: F.transform(starts, lambda at: F.xxhash64(F.slice(hashed, at, REPEAT_WINDOW))),
+        lambda hashed: F.transform(
+            starts, lambda at: F.xxhash64(F.slice(hashed, at, REPEAT_WINDOW))
+        ),
     )
     windows = F.transform(
         starts,

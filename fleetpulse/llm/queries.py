@@ -60,8 +60,8 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = tables.pages(spark, data_dir)
     declared = pages.groupBy("page_id").agg(F.max(declared_language("html")).alias("lang"))
     texts = stored(extract_text(pages).join(declared, "page_id", "left"))
-    model = fit_trigrams(texts)
-    return identify_languages(texts, model, host=host_of("url"), id_column="page_id").drop("text_hash")
+    found = identify_languages(texts, fit_trigrams(texts), host=host_of("url"), id_column="page_id")
+    return found.drop("text_hash")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,8 @@ def weighted_plan(measured: DataFrame) -> DataFrame:
     """The plan that shares as many words as the corpus has among its sources, by SOURCE_WEIGHTS."""
     sizes = mixing.source_sizes(measured)
     weights = dict(zip(sizes, cycle(SOURCE_WEIGHTS)))
-    return mixing.plan_mix(measured, sizes, mixing.share_budget(sizes, weights, sum(sizes.values())))
+    targets = mixing.share_budget(sizes, weights, sum(sizes.values()))
+    return mixing.plan_mix(measured, sizes, targets)
 
 
 def encoded_and_decoded(docs: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ _PAYLOAD_BITS = 60
 
 
 class Packed(NamedTuple):
-    """Coded ids. ``blocks`` has a row per block: its offsets in the ids, the words and the escapes."""
+    """Coded ids. ``blocks`` has a row per block: its offsets in the ids, words and escapes."""
 
     words: np.ndarray
     escapes: np.ndarray
@@ -74,7 +74,9 @@ def _codes_that_fit(codes: np.ndarray) -> np.ndarray:
     too_wide = np.iinfo(np.uint8).max
     bits = np.frexp(codes.astype(np.float32))[1].astype(np.uint8)
     blocks = np.pad(bits, (0, -len(bits) % BLOCK_IDS), constant_values=too_wide)
-    ahead = np.pad(blocks.reshape(-1, BLOCK_IDS), ((0, 0), (0, COUNTS[0])), constant_values=too_wide)
+    ahead = np.pad(
+        blocks.reshape(-1, BLOCK_IDS), ((0, 0), (0, COUNTS[0])), constant_values=too_wide
+    )
     widest = ahead[:, :BLOCK_IDS].copy()
     room = np.ones_like(widest)
     for count in range(2, COUNTS[0] + 1):

@@ -54,8 +54,10 @@ def write_token_files(
         end_id=end_id,
         shard_tokens=shard_tokens,
     )
-    ranged = in_ranges(docs.select("doc_id", "text"), "doc_id").sortWithinPartitions("doc_id", "text")
-    written = ranged.mapInArrow(write, "range int, file string, start bigint, n_tokens bigint")
+    ranged = in_ranges(docs.select("doc_id", "text"), "doc_id")
+    written = ranged.sortWithinPartitions("doc_id", "text").mapInArrow(
+        write, "range int, file string, start bigint, n_tokens bigint"
+    )
     with work_folder(spark, "shards") as work:
         _with_global_starts(stored(written, work)).write.parquet(f"{folder}/manifest")
 

@@ -1,8 +1,9 @@
 """Toxicity scores from a weighted finite-state grammar.
 
-Each clause is weighed by the composed grammar (see ``grammar``), so "you idiot" counts for much more
-than "he said 'idiot'" or "you are not an idiot". A logistic curve turns a text's total weight, and
-its weight for its length, into a score. Labels teach two things: further insults, and that curve.
+Each clause is weighed by the composed grammar (see ``grammar``), so "you idiot" counts for much
+more than "he said 'idiot'" or "you are not an idiot". A logistic curve turns a text's total weight,
+and its weight for its length, into a score. Labels teach two things: further insults, and that
+curve.
 """
 
 import math
@@ -46,7 +47,8 @@ _PRIOR_PRECISION = 0.1
 @dataclass(frozen=True)
 class ToxicityModel:
     """Learned ``insults`` (words, or stems that end in ``*``), and the coefficients of the curve
-    for a constant, the logarithm of the weight and that of its density. The defaults need no labels.
+    for a constant, the logarithm of the weight and that of its density. The defaults need no
+    labels.
     """
 
     insults: tuple[str, ...] = ()
@@ -70,12 +72,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS
 ) -> ToxicityModel:
-    """Learn from at most ``sample_documents`` of the documents that ``labels`` marks as ``toxic`` 0 or 1.
+    """Learn from at most ``sample_documents`` documents whose ``labels`` have ``toxic`` 0 or 1.
 
     The sample is chosen by a hash of the id. Null labels are ignored, and a document with several
     is toxic if one says so. Without examples of both kinds the result is the default model.
     """
-    judged = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    filled = labels.select("doc_id", "toxic").dropna()
+    judged = filled.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = judged.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
     examples = (
         docs.select("doc_id", "text")
@@ -90,7 +93,8 @@ def fit_toxicity(
             return ToxicityModel()
         insults = _learn_insults(examples, counts[1] / (counts[0] + counts[1]))
         weighed = _weighed(examples.select("toxic", "text"), insults)
-        return ToxicityModel(insults, _fit_curve(weighed.select("toxic", "weight", "density").toArrow()))
+        curve = _fit_curve(weighed.select("toxic", "weight", "density").toArrow())
+    return ToxicityModel(insults, curve)
 
 
 def _weighed(rows: DataFrame, insults: tuple[str, ...]) -> DataFrame:

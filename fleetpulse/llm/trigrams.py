@@ -50,7 +50,7 @@ def fit_trigrams(
     min_documents: int = 3,
     max_languages: int = 200,
 ) -> TrigramModel:
-    """Learn the ``max_languages`` most frequent languages that label ``min_documents`` rows or more.
+    """Learn the ``max_languages`` commonest languages that label ``min_documents`` rows or more.
 
     Each is learned from about ``sample_documents`` of its texts at most, chosen by their hash. The
     labels may be what the documents declare, since a minority of wrong ones changes little.
@@ -78,7 +78,9 @@ def fit_trigrams(
     return TrigramModel((UNDETERMINED, *sizes), np.log(smoothed).astype(np.float32))
 
 
-def log_likelihoods(texts: pa.Array, log_probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def log_likelihoods(
+    texts: pa.Array, log_probabilities: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each text's log likelihood in every language, and its number of letters."""
     vocabulary, codes, offsets = split_words(texts)
     buckets, owners = _trigrams(vocabulary)

@@ -23,7 +23,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns.
-_CLASHING = "row salt salts site page key range side size draw copies block ids score version".split()
+_CLASHING = "row salt salts site page key range side size draw copies block ids version".split()
 
 
 def prose(seed: int, words: int) -> str:

@@ -24,7 +24,9 @@ def expected_ids(ranks):
     return lambda text: library.encode_ordinary(text or "")
 
 
-def test_odd_texts_in_many_blocks_encode_as_tiktoken_does_and_decode_again(spark, ranks, expected_ids):
+def test_odd_texts_in_many_blocks_encode_as_tiktoken_does_and_decode_again(
+    spark, ranks, expected_ids
+):
     rows = [*odd_rows(), *((100 + n, prose(n % 7, 50)) for n in range(40))]
     encoded = bpe.encode(with_clashing_columns(corpus(spark, rows)), ranks, block_bytes=500)
     expected = [(doc_id, expected_ids(text), (text or "").encode()) for doc_id, text in rows]
@@ -49,6 +51,8 @@ def test_the_digests_are_those_of_the_ids_and_of_the_text(
     expected = []
     for one in generated_documents:
         ids = expected_ids(one["text"])
-        digests = (hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), one["text"]))
+        digests = (
+            hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), one["text"])
+        )
         expected.append((one["doc_id"], len(ids), *digests))
     assert_same_rows(queries.bpe_round_trip(spark, generated_tables), expected)

@@ -21,7 +21,8 @@ from tests.llm.samples import prose, with_clashing_columns
 def unmarked(section: str, *paragraphs: str) -> str:
     """A page whose markup does not tell the template from the article."""
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-    return f"<div>Welcome to {section}</div><div>{body}</div><div><p>{section}: {prose(0, 90)}</p></div>"
+    footer = f"<p>{section}: {prose(0, 90)}</p>"
+    return f"<div>Welcome to {section}</div><div>{body}</div><div>{footer}</div>"
 
 
 def texts_of(spark, rows, *columns):
@@ -61,14 +62,18 @@ def test_the_partner_is_the_nearest_page_of_the_host_that_is_no_copy(spark):
 
 def test_what_differs_between_pages_goes_where_the_markup_gives_it_away(spark):
     def page(n: int) -> str:
-        return f"""<body class="has-sidebar"><header><h1>Site</h1></header><div id=cookieNotice>{n} ok?</div>
+        return f"""<body class="has-sidebar"><header><h1>Site</h1></header>
+            <div id=cookieNotice>{n} ok?</div>
             <main><article><header><h1>Title {n}</h1></header><p>Text <a href=x>{n}</a>.
             <div class="ad-slot">Buy {n}</div><p>The end.<div>Tell a friend</div>
             <section class=comments><article><p>Comment {n}</p></article></section></article>
-            <div>Teaser {n}</div></main><aside>Aside {n}</aside><form>Form {n}</form><footer>{n}</footer>"""
+            <div>Teaser {n}</div></main>
+            <aside>Aside {n}</aside><form>Form {n}</form><footer>{n}</footer>"""
 
     rows = [(n, f"http://a.example/{n}", page(n)) for n in (1, 2)]
-    assert_same_rows(texts_of(spark, rows), [(n, f"Title {n}\nText {n}.\nThe end.") for n in (1, 2)])
+    assert_same_rows(
+        texts_of(spark, rows), [(n, f"Title {n}\nText {n}.\nThe end.") for n in (1, 2)]
+    )
 
 
 def test_layouts_whose_names_say_nothing(spark):
@@ -127,7 +132,9 @@ def test_alignment_finds_a_longest_common_subsequence():
     def longest(a: str, b: str) -> int:
         if not (a and b):
             return 0
-        return 1 + longest(a[1:], b[1:]) if a[0] == b[0] else max(longest(a[1:], b), longest(a, b[1:]))
+        return 1 + longest(a[1:], b[1:]) if a[0] == b[0] else max(
+            longest(a[1:], b), longest(a, b[1:])
+        )
 
     chance = random.Random(1)
     for _ in range(300):

@@ -18,7 +18,9 @@ def in_plain_python(text: str | None) -> str:
         digest = hashlib.sha512(paragraph.encode()).digest()
         words = [int.from_bytes(digest[at : at + 4]) for at in range(0, 64, 4)]
         wide = [total + word for total, word in zip(wide, words)]
-        signs = [total + 2 * (words[12 + at // 32] >> at % 32 & 1) - 1 for at, total in enumerate(signs)]
+        signs = [
+            total + 2 * (words[12 + at // 32] >> at % 32 & 1) - 1 for at, total in enumerate(signs)
+        ]
     return "".join([*(f"{n % 2**32:08x}" for n in wide), *(f"{n % 2**16:04x}" for n in signs)])
 
 
@@ -49,13 +51,17 @@ def test_a_stored_fingerprint_is_updated_without_its_text(spark):
     both = fingerprint(F.concat_ws("\n", "a", "b"))
     inserted = insert(from_hex(to_hex(fingerprint("a"))), "b")
     deleted = delete(from_hex(to_hex(both)), "b")
-    assert set(rows_of(rows.select(inserted == both, deleted == fingerprint("a")))) == {(True, True)}
+    assert set(
+        rows_of(rows.select(inserted == both, deleted == fingerprint("a")))
+    ) == {(True, True)}
 
 
 def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     shifts = (0, 10, 20, 30, 40)
     rows = [(paragraphs(*range(40)), paragraphs(*range(shift, 40 + shift))) for shift in shifts]
-    found = pairs(spark, [*rows, ("", None), ("", "x")]).select(likeness(fingerprint("a"), fingerprint("b")))
+    found = pairs(spark, [*rows, ("", None), ("", "x")]).select(
+        likeness(fingerprint("a"), fingerprint("b"))
+    )
     *estimates, both_empty, one_empty = (value for (value,) in rows_of(found))
     assert estimates == pytest.approx([1 - shift / 40 for shift in shifts], abs=0.2)
     assert (estimates[0], both_empty, one_empty) == (1, 1, 0)

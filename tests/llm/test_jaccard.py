@@ -68,7 +68,9 @@ def test_odd_rows_and_the_threshold_itself(spark):
 
     kept = drop_near_duplicates(docs, classes)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id"), {(None,), *((class_id,) for _, class_id, _ in expected)})
+    assert_same_rows(
+        kept.select("doc_id"), {(None,), *((class_id,) for _, class_id, _ in expected)}
+    )
 
 
 def test_no_documents_give_no_classes(no_documents):
@@ -79,7 +81,9 @@ def test_no_documents_give_no_classes(no_documents):
 def test_the_banding_reaches_its_recall_with_no_band_to_spare(threshold, recall):
     banding = Banding.for_recall(threshold, recall)
     assert banding.bands * banding.rows <= 256
-    assert Banding(banding.bands - 1, banding.rows).recall(threshold) < recall <= banding.recall(threshold)
+    assert Banding(
+        banding.bands - 1, banding.rows
+    ).recall(threshold) < recall <= banding.recall(threshold)
 
 
 def test_bands_collide_as_often_as_the_similarity_predicts():

@@ -22,7 +22,9 @@ def test_what_a_source_cannot_supply_is_shared_again_by_weight():
 
 def test_thresholds_pick_what_sorting_would_and_smaller_mixes_are_nested(spark):
     chance = random.Random(1)
-    rows = [(n, "w " * chance.randrange(30), "en", ["hot", "hot", None][n % 3]) for n in range(9000)]
+    rows = [
+        (n, "w " * chance.randrange(30), "en", ["hot", "hot", None][n % 3]) for n in range(9000)
+    ]
     measured = mixing.measure(corpus(spark, rows))
     sizes, in_order = mixing.source_sizes(measured), rows_of(measured.orderBy("draw"))
     earlier = Counter()

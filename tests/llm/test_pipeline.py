@@ -13,7 +13,9 @@ from tests.llm.samples import corpus, prose, with_clashing_columns
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
-    clean = [(n, f"{prose(n, 200)}\nall rights reserved", "en", "abbcccc"[n % 7]) for n in range(70)]
+    clean = [
+        (n, f"{prose(n, 200)}\nall rights reserved", "en", "abbcccc"[n % 7]) for n in range(70)
+    ]
     odd = [(None, prose(500, 200), None, None), (90, prose(90, 30_000), "en", None)]
     copies = [clean[1], (80, clean[2][1], "en", "a"), (81, f"{prose(3, 200)} more", "en", "a")]
     foreign = [(82, None), (83, ""), (84, "погода была хорошая " * 20, "ru", "a")]

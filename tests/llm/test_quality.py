@@ -25,7 +25,9 @@ def test_measurements_worked_out_by_hand(spark):
         ("1 2 3 4 5 6 7 8 9 x 1 2 3 4\n5 6 7 8 9 y 1 2 3 4 5 6 7", 27, 27, 0, 0, 18),
     ]
     ledger = build_ledger(corpus(spark, [(n, case[0]) for n, case in enumerate(cases)]))
-    found = ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    found = ledger.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    )
     assert_same_rows(found, [(n, *case[1:]) for n, case in enumerate(cases)])
 
 

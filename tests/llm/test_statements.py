@@ -19,7 +19,9 @@ STATED = [
 @pytest.fixture(scope="module")
 def data_dir(spark, generated_documents, tmp_path_factory) -> str:
     """The generated documents and the odd texts."""
-    usual = [(one["doc_id"], one["text"], one["lang"], one["source"]) for one in generated_documents]
+    usual = [
+        (one["doc_id"], one["text"], one["lang"], one["source"]) for one in generated_documents
+    ]
     odd = [(-1 - n, text, None, None) for n, text in enumerate(ODD_TEXTS[:-1])]
     folder = tmp_path_factory.mktemp("corpus")
     pq.write_table(corpus(spark, usual + odd).toArrow(), folder / "documents.parquet")

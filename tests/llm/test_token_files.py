@@ -68,7 +68,9 @@ def test_any_stretch_of_a_shard_can_be_read_and_a_cut_off_one_is_refused():
     content = output.getvalue()
     shard = Shard(pa.BufferReader(content))
     assert shard.offsets.tolist() == [0, 1500, 1500, 5596, 9000]
-    for start, end in [(0, 9000), (1024, 1500), (9000, 9000), *np.sort(chance.integers(0, 9000, (50, 2)))]:
+    for start, end in [
+        (0, 9000), (1024, 1500), (9000, 9000), *np.sort(chance.integers(0, 9000, (50, 2)))
+    ]:
         assert shard.read(start, end).tolist() == ids[start:end].tolist()
     with pytest.raises(ValueError, match="not a complete"):
         Shard(pa.BufferReader(content[:-1]))
@@ -102,7 +104,11 @@ def test_no_documents_give_an_empty_manifest(spark, no_documents, tokenizer_path
     assert read_token_files(spark, str(tmp_path)).isEmpty()
 
 
-def test_the_index_of_the_generated_corpus(spark, generated_tables, generated_documents, tokenizer_path):
-    rows = as_read_back(tokenizer_path, [(one["doc_id"], one["text"]) for one in generated_documents])
+def test_the_index_of_the_generated_corpus(
+    spark, generated_tables, generated_documents, tokenizer_path
+):
+    rows = as_read_back(
+        tokenizer_path, [(one["doc_id"], one["text"]) for one in generated_documents]
+    )
     expected = [(*row, zlib.crc32(ids)) for *row, ids in rows]
     assert_same_rows(queries.token_file_index(spark, generated_tables), expected)

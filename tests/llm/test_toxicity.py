@@ -47,7 +47,9 @@ def test_without_labels_only_abuse_that_is_meant_scores_high(spark):
 
 
 def test_odd_rows_all_get_the_same_low_score(spark, no_documents):
-    scores = rows_of(score_toxicity(with_clashing_columns(corpus(spark, odd_rows()))).select("score"))
+    scores = rows_of(
+        score_toxicity(with_clashing_columns(corpus(spark, odd_rows()))).select("score")
+    )
     assert len(scores) == len(odd_rows()) and len(set(scores)) == 1 and 0 < scores[0][0] < 0.01
     assert score_toxicity(no_documents).isEmpty()
 
@@ -59,8 +61,12 @@ def test_new_insults_are_learned_but_not_the_other_words_of_a_copied_text(spark)
     labels = frame(spark, "doc_id bigint, toxic int", [(n, int(n >= 100)) for n, _ in rows] * 2)
     model = fit_toxicity(corpus(spark, rows + odd_rows()[-3:]), labels)
     assert model.insults == ("zuqx*",)
-    unseen = corpus(spark, [(0, f"zuqxing {prose(999, 60)} zuqxed zuqxer"), (1, "teapot teapot teapot")])
-    assert [score >= 0.5 for _, score, *_ in sorted(rows_of(score_toxicity(unseen, model)))] == [True, False]
+    unseen = corpus(
+        spark, [(0, f"zuqxing {prose(999, 60)} zuqxed zuqxer"), (1, "teapot teapot teapot")]
+    )
+    assert [
+        score >= 0.5 for _, score, *_ in sorted(rows_of(score_toxicity(unseen, model)))
+    ] == [True, False]
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, None), (None, 1)]])
@@ -83,7 +89,13 @@ def test_held_out_documents_are_classified_well(spark, data_root):
 def test_held_out_labels_change_no_score(spark, small_tables, tmp_path):
     labels = pq.read_table(f"{small_tables}/labels.parquet").to_pandas()
     held_out = labels.doc_id.map(lambda one: zlib.crc32(b"%d" % one) % 5 == 0)
-    labels.assign(toxic=labels.toxic.mask(held_out, 1 - labels.toxic)).to_parquet(tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(f"{small_tables}/documents.parquet"), tmp_path / "documents.parquet")
-    flipped, true = (queries.toxicity_scores(spark, folder) for folder in (str(tmp_path), small_tables))
+    labels.assign(toxic=labels.toxic.mask(held_out, 1 - labels.toxic)).to_parquet(
+        tmp_path / "labels.parquet"
+    )
+    pq.write_table(
+        pq.read_table(f"{small_tables}/documents.parquet"), tmp_path / "documents.parquet"
+    )
+    flipped, true = (
+        queries.toxicity_scores(spark, folder) for folder in (str(tmp_path), small_tables)
+    )
     assert sorted(rows_of(flipped)) == sorted(rows_of(true))
