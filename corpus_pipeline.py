@@ -25,7 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines. Every row stays, even if nothing is left of its text."""
+    """Remove each source's boilerplate lines. Every row stays, even if none of its text does."""
     return without_boilerplate(docs.select(*tables.DOCUMENT_COLUMNS)).drop("n_dropped_lines")
 
 
