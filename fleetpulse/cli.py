@@ -118,7 +118,9 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _session() -> SparkSession:
-    builder = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    builder = SparkSession.builder.config(
+        "spark.cleaner.referenceTracking.cleanCheckpoints", "true"
+    )
     return SparkSession.getActiveSession() or builder.appName("fleetpulse").getOrCreate()
 
 

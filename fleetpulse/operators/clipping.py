@@ -29,7 +29,9 @@ def clipped_baselines(
         for done in range(max_rounds + 1):
             drops_more = f"{done < max_rounds} AND greatest(mean - low, high - mean) > {reach}"
             state = Lookup(
-                _statistics(remaining).selectExpr("*", "readings group_rows", f"{drops_more} goes_on"),
+                _statistics(remaining).selectExpr(
+                    "*", "readings group_rows", f"{drops_more} goes_on"
+                ),
                 "server_id",
                 folder=folder,
                 unfinished=F.expr("count_if(goes_on)"),

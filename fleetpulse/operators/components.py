@@ -37,7 +37,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     with ExitStack() as earlier:
         while True:
             with ExitStack() as current:
-                links = stored(step, current.enter_context(work_folder(edges.sparkSession, "stars")))
+                folder = current.enter_context(work_folder(edges.sparkSession, "stars"))
+                links = stored(step, folder)
                 earlier.close()
                 earlier.push(current.pop_all())
             if _are_stars(links):

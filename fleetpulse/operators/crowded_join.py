@@ -54,7 +54,9 @@ class CrowdedJoin:
         return ordinary.unionByName(self._in_tiles(left.where(is_crowded), right.where(is_crowded)))
 
     def _in_tiles(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        sides = union_all([left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False))])
+        sides = union_all(
+            [left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False))]
+        )
         distinct = shared(sides.groupBy(*sides.columns).count().select("*", salt(*sides.columns)))
         sizes = totals(
             distinct,
@@ -62,7 +64,9 @@ class CrowdedJoin:
             left_parts=F.expr(f"ceil(count_if(is_left) / {_TILE_SIDE})"),
             right_parts=F.expr(f"ceil(count_if(NOT is_left) / {_TILE_SIDE})"),
         )
-        sized = shared(join_totals(distinct, sizes.where("least(left_parts, right_parts) > 0"), self._keys))
+        sized = shared(
+            join_totals(distinct, sizes.where("least(left_parts, right_parts) > 0"), self._keys)
+        )
         tile = [*self._keys, "left_part", "right_part"]
 
         def in_parts(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -76,4 +80,6 @@ class CrowdedJoin:
 
         pairs = in_parts(left, "left", "right").join(in_parts(right, "right", "left"), tile)
         columns = dict.fromkeys([*left.columns, *right.columns])
-        return repeat_rows(pairs.selectExpr(*columns, "left_copies * right_copies AS copies"), "copies")
+        return repeat_rows(
+            pairs.selectExpr(*columns, "left_copies * right_copies AS copies"), "copies"
+        )

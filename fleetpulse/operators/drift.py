@@ -11,7 +11,7 @@ _BLOCKS_PER_DOUBLING = 256
 
 
 def distribution_drift(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per server and ``metric``, and for the fleet: each side's size and median, and their distance.
+    """Per server and ``metric``, and for the fleet: the sides' sizes, medians and distance.
 
     The distance is Kolmogorov and Smirnov's: the greatest gap between the two sides' shares of
     readings up to any ``value``. It is exact, and taken from counts per distinct value.
@@ -27,7 +27,9 @@ def distribution_drift(old: DataFrame, new: DataFrame) -> DataFrame:
         for values, is_old in ((old, True), (new, False))
     ]
     keys = ["server_id", "metric"]
-    steps = running_totals(sides[0].union(sides[1]), keys, "value", value_cell(_BLOCKS_PER_DOUBLING))
+    steps = running_totals(
+        sides[0].union(sides[1]), keys, "value", value_cell(_BLOCKS_PER_DOUBLING)
+    )
     gap = "try_divide(new_was_count, all_was_count) - try_divide(new_now_count, all_now_count)"
     return steps.groupBy(*keys).agg(
         F.expr("max(all_was_count) AS old_readings"),

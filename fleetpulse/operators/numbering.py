@@ -24,6 +24,8 @@ def number_pieces(rows: DataFrame, name: str, group: str, piece: str) -> DataFra
         F.count("*").alias("group_rows"), F.max(name).alias("last_count")
     )
     last_place = F.sum("group_rows").over(Window.partitionBy(group).orderBy(piece))
-    shifts = pieces.select(group, piece, "group_rows", (last_place - F.col("last_count")).alias("shift"))
+    shifts = pieces.select(
+        group, piece, "group_rows", (last_place - F.col("last_count")).alias("shift")
+    )
     shifted = Lookup(shifts, group, piece).attach(counted)
     return shifted.withColumn(name, F.col(name) + F.col("shift")).drop(piece, "shift")

@@ -66,7 +66,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def deal(parts: DataFrame, number: Column, *whole: str) -> DataFrame:
-    """Deal the numbered parts of each whole to the partitions in turn, and note which in ``task``."""
+    """Deal the numbered parts of each whole to the partitions in turn, noting which in ``task``."""
     count = shuffle_partitions(parts.sparkSession)
     task = F.pmod(F.hash(*whole).cast("long") + number, count).cast("int")
     return parts.withColumn("task", task).repartitionById(count, F.col("task"))

@@ -19,7 +19,9 @@ def alert_history(readings: DataFrame, job: AlertJob) -> DataFrame:
     """
     block = floor_time("broker_ts", BLOCK_SECONDS)
     arrivals = moment_totals(sides_by_topic(readings, job, "broker_ts"), job, "broker_ts")
-    added = added_pair_totals(running_totals(arrivals, MOMENT, "broker_ts", block), job, "broker_ts")
+    added = added_pair_totals(
+        running_totals(arrivals, MOMENT, "broker_ts", block), job, "broker_ts"
+    )
     parts = [name for name in added.columns if name.startswith(tuple(job.signals))]
     placed = added.select("server_id", "broker_ts", *parts, time_window("sample_time", job.window))
     window = ["server_id", "window_start"]

@@ -20,7 +20,9 @@ _MERGE_BY_SUFFIX = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
 
 def merge_totals(totals: DataFrame, *keys: str | Column) -> DataFrame:
     """One row of totals per key. Columns without a merging suffix are dropped."""
-    merged = (F.expr(f"{function}({name}) AS {name}") for name, function in _merging(totals).items())
+    merged = (
+        F.expr(f"{function}({name}) AS {name}") for name, function in _merging(totals).items()
+    )
     return totals.groupBy(*keys).agg(*merged)
 
 

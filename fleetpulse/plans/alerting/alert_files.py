@@ -29,9 +29,10 @@ def write_alert_report(
 ) -> Written:
     """Run a job over the files or folders of its two signals, replacing an earlier report.
 
-    Each table is CSV or Parquet. ``output`` becomes a folder of files that are sorted in name order,
-    or with ``single_file`` one file of that name. ``multiline`` is needed if cells of the input hold
-    line breaks. A CSV line with a surplus cell fails the job, unless a ``quarantine`` folder is given.
+    Each table is CSV or Parquet. ``output`` becomes a folder of files that are sorted in name
+    order, or with ``single_file`` one file of that name. ``multiline`` is needed if cells of the
+    input hold line breaks. A CSV line with a surplus cell fails the job, unless a ``quarantine``
+    folder is given.
     """
     raw_tables = (
         read_raw_table(spark, path, layout, multiline=multiline, quarantine=quarantine)

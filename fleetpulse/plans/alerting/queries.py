@@ -222,7 +222,9 @@ def alert_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     messages = tables.messages(spark, data_dir)
     histories = {job: alert_history(message_readings(messages, job.layouts), job) for job in JOBS}
-    return union_all(rows.select(F.lit(job.name).alias("job"), "*") for job, rows in histories.items())
+    return union_all(
+        rows.select(F.lit(job.name).alias("job"), "*") for job, rows in histories.items()
+    )
 
 
 def alerts_by_threshold_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,7 +149,7 @@ def expire_and_compact_landing(
         table = f"{data_dir}/{layout.table}.parquet"
         path = expire_and_compact(spark, table, layout, cutoff, folder, target_bytes).path
         return spark.read.parquet(path).selectExpr(
-            f"'{layout.name}' AS layout", "ts", "nullif(server_id, '') AS server_id", *layout.metrics
+            f"'{layout.name}' AS layout", "ts", "nullif(server_id, '') server_id", *layout.metrics
         )
 
     return union_all(run_together(spark, [partial(maintained, layout) for layout in LAYOUTS]))

@@ -45,9 +45,10 @@ def expire_and_compact(
 ) -> Upkeep:
     """Keep a raw table's rows from ``cutoff`` on, as Parquet files of about ``target_bytes``.
 
-    The table goes to ``output/NAME``, and its rows without a valid time to ``output/quarantine/NAME``.
-    If no row has to go and the files are at least half full on average, nothing is written and the
-    table stays where it is. So repeating a run on its own result changes nothing.
+    The table goes to ``output/NAME``, and its rows without a valid time to
+    ``output/quarantine/NAME``. If no row has to go and the files are at least half full on average,
+    nothing is written and the table stays where it is. So repeating a run on its own result changes
+    nothing.
     """
     rows = read_raw_table(spark, table, layout, multiline=True)
     is_timed = is_clock_time("ts").eqNullSafe(True)

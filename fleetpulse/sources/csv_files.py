@@ -51,8 +51,9 @@ def read_csv(
     """
     rows = read_csv_lines(spark, path, schema, multiline=multiline, mode=mode)
     # Naming a cell keeps the scan from being pruned to the line's text alone, which Spark refuses.
-    complaint = f"concat_ws(' ', 'surplus cell in the line of', {rows.columns[0]}, ':', surplus_line)"
-    return rows.where(f"if(surplus_line IS NULL, true, raise_error({complaint}))").drop("surplus_line")
+    complaint = f"concat_ws(' ', 'surplus cell at', {rows.columns[0]}, 'in', surplus_line)"
+    checked = rows.where(f"if(surplus_line IS NULL, true, raise_error({complaint}))")
+    return checked.drop("surplus_line")
 
 
 def read_csv_lines(

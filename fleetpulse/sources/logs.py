@@ -1,4 +1,4 @@
-"""Parquet tables to which each batch of a stream adds a folder, so that it writes only its own rows."""
+"""Parquet tables to which each batch of a stream adds a folder with only its own rows."""
 
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -70,8 +70,8 @@ class BatchLog:
         with staged(rows, time_slice(self._time)) as new:
             earlier = new.thin_out(self.read(new.slices, batch_id), "server_id", self._time)
             equal = [F.expr(f"new.{name} <=> earlier.{name}") for name in rows.columns]
-            unseen = new.rows.alias("new").join(earlier.alias("earlier").hint("merge"), equal, "anti")
-            return self.append(batch_id, unseen)
+            seen = earlier.alias("earlier").hint("merge")
+            return self.append(batch_id, new.rows.alias("new").join(seen, equal, "left_anti"))
 
     def read(self, slices: Collection[int] | None = None, before: int | None = None) -> DataFrame:
         """The stored rows with their ``batch``, or those of some slices and of earlier batches."""

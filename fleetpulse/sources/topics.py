@@ -117,7 +117,8 @@ class KafkaBroker:
 def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
     """A reader that works off a backlog of files in steps, and takes every new one.
 
-    Left to itself, Spark skips files dated over a week before the newest, such as a restored backlog.
+    Left to itself, Spark skips files dated over a week before the newest, such as a restored
+    backlog.
     """
     batch_bytes = batch_bytes or spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
     return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="1000000d")

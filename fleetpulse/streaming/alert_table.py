@@ -60,7 +60,7 @@ class AlertTable:
         )
 
     def add(self, batch_id: int, sides: DataFrame, run: int = 0) -> Batch | None:
-        """Take in a batch of ``both_sides`` readings, if it has any; return the windows it wrote."""
+        """Take in a batch of ``both_sides`` readings; return the windows that it wrote, if any."""
         if not self._files.exists(self._rules_file):
             self._files.write_text(self._rules_file, json.dumps(_rules(self._job)))
         moments = self._moments.append(batch_id, moment_totals(sides, self._job))

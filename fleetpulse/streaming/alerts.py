@@ -70,7 +70,9 @@ class AlertChangeLog(LiveAlerts):
         )
         onward = [one for one in windows.versions.slices() if one >= min(changed.slices)]
         versions = changed.with_first(windows.versions.read(onward), "window_start")
-        labels = windows.newest(versions.where(is_affected).select(*WINDOW, "alert", "batch", "is_deleted"))
+        labels = windows.newest(
+            versions.where(is_affected).select(*WINDOW, "alert", "batch", "is_deleted")
+        )
         changes = changed.with_first(label_changes(in_force.unionByName(labels)), "window_start")
         self._log.revise(batch_id, entries.where(is_affected), changes.where(is_affected))
 
@@ -91,7 +93,9 @@ class FinalAlerts(LiveAlerts):
         self._wait = job.window.size + delay_seconds
         self._emitted = BatchLog(spark, f"{folder}/emitted", alert_schema(job), "window_start")
         values = ", ".join(f"{name} double" for one in job.layouts for name in one.metrics)
-        self._late = BatchLog(spark, f"{folder}/late", f"{POSITION_SCHEMA}, {MOMENT_SCHEMA}, {values}")
+        self._late = BatchLog(
+            spark, f"{folder}/late", f"{POSITION_SCHEMA}, {MOMENT_SCHEMA}, {values}"
+        )
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         was_due = self._last_start_due(batch_id)
@@ -103,7 +107,9 @@ class FinalAlerts(LiveAlerts):
         if not (changed and changed.slices):
             return
         stored = self.alerts.windows.versions.slices()
-        slices = changed.slices.union(one for one in stored if was_due is None or one + SLICE_SECONDS > was_due)
+        slices = changed.slices.union(
+            one for one in stored if was_due is None or one + SLICE_SECONDS > was_due
+        )
         is_due = F.unix_seconds("window_start") <= self._last_start_due(batch_id + 1)
         due = self.alerts.windows.versions.read(slices).where(is_due)
         if was_due is not None:
@@ -119,7 +125,7 @@ class FinalAlerts(LiveAlerts):
         return self._emitted.read()
 
     def late(self) -> DataFrame:
-        """The messages that came too late for one of their windows, decoded, with their position."""
+        """The messages that came too late for a window, decoded, with their position."""
         return self._late.read().drop("batch")
 
     def result(self) -> DataFrame:
@@ -135,7 +141,7 @@ class FinalAlerts(LiveAlerts):
         versions = self.alerts.windows.versions
         for one in reversed(versions.slices()):
             if versions.has_earlier(before_batch, [one]):
-                starts = versions.read([one], before_batch).select(F.unix_seconds(F.max("window_start")))
-                due = starts.first()[0] - self._wait
+                newest = F.unix_seconds(F.max("window_start"))
+                due = versions.read([one], before_batch).agg(newest).first()[0] - self._wait
                 return due - due % self.job.window.slide
         return None

@@ -2,8 +2,8 @@
 
 These jobs accept a message however late it is, so they cannot drop state by a watermark. Instead of
 letting a state store grow for ever, they keep their state in time-sliced tables. A batch reads only
-the slices that it touches and writes only the rows that it changes. Every write is tied to the batch
-number, which makes it safe for Spark to deliver a batch again after a failure.
+the slices that it touches and writes only the rows that it changes. Every write is tied to the
+batch number, which makes it safe for Spark to deliver a batch again after a failure.
 """
 
 from abc import ABC, abstractmethod

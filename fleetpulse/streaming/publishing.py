@@ -24,10 +24,11 @@ logger = logging.getLogger(__name__)
 class Publisher:
     """Send each record of wide CSV files to the four topics, each file once.
 
-    A record needs seven cells, five of them finite numbers; ``ts`` and ``server_id`` pass unchecked.
-    Other records go to a quarantine, or fail the run if it is ``strict``. ``folder`` holds that
-    quarantine and the progress, so a later run finishes an interrupted one and then takes only files
-    with new names. ``published`` and ``quarantined`` count the records that this object has handled.
+    A record needs seven cells, five of them finite numbers; ``ts`` and ``server_id`` pass
+    unchecked. Other records go to a quarantine, or fail the run if it is ``strict``. ``folder``
+    holds that quarantine and the progress, so a later run finishes an interrupted one and then
+    takes only files with new names. ``published`` and ``quarantined`` count the records that this
+    object has handled.
     """
 
     def __init__(self, spark: SparkSession, folder: str, broker: Broker, *, strict: bool = False):

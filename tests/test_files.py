@@ -37,7 +37,12 @@ def test_text_survives_a_round_trip(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "header",
-    ["server_id,ts,cpu_pct", "ts,server_id,mem_pct", "ts,server_id,cpu_pct,rack", "TS,server_id,cpu_pct"],
+    [
+        "server_id,ts,cpu_pct",
+        "ts,server_id,mem_pct",
+        "ts,server_id,cpu_pct,rack",
+        "TS,server_id,cpu_pct",
+    ],
 )
 def test_a_file_with_another_header_is_refused_even_if_the_column_is_not_used(
     spark, tmp_path, header

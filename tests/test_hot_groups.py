@@ -62,7 +62,9 @@ def test_a_join_divides_a_crowded_moment_and_loses_no_row(
 
     joined = JOINS[join](readings("cpu_pct", cpu_copies), readings("mem_pct", mem_copies))
     by_task = joined.where("mem_pct = 99").groupBy("sample_time", F.spark_partition_id()).count()
-    hot, *others = sorted(rows_of(by_task.groupBy("sample_time").agg(F.sum("count"), F.max("count"))))
+    hot, *others = sorted(
+        rows_of(by_task.groupBy("sample_time").agg(F.sum("count"), F.max("count")))
+    )
     assert [row[1:] for row in others] == [(1, 1)] * 99
     assert hot[1] == cpu_copies * mem_copies and hot[2] < 0.4 * hot[1]
 
@@ -70,7 +72,7 @@ def test_a_join_divides_a_crowded_moment_and_loses_no_row(
 def test_a_moment_with_many_different_values_is_paired_in_tiles(uncoalesced):
     cpu, mem = (
         uncoalesced.range(0, 1500, 1, 1).selectExpr(
-            "'a' AS server_id", "timestamp_seconds(0) sample_time", f"nullif(double(id), 0) {metric}"
+            "'a' server_id", "timestamp_seconds(0) sample_time", f"nullif(double(id), 0) {metric}"
         )
         for metric in ("cpu_pct", "mem_pct")
     )

@@ -263,7 +263,9 @@ def test_the_server_that_starts_a_spreading_flood_ranks_first(spark, tmp_path):
 
 def test_independent_spikes_are_no_burst(spark, tmp_path, empty_tables):
     chance = random.Random(9)
-    noise = fleet_tables(tmp_path, 60, 7200, lambda *_: {"net_in": 8000.0 * (chance.random() < 0.01)})
+    noise = fleet_tables(
+        tmp_path, 60, 7200, lambda *_: {"net_in": 8000.0 * (chance.random() < 0.01)}
+    )
     assert queries.rank_incident_origins(spark, noise).isEmpty()
     assert queries.rank_incident_origins(spark, empty_tables).isEmpty()
 

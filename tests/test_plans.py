@@ -101,7 +101,9 @@ def test_thresholds_reach_the_scans_although_a_moment_is_crowded(large, tmp_path
     crowded = write_tables(tmp_path, net_data=[net] * 200, disk_data=[disk] * 200)
     plan = explain(QUERIES["sample_threshold_breaches"](large, crowded), "formatted")
     assert "left_part" in plan
-    assert plan.count("GreaterThan(net_in,4672.74)") == plan.count("GreaterThan(disk_io,4519.4)") == 2
+    assert plan.count("GreaterThan(net_in,4672.74)") == plan.count(
+        "GreaterThan(disk_io,4519.4)"
+    ) == 2
 
 
 def test_reconciling_pushes_the_overlap_to_each_raw_table(large, small_tables, explain):

@@ -87,7 +87,9 @@ def test_a_keyed_log_stores_only_what_changes(spark, tmp_path, monkeypatch, broa
     log = KeyedLog(spark, str(tmp_path), schema, "sample_time")
 
     def add(stored, added):
-        return stored.union(added).groupBy("server_id", "sample_time").agg(F.expr("sum(value) value"))
+        return stored.union(added).groupBy("server_id", "sample_time").agg(
+            F.expr("sum(value) value")
+        )
 
     log.merge(0, series(spark, "value", [("a", 0, 1.0), ("b", 0, 2.0), ("c", 3600, 3.0)]), add)
     for _ in range(2):
@@ -147,10 +149,14 @@ def test_queries_go_on_from_the_table_in_their_folder(spark, awkward_tables, tmp
 
 
 def test_expiry_accounts_for_every_row_and_a_repeat_writes_nothing(spark, tmp_path):
-    for number, ts in enumerate(["21:29:59.999999", "21:30:00", "21:30:00", "23:00:00", "9:00", None]):
+    for number, ts in enumerate(
+        ["21:29:59.999999", "21:30:00", "21:30:00", "23:00:00", "9:00", None]
+    ):
         write_rows(tmp_path / f"landed/batch-{number}/rows.parquet", DISK.table, [(ts, None, 1.0)])
     cutoff = utc(DEFAULT_DAY, time(21, 30))
-    first = expire_and_compact(spark, str(tmp_path / "landed"), DISK, cutoff, str(tmp_path / "first"))
+    first = expire_and_compact(
+        spark, str(tmp_path / "landed"), DISK, cutoff, str(tmp_path / "first")
+    )
     assert first[1:] == (3, 1, 2, 6, 1)
     quarantine = spark.read.parquet(str(tmp_path / "first/quarantine" / DISK.table))
     assert_same_rows(quarantine.select("ts"), [("9:00",), (None,)])

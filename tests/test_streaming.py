@@ -136,7 +136,7 @@ def results(request, spark, awkward_tables, tmp_path_factory):
         crash_before_commit(make(spark, folder), feed.deliver(second))
         return show(make(spark, folder).run(feed.deliver(third))).toArrow()
 
-    # With the clock stopped, a refresh's restarts are one run, whose changes are the whole backlog's.
+    # With the clock stopped, a refresh's restarts are one run, which changes all that they do.
     with mock.patch("fleetpulse.streaming.refresh.time", time_ns=lambda: 1):
         running = work_ahead(request, run)
         futures = next(running)
@@ -171,7 +171,9 @@ def test_a_strict_publisher_sends_nothing_of_a_faulty_batch(spark, feed, folder,
     assert feed.topics.read().isEmpty()
 
 
-def test_a_line_with_a_surplus_cell_is_quarantined_or_stops_a_strict_publisher(spark, feed, tmp_path):
+def test_a_line_with_a_surplus_cell_is_quarantined_or_stops_a_strict_publisher(
+    spark, feed, tmp_path
+):
     dataset, line = tmp_path / "dataset.csv", "21:00:05,s1,12,5,40,100,9000,300"
     dataset.write_text(f"{DATASET}{line}\n")
     with pytest.raises(StreamingQueryException, match=f"faulty line .*{line}"):
@@ -207,9 +209,16 @@ def test_files_that_are_dated_a_month_back_are_published_and_landed(spark, feed,
 
 @pytest.mark.parametrize(
     "name",
-    ["scheduled_cpu_mem_refresh", "stream_alert_changes", "stream_late_rows", "stream_reporting_sessions"],
+    [
+        "scheduled_cpu_mem_refresh",
+        "stream_alert_changes",
+        "stream_late_rows",
+        "stream_reporting_sessions",
+    ],
 )
-def test_a_small_batch_after_a_backlog_writes_only_its_own_rows(spark, feed, folder, small_tables, name):
+def test_a_small_batch_after_a_backlog_writes_only_its_own_rows(
+    spark, feed, folder, small_tables, name
+):
     backlog = rows_of(pq.read_table(f"{small_tables}/topic_messages.parquet"))
     job = JOBS[name][0](spark, folder).run(feed.deliver(backlog))
     stored = {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}
@@ -338,7 +347,16 @@ def test_messages_beyond_the_allowance_are_counted_and_kept_aside(spark, feed, f
 
 def test_each_window_is_emitted_once_and_open_ones_and_late_messages_are_kept(spark, feed, folder):
     alerts = FinalAlerts(spark, folder, CPU_MEM, delay_seconds=60)
-    minutes = ["21:00:00", "21:02:00", "21:00:01", "21:04:00", "21:01:00", "21:29:50", "21:31:00", "22:40:00"]
+    minutes = [
+        "21:00:00",
+        "21:02:00",
+        "21:00:01",
+        "21:04:00",
+        "21:01:00",
+        "21:29:50",
+        "21:31:00",
+        "22:40:00",
+    ]
     for value, ts in enumerate(minutes):
         topics = feed.send((CPU, ts, value), (MEM, ts, value))
         if value == 4:

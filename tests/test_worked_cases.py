@@ -19,7 +19,7 @@ def landed(server: str, *readings: tuple) -> list[tuple]:
 
 
 def sent(*messages: tuple) -> list[tuple]:
-    """Messages of the server "a", from layout, second of the sample, second of arrival and value."""
+    """Messages of the server "a", from layout, seconds of sample and of arrival, and value."""
     return [
         (layout.topic, 0, offset, after(arrival), payload(layout, *landed("a", (second, value))[0]))
         for offset, (layout, second, arrival, value) in enumerate(messages)
@@ -54,13 +54,19 @@ CASES = {
     ),
     "flood_cpu_impact": (
         {
-            "net_data": landed("a", (100, 5000, 0), (130, 5000, 0), (161, 5000, 0), (300, 4672.74, 0)),
+            "net_data": landed(
+                "a", (100, 5000, 0), (130, 5000, 0), (161, 5000, 0), (300, 4672.74, 0)
+            ),
             "cpu_data": landed("a", (39, 99), (40, 10), (99, 20), (100, 70), (160, 90), (170, 255)),
         },
         [("a", after(100), 2, 15.0, 1, 70.0), ("a", after(161), 1, 90.0, 0, None)],
     ),
     "memory_growth_trend": (
-        {"mem_data": landed("a", (0, 40), (1800, 45), (3600, 50)) + landed("b", (0, 1), (9, 2), (9, 3))},
+        {
+            "mem_data": landed("a", (0, 40), (1800, 45), (3600, 50)) + landed(
+                "b", (0, 1), (9, 2), (9, 3)
+            )
+        },
         [("a", 3, 10.0, 50.0, 2.773)],
     ),
     "metric_drift": (
@@ -83,7 +89,11 @@ CASES = {
     ),
     "resample_memory": (
         {"mem_data": landed("a", (5, 10), (25, 20), (25, 40), (30, 50), (95, 1), (100, -1))},
-        [("a", after(10), 15.0, False), ("a", after(20), 25.0, False), ("a", after(30), 50.0, True)],
+        [
+            ("a", after(10), 15.0, False),
+            ("a", after(20), 25.0, False),
+            ("a", after(30), 50.0, True),
+        ],
     ),
     "server_clock_leads": (
         {"topic_messages": sent((CPU, 10, 7.5, 1), (CPU, 20, 19, 1), (CPU, 30, 31, 1))},
@@ -95,7 +105,9 @@ CASES = {
     ),
     "stuck_readings": (
         {
-            "disk_data": landed("a", (0, 7), (10, 7), (10, 3), (20, None), (30, 7), (40, 8), (90, 8))
+            "disk_data": landed(
+                "a", (0, 7), (10, 7), (10, 3), (20, None), (30, 7), (40, 8), (90, 8)
+            )
             + landed("b", (0, 5), (10, 5), (29, 5))
         },
         [("a", after(0), after(30), 3, 7.0)],
