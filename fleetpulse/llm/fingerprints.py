@@ -5,15 +5,18 @@ vectors, each lane modulo a power of two (Bellare and Micciancio, "A New Paradig
 Collision-free Hashing", 1997). So the order of paragraphs does not matter, their repeats do, and
 paragraphs are inserted or deleted by adding or subtracting, without reading the rest of the text.
 
-The first lanes take 32 hash bits each and decide equality; they guard against accident, not
-forgery. The others take +1 or -1. They form a sketch (Alon, Matias and Szegedy, 1996) whose cosine
-estimates that of two paragraph multisets, with a standard error of at most 0.09.
+The first lanes take 32 bits each of the paragraph's digest and decide equality; they guard against
+accident, not forgery. The others take +1 or -1 from each of its sentences, so that an edited
+paragraph stays near its old self. They form a sketch (Alon, Matias and Szegedy, 1996) whose cosine
+estimates that of two texts' multisets of sentences, with a standard error of at most 0.09.
 
 A paragraph is a line that holds a word, without the white space at its ends. Null, empty and blank
 texts have the fingerprint zero. Each expression looks at one row, so nothing is shuffled, and
 repeated rows, empty tables and other columns need no care.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,14 +25,13 @@ from fleetpulse.llm.expressions import filled_lines, let, trimmed
 _EQUALITY_LANES, _EQUALITY_BITS = 12, 32
 _SKETCH_LANES, _SKETCH_BITS = 128, 16
 
-# A SHA-512 digest is read as this many words of 32 bits: one per equality lane, then the signs.
-_DIGEST_WORDS = 16
+_SENTENCE_GAP = r"(?<=[.!?]) +"
 
 
 def fingerprint(text: Column | str) -> Column:
     """The fingerprint of a text, as an array of lanes."""
-    digests = F.transform(filled_lines(text), lambda line: let(F.sha2(trimmed(line), 512), _words))
-    return _reduced(let(digests, _summed))
+    paragraphs = F.transform(filled_lines(text), trimmed)
+    return _reduced(let(paragraphs, lambda own: F.concat(_equality_sums(own), _sketch_sums(own))))
 
 
 def insert(lanes: Column, paragraphs: Column | str) -> Column:
@@ -43,7 +45,7 @@ def delete(lanes: Column, paragraphs: Column | str) -> Column:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """From about 0 for texts without a common paragraph to exactly 1 for equal fingerprints."""
+    """From about 0 for texts without a common sentence to exactly 1 for equal fingerprints."""
 
     def cosine(sketches: Column) -> Column:
         a, b = sketches[0], sketches[1]
@@ -81,29 +83,36 @@ def _number(hexadecimal: Column) -> Column:
     return F.conv(hexadecimal, 16, 10).cast("long")
 
 
-def _words(digest: Column) -> Column:
-    return F.transform(
-        _places(_DIGEST_WORDS), lambda at: _number(F.substr(digest, at * 8 + 1, F.lit(8)))
-    )
+def _total(values: Column, term: Callable[[Column], Column]) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + term(value))
+
 
+def _equality_sums(paragraphs: Column) -> Column:
+    places = _places(_EQUALITY_LANES)
 
-def _summed(digests: Column) -> Column:
-    zero = F.lit(0).cast("long")
+    def words(digest: Column) -> Column:
+        return F.transform(places, lambda at: _number(F.substr(digest, at * 8 + 1, F.lit(8))))
 
-    def equality_lane(at: Column) -> Column:
-        return F.aggregate(digests, zero, lambda total, words: total + words[at])
+    return let(
+        F.transform(paragraphs, lambda paragraph: let(F.sha2(paragraph, 384), words)),
+        lambda vectors: F.transform(places, lambda at: _total(vectors, lambda one: one[at])),
+    )
 
-    def sketch_lanes(signs: Column) -> Column:
-        def ones(bit: Column) -> Column:
-            return F.aggregate(signs, zero, lambda total, word: total + F.getbit(word, bit))
 
-        return F.transform(_places(32), lambda bit: 2 * ones(bit) - F.size(signs))
+def _sketch_sums(paragraphs: Column) -> Column:
+    def sums(hashes: Column) -> Column:
+        def lane(bit: Column) -> Column:
+            return 2 * _total(hashes, lambda signs: F.getbit(signs, bit)) - F.size(hashes)
 
-    sketch = F.transform(
-        F.sequence(F.lit(_EQUALITY_LANES), F.lit(_DIGEST_WORDS - 1)),
-        lambda at: let(F.transform(digests, lambda words: words[at]), sketch_lanes),
-    )
-    return F.concat(F.transform(_places(_EQUALITY_LANES), equality_lane), F.flatten(sketch))
+        return F.transform(_places(_SKETCH_LANES // 2), lane)
+
+    def both_halves(sentences: Column) -> Column:
+        first = F.transform(sentences, lambda sentence: F.xxhash64(sentence))
+        second = F.transform(sentences, lambda sentence: F.xxhash64(sentence, sentence))
+        return F.concat(let(first, sums), let(second, sums))
+
+    sentences = F.transform(paragraphs, lambda paragraph: F.split(paragraph, _SENTENCE_GAP))
+    return let(F.flatten(sentences), both_halves)
 
 
 def _digits(at: Column) -> Column:

@@ -1,8 +1,11 @@
 """Multiset fingerprints against plain Python, and their algebra."""
 
 import hashlib
+import re
+import struct
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.expressions import WHITE_SPACE
@@ -15,12 +18,12 @@ from tests.llm.samples import corpus, odd_rows, prose, with_clashing_columns
 def in_plain_python(text: str | None) -> str:
     wide, signs = [0] * 12, [0] * 128
     for paragraph in filter(None, (line.strip(WHITE_SPACE) for line in (text or "").split("\n"))):
-        digest = hashlib.sha512(paragraph.encode()).digest()
-        words = [int.from_bytes(digest[at : at + 4]) for at in range(0, 64, 4)]
+        words = struct.unpack(">12I", hashlib.sha384(paragraph.encode()).digest())
         wide = [total + word for total, word in zip(wide, words)]
-        signs = [
-            total + 2 * (words[12 + at // 32] >> at % 32 & 1) - 1 for at, total in enumerate(signs)
-        ]
+        for sentence in re.split(rb"(?<=[.!?]) +", paragraph.encode()):
+            first = xxhash.xxh64_intdigest(sentence, seed=42)
+            bits = xxhash.xxh64_intdigest(sentence, seed=first) << 64 | first
+            signs = [total + 2 * (bits >> at & 1) - 1 for at, total in enumerate(signs)]
     return "".join([*(f"{n % 2**32:08x}" for n in wide), *(f"{n % 2**16:04x}" for n in signs)])
 
 
