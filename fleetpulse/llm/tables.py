@@ -3,26 +3,31 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 DOCUMENTS_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 PAGES_SCHEMA = "page_id bigint, url string, html string"
 LABELS_SCHEMA = "doc_id bigint, quality int, toxic int"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts, each with the language that it declares and the source that it came from."""
-    return spark.read.schema(DOCUMENTS_SCHEMA).parquet(f"{data_dir}/documents.parquet")
+    return as_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def as_documents(rows: DataFrame) -> DataFrame:
+    """Just the columns of ``documents``, in its types."""
+    return rows.to(StructType.fromDDL(DOCUMENTS_SCHEMA))
 
 
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Web pages as they were fetched."""
-    return spark.read.schema(PAGES_SCHEMA).parquet(f"{data_dir}/pages.parquet")
+    return spark.read.parquet(f"{data_dir}/pages.parquet").to(StructType.fromDDL(PAGES_SCHEMA))
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judgements, 0 or 1, on some of the documents."""
-    return spark.read.schema(LABELS_SCHEMA).parquet(f"{data_dir}/labels.parquet")
+    return spark.read.parquet(f"{data_dir}/labels.parquet").to(StructType.fromDDL(LABELS_SCHEMA))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -6,13 +6,12 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from fleetpulse.llm.tables import DOCUMENT_COLUMNS
 from fleetpulse.sources.scratch import stored
 from tests.comparison import rows_of
 from tests.llm.samples import corpus, prose, with_clashing_columns
 
 
-def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, no_documents, tmp_path):
     clean = [
         (n, f"{prose(n, 200)}\nall rights reserved", "en", "abbcccc"[n % 7]) for n in range(70)
     ]
@@ -24,7 +23,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, docs, ""), str(tmp_path))
         results.append(rows_of(docs))
-        assert tuple(docs.columns) == DOCUMENT_COLUMNS or len(results) == 5
+        assert docs.dtypes == no_documents.dtypes or len(results) == 5
     identified, cleaned, distinct, mixed, encoded = results
 
     def ids(rows: list[tuple]) -> Counter:
