@@ -20,24 +20,24 @@ from fleetpulse.sources.scratch import stored, work_folder
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language cannot be identified, null and empty texts among them."""
-    docs = docs.select(*tables.DOCUMENT_COLUMNS)
+    docs = tables.as_documents(docs)
     return drop_rejected(docs, identify_languages(docs, fit_trigrams(docs)))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines. Every row stays, even if none of its text does."""
-    return without_boilerplate(docs.select(*tables.DOCUMENT_COLUMNS)).drop("n_dropped_lines")
+    return without_boilerplate(tables.as_documents(docs)).drop("n_dropped_lines")
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of least id from each group of copies and near copies, in one row."""
-    docs = docs.select(*tables.DOCUMENT_COLUMNS)
+    docs = tables.as_documents(docs)
     return drop_near_duplicates(docs, jaccard_join(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights: each row is left out, or taken up to three times."""
-    docs = docs.select(*tables.DOCUMENT_COLUMNS)
+    docs = tables.as_documents(docs)
     with work_folder(spark, "mix") as folder:
         plan = weighted_plan(stored(mixing.measure(docs), folder))
     return mixing.take_mix(docs, plan)
@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ids, and the digest of their decoding to check them by."""
-    return encoded_and_decoded(docs)
+    return encoded_and_decoded(tables.as_documents(docs))
 
 
 STAGES = [
