@@ -9,9 +9,10 @@
 5. The connected components of those forests are the classes.
 
 No bucket is capped. Exact link counts take time quadratic in a group of different, similar texts.
+Classes alone do not: a few tiles connect most of such a group, and only the rest meets everyone.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -40,13 +41,16 @@ def jaccard_join(
     threshold: float = 0.8,
     recall: float = 0.999999,
     block_documents: int = BLOCK_DOCUMENTS,
+    *,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per ``doc_id``, with its ``class_id`` and ``n_links``.
 
     Two documents are linked if their sets of lower-cased word n-grams have a Jaccard similarity of
     ``threshold`` or more. No link is false, and one right at the threshold is found with the
     probability ``recall``. A class is all that is linked directly or through others, and bears its
-    least id. ``n_links`` counts the other documents linked directly, copies included.
+    least id. ``n_links`` counts the other documents linked directly, copies included. Without
+    ``count_links`` that column is left out; the classes are the same, and much cheaper to find.
 
     A text of fewer than ``n`` words is linked only to texts of the same words; null and empty texts
     are copies of each other. Of rows that share an id, the one whose text has the least hash stands
@@ -59,19 +63,25 @@ def jaccard_join(
         sketches = stored(_sketches(texts, n, banding), folder)
         members = stored(_with_representatives(sketches), folder)
         candidates = stored(_candidates(members.where("doc_id = representative")), folder)
-        linked = stored(_verified(candidates, texts, n, threshold, block_documents), folder)
-
-        roots = component_roots(linked.select("doc_id", "root")).toDF("representative", "root")
-        links = linked.groupBy(F.col("doc_id").alias("representative")).agg(
-            F.sum("links").alias("links"), F.first("salts").alias("salts")
-        )
-        found = links.join(roots, "representative", "left")
-        classes = join_totals(members.drop("salts"), found, ["representative"], "left").selectExpr(
-            "doc_id",
-            "coalesce(root, representative) AS class_id",
-            "copies - 1 + coalesce(links, 0) AS n_links",
-        )
-        return stored(classes)
+        visits = _visits(candidates, block_documents)
+        single = texts.groupBy("doc_id").agg(F.min_by("text", "version").alias("text"))
+        wanted = stored(single.join(candidates, "doc_id", "left_semi"), folder)
+
+        def verified(tiles: DataFrame) -> DataFrame:
+            return stored(_verified(tiles, wanted, n, threshold), folder)
+
+        found = candidates.select("doc_id", "salts")
+        columns = ["doc_id", "coalesce(root, representative) AS class_id"]
+        if count_links:
+            linked = verified(visits.withColumn("others", F.expr("sequence(0, blocks - 1)")))
+            links = linked.groupBy("doc_id").agg(F.sum("links").alias("links"))
+            found = found.join(links, "doc_id").join(_roots(linked), "doc_id", "left")
+            columns.append("copies - 1 + coalesce(links, 0) AS n_links")
+        else:
+            found = found.join(_roots_in_two_passes(visits, verified), "doc_id")
+        found = found.withColumnRenamed("doc_id", "representative")
+        classes = join_totals(members.drop("salts"), found, ["representative"], "left")
+        return stored(classes.selectExpr(*columns))
 
 
 def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -119,39 +129,75 @@ def _candidates(distinct: DataFrame) -> DataFrame:
     )
 
 
-def _verified(
-    candidates: DataFrame, texts: DataFrame, n: int, threshold: float, block_documents: int
+def _visits(candidates: DataFrame, block_documents: int) -> DataFrame:
+    """A row per candidate and ``anchor``, with its ``block`` among that anchor's ``blocks``."""
+    visits = candidates.select(
+        "doc_id",
+        "copies",
+        "anchors",
+        F.greatest("n_grams", F.lit(_BLOCK_GRAMS // block_documents)).alias("load"),
+        salt("doc_id"),
+        F.explode(F.array_distinct("anchors")).alias("anchor"),
+    )
+    sizes = totals(visits, ["anchor"], blocks=F.ceil(F.sum("load") / _BLOCK_GRAMS), n=F.count("*"))
+    sized = join_totals(visits, sizes.where("n > 1"), ["anchor"])
+    return sized.withColumn("block", F.expr("pmod(xxhash64(doc_id, anchor), blocks)"))
+
+
+def _roots(linked: DataFrame) -> DataFrame:
+    """The least ``root`` of its class for each ``doc_id`` that is not the least itself."""
+    return component_roots(linked.select("doc_id", "root")).toDF("doc_id", "root")
+
+
+def _roots_in_two_passes(
+    visits: DataFrame, verified: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """For each tile and linked document, its ``links`` there and the ``root`` of its tree."""
-    visits = candidates.withColumnRenamed("salts", "copy_salts").select(
-        "*", salt("doc_id"), F.explode(F.array_distinct("anchors")).alias("anchor")
+    """First each block meets only itself and its neighbours in a binary tree. Then the members
+    outside an anchor's largest class meet all others. Pairs within that class can add nothing.
+    """
+    tree = "array_distinct(array(block, block div 2, 2 * block, 2 * block + 1))"
+    nearby = visits.withColumn("others", F.expr(f"filter({tree}, other -> other < blocks)"))
+    roots = _roots(verified(nearby))
+
+    large = visits.where("blocks > 2").join(roots, "doc_id", "left")
+    large = large.withColumn("root", F.coalesce("root", "doc_id"))
+    strays = (
+        totals(large, ["anchor", "root"], load=F.sum("load"))
+        .groupBy("anchor")
+        .agg(
+            F.expr("bit_or(salts) AS salts"),
+            F.expr("max(struct(load, root)).root AS largest"),
+            F.expr(f"ceil((sum(load) - max(load)) / {_BLOCK_GRAMS}) AS stray_blocks"),
+        )
+        .where("stray_blocks > 0")
     )
-    blocks = F.ceil(F.greatest(F.count("*") / block_documents, F.sum("n_grams") / _BLOCK_GRAMS))
-    sized = join_totals(visits, totals(visits, ["anchor"], blocks=blocks), ["anchor"])
-    single = texts.groupBy("doc_id").agg(F.min_by("text", "version").alias("text"))
+    # The strays take the first blocks, and the largest class those after them.
+    block = "if(root = largest, stray_blocks + block, pmod(xxhash64(doc_id, anchor), stray_blocks))"
+    others = "sequence(0, stray_blocks + if(root = largest, 0, blocks) - 1)"
+    regrouped = join_totals(large, strays, ["anchor"])
+    further = verified(regrouped.withColumns({"block": F.expr(block), "others": F.expr(others)}))
+    return roots if further.isEmpty() else _roots(roots.union(further.select("doc_id", "root")))
+
+
+def _verified(visits: DataFrame, texts: DataFrame, n: int, threshold: float) -> DataFrame:
+    """Let each block meet its ``others`` in a tile each.
+
+    For each tile and linked document, the result has its ``links`` there and its tree's ``root``.
+    """
     tiles = (
-        sized.join(single, "doc_id")
-        .withColumn("block", F.expr("pmod(xxhash64(doc_id, anchor), blocks)"))
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-        .selectExpr(
-            "anchor",
-            "least(block, other) AS low",
-            "greatest(block, other) AS high",
-            "block",
-            "doc_id",
-            "copies",
-            "copy_salts AS salts",
-            "anchors",
-            "text",
-        )
+        visits.select("anchor", "block", "others", "doc_id", "copies", "anchors")
+        .join(texts.hint("merge"), "doc_id")
+        .withColumn("other", F.explode("others"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("other", "others")
     )
-    tile = ("anchor", "low", "high")
+    dealt = spread(tiles, "anchor", "low", "high")
 
     def verify(members: pa.Table) -> pa.Table:
         return _verify_tile(members, n, threshold)
 
-    return spread(tiles, *tile).groupBy(*tile).applyInArrow(
-        verify, "doc_id bigint, salts bigint, links bigint, root bigint"
+    return dealt.groupBy("anchor", "low", "high").applyInArrow(
+        verify, "doc_id bigint, links bigint, root bigint"
     )
 
 
@@ -189,8 +235,7 @@ def _verify_tile(members: pa.Table, n: int, threshold: float) -> pa.Table:
     np.add.at(links, left, copies[right])
     np.add.at(links, right, copies[left])
     roots = ids[_forest(len(ids), left, right)]
-    found = pa.table({"doc_id": ids, "salts": members["salts"], "links": links, "root": roots})
-    return found.filter(links > 0)
+    return pa.table({"doc_id": ids, "links": links, "root": roots}).filter(links > 0)
 
 
 def _owned_pairs(

@@ -49,6 +49,8 @@ def test_a_large_group_cut_into_tiles_and_a_long_chain_match_brute_force(spark):
     expected = by_brute_force(dict(zip(ids, texts)))
     assert len({links for *_, links in expected}) > 20
     assert_same_rows(jaccard_join(docs, block_documents=16), expected)
+    classes = jaccard_join(docs, block_documents=4, count_links=False)
+    assert_same_rows(classes, [row[:2] for row in expected])
 
 
 def test_odd_rows_and_the_threshold_itself(spark):
