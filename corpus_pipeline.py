@@ -32,7 +32,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of least id from each group of copies and near copies, in one row."""
     docs = tables.as_documents(docs)
-    return drop_near_duplicates(docs, jaccard_join(docs))
+    return drop_near_duplicates(docs, jaccard_join(docs, count_links=False))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
