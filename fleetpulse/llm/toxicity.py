@@ -6,24 +6,20 @@ and its weight for its length, into a score. Labels teach two things: further in
 curve.
 """
 
-import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.batches import pieces, strings
-from fleetpulse.llm.expressions import or_empty
-from fleetpulse.llm.grammar import INSULT, Grammar, compose
-from fleetpulse.llm.lexicon import STEM_LENGTHS, STEM_MARK, Lexicon
-from fleetpulse.operators.skew import spread
+from fleetpulse.llm.grammar import Grammar, compose
+from fleetpulse.llm.insults import learn_insults
+from fleetpulse.llm.lexicon import Lexicon
 from fleetpulse.sources.scratch import stored, work_folder
 
 SAMPLE_DOCUMENTS = 12_000
@@ -33,13 +29,6 @@ _CLAUSE_END = r"[.!?;\n]+"
 # Density is weight per this many characters. Short texts count as a little longer than they are.
 _DENSITY_CHARS, _PADDING_CHARS = 1000, 300
 
-# A term is considered if most documents that have it are toxic; at most so many terms are.
-_MIN_PRECISION = 0.6
-_CANDIDATE_TERMS = 2000
-
-# A toxic document with this many known insults is no evidence for further ones.
-_EXPLAINING_WORDS = 3
-
 # How strongly the fitted curve is drawn to the default one.
 _PRIOR_PRECISION = 0.1
 
@@ -91,7 +80,7 @@ def fit_toxicity(
         counts = dict(examples.groupBy("toxic").count().collect())
         if len(counts) < 2:
             return ToxicityModel()
-        insults = _learn_insults(examples, counts[1] / (counts[0] + counts[1]))
+        insults = learn_insults(examples, counts[1] / (counts[0] + counts[1]))
         weighed = _weighed(examples.select("toxic", "text"), insults)
         curve = _fit_curve(weighed.select("toxic", "weight", "density").toArrow())
     return ToxicityModel(insults, curve)
@@ -133,94 +122,6 @@ def _weigh(
         )
 
 
-def _learn_insults(examples: DataFrame, toxic_share: float) -> tuple[str, ...]:
-    """The words and stems that mark toxic examples, by a likelihood-ratio test and then a cover."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower(or_empty("text")), F.lit(r"\p{L}+"), 0))
-    examples = spread(examples, "doc_id")
-    terms = F.array_distinct(F.flatten(F.transform(words, _terms_of)))
-    counts = (
-        examples.select("toxic", F.explode(terms).alias("term"))
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
-        .withColumn("precision", F.col("toxic") / (F.col("all") + 1))
-    )
-    evidence = F.col("toxic") * F.log(F.col("precision") / toxic_share) + (
-        F.col("all") - F.col("toxic")
-    ) * F.log((1 - F.col("precision")) / (1 - toxic_share))
-    least_precision = max(_MIN_PRECISION, (1 + toxic_share) / 2)
-    candidates = (
-        counts.where(F.col("precision") >= least_precision)
-        .orderBy(evidence.desc(), "term")
-        .limit(_CANDIDATE_TERMS)
-    )
-    uses = (
-        examples.where("toxic = 1")
-        .select("doc_id", F.explode(words).alias("word"))
-        .withColumn("term", F.explode(_terms_of(F.col("word"))))
-        .join(F.broadcast(candidates.select("term", "precision")), "term", "left")
-    )
-    seeds = [word for word, symbol in Lexicon.with_insults().classes.items() if symbol == INSULT]
-    relevant = uses.where(F.col("precision").isNotNull() | F.col("term").isin(seeds))
-    some_words = F.slice(F.sort_array(F.collect_set("word")), 1, _EXPLAINING_WORDS)
-    found = relevant.groupBy("term", "precision", "doc_id").agg(some_words.alias("words"))
-    return _cover(found.toArrow().to_pylist(), set(seeds))
-
-
-def _terms_of(word: Column) -> Column:
-    """A word and its stems."""
-    stems = (
-        F.when(F.length(word) >= length, F.concat(F.substring(word, 1, length), F.lit(STEM_MARK)))
-        for length in STEM_LENGTHS
-    )
-    return F.array_compact(F.array(word, *stems))
-
-
-def _cover(uses: list[dict], seeds: set[str]) -> tuple[str, ...]:
-    """Greedily take the term that adds most to the documents that are not yet explained.
-
-    So a word is not taken for an insult merely because it stands in many copies of a toxic text.
-    Candidates that begin like a taken term are its other forms, and are taken with it.
-    """
-    words_by_term, reliability = defaultdict(dict), {}
-    for use in uses:
-        words_by_term[use["term"]][use["doc_id"]] = set(use["words"])
-        reliability[use["term"]] = (use["precision"] or 0) ** 2
-    known = defaultdict(set)
-
-    def take(term: str) -> None:
-        for doc_id, words in words_by_term.pop(term).items():
-            known[doc_id] |= words
-
-    def gain(term: str) -> float:
-        helped = sum(
-            len(known[doc_id]) < _EXPLAINING_WORDS and not words <= known[doc_id]
-            for doc_id, words in words_by_term[term].items()
-        )
-        return helped * reliability[term]
-
-    for seed in seeds & set(words_by_term):
-        take(seed)
-    queue = [(-math.inf, term) for term in words_by_term]
-    heapify(queue)
-    taken = []
-    while queue:
-        promised, term = heappop(queue)
-        actual = gain(term)
-        if actual == -promised:
-            take(term)
-            taken.append(term)
-        elif actual > 1:
-            heappush(queue, (-actual, term))
-    families = {term[: STEM_LENGTHS[0]] for term in taken}
-    taken += [term for term in words_by_term if term[: STEM_LENGTHS[0]] in families]
-    stems = {term[:-1] for term in taken if term.endswith(STEM_MARK)}
-
-    def is_covered(term: str) -> bool:
-        return any(term.startswith(stem) and term != stem + STEM_MARK for stem in stems)
-
-    return tuple(sorted(term for term in taken if not is_covered(term)))
-
-
 def _fit_curve(examples: pa.Table, steps: int = 200) -> tuple[float, float, float]:
     """Logistic regression by damped Newton steps, with a Gaussian prior on the default curve."""
     ordered = examples.sort_by([(name, "ascending") for name in examples.column_names])
