@@ -28,7 +28,8 @@ def remove_boilerplate(
 
     A null host is a host like any other. A null text stays null and counts as an empty page. The id
     only spreads copies over tasks and may be null or repeated. Other columns pass through, except
-    that an existing ``n_dropped_lines`` is replaced.
+    that an existing ``n_dropped_lines`` is replaced. Texts of any length are cleaned whole, and an
+    empty table gives an empty one.
 
     Lines are counted as hashes, and texts are shuffled once, to meet the numbers of their lines.
     """

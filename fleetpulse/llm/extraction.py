@@ -56,7 +56,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     longer common path, or the earlier on a tie. A neighbour that has all the page's text is a copy
     and is passed over. A page without a partner, such as one without a URL, is judged by its markup
     alone. Null and empty HTML give the empty text. Repeated rows and null ids keep their rows, and
-    other columns are ignored.
+    other columns are ignored. Pages of any length are read whole, and no pages give no rows.
     """
     host = host_of("url")
     path = F.regexp_extract(or_empty("url"), r"^(?:[^/?#]*//)?[^/?#]*([^?#]*)", 1)

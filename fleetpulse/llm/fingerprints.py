@@ -11,8 +11,8 @@ paragraph stays near its old self. They form a sketch (Alon, Matias and Szegedy,
 estimates that of two texts' multisets of sentences, with a standard error of at most 0.09.
 
 A paragraph is a line that holds a word, without the white space at its ends. Null, empty and blank
-texts have the fingerprint zero. Each expression looks at one row, so nothing is shuffled, and
-repeated rows, empty tables and other columns need no care.
+texts have the fingerprint zero. Texts of any length count whole. Each expression looks at one
+value, so nothing is shuffled, repeated rows get the same result, and other columns play no part.
 """
 
 from collections.abc import Callable

@@ -78,8 +78,8 @@ def identify_languages(
     Null, empty and letterless texts are "und" with confidence 0. A model that learned no language
     can reject nothing else. Ties go to "und", then to the first language in the alphabet. A null or
     unknown declaration is no evidence. Rows without a host form one host. Repeated rows count
-    repeatedly, ids may be null, and other columns are ignored. Texts are read once and not
-    shuffled.
+    repeatedly, ids may be null, and other columns are ignored. Texts are read whole and once, and
+    are not shuffled. An empty table gives an empty one.
     """
     spark = docs.sparkSession
     place = F.array_position(F.lit(list(model.languages)), language_code(declared)) - 1

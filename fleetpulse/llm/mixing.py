@@ -39,6 +39,8 @@ _BOUNDARIES = pa.schema({"planned": pa.string(), "prefix": pa.int64(), "budget":
 def measure(docs: DataFrame, seed: int = 0) -> DataFrame:
     """``doc_id``, ``source``, ``size`` in words and ``draw`` of every row. Null texts have size 0.
 
+    Texts of any length count whole. Null and repeated ids keep their rows, a null source is a
+    source of its own, and other columns are ignored. An empty table gives an empty plan and mix.
     Planning reads this table several times, so store it.
     """
     size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long")
@@ -77,8 +79,8 @@ def plan_mix(
 ) -> DataFrame:
     """One row per source, with its whole ``epochs`` and the ``threshold`` of the partial one.
 
-    The words taken miss the target by at most half of the document at the threshold. Repeated rows
-    have the same draw, and are taken or left together.
+    The words taken miss the target by at most half of the document at the threshold, which is taken
+    on a tie. Repeated rows have the same draw, and are taken or left together.
     """
     parts = {
         source: divmod(round(targets[source]), size) if size else (0, 0)

@@ -60,7 +60,8 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     ``n_dup_lines`` counts the lines with a word that equal an earlier line. ``n_repeat_words``
     counts the words in any window of eight that occurs twice or more. A null text measures like an
     empty one: all zero, and too few words. Ids are only carried, so null and repeated ones stay.
-    Other columns are ignored. Nothing is shuffled.
+    Other columns are ignored. Texts of any length are measured whole, an empty table gives an empty
+    ledger, and nothing is shuffled.
     """
     text = or_empty("text")
     split = docs.select(

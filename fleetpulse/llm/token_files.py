@@ -40,7 +40,7 @@ def write_token_files(
 
     A null or empty text is the end id alone. Every row is written: those without an id come first,
     and those with the same id go by text. A shard is closed once it holds ``shard_tokens``, but no
-    document is ever divided. Other columns are ignored.
+    document is ever divided. Other columns are ignored. An empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     files = FileSystem(spark, folder)

@@ -50,7 +50,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     That is the total ``weight`` of the ``n_clauses`` that matched, its ``density``, and the
     ``worst_clause`` in lower case (the first of equals; null if none matched). Only ``text`` is an
     input. Null and empty texts get the score of any text without a match. Ids are only carried, so
-    null and repeated ones stay. Nothing is shuffled.
+    null and repeated ones stay. Texts of any length are read whole, other columns are ignored, an
+    empty table gives an empty one, and nothing is shuffled.
     """
     weighed = _weighed(docs.select("doc_id", "text"), model.insults)
     bias, by_weight, by_density = model.coefficients
