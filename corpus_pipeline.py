@@ -1,7 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``. Every stage ignores further columns, reads
+texts of any length whole, accepts nulls and repeated rows, and turns no rows into no rows.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -19,7 +20,10 @@ from fleetpulse.sources.scratch import stored, work_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language cannot be identified, null and empty texts among them."""
+    """Drop the documents whose language cannot be identified, null and empty texts among them.
+
+    Each row is judged by itself, whatever its id. A null language or source is merely no evidence.
+    """
     docs = tables.as_documents(docs)
     return drop_rejected(docs, identify_languages(docs, fit_trigrams(docs)))
 
@@ -30,13 +34,19 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of least id from each group of copies and near copies, in one row."""
+    """Keep the document of least id from each group of copies and near copies, in one row.
+
+    Null and empty texts are copies of each other. Rows without an id all stay.
+    """
     docs = tables.as_documents(docs)
     return drop_near_duplicates(docs, jaccard_join(docs, count_links=False))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: each row is left out, or taken up to three times."""
+    """Bring the sources to their weights: each row is left out, or taken up to three times.
+
+    The null source is weighed last. A null text has no words. Repeated rows go or stay together.
+    """
     docs = tables.as_documents(docs)
     with work_folder(spark, "mix") as folder:
         plan = weighted_plan(stored(mixing.measure(docs), folder))
@@ -44,7 +54,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its token ids, and the digest of their decoding to check them by."""
+    """Give every row its token ids, and the digest of their decoding to check them by.
+
+    A null text has no tokens. A document that the mix repeats has a row for each repeat.
+    """
     return encoded_and_decoded(tables.as_documents(docs))
 
 
