@@ -23,7 +23,7 @@ from fleetpulse.sources.logs import BatchLog, KeyedLog
 from fleetpulse.sources.scratch import output_folder, work_folder
 from fleetpulse.sources.sliced import SlicedTable
 from tests.building import at, frame, series, write_rows
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_matches_statement, assert_same_rows, rows_of
 
 SCHEMA = "key bigint, total bigint"
 STORED = [(1, 10), (2, 20), (11, 30)]
@@ -142,6 +142,11 @@ def test_queries_go_on_from_the_table_in_their_folder(spark, awkward_tables, tmp
         again = QUERIES[name](spark, awkward_tables, folder=str(tmp_path / name))
         assert set(rows_of(again.select("change_kind"))) == {("unchanged",)}
 
+    refresh = QUERIES["scheduled_cpu_mem_refresh"]
+    for _ in range(2):
+        alerts = refresh(spark, awkward_tables, folder=str(tmp_path / "refresh"))
+    assert_matches_statement(alerts, refresh, awkward_tables)
+
     backfill, folder = QUERIES["backfill_alert_range"], str(tmp_path / "history")
     backfill(spark, awkward_tables, time(21), time(21, 30), folder=folder)
     in_two_steps = backfill(spark, awkward_tables, time(21, 30), time(22), folder=folder)
@@ -171,6 +176,17 @@ def test_a_loop_leaves_only_its_result_in_scratch_space(spark, tmp_path, monkeyp
     assert len(list((tmp_path / "fleetpulse").iterdir())) == 1
 
 
+def test_a_session_without_a_shared_folder_never_gets_a_machines_own(spark, tmp_path, monkeypatch):
+    context = spark.sparkContext
+    monkeypatch.setattr(spark.conf, "get", {"spark.sql.warehouse.dir": str(tmp_path)}.get)
+    monkeypatch.setattr(context, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(context, "setCheckpointDir", lambda _: None)
+    assert scratch.shared_folder(spark) == f"file:{tmp_path}/_scratch"
+    monkeypatch.setattr(context, "master", "yarn")
+    with pytest.raises(ValueError, match="every executor"):
+        scratch.shared_folder(spark)
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert output_folder(spark, "report").startswith(shared)
