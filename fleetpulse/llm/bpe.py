@@ -42,6 +42,9 @@ BLOCK_BYTES = 12 << 20
 
 _DECODED_IDS = 1 << 20
 
+# Words have repeats that are worth a longer search; numbers mostly do not.
+_WORDS_LEVEL, _NUMBERS_LEVEL = 13, 1
+
 # This byte never occurs in UTF-8.
 _SEPARATOR = b"\xff"
 
@@ -86,18 +89,23 @@ def encode(
     partitions = shuffle_partitions(spark)
     explode = partial(_explode, pattern=pattern, partitions=partitions, block_bytes=block_bytes)
     blocks = stored(docs.select("doc_id", "text").mapInArrow(explode, _BLOCK_SCHEMA))
+    id_type = np.min_scalar_type(max(ranks.values()))
     merged = (
         blocks.where("partition IS NOT NULL")
         .select("block", "partition", "words")
         .repartitionById(partitions, F.col("partition"))
         .mapInArrow(
-            partial(_merge_words, ranks=spark.sparkContext.broadcast(ranks)),
+            partial(_merge_words, ranks=spark.sparkContext.broadcast(ranks), id_type=id_type),
             "block string, partition int, id_counts binary, ids binary",
         )
     )
     layouts = blocks.where("partition IS NULL").drop("partition", "words")
     joined = layouts.groupBy("block").cogroup(merged.groupBy("block"))
-    return joined.applyInArrow(_reassemble, "doc_id bigint, ids array<int>")
+
+    def finish(layout: pa.Table, merged_words: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_reassemble(layout, merged_words, id_type)])
+
+    return joined.applyInArrow(finish, "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -129,8 +137,11 @@ def _explode(
         ]
         positions = np.concatenate(texts)
 
-        # Frequent words get small numbers, which compress well.
-        by_frequency = np.argsort(-np.bincount(positions), kind="stable")
+        # Frequent words get small numbers, which compress well. Words that occur once come last, in
+        # the order of their positions, so they need no number at all and are written as 0.
+        uses = np.bincount(positions)
+        by_frequency = np.argsort(-uses, kind="stable")
+        numbers = (_inverse(by_frequency) + 1) * (uses > 1)
         words = np.array([word.encode() for word in codes], object)[by_frequency]
         homes = np.fromiter(map(xxhash.xxh32_intdigest, words), np.int64) % partitions
         block = uuid4().hex
@@ -139,52 +150,53 @@ def _explode(
                 "block": block,
                 "doc_ids": piece["doc_id"].to_pylist(),
                 "word_counts": _pack([len(text) for text in texts]),
-                "positions": _pack(_inverse(by_frequency)[positions]),
+                "positions": _pack(numbers[positions]),
                 "word_partitions": _pack(homes),
             }
         ]
         by_home = np.argsort(homes, kind="stable")
         used, starts = np.unique(homes[by_home], return_index=True)
         for home, sent in zip(used.tolist(), np.split(words[by_home], starts[1:])):
-            packed = zstandard.compress(_SEPARATOR.join(sent))
+            packed = zstandard.compress(_SEPARATOR.join(sent), _WORDS_LEVEL)
             rows.append({"block": block, "partition": home, "words": packed})
         yield pa.RecordBatch.from_pylist(rows, _BLOCK_ROWS)
 
 
-def _merge_words(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
+def _merge_words(
+    batches: Iterator[pa.RecordBatch], ranks: Broadcast, id_type: np.dtype
+) -> Iterator[pa.RecordBatch]:
     whole_words = tiktoken.Encoding(
         "words", pat_str=r"(?s).+", mergeable_ranks=ranks.value, special_tokens={}
     )
 
     @cache
     def merge(word: bytes) -> bytes:
-        return array("I", whole_words.encode_ordinary(word.decode())).tobytes()
+        return array(id_type.char, whole_words.encode_ordinary(word.decode())).tobytes()
 
     for batch in batches:
         id_counts, ids = [], []
         for packed in batch["words"]:
             merged = list(map(merge, zstandard.decompress(packed.as_py()).split(_SEPARATOR)))
-            id_counts.append(_pack(np.fromiter(map(len, merged), np.int64) // 4))
-            ids.append(_pack(np.frombuffer(b"".join(merged), np.uint32)))
+            id_counts.append(_pack(np.fromiter(map(len, merged), np.int64) // id_type.itemsize))
+            ids.append(zstandard.compress(b"".join(merged), _WORDS_LEVEL))
         yield pa.record_batch(
             [batch["block"], batch["partition"], pa.array(id_counts), pa.array(ids)],
             ["block", "partition", "id_counts", "ids"],
         )
 
 
-def _reassemble(layouts: pa.Table, merged: pa.Table) -> pa.Table:
+def _reassemble(layouts: pa.Table, merged: pa.Table, id_type: np.dtype) -> pa.RecordBatch:
     (layout,) = layouts.to_pylist()
-    parts = merged.sort_by("partition")
-    id_counts, ids = (
-        np.concatenate([np.empty(0, np.int32), *map(_unpack, parts[name].to_pylist())])
-        for name in ("id_counts", "ids")
-    )
+    parts = merged.sort_by("partition").to_pydict()
+    id_counts = np.concatenate([np.empty(0, np.int32), *map(_unpack, parts["id_counts"])])
+    ids = np.frombuffer(b"".join(map(zstandard.decompress, parts["ids"])), id_type).astype(np.int32)
     as_sent = pa.ListArray.from_arrays(offsets_of(id_counts), ids)
     by_word = as_sent.take(_inverse(np.argsort(_unpack(layout["word_partitions"]), kind="stable")))
-    texts = concatenate_by_text(
-        by_word, _unpack(layout["positions"]), offsets_of(_unpack(layout["word_counts"]))
-    )
-    return pa.table({"doc_id": pa.array(layout["doc_ids"], pa.int64()), "ids": texts})
+    numbers = _unpack(layout["positions"])
+    single = np.flatnonzero(numbers == 0)
+    numbers[single] = np.arange(len(by_word) - len(single), len(by_word)) + 1
+    texts = concatenate_by_text(by_word, numbers - 1, offsets_of(_unpack(layout["word_counts"])))
+    return pa.record_batch({"doc_id": pa.array(layout["doc_ids"], pa.int64()), "ids": texts})
 
 
 def _join_bytes(batches: Iterator[pa.RecordBatch], tokens: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -209,11 +221,16 @@ def _inverse(permutation: np.ndarray) -> np.ndarray:
 
 
 def _pack(numbers: np.ndarray | list[int]) -> bytes:
-    """Compress 32-bit numbers, with the bytes of equal significance side by side."""
-    planes = np.ascontiguousarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(planes.tobytes(), 1)
+    """Compress numbers: a byte for each, then the larger ones with equal bytes side by side."""
+    numbers = np.asarray(numbers, "<i4")
+    planes = numbers[numbers >= 255].view(np.uint8).reshape(-1, 4).T
+    content = np.minimum(numbers, 255).astype(np.uint8).tobytes() + planes.tobytes()
+    return len(numbers).to_bytes(4) + zstandard.compress(content, _NUMBERS_LEVEL)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.frombuffer(planes.T.tobytes(), "<i4")
+    content = np.frombuffer(zstandard.decompress(packed[4:]), np.uint8)
+    small, planes = np.split(content, [int.from_bytes(packed[:4])])
+    numbers = small.astype(np.int32)
+    numbers[small == 255] = np.frombuffer(planes.reshape(4, -1).T.tobytes(), "<i4")
+    return numbers
