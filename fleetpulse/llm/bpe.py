@@ -2,7 +2,7 @@
 
 1. Texts are exploded into pre-tokens ("words") with their positions. Within a block of documents
    this is pre-aggregated: each distinct word is listed once, and each position names its word.
-2. The words are shuffled by their hash, so every distinct word of the corpus is merged exactly once.
+2. The words are shuffled by their hash, so each distinct word of the corpus is merged just once.
 3. The ids are joined back to their block and laid out by position.
 
 However frequent a word is, it crosses the network once per block, so there is no hot key. The words
@@ -14,7 +14,7 @@ is run again sees the same ones.
 import base64
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache, partial
 from itertools import count
 from uuid import uuid4
@@ -27,7 +27,7 @@ import tiktoken
 import xxhash
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -78,12 +78,15 @@ def encode(
     ranks: dict[bytes, int],
     pattern: str = SPLIT_PATTERN,
     block_bytes: int = BLOCK_BYTES,
+    *,
+    and_decode: bool = False,
 ) -> DataFrame:
     """``doc_id`` and the token ``ids`` of ``text``, for every input row. No token is special.
 
     Null and empty texts have no ids. Rows are told apart by their place in a block, so null and
     repeated ids keep their rows. A text longer than a block is a block of its own. Other columns
-    are ignored. A task remembers the distinct words of one shuffle partition.
+    are ignored. A task remembers the distinct words of one shuffle partition. ``and_decode`` also
+    does what ``decode`` does, in the same Python worker, for checking the ids.
     """
     spark = docs.sparkSession
     partitions = shuffle_partitions(spark)
@@ -101,11 +104,14 @@ def encode(
     )
     layouts = blocks.where("partition IS NULL").drop("partition", "words")
     joined = layouts.groupBy("block").cogroup(merged.groupBy("block"))
+    tokens = _token_bytes(spark, ranks) if and_decode else None
 
     def finish(layout: pa.Table, merged_words: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_reassemble(layout, merged_words, id_type)])
+        encoded = [_reassemble(layout, merged_words, id_type)]
+        return pa.Table.from_batches(_join_bytes(encoded, tokens) if tokens else encoded)
 
-    return joined.applyInArrow(finish, "doc_id bigint, ids array<int>")
+    schema = "doc_id bigint, ids array<int>"
+    return joined.applyInArrow(finish, f"{schema}, decoded binary" if tokens else schema)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -115,16 +121,18 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     each task, which keeps a document's ids in order without a shuffle. Null ids, or ids of which
     one is null or unknown, decode to null.
     """
-    tokens = [None] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        tokens[rank] = token
     rows = encoded.drop("decoded")
     return rows.mapInArrow(
-        partial(_join_bytes, tokens=encoded.sparkSession.sparkContext.broadcast(tokens)),
+        partial(_join_bytes, tokens=_token_bytes(encoded.sparkSession, ranks)),
         StructType([*rows.schema.fields, StructField("decoded", BinaryType())]),
     )
 
 
+def _token_bytes(spark: SparkSession, ranks: dict[bytes, int]) -> Broadcast:
+    by_id = {rank: token for token, rank in ranks.items()}
+    return spark.sparkContext.broadcast([by_id.get(one) for one in range(max(by_id) + 1)])
+
+
 def _explode(
     batches: Iterator[pa.RecordBatch], pattern: str, partitions: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
@@ -199,7 +207,7 @@ def _reassemble(layouts: pa.Table, merged: pa.Table, id_type: np.dtype) -> pa.Re
     return pa.record_batch({"doc_id": pa.array(layout["doc_ids"], pa.int64()), "ids": texts})
 
 
-def _join_bytes(batches: Iterator[pa.RecordBatch], tokens: Broadcast) -> Iterator[pa.RecordBatch]:
+def _join_bytes(batches: Iterable[pa.RecordBatch], tokens: Broadcast) -> Iterator[pa.RecordBatch]:
     table = pa.array([*tokens.value, None], pa.binary())
     unknown = len(table) - 1
     for batch in batches:

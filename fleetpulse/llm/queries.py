@@ -131,7 +131,7 @@ def weighted_plan(measured: DataFrame) -> DataFrame:
 def encoded_and_decoded(docs: DataFrame) -> DataFrame:
     """Each document's byte-level token ``ids``, their number, and the digest of their decoding."""
     ranks = bpe.read_ranks(tables.tokenizer_file(BYTE_BPE_RANKS))
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    return bpe.encode(docs, ranks, and_decode=True).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
