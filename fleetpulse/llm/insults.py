@@ -114,4 +114,9 @@ def _with_other_forms(taken: list[str], others: dict[str, dict[int, set[str]]])
         lexicon = Lexicon.with_insults(terms)
         if any(lexicon.symbol(word) != INSULT for words in others[term].values() for word in words):
             terms += (term,)
-    return tuple(sorted(terms))
+    return tuple(sorted(term for term in terms if not _has_shorter_stem(term, terms)))
+
+
+def _has_shorter_stem(term: str, terms: tuple[str, ...]) -> bool:
+    stems = {term[:length] + STEM_MARK for length in STEM_LENGTHS} - {term}
+    return not stems.isdisjoint(terms)
