@@ -25,11 +25,11 @@ from fleetpulse.llm.batches import pieces
 from fleetpulse.llm.minhash import Banding, ngram_sets
 from fleetpulse.operators.components import component_roots
 from fleetpulse.operators.groups import join_totals, salt, totals
-from fleetpulse.operators.skew import spread
+from fleetpulse.operators.skew import deal
 from fleetpulse.sources.scratch import stored, work_folder
 
 # A tile compares two blocks, each of about this many documents or n-grams at most.
-BLOCK_DOCUMENTS = 512
+BLOCK_DOCUMENTS = 256
 _BLOCK_GRAMS = 500_000
 
 _MATRIX_COLUMNS = 4096
@@ -191,12 +191,12 @@ def _verified(visits: DataFrame, texts: DataFrame, n: int, threshold: float) ->
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("other", "others")
     )
-    dealt = spread(tiles, "anchor", "low", "high")
+    dealt = deal(tiles, F.expr("high * (high + 1) div 2 + low"), "anchor")
 
     def verify(members: pa.Table) -> pa.Table:
         return _verify_tile(members, n, threshold)
 
-    return dealt.groupBy("anchor", "low", "high").applyInArrow(
+    return dealt.groupBy("task", "anchor", "low", "high").applyInArrow(
         verify, "doc_id bigint, links bigint, root bigint"
     )
 
