@@ -65,7 +65,7 @@ def jaccard_join(
         candidates = stored(_candidates(members.where("doc_id = representative")), folder)
         visits = _visits(candidates, block_documents)
         single = texts.groupBy("doc_id").agg(F.min_by("text", "version").alias("text"))
-        wanted = stored(single.join(candidates, "doc_id", "left_semi"), folder)
+        wanted = stored(single.join(candidates.hint("merge"), "doc_id", "left_semi"), folder)
 
         def verified(tiles: DataFrame) -> DataFrame:
             return stored(_verified(tiles, wanted, n, threshold), folder)
@@ -91,7 +91,7 @@ def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", F.struct("*").alias("row"), F.xxhash64("text").alias("version"))
     single = rows.groupBy("doc_id").agg(F.min_by("row", "version").alias("row"))
-    kept = single.join(classes.where("doc_id = class_id"), "doc_id", "left_semi")
+    kept = single.join(classes.where("doc_id = class_id").hint("merge"), "doc_id", "left_semi")
     return kept.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
