@@ -6,23 +6,17 @@ number of edges never grows, and long chains shrink geometrically.
 
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.operators.groups import join_totals, salt, totals
 from fleetpulse.sources.scratch import stored, work_folder
 
-_SALTS = 256
-
 
 def with_least_member(rows: DataFrame, group: str, member: str) -> DataFrame:
-    """Add ``least``, the smallest ``member`` of each row's ``group``.
-
-    A group is cut into salted parts, and only the parts' minima meet, so a hub is no hot spot.
-    """
-    salted = rows.withColumn("salt", F.expr(f"pmod(xxhash64({member}), {_SALTS})"))
-    parts = salted.groupBy(group, "salt").agg(F.min(member).alias("least"))
-    least = parts.withColumn("least", F.min("least").over(Window.partitionBy(group)))
-    return salted.join(least.hint("merge"), [group, "salt"]).drop("salt")
+    """Add ``least``, the smallest ``member`` of each row's ``group``. A hub is no hot spot."""
+    salted = rows.select("*", salt(member))
+    return join_totals(salted, totals(salted, [group], least=F.min(member)), [group]).drop("salt")
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
