@@ -1,13 +1,13 @@
 """Encoding texts with a ``tokenizers`` tokenizer, without running it on the same word again."""
 
-from itertools import chain
+from array import array
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fleetpulse.llm.batches import concatenate_by_text, offsets_of, split_words, strings
+from fleetpulse.llm.batches import concatenate_by_text, split_words, strings
 
 _CACHE_BYTES = 48 << 20
 _CALL_TEXTS = 4096
@@ -15,13 +15,20 @@ _CALL_TEXTS = 4096
 # A tokenizer that drops white space encodes this as it encodes its words one by one.
 _PROBE = " It's  a test,\tof 12 3\n\nwhite\r\nspace\x0b:\x0cyes . "
 
+# A plain word is Latin letters and then marks. A tokenizer that ignores case and splits marks off
+# cuts the probe into the same pieces as it cuts the probe's lower-case stems and endings.
+_MARKS = "!#$%&*,.:;?"
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]*$"
+_PLAIN_PROBE = [f"{stem}{end}" for stem in ("Word", "CAFÉ", "straße") for end in (*_MARKS, _MARKS)]
+
 
 class WordEncoder:
     """Gives the ids that the tokenizer gives with ``add_special_tokens=False``.
 
     The strings of special tokens are ordinary text, so a document cannot forge one. If the
-    tokenizer drops white space, texts are encoded word by word through a cache of bounded size.
-    Any other tokenizer gets the whole texts.
+    tokenizer drops white space, texts are encoded word by word through a cache of bounded size, in
+    which "Word," and "word." share an entry if the tokenizer allows that too. Any other tokenizer
+    gets the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -30,6 +37,8 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = self._run([_PROBE]).values.equals(self._run(_PROBE.split()).values)
+        simplified = strings(_simplified(pa.array(_PLAIN_PROBE)))
+        self._by_stem = self._pieces(" ".join(_PLAIN_PROBE)) == self._pieces(" ".join(simplified))
         self._words, self._ids = pa.array([], pa.string()), self._run([])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -37,7 +46,16 @@ class WordEncoder:
         if not self._by_word:
             return self._run(strings(texts))
         vocabulary, codes, offsets = split_words(texts.cast(pa.string()))
-        return concatenate_by_text(self._ids_of(vocabulary), codes, offsets)
+        parts = split_words(_simplified(vocabulary) if self._by_stem else vocabulary)
+        by_word = concatenate_by_text(self._ids_of(parts.vocabulary), parts.codes, parts.offsets)
+        return concatenate_by_text(by_word, codes, offsets)
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer's model gets to see of a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        return [text] if splitter is None else [one for one, _ in splitter.pre_tokenize_str(text)]
 
     def _ids_of(self, vocabulary: pa.Array) -> pa.ListArray:
         wanted = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
@@ -56,12 +74,17 @@ class WordEncoder:
         return ids
 
     def _run(self, texts: list[str]) -> pa.ListArray:
-        ids = [
-            encoding.ids
-            for start in range(0, len(texts), _CALL_TEXTS)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + _CALL_TEXTS], add_special_tokens=False
-            )
-        ]
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-        return pa.ListArray.from_arrays(offsets_of([len(one) for one in ids]), flat)
+        ids, offsets = array("I"), [0]
+        for start in range(0, len(texts), _CALL_TEXTS):
+            some = texts[start : start + _CALL_TEXTS]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                offsets.append(len(ids))
+        return pa.ListArray.from_arrays(offsets, np.array(ids, np.uint32))
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Each plain word in lower case, with a space before its marks. Other words are unchanged."""
+    lower = pc.ascii_lower(words)
+    spaced = pc.replace_substring_regex(lower, f"[{_MARKS}]+$", r" \0")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), spaced, words)

@@ -85,6 +85,14 @@ def test_the_word_cache_changes_no_id_even_when_it_overflows(name, monkeypatch):
         assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == library_ids(path, texts)
 
 
+def test_words_that_share_a_stem_keep_their_own_ids(tokenizer_path):
+    chance = np.random.default_rng(2)
+    characters = list("aAsJÉéßİΣ1'.,!&- \u030c\u00a0")
+    texts = ["".join(chance.choice(characters, chance.integers(1, 7))) for _ in range(20_000)]
+    encoder = word_encoder.WordEncoder(Path(tokenizer_path).read_text("utf-8"))
+    assert encoder.encode(pa.array(texts)).to_pylist() == library_ids(tokenizer_path, texts)
+
+
 def test_odd_rows_come_back_in_order_from_many_shards(spark, tokenizer_path, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
