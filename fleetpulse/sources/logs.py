@@ -1,18 +1,22 @@
 """Parquet tables to which each batch of a stream adds a folder with only its own rows."""
 
+import sys
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetpulse.operators.skew import BROADCAST_BYTES, total_bytes
 from fleetpulse.sources.filesystem import FileSystem
 from fleetpulse.sources.scratch import observed, stash, work_folder
 from fleetpulse.sources.sliced import no_rows, replace_folders, time_slice
 
+# After so many batches, their small files are compacted.
+PACK_BATCHES = 32
+
 
 class Batch(NamedTuple):
     """Written rows with their time slices and size, by which they pick out stored rows.
@@ -44,7 +48,9 @@ class Batch(NamedTuple):
 class BatchLog:
     """An append-only table in folders by time slice and batch.
 
-    A batch that is delivered again replaces its own folders, so no row is stored twice.
+    A batch that is delivered again replaces its own folders, so no row is stored twice. Every
+    ``PACK_BATCHES`` finished batches are copied once into a pack of few files per slice, which is
+    then read in their place. Their own folders stay, for readers that have already listed them.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: str = "sample_time"):
@@ -53,9 +59,13 @@ class BatchLog:
         self._schema = StructType.fromDDL(f"{schema}, slice bigint, batch bigint")
         self._time = time
         self._files = FileSystem(spark, path)
+        self._packs = f"{path}/packs"
+        self._packs_end_file = f"{path}/packs/_end"
 
     def append(self, batch_id: int, rows: DataFrame) -> Batch:
         """Store a batch, and return it as stored."""
+        if batch_id - self._first_unpacked() >= PACK_BATCHES:
+            self._pack(range(self._first_unpacked(), batch_id))
         rows = rows.select(*self._schema.names[:-2])
         measured, seen = observed(rows, size=total_bytes(rows))
         placed = measured.withColumns({"slice": time_slice(self._time), "batch": F.lit(batch_id)})
@@ -75,7 +85,12 @@ class BatchLog:
 
     def read(self, slices: Collection[int] | None = None, before: int | None = None) -> DataFrame:
         """The stored rows with their ``batch``, or those of some slices and of earlier batches."""
-        rows = self._read(self._folders(slices))
+        if first := self._first_unpacked():
+            wanted = self.slices() if slices is None else sorted(slices)
+            loose = self._read(self._batch_folders(wanted, range(first, sys.maxsize)))
+            rows = loose.union(self._read_packs(wanted, first))
+        else:
+            rows = self._read(self._folders(slices))
         return rows if before is None else rows.where(F.col("batch") < before)
 
     def slices(self) -> list[int]:
@@ -90,6 +105,33 @@ class BatchLog:
         """Whether an earlier batch has rows in any of the slices, or in any slice at all."""
         return any(one < batch_id for one in self.batches(slices))
 
+    def _first_unpacked(self) -> int:
+        return int(self._files.read_text(self._packs_end_file) or 0)
+
+    def _pack(self, batches: range) -> None:
+        """A pack counts only once its end is noted, so an interrupted one is simply made again."""
+        if folders := self._batch_folders(None, batches):
+            places = {"slice": time_slice(self._time), "pack": F.lit(batches.start)}
+            rows = self._read(folders).withColumns(places).hint("rebalance", "slice")
+            replace_folders(rows, self._packs, list(places))
+        self._files.write_text(self._packs_end_file, str(batches.stop))
+
+    def _read_packs(self, slices: Collection[int], end: int) -> DataFrame:
+        folders = list(filter(self._files.exists, (f"{self._packs}/slice={one}" for one in slices)))
+        if not folders:
+            return self._read([])
+        schema = StructType([*self._schema.fields, StructField("pack", LongType())])
+        packs = self._spark.read.schema(schema).option("basePath", self._packs).parquet(*folders)
+        return packs.where(F.col("pack") < end).drop("slice", "pack")
+
+    def _batch_folders(self, slices: Collection[int] | None, batches: range) -> list[str]:
+        return [
+            f"{folder}/batch={one}"
+            for folder in self._folders(slices)
+            for one in self._numbers(folder, "batch=")
+            if one in batches
+        ]
+
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self._spark, self._schema).drop("slice")

@@ -2,11 +2,13 @@
 
 Unlike files on an executor's own disk, they outlive the loss of an executor. Steps that only lead
 to a result go to a ``work_folder``, which is removed afterwards. What a returned DataFrame still
-reads is left in place.
+reads is left in place, unless the caller has opened a ``scratch_scope`` around its use.
 """
 
 import re
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -14,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from fleetpulse.sources.filesystem import FileSystem
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. A session that names none gets one in its warehouse."""
@@ -31,8 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path for output that the caller goes on reading. It is left in place."""
-    return f"{shared_folder(spark)}/fleetpulse/{purpose}-{uuid4().hex}"
+    """A new path for output that the caller goes on reading. Only a scope's end removes it."""
+    parent = _scope.get() or f"{shared_folder(spark)}/fleetpulse"
+    return f"{parent}/{purpose}-{uuid4().hex}"
 
 
 def work_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
@@ -41,6 +46,20 @@ def work_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str
     return FileSystem(spark, parent).work_folder(parent, purpose)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession, purpose: str) -> Iterator[None]:
+    """When the block ends, remove what its thread has stored for returned DataFrames to read.
+
+    Write the results that are to be kept before then, to a path chosen outside the block.
+    """
+    with work_folder(spark, purpose) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """The rows, set up to yield the named aggregates as a by-product of their next action."""
     observation = Observation()

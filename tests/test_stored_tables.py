@@ -2,6 +2,7 @@
 
 from datetime import time
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -19,6 +20,7 @@ from fleetpulse.plans.catalog import QUERIES
 from fleetpulse.plans.ingest.retention import expire_and_compact
 from fleetpulse.plans.quality.repair import CompactedReadings
 from fleetpulse.sources import logs, scratch, tables
+from fleetpulse.sources.filesystem import FileSystem
 from fleetpulse.sources.logs import BatchLog, KeyedLog
 from fleetpulse.sources.scratch import output_folder, work_folder
 from fleetpulse.sources.sliced import SlicedTable
@@ -80,6 +82,21 @@ def test_a_log_keeps_one_copy_of_a_repeated_batch_and_can_skip_rows_that_it_has(
     assert_same_rows(log.read().select("value", "batch"), [(None, 0), (1.0, 0), (2.0, 1)])
 
 
+def test_a_log_reads_packs_in_the_place_of_batches_despite_a_crash(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "PACK_BATCHES", 3)
+    log = BatchLog(spark, str(tmp_path), "server_id string, sample_time timestamp, value double")
+    for batch in range(7):
+        rows = series(spark, "value", [("a", 0, float(batch)), ("a", 3600, float(batch))])
+        if batch == 6:
+            with mock.patch.object(FileSystem, "write_text", side_effect=InterruptedError):
+                pytest.raises(InterruptedError, log.append, batch, rows)
+            assert log.read().count() == 12
+        log.append(batch, rows)
+    assert_same_rows(log.read().select("value", "batch"), [(float(n), n) for n in range(7)] * 2)
+    assert_same_rows(log.read(log.slices()[1:], before=4).select("batch"), zip(range(4)))
+    assert len(log.read(log.slices()[:1]).inputFiles()) == 3
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_a_keyed_log_stores_only_what_changes(spark, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(logs, "BROADCAST_BYTES", broadcast_bytes)
@@ -194,3 +211,13 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path
         folder = Path(work.removeprefix("file:"))
         assert work.startswith(shared) and folder.is_dir()
     assert not folder.exists()
+
+
+def test_a_scope_releases_what_results_read_and_nothing_else(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    earlier, wanted = scratch.stored(spark.range(3)), output_folder(spark, "report")
+    with scratch.scratch_scope(spark, "job"):
+        kept = scratch.stored(scratch.stored(earlier), wanted)
+    later = scratch.stored(kept)
+    assert len(list((tmp_path / "fleetpulse").iterdir())) == 3
+    assert earlier.count() == kept.count() == later.count() == 3

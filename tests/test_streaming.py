@@ -137,7 +137,11 @@ def results(request, spark, awkward_tables, tmp_path_factory):
         return show(make(spark, folder).run(feed.deliver(third))).toArrow()
 
     # With the clock stopped, a refresh's restarts are one run, which changes all that they do.
-    with mock.patch("fleetpulse.streaming.refresh.time", time_ns=lambda: 1):
+    # The third batch compacts the first two.
+    with (
+        mock.patch("fleetpulse.streaming.refresh.time", time_ns=lambda: 1),
+        mock.patch("fleetpulse.sources.logs.PACK_BATCHES", 2),
+    ):
         running = work_ahead(request, run)
         futures = next(running)
         wait(futures.values())
