@@ -3,38 +3,27 @@
 Every document has a fixed pseudo-random ``draw``. A source is taken whole as often as fits into
 its target, and once more as far as the draws lie below the source's threshold. That threshold is
 found from histograms of words by the leading bits of the draw; only the bucket in which the budget
-runs out is looked at again, by the next bits. No documents are sorted or shuffled. The draws do not
-depend on the budget, so a smaller mix is nested in every larger one.
+runs out is looked at again, by the next bits. The documents are never put in order of their draws.
+The draws do not depend on the budget, so a smaller mix is nested in every larger one.
+
+Sources may be as many as the hosts of the web. Their table is broadcast where it measures small, so
+that no document is shuffled, and is otherwise joined with salts for the large sources.
 """
 
-from collections.abc import Mapping
-from fractions import Fraction
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.expressions import WORD, or_empty
-
-Source = str | None
-
-# A mix weighs its sources by name, so they are listed. More than this many are refused.
-MAX_SOURCES = 100_000
+from fleetpulse.llm.ranges import in_ranges, sum_of_earlier_ranges
+from fleetpulse.operators.sharing import union_all
+from fleetpulse.operators.skew import BROADCAST_BYTES, Lookup
+from fleetpulse.sources.scratch import output_folder, stored, work_folder
 
 _DRAW_BITS = 60
 _LEVEL_BITS = 10
 
-_PLAN = pa.schema(
-    {
-        "planned": pa.string(),
-        "source_size": pa.int64(),
-        "target": pa.float64(),
-        "epochs": pa.int64(),
-        "threshold": pa.int64(),
-    }
-)
-_BOUNDARIES = pa.schema({"planned": pa.string(), "prefix": pa.int64(), "budget": pa.int64()})
-
 
 def measure(docs: DataFrame, seed: int = 0) -> DataFrame:
     """``doc_id``, ``source``, ``size`` in words and ``draw`` of every row. Null texts have size 0.
@@ -47,58 +36,74 @@ def measure(docs: DataFrame, seed: int = 0) -> DataFrame:
     return docs.select("doc_id", "source", size.alias("size"), _draw(seed).alias("draw"))
 
 
-def source_sizes(measured: DataFrame) -> dict[Source, int]:
-    """The words of each source, in order of code points with the null source last."""
-    sizes = measured.groupBy("source").agg(F.sum("size")).take(MAX_SOURCES + 1)
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources: group them before mixing")
-    return dict(sorted(sizes, key=lambda row: (row[0] is None, row[0])))
+def source_sizes(measured: DataFrame) -> DataFrame:
+    """Each ``source`` with its words in ``source_size``."""
+    return measured.groupBy("source").agg(F.sum("size").alias("source_size"))
+
 
+def weigh_in_turn(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
+    """Deal out each ``weight`` in turn to the sources, by code point and the null source last."""
+    ranged = in_ranges(_keyed(sources), "source_key")
+    within = F.row_number().over(Window.partitionBy("range").orderBy("source_key")) - 1
+    turn = (sum_of_earlier_ranges(ranged, F.lit(1)) + within) % len(weights)
+    weight = F.get(F.lit([float(one) for one in weights]), turn.cast("int"))
+    return ranged.withColumn("weight", weight).drop("source_key", "range")
 
-def share_budget(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], budget: int, max_epochs: float = 3
-) -> dict[Source, Fraction]:
-    """Each source's target: its share of ``budget`` words by weight, at most ``max_epochs`` times
-    its size. What a source cannot supply is shared among the others. One without weight gets 0.
+
+def share_budget(sources: DataFrame, budget: int | None = None, max_epochs: float = 3) -> DataFrame:
+    """Add each source's ``target``: its share by ``weight`` of ``budget`` words, by default of as
+    many as all sources have, but at most ``max_epochs`` times its ``source_size``.
+
+    What a source cannot supply is shared among the others. One of null or zero weight gets 0. The
+    sources are read several times, so store them.
     """
-    if budget < 0 or any(weight < 0 for weight in weights.values()):
-        raise ValueError("the budget and the weights must not be negative")
-    weighted = {source: Fraction(weights[source]) for source in sizes if weights.get(source)}
-    targets = dict.fromkeys(sizes, Fraction(0))
-    words_left, weight_left = Fraction(budget), sum(weighted.values())
-    for source in sorted(weighted, key=lambda source: sizes[source] / weighted[source]):
-        share = words_left * weighted[source] / weight_left
-        targets[source] = min(share, Fraction(max_epochs) * sizes[source])
-        words_left -= targets[source]
-        weight_left -= weighted[source]
-    return targets
-
-
-def plan_mix(
-    measured: DataFrame, sizes: Mapping[Source, int], targets: Mapping[Source, Fraction]
-) -> DataFrame:
-    """One row per source, with its whole ``epochs`` and the ``threshold`` of the partial one.
+    weight = F.coalesce(F.col("weight").cast("double"), F.lit(0.0))
+    supply = F.col("source_size") * float(max_epochs)
+    all_words, least_weight = sources.agg(F.sum("source_size"), F.min(weight)).fillna(0).first()
+    budget = all_words if budget is None else budget
+    if min(budget, least_weight, max_epochs) < 0:
+        raise ValueError("the budget, the weights and the epochs must not be negative")
+
+    def reshared(rate: float) -> float:
+        """The words per weight, after the sources that run out at ``rate`` have given all."""
+        runs_out = supply <= weight * rate
+        words_left = budget - F.sum(F.when(runs_out, supply).otherwise(0))
+        weight_left = F.sum(F.when(~runs_out, weight))
+        return sources.agg(words_left / weight_left).first()[0] or rate
+
+    rate = 0.0
+    while (raised := reshared(rate)) > rate:
+        rate = raised
+    return sources.withColumn("target", F.least(weight * rate, supply))
+
+
+def plan_mix(measured: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each source of ``share_budget``: its whole ``epochs``, and the ``threshold`` of one more.
 
     The words taken miss the target by at most half of the document at the threshold, which is taken
     on a tie. Repeated rows have the same draw, and are taken or left together.
     """
-    parts = {
-        source: divmod(round(targets[source]), size) if size else (0, 0)
-        for source, size in sizes.items()
-    }
-    budgets = {source: rest for source, (_, rest) in parts.items() if rest}
-    thresholds = _thresholds(measured, budgets)
-    rows = [
-        (source, size, float(targets[source]), parts[source][0], thresholds.get(source, 0))
-        for source, size in sizes.items()
-    ]
-    return _table(measured.sparkSession, rows, _PLAN)
+    words, size = "bigint(bround(target))", "nullif(source_size, 0)"
+    sources = _keyed(targets).selectExpr(
+        "source_key",
+        "source",
+        "source_size",
+        "target",
+        f"nvl({words} div {size}, 0) AS epochs",
+        f"{words} % {size} AS budget",
+    )
+    with work_folder(measured.sparkSession, "thresholds") as folder:
+        budgets = sources.where("budget > 0").select("source_key", "budget")
+        thresholds = _thresholds(_keyed(measured.select("source", "size", "draw")), budgets, folder)
+        plan = sources.join(thresholds, "source_key", "left").fillna({"threshold": 0})
+        return stored(plan.drop("source_key", "budget"))
 
 
 def with_copies(measured: DataFrame, plan: DataFrame) -> DataFrame:
     """The measured rows with ``source_size``, ``target`` and the ``copies`` that the mix takes."""
+    planned = _by_source(_keyed(plan).drop("source"), output_folder(plan.sparkSession, "plan"))
     copies = F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("long")
-    return _with_source_row(measured, plan).select(
+    return planned.attach(_keyed(measured)).select(
         *measured.columns, "source_size", "target", copies.alias("copies")
     )
 
@@ -113,44 +118,42 @@ def _draw(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS)
 
 
-def _thresholds(measured: DataFrame, budgets: Mapping[Source, int]) -> dict[Source, int]:
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Add ``source_key``, which is never null and sorts like the source, with null last."""
+    return rows.withColumn("source_key", F.expr("nvl(concat('0', source), '1')"))
+
+
+def _by_source(table: DataFrame, folder: str, **measures: Column) -> Lookup:
+    return Lookup(table, "source_key", folder=folder, broadcast_bytes=BROADCAST_BYTES, **measures)
+
+
+def _thresholds(drawn: DataFrame, budgets: DataFrame, folder: str) -> DataFrame:
     """For each source, the draw below which its words come nearest to its budget."""
-    thresholds = {}
-    boundaries = [(source, 0, budget) for source, budget in budgets.items()]
-    shift = _DRAW_BITS
-    while boundaries:
-        shift -= _LEVEL_BITS
-        buckets = _boundary_buckets(measured, boundaries, shift).collect()
-        boundaries = []
-        for one in buckets:
-            if one.lowest < one.highest:
-                boundaries.append((one.source, one.bucket, one.budget))
-            else:
-                thresholds[one.source] = one.lowest + (2 * one.budget >= one.words)
-    return thresholds
-
-
-def _boundary_buckets(measured: DataFrame, boundaries: list[tuple], shift: int) -> DataFrame:
-    """Divide each source's boundary bucket, and pick the part in which its budget runs out."""
+    levels = []
+    boundaries = _by_source(budgets.withColumn("bucket", F.lit(0).cast("long")), folder)
+    rows = boundaries.attach(drawn)
+    for shift in reversed(range(0, _DRAW_BITS, _LEVEL_BITS)):
+        n_open = F.expr("count_if(lowest < highest)")
+        boundaries = _by_source(_boundary_buckets(rows, shift), folder, n_open=n_open)
+        levels.append(boundaries.table)
+        if not boundaries.measured["n_open"]:
+            break
+        rows = boundaries.attach(drawn, "lowest < highest")
+    settled = union_all(levels).where("lowest = highest")
+    return settled.selectExpr("source_key", "lowest + int(2 * budget >= words) AS threshold")
+
+
+def _boundary_buckets(rows: DataFrame, shift: int) -> DataFrame:
+    """Divide each source's boundary ``bucket``, and pick the part in which its budget runs out."""
     histogram = (
-        _with_source_row(measured, _table(measured.sparkSession, boundaries, _BOUNDARIES))
-        .where(F.shiftright("draw", shift + _LEVEL_BITS) == F.col("prefix"))
-        .groupBy("source", "budget", F.shiftright("draw", shift).alias("bucket"))
+        rows.where(F.shiftright("draw", shift + _LEVEL_BITS) == F.col("bucket"))
+        .groupBy("source_key", "budget", F.shiftright("draw", shift).alias("bucket"))
         .agg(
             F.sum("size").alias("words"),
             F.min("draw").alias("lowest"),
             F.max("draw").alias("highest"),
         )
     )
-    before = F.sum("words").over(Window.partitionBy("source").orderBy("bucket")) - F.col("words")
-    remaining = histogram.withColumn("budget", F.col("budget") - before)
+    so_far = F.sum("words").over(Window.partitionBy("source_key").orderBy("bucket"))
+    remaining = histogram.withColumn("budget", F.col("budget") - so_far + F.col("words"))
     return remaining.where("budget >= 0 AND budget < words")
-
-
-def _with_source_row(rows: DataFrame, per_source: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(per_source), F.col("source").eqNullSafe(F.col("planned")))
-
-
-def _table(spark: SparkSession, rows: list[tuple], schema: pa.Schema) -> DataFrame:
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema))

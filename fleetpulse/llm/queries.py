@@ -1,7 +1,5 @@
 """The corpus operators as jobs over a folder of tables, with production settings."""
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from fleetpulse.llm.language import declared_language, identify_languages
 from fleetpulse.llm.token_files import read_token_files, write_token_files
 from fleetpulse.llm.toxicity import fit_toxicity, score_toxicity
 from fleetpulse.llm.trigrams import fit_trigrams
-from fleetpulse.sources.scratch import output_folder, stored
+from fleetpulse.sources.scratch import output_folder, stored, work_folder
 
 BYTE_BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_BPE_TOKENIZER = "word_bpe_49k.json"
@@ -122,10 +120,10 @@ def without_boilerplate(docs: DataFrame) -> DataFrame:
 
 def weighted_plan(measured: DataFrame) -> DataFrame:
     """The plan that shares as many words as the corpus has among its sources, by SOURCE_WEIGHTS."""
-    sizes = mixing.source_sizes(measured)
-    weights = dict(zip(sizes, cycle(SOURCE_WEIGHTS)))
-    targets = mixing.share_budget(sizes, weights, sum(sizes.values()))
-    return mixing.plan_mix(measured, sizes, targets)
+    with work_folder(measured.sparkSession, "sources") as folder:
+        sizes = stored(mixing.source_sizes(measured), folder)
+        sources = stored(mixing.weigh_in_turn(sizes, SOURCE_WEIGHTS), folder)
+        return mixing.plan_mix(measured, mixing.share_budget(sources))
 
 
 def encoded_and_decoded(docs: DataFrame) -> DataFrame:

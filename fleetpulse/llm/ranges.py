@@ -5,10 +5,11 @@ are found from the key column alone and then fixed, so a retried task deals its
 """
 
 import json
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, LongType
 
 from fleetpulse.operators.skew import shuffle_partitions
 
@@ -45,13 +46,25 @@ def in_overlapping_ranges(rows: DataFrame, key: str, cyclic: bool = False) -> Da
     )
 
 
+def sum_of_earlier_ranges(ranged: DataFrame, amount: Column) -> Column:
+    """For each of the rows, the sum of ``amount`` over all the ranges before its own ``range``."""
+    sums = dict(ranged.groupBy("range").agg(F.sum(amount)).collect())
+    each = (sums.get(one) or 0 for one in range(max(sums, default=0)))
+    return F.get(_constants(list(accumulate(each, initial=0)), LongType()), "range")
+
+
+def _constants(values: list, kind: DataType) -> Column:
+    """An array that is a single literal in the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), ArrayType(kind))
+
+
 def _range_ends(rows: DataFrame, key: str) -> tuple[int, Column, Column]:
     """The number of ranges, and their first and last keys as constant arrays."""
     keys = rows.select(key).dropna().repartitionByRange(shuffle_partitions(rows.sparkSession), key)
     found = keys.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).collect()
     ends = [row[1:] for row in sorted(found)]
-    kind = ArrayType(rows.schema[key].dataType)
-    firsts, lasts = (F.from_json(F.lit(json.dumps([end[i] for end in ends])), kind) for i in (0, 1))
+    kind = rows.schema[key].dataType
+    firsts, lasts = (_constants([end[side] for end in ends], kind) for side in (0, 1))
     return max(len(ends), 1), firsts, lasts
 
 

@@ -9,7 +9,6 @@ may be on any file system that both Spark and PyArrow can open.
 import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
 from pathlib import Path
 from uuid import uuid4
 
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.batches import pieces, runs_within
-from fleetpulse.llm.ranges import in_ranges
+from fleetpulse.llm.ranges import in_ranges, sum_of_earlier_ranges
 from fleetpulse.llm.shards import Shard, ShardWriter
 from fleetpulse.llm.word_encoder import WordEncoder
 from fleetpulse.operators.skew import spread
@@ -75,13 +74,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _with_global_starts(shards: DataFrame) -> DataFrame:
     """Turn starts within a range into starts among all tokens, from one total per range."""
-    sizes = dict(sorted(shards.groupBy("range").agg(F.sum("n_tokens")).collect()))
-    before = shards.sparkSession.createDataFrame(
-        list(zip(sizes, accumulate(sizes.values(), initial=0))), "range int, before bigint"
-    )
-    return shards.join(F.broadcast(before), "range").selectExpr(
-        "file", "before + start AS start", "n_tokens"
-    )
+    start = sum_of_earlier_ranges(shards, F.col("n_tokens")) + F.col("start")
+    return shards.select("file", start.alias("start"), "n_tokens")
 
 
 def _write_range(

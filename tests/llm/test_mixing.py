@@ -2,22 +2,38 @@
 
 import random
 from collections import Counter
-from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetpulse.llm import mixing, queries
+from fleetpulse.sources.scratch import stored
+from tests.building import frame
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.samples import corpus, odd_rows, with_clashing_columns
 
+SOURCES_SCHEMA = "source string, source_size bigint, weight double"
 
-def test_what_a_source_cannot_supply_is_shared_again_by_weight():
-    sizes = {"a": 10, "b": 40, "c": 1000, None: 950, "empty": 0, "unweighted": 5}
-    weights = {"a": 5, "b": 1, "c": 8, None: 2, "empty": 9}
-    targets = mixing.share_budget(sizes, weights, 1500)
-    assert targets == {"a": 30, "b": 120, "c": 1080, None: 270, "empty": 0, "unweighted": 0}
+
+def test_what_a_source_cannot_supply_is_shared_again_by_weight(spark):
+    cases = [
+        ("a", 10, 5.0, 30.0),
+        ("b", 40, 1.0, 120.0),
+        ("c", 1000, 8.0, 1080.0),
+        (None, 950, 2.0, 270.0),
+        ("empty", 0, 9.0, 0.0),
+        ("unweighted", 5, None, 0.0),
+    ]
+    sources = frame(spark, SOURCES_SCHEMA, [case[:3] for case in cases])
+    assert_same_rows(mixing.share_budget(sources, 1500), cases)
     with pytest.raises(ValueError, match="negative"):
-        mixing.share_budget(sizes, {"a": -1}, 10)
+        mixing.share_budget(frame(spark, SOURCES_SCHEMA, [("a", 10, -1.0)]), 10)
+
+
+def test_weights_go_round_by_code_point_with_the_null_source_last(spark):
+    names = [*sorted(f"{mark}{n or ''}" for mark in ("", "Z", "～", "😀") for n in range(25)), None]
+    weighed = mixing.weigh_in_turn(frame(spark, "source string", list(zip(names))), (5, 2, 1))
+    assert_same_rows(weighed, zip(names, [5.0, 2.0, 1.0] * len(names)))
 
 
 def test_thresholds_pick_what_sorting_would_and_smaller_mixes_are_nested(spark):
@@ -25,28 +41,44 @@ def test_thresholds_pick_what_sorting_would_and_smaller_mixes_are_nested(spark):
     rows = [
         (n, "w " * chance.randrange(30), "en", ["hot", "hot", None][n % 3]) for n in range(9000)
     ]
-    measured = mixing.measure(corpus(spark, rows))
+    measured = stored(mixing.measure(corpus(spark, rows)))
     sizes, in_order = mixing.source_sizes(measured), rows_of(measured.orderBy("draw"))
     earlier = Counter()
-    for epochs in (Fraction(3, 10), Fraction(1), Fraction(17, 7)):
-        targets = {source: size * epochs for source, size in sizes.items()}
-        left = {source: round(targets[source]) % sizes[source] for source in sizes}
+    for epochs in (0.3, 1.0, 17 / 7):
+        left = {source: round(size * epochs) % size for source, size in rows_of(sizes)}
         expected = Counter()
         for doc_id, source, size, _ in in_order:
             expected[doc_id] = size * (int(epochs) + (2 * left[source] >= size))
             left[source] -= size
 
-        mixed = mixing.with_copies(measured, mixing.plan_mix(measured, sizes, targets))
+        targets = sizes.withColumn("target", F.col("source_size") * epochs)
+        mixed = mixing.with_copies(measured, mixing.plan_mix(measured, targets))
         assert_same_rows(mixed.selectExpr("doc_id", "copies * size"), expected.items())
         assert earlier <= expected
         earlier = expected
 
 
+def test_sources_too_many_to_broadcast_come_near_their_targets(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BROADCAST_BYTES", 0)
+    docs = spark.range(180_000).selectExpr(
+        "id AS doc_id",
+        "repeat('w ', int(id % 9)) AS text",
+        "if(id % 3 = 0, NULL, concat('host', id)) AS source",
+    )
+    measured = stored(mixing.measure(docs))
+    mixed = mixing.with_copies(measured, queries.weighted_plan(measured))
+    sources = mixed.groupBy("source", "target").agg(
+        F.count("*").alias("rows"), F.expr("abs(sum(copies * size) - target) AS miss")
+    )
+    rows, words, miss = sources.agg(F.sum("rows"), F.sum("target"), F.max("miss")).first()
+    assert (rows, words) == (180_000, pytest.approx(720_000)) and miss <= 4.5
+
+
 def test_the_mix_repeats_whole_odd_rows(spark):
     docs = with_clashing_columns(corpus(spark, odd_rows()))
-    measured = mixing.measure(docs)
-    sizes = mixing.source_sizes(measured)
-    plan = mixing.plan_mix(measured, sizes, mixing.share_budget(sizes, {"web": 1}, 10**9))
+    measured = stored(mixing.measure(docs))
+    sources = mixing.source_sizes(measured).withColumn("weight", F.lit(1))
+    plan = mixing.plan_mix(measured, mixing.share_budget(sources, 10**9))
     assert_same_rows(mixing.take_mix(docs, plan), rows_of(docs) * 3)
 
 
