@@ -12,9 +12,10 @@ is run again sees the same ones.
 """
 
 import base64
+import sys
 from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache, partial
 from itertools import count
 from uuid import uuid4
@@ -48,6 +49,9 @@ _WORDS_LEVEL, _NUMBERS_LEVEL = 13, 1
 # This byte never occurs in UTF-8.
 _SEPARATOR = b"\xff"
 
+# No version of Unicode will assign this code point.
+_UNASSIGNED = "\uffff"
+
 # A block is one row with its layout, and one row of words for each partition.
 _BLOCK_ROWS = pa.schema(
     {
@@ -90,7 +94,8 @@ def encode(
     """
     spark = docs.sparkSession
     partitions = shuffle_partitions(spark)
-    explode = partial(_explode, pattern=pattern, partitions=partitions, block_bytes=block_bytes)
+    split = partial(_split, pattern=pattern, unassigned=_unassigned_in_tiktoken())
+    explode = partial(_explode, split=split, partitions=partitions, block_bytes=block_bytes)
     blocks = stored(docs.select("doc_id", "text").mapInArrow(explode, _BLOCK_SCHEMA))
     id_type = np.min_scalar_type(max(ranks.values()))
     merged = (
@@ -133,15 +138,39 @@ def _token_bytes(spark: SparkSession, ranks: dict[bytes, int]) -> Broadcast:
     return spark.sparkContext.broadcast([by_id.get(one) for one in range(max(by_id) + 1)])
 
 
+@cache
+def _unassigned_in_tiktoken() -> str:
+    """The characters that ``regex`` knows from a later version of Unicode than tiktoken has."""
+    points = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    single_bytes = {bytes([one]): one for one in range(256)}
+    finder = tiktoken.Encoding(
+        "unassigned", pat_str=r"\p{Cn}", mergeable_ranks=single_bytes, special_tokens={}
+    )
+    return bytes(finder.encode_ordinary(regex.sub(r"\p{Cn}+", "", points))).decode()
+
+
+def _split(texts: pa.Array, pattern: str, unassigned: str) -> Iterator[list[str]]:
+    """The words of each text, cut as if the ``unassigned`` characters were no letters or digits."""
+    words = regex.compile(pattern)
+    masks = dict.fromkeys(map(ord, unassigned), _UNASSIGNED)
+    affected = pc.match_substring_regex(texts, f"[{unassigned}{_UNASSIGNED}]").to_pylist()
+    for text, is_affected in zip(strings(texts), affected):
+        if is_affected:
+            yield [text[slice(*word.span())] for word in words.finditer(text.translate(masks))]
+        else:
+            yield words.findall(text)
+
+
 def _explode(
-    batches: Iterator[pa.RecordBatch], pattern: str, partitions: int, block_bytes: int
+    batches: Iterator[pa.RecordBatch],
+    split: Callable[[pa.Array], Iterator[list[str]]],
+    partitions: int,
+    block_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
-    split = regex.compile(pattern).findall
     for piece in pieces(batches, block_bytes):
         codes = defaultdict(count().__next__)
         texts = [
-            np.fromiter(map(codes.__getitem__, split(text)), np.int32)
-            for text in strings(piece["text"])
+            np.fromiter(map(codes.__getitem__, words), np.int32) for words in split(piece["text"])
         ]
         positions = np.concatenate(texts)
 

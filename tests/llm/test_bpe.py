@@ -33,6 +33,15 @@ def test_odd_texts_in_many_blocks_encode_as_tiktoken_does_and_decode_again(
     assert_same_rows(bpe.decode(encoded, ranks), expected)
 
 
+def test_letters_and_digits_of_every_unicode_version_are_cut_as_tiktoken_cuts_them(
+    spark, ranks, expected_ids
+):
+    points = [*range(0x500, 0xD00), *range(0x11DD0, 0x11DF0), *range(0x323A0, 0x323C0)]
+    rows = [(point, f"it{chr(point)}'s 1{chr(point)}'t") for point in points]
+    expected = [(doc_id, expected_ids(text)) for doc_id, text in rows]
+    assert_same_rows(bpe.encode(corpus(spark, rows), ranks), expected)
+
+
 def test_a_corpus_without_words_or_without_rows(spark, ranks, no_documents):
     blank = bpe.decode(bpe.encode(corpus(spark, [(1, None), (2, "")]), ranks), ranks)
     assert_same_rows(blank, [(1, [], b""), (2, [], b"")])
