@@ -1,4 +1,4 @@
-"""Homomorphic multiset fingerprints of texts, as column expressions.
+"""Homomorphic multiset fingerprints of texts.
 
 Every paragraph is hashed to a wide vector, and a text's fingerprint is the sum of its paragraphs'
 vectors, each lane modulo a power of two (Bellare and Micciancio, "A New Paradigm for
@@ -17,10 +17,10 @@ value, so nothing is shuffled, repeated rows get the same result, and other colu
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.expressions import filled_lines, let, trimmed
+from fleetpulse.llm.expressions import filled_lines, let, or_empty, trimmed
 
 _EQUALITY_LANES, _EQUALITY_BITS = 12, 32
 _SKETCH_LANES, _SKETCH_BITS = 128, 16
@@ -28,6 +28,40 @@ _SKETCH_LANES, _SKETCH_BITS = 128, 16
 _SENTENCE_GAP = r"(?<=[.!?]) +"
 
 
+def with_fingerprints(docs: DataFrame) -> DataFrame:
+    """Add or replace ``lanes``, the fingerprint of ``text``."""
+    return docs.withColumn("lanes", fingerprint("text"))
+
+
+def apply_edits(printed: DataFrame) -> DataFrame:
+    """Put ``replacement`` in the place of ``length`` code points of ``text``, after ``start`` ones.
+
+    Adds or replaces ``edited_text``, its fingerprint ``edited_lanes``, and that one's likeness to
+    ``lanes`` in ``near_edited``. Only the paragraphs that the edit touches are hashed: the old ones
+    are deleted from ``lanes`` and the new ones inserted. Null texts are empty, null and negative
+    numbers are 0, and a span ends with its text.
+    """
+    text, replacement = or_empty("text"), or_empty("replacement")
+    start, length = (
+        F.least(F.greatest(name, F.lit(0)), F.length(text)).cast("int")
+        for name in ("start", "length")
+    )
+    before, after = F.left(text, start), F.substr(text, start + length + 1)
+
+    def paragraphs_around(middle: Column) -> Column:
+        opening, closing = F.substring_index(before, "\n", -1), F.substring_index(after, "\n", 1)
+        return F.concat(opening, middle, closing)
+
+    untouched = delete(F.col("lanes"), paragraphs_around(F.substr(text, start + 1, length)))
+    edited = printed.withColumns(
+        {
+            "edited_text": F.concat(before, replacement, after),
+            "edited_lanes": insert(untouched, paragraphs_around(replacement)),
+        }
+    )
+    return edited.withColumn("near_edited", likeness(F.col("lanes"), F.col("edited_lanes")))
+
+
 def fingerprint(text: Column | str) -> Column:
     """The fingerprint of a text, as an array of lanes."""
     paragraphs = F.transform(filled_lines(text), trimmed)

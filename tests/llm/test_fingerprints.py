@@ -3,13 +3,23 @@
 import hashlib
 import re
 import struct
+from itertools import product
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.expressions import WHITE_SPACE
-from fleetpulse.llm.fingerprints import delete, fingerprint, from_hex, insert, likeness, to_hex
+from fleetpulse.llm.fingerprints import (
+    apply_edits,
+    delete,
+    fingerprint,
+    from_hex,
+    insert,
+    likeness,
+    to_hex,
+    with_fingerprints,
+)
 from tests.building import frame
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.samples import corpus, odd_rows, prose, with_clashing_columns
@@ -59,6 +69,20 @@ def test_a_stored_fingerprint_is_updated_without_its_text(spark):
     ) == {(True, True)}
 
 
+def test_an_edit_anywhere_gives_the_fingerprint_of_the_edited_text(spark):
+    texts, replacements = (None, "A. 😀\n\n b\nc d"), (None, "x", "\ny\n")
+    rows = list(product(texts, (None, *range(-1, 14)), (None, 1, 4, 2**40), replacements))
+    expected = []
+    for row in rows:
+        text, start = row[0] or "", max(row[1] or 0, 0)
+        edited = text[:start] + (row[3] or "") + text[start + (row[2] or 0) :]
+        expected.append((*row, edited, in_plain_python(edited)))
+    edits = frame(spark, "text string, start bigint, length bigint, replacement string", rows)
+    found = apply_edits(with_fingerprints(with_clashing_columns(edits)))
+    printed = to_hex(F.col("edited_lanes"))
+    assert_same_rows(found.select(*edits.columns, "edited_text", printed), expected)
+
+
 def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     shifts = (0, 10, 20, 30, 40)
     rows = [(paragraphs(*range(40)), paragraphs(*range(shift, 40 + shift))) for shift in shifts]
