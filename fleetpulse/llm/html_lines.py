@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass, replace
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 # Kinds of HTML elements, by their part in a page's text.
@@ -41,6 +43,10 @@ _FURNITURE_WORDS = set(
     search share sidebar social sponsor sponsored subscribe toolbar""".split()
 )
 
+# Elements that may wrap a whole page, and the marks that such a wrapper may bear.
+_WRAPPER_TAGS = set("article div form section td".split())
+_LAYOUT_WORDS = set("footer form header menu nav navbar navigation sidebar".split())
+
 # A class name that starts with one of these describes its element, as "has-sidebar" does.
 _QUALIFIERS = set("category has no tag with without".split())
 
@@ -81,25 +87,48 @@ def page_lines(html: str | None) -> list[Line]:
     """The visible lines in page order, with references decoded and white space collapsed.
 
     Broken markup is read leniently: an end tag closes what was left open inside its element, and a
-    stray one is ignored.
+    stray one is ignored. A form, or an element named like "content-sidebar-wrap", that holds a
+    headline and most of the running text wraps the page, and does not make its content furniture.
     """
     reader = _LineReader()
-    reader.feed(html or "")
-    reader.close()
-    reader.end_line()
-    return reader.lines
+    lines = reader.read(html or "")
+    wrappers = _wrappers(lines, reader.suspects)
+    return _LineReader(wrappers).read(html) if wrappers else lines
+
+
+def _wrappers(lines: list[Line], suspects: dict[int, tuple[int, int]]) -> set[int]:
+    if not any(line.is_headline and line.is_furniture for line in lines):
+        return set()
+    running = (0 if line.is_link or line.is_headline else len(line.text) for line in lines)
+    chars = list(accumulate(running, initial=0))
+    headlines = list(accumulate((line.is_headline for line in lines), initial=0))
+    return {
+        container
+        for container, (start, end) in suspects.items()
+        if headlines[end] > headlines[start] and 2 * (chars[end] - chars[start]) > chars[-1]
+    }
 
 
 class _LineReader(HTMLParser):
-    def __init__(self):
+    """``suspects`` has the first and the end line of each container that may be a wrapper."""
+
+    def __init__(self, wrappers: Container[int] = ()):
         super().__init__()
         self.lines: list[Line] = []
+        self.suspects: dict[int, tuple[int, int]] = {}
+        self._wrappers = wrappers
         self._open = [_Element()]
         self._open_tags = Counter()
         self._containers = 0
         self._least_depth = 0
         self._parts: list[tuple[str, _Element]] = []
 
+    def read(self, html: str) -> list[Line]:
+        self.feed(html)
+        self.close()
+        self.end_line()
+        return self.lines
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BREAKS:
             self.end_line()
@@ -149,8 +178,11 @@ class _LineReader(HTMLParser):
     def _close(self, tag: str) -> None:
         closed = None
         while self._open_tags[tag] and closed != tag:
-            closed = self._open.pop().tag
+            element = self._open.pop()
+            closed = element.tag
             self._open_tags[closed] -= 1
+            if closed in _CONTAINERS and (span := self.suspects.get(element.container)):
+                self.suspects[element.container] = span[0], len(self.lines)
         self._least_depth = min(self._least_depth, self._open[-1].depth)
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
@@ -169,6 +201,10 @@ class _LineReader(HTMLParser):
             element.is_furniture = False
         elif tag not in ("html", "body"):
             marks = _marks(tag, attributes)
+            if marks and marks <= _LAYOUT_WORDS and tag in _WRAPPER_TAGS:
+                self.suspects[element.container] = len(self.lines), -1
+                if element.container in self._wrappers:
+                    marks = set()
             # An article's own header holds its title.
             element.is_furniture |= bool(marks - {"header"} if element.in_article else marks)
         element.in_article |= tag == "article" or attributes.get("itemprop") == "articleBody"

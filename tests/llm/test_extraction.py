@@ -95,6 +95,23 @@ def test_layouts_whose_names_say_nothing(spark):
     assert_same_rows(texts_of(spark, rows), expected)
 
 
+@pytest.mark.parametrize(
+    "markup, content",
+    [
+        ("<form><nav>Menu</nav><h1>T</h1><p>{}</p><form>Search</form></form>", ["T", "{}"]),
+        ("<div class=content-sidebar-wrap><h1>T</h1><p>{}<div class=sidebar>Tags", ["T", "{}"]),
+        ("<div class=header><h1>Site</h1>Motto</div><p>{}", ["{}"]),
+        ("<p>Short</p><div class=comments><h1>Comments</h1><p>{}</div>", ["Short"]),
+        ("<header><h1>Site</h1></header><form>{}</form>", []),
+    ],
+    ids=["form", "layout", "masthead", "comments", "no article"],
+)
+def test_only_what_wraps_the_whole_page_is_no_furniture_despite_its_name(markup, content):
+    lines = page_lines(markup.format(prose(1, 20)))
+    expected = [text.format(prose(1, 20)) for text in content]
+    assert [line.text for line in lines if not line.is_furniture] == expected
+
+
 def test_odd_pages_keep_their_rows(spark):
     long = [prose(n, 3) for n in range(20_000)]
     cases = [
