@@ -16,7 +16,7 @@ from fleetpulse.llm.jaccard import drop_near_duplicates, jaccard_join
 from fleetpulse.llm.language import drop_rejected, identify_languages
 from fleetpulse.llm.queries import encoded_and_decoded, weighted_plan, without_boilerplate
 from fleetpulse.llm.trigrams import fit_trigrams
-from fleetpulse.sources.scratch import stored, work_folder
+from fleetpulse.sources.scratch import output_folder, scratch_scope, stored, work_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,11 +76,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Only the last result is left in the shared folder.
     """
     docs = tables.documents(spark, sf_dir)
-    *preparing, (_, last) = STAGES
-    with work_folder(spark, "pipeline") as folder:
-        for _, stage in preparing:
-            docs = stored(stage(spark, docs, sf_dir), folder)
-        return stored(last(spark, docs, sf_dir))
+    with work_folder(spark, "pipeline") as between:
+        folders = [between] * (len(STAGES) - 1) + [output_folder(spark, "token-ids")]
+        for (name, stage), folder in zip(STAGES, folders):
+            with scratch_scope(spark, name):
+                docs = stored(stage(spark, docs, sf_dir), folder)
+    return docs
 
 
 def main() -> None:
@@ -89,7 +90,8 @@ def main() -> None:
     parser.add_argument("output", help="a new folder for the token ids, as Parquet")
     options = parser.parse_args()
     spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
-    run(spark, options.tables).write.parquet(options.output)
+    with scratch_scope(spark, "corpus"):
+        run(spark, options.tables).write.parquet(options.output)
 
 
 if __name__ == "__main__":
