@@ -1,6 +1,5 @@
 """Parquet tables to which each batch of a stream adds a folder with only its own rows."""
 
-import sys
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -51,6 +50,7 @@ class BatchLog:
     A batch that is delivered again replaces its own folders, so no row is stored twice. Every
     ``PACK_BATCHES`` finished batches are copied once into a pack of few files per slice, which is
     then read in their place. Their own folders stay, for readers that have already listed them.
+    History that was loaded before the stream, under a negative number, is never copied.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: str = "sample_time"):
@@ -64,8 +64,9 @@ class BatchLog:
 
     def append(self, batch_id: int, rows: DataFrame) -> Batch:
         """Store a batch, and return it as stored."""
-        if batch_id - self._first_unpacked() >= PACK_BATCHES:
-            self._pack(range(self._first_unpacked(), batch_id))
+        finished = range(self._packed().stop, batch_id)
+        if len(finished) >= PACK_BATCHES:
+            self._pack(finished)
         rows = rows.select(*self._schema.names[:-2])
         measured, seen = observed(rows, size=total_bytes(rows))
         placed = measured.withColumns({"slice": time_slice(self._time), "batch": F.lit(batch_id)})
@@ -85,10 +86,10 @@ class BatchLog:
 
     def read(self, slices: Collection[int] | None = None, before: int | None = None) -> DataFrame:
         """The stored rows with their ``batch``, or those of some slices and of earlier batches."""
-        if first := self._first_unpacked():
+        if packed := self._packed():
             wanted = self.slices() if slices is None else sorted(slices)
-            loose = self._read(self._batch_folders(wanted, range(first, sys.maxsize)))
-            rows = loose.union(self._read_packs(wanted, first))
+            loose = self._read(self._batch_folders(wanted, lambda batch: batch not in packed))
+            rows = loose.union(self._read_packs(wanted, packed.stop))
         else:
             rows = self._read(self._folders(slices))
         return rows if before is None else rows.where(F.col("batch") < before)
@@ -105,12 +106,12 @@ class BatchLog:
         """Whether an earlier batch has rows in any of the slices, or in any slice at all."""
         return any(one < batch_id for one in self.batches(slices))
 
-    def _first_unpacked(self) -> int:
-        return int(self._files.read_text(self._packs_end_file) or 0)
+    def _packed(self) -> range:
+        return range(int(self._files.read_text(self._packs_end_file) or 0))
 
     def _pack(self, batches: range) -> None:
         """A pack counts only once its end is noted, so an interrupted one is simply made again."""
-        if folders := self._batch_folders(None, batches):
+        if folders := self._batch_folders(self.slices(), lambda batch: batch in batches):
             places = {"slice": time_slice(self._time), "pack": F.lit(batches.start)}
             rows = self._read(folders).withColumns(places).hint("rebalance", "slice")
             replace_folders(rows, self._packs, list(places))
@@ -124,12 +125,12 @@ class BatchLog:
         packs = self._spark.read.schema(schema).option("basePath", self._packs).parquet(*folders)
         return packs.where(F.col("pack") < end).drop("slice", "pack")
 
-    def _batch_folders(self, slices: Collection[int] | None, batches: range) -> list[str]:
+    def _batch_folders(self, slices: Collection[int], is_wanted: Callable[[int], bool]) -> list[str]:
         return [
             f"{folder}/batch={one}"
             for folder in self._folders(slices)
             for one in self._numbers(folder, "batch=")
-            if one in batches
+            if is_wanted(one)
         ]
 
     def _read(self, folders: list[str]) -> DataFrame:

@@ -85,16 +85,16 @@ def test_a_log_keeps_one_copy_of_a_repeated_batch_and_can_skip_rows_that_it_has(
 def test_a_log_reads_packs_in_the_place_of_batches_despite_a_crash(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(logs, "PACK_BATCHES", 3)
     log = BatchLog(spark, str(tmp_path), "server_id string, sample_time timestamp, value double")
-    for batch in range(7):
+    for batch in range(-1, 7):
         rows = series(spark, "value", [("a", 0, float(batch)), ("a", 3600, float(batch))])
         if batch == 6:
             with mock.patch.object(FileSystem, "write_text", side_effect=InterruptedError):
                 pytest.raises(InterruptedError, log.append, batch, rows)
-            assert log.read().count() == 12
+            assert log.read().count() == 14
         log.append(batch, rows)
-    assert_same_rows(log.read().select("value", "batch"), [(float(n), n) for n in range(7)] * 2)
-    assert_same_rows(log.read(log.slices()[1:], before=4).select("batch"), zip(range(4)))
-    assert len(log.read(log.slices()[:1]).inputFiles()) == 3
+    assert_same_rows(log.read().select("value", "batch"), [(float(n), n) for n in range(-1, 7)] * 2)
+    assert_same_rows(log.read(log.slices()[1:], before=4).select("batch"), zip(range(-1, 4)))
+    assert len(log.read(log.slices()[:1]).inputFiles()) == 4
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
