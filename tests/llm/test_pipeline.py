@@ -6,6 +6,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from fleetpulse.sources import scratch
 from fleetpulse.sources.scratch import stored
 from tests.comparison import rows_of
 from tests.llm.samples import corpus, prose, with_clashing_columns
@@ -38,6 +39,10 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, no_documents
     assert Counter((row[0], row[-1]) for row in encoded) == digests
 
 
-def test_an_empty_corpus_passes_through_all_stages(spark, no_documents, tmp_path):
+def test_an_empty_corpus_passes_through_and_only_the_result_is_left(
+    spark, no_documents, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     pq.write_table(no_documents.toArrow(), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert len(list((tmp_path / "fleetpulse").iterdir())) == 1
