@@ -125,7 +125,9 @@ class BatchLog:
         packs = self._spark.read.schema(schema).option("basePath", self._packs).parquet(*folders)
         return packs.where(F.col("pack") < end).drop("slice", "pack")
 
-    def _batch_folders(self, slices: Collection[int], is_wanted: Callable[[int], bool]) -> list[str]:
+    def _batch_folders(
+        self, slices: Collection[int], is_wanted: Callable[[int], bool]
+    ) -> list[str]:
         return [
             f"{folder}/batch={one}"
             for folder in self._folders(slices)
