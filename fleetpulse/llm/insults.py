@@ -9,52 +9,54 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.expressions import or_empty
 from fleetpulse.llm.grammar import INSULT
+from fleetpulse.llm.jaccard import jaccard_join
 from fleetpulse.llm.lexicon import SEED_WORDS, STEM_LENGTHS, STEM_MARK, Lexicon
 from fleetpulse.operators.skew import spread
+from fleetpulse.sources.scratch import scratch_scope
 
-# A term is considered if most documents that have it are toxic; at most so many terms are.
+# A term is considered if most documents that have it are toxic.
 _MIN_PRECISION = 0.6
-_CANDIDATE_TERMS = 2000
 
 # A toxic document with this many known insults is no evidence for further ones.
 _EXPLAINING_WORDS = 3
 
 
-def learn_insults(examples: DataFrame, toxic_share: float) -> tuple[str, ...]:
-    """The words and stems that mark a ``text`` as ``toxic``, which ``toxic_share`` of them are.
+def learn_insults(examples: DataFrame) -> tuple[str, ...]:
+    """The words and stems that mark a ``text`` as ``toxic``, from one example per ``doc_id``.
 
-    Spark counts all terms and ranks them by a likelihood ratio. Only the uses of the best ones, and
-    of the starting insults, are collected.
+    Copies and near copies with the same label count as one document, which has all their words.
+    Spark counts all terms. The uses of every term that is precise enough, and of the starting
+    insults, are collected, so only the size of the sample bounds them.
     """
+    seeds = SEED_WORDS[INSULT].split()
+    with scratch_scope(examples.sparkSession, "insults"):
+        classes = jaccard_join(examples, count_links=False)
+        grouped = spread(examples, "doc_id").join(F.broadcast(classes), "doc_id")
+        uses = _candidate_uses(grouped.selectExpr("class_id AS doc_id", "toxic", "text"), seeds)
+        return _cover(uses.toArrow().to_pylist(), set(seeds))
+
+
+def _candidate_uses(examples: DataFrame, seeds: list[str]) -> DataFrame:
+    """A row per precise or starting term and toxic document. Rows of one id and label are one."""
+    toxic_share = examples.select("doc_id", "toxic").distinct().agg(F.avg("toxic")).first()[0]
     words = F.array_distinct(F.regexp_extract_all(F.lower(or_empty("text")), F.lit(r"\p{L}+"), 0))
-    examples = spread(examples, "doc_id")
     terms = F.array_distinct(F.flatten(F.transform(words, _terms_of)))
-    counts = (
-        examples.select("toxic", F.explode(terms).alias("term"))
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
-        .withColumn("precision", F.col("toxic") / (F.col("all") + 1))
-    )
-    toxic, clean, precision = F.col("toxic"), F.col("all") - F.col("toxic"), F.col("precision")
-    evidence = toxic * F.log(precision / toxic_share)
-    evidence += clean * F.log((1 - precision) / (1 - toxic_share))
-    least_precision = max(_MIN_PRECISION, (1 + toxic_share) / 2)
     candidates = (
-        counts.where(precision >= least_precision)
-        .orderBy(evidence.desc(), "term")
-        .limit(_CANDIDATE_TERMS)
+        examples.select("doc_id", "toxic", F.explode(terms).alias("term"))
+        .distinct()
+        .groupBy("term")
+        .agg((F.sum("toxic") / (F.count("*") + 1)).alias("precision"))
+        .where(F.col("precision") >= max(_MIN_PRECISION, (1 + toxic_share) / 2))
     )
     uses = (
         examples.where("toxic = 1")
         .select("doc_id", F.explode(words).alias("word"))
         .withColumn("term", F.explode(_terms_of(F.col("word"))))
-        .join(F.broadcast(candidates.select("term", "precision")), "term", "left")
+        .join(F.broadcast(candidates), "term", "left")
     )
-    seeds = SEED_WORDS[INSULT].split()
     relevant = uses.where(F.col("precision").isNotNull() | F.col("term").isin(seeds))
     some_words = F.slice(F.sort_array(F.collect_set("word")), 1, _EXPLAINING_WORDS)
-    found = relevant.groupBy("term", "precision", "doc_id").agg(some_words.alias("words"))
-    return _cover(found.toArrow().to_pylist(), set(seeds))
+    return relevant.groupBy("term", "precision", "doc_id").agg(some_words.alias("words"))
 
 
 def _terms_of(word: Column) -> Column:
@@ -69,7 +71,7 @@ def _terms_of(word: Column) -> Column:
 def _cover(uses: list[dict], seeds: set[str]) -> tuple[str, ...]:
     """Greedily take the term that adds most to the documents that are not yet explained.
 
-    So a word is not taken for an insult merely because it stands in many copies of a toxic text.
+    So a word is not taken for an insult merely because it stands beside known ones.
     Of equally good terms the longest is taken, since it matches the fewest other words.
     """
     words_by_term, reliability = defaultdict(dict), {}

@@ -78,10 +78,9 @@ def fit_toxicity(
     )
     with work_folder(docs.sparkSession, "toxicity") as folder:
         examples = stored(examples, folder)
-        counts = dict(examples.groupBy("toxic").count().collect())
-        if len(counts) < 2:
+        if examples.select("toxic").distinct().count() < 2:
             return ToxicityModel()
-        insults = learn_insults(examples, counts[1] / (counts[0] + counts[1]))
+        insults = learn_insults(examples)
         weighed = _weighed(examples.select("toxic", "text"), insults)
         curve = _fit_curve(weighed.select("toxic", "weight", "density").toArrow())
     return ToxicityModel(insults, curve)

@@ -1,12 +1,14 @@
 """The grammar of abuse, and what is learned from labels. The abusive sentences are made up."""
 
 import zlib
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 
 from fleetpulse.llm import queries
 from fleetpulse.llm.grammar import compose
+from fleetpulse.llm.insults import learn_insults
 from fleetpulse.llm.lexicon import Lexicon
 from fleetpulse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tests.building import frame
@@ -69,6 +71,26 @@ def test_new_insults_are_learned_but_not_the_other_words_of_a_copied_text(spark)
     ] == [True, False]
 
 
+@pytest.mark.parametrize("known", ["idiot moron loser", ""])
+def test_a_long_text_in_many_copies_neither_hides_insults_nor_adds_any(spark, known):
+    long = f"{prose(500, 3000)} {known}"
+    rows = [(n, prose(n, 60)) for n in range(100)]
+    rows += [(n, f"{prose(n, 60)} zuqx{'rstuvwy'[n % 7]} zuqxa zuqxo") for n in range(100, 120)]
+    rows += [(n, long) for n in range(120, 170)]
+    rows += [(n, f"{long} {prose(n, 20)}") for n in range(170, 220)]
+    labels = frame(spark, "doc_id bigint, toxic int", [(n, int(n >= 100)) for n, _ in rows])
+    assert fit_toxicity(corpus(spark, rows), labels).insults == ("zuqx*",)
+
+
+def test_thousands_of_insults_are_all_learned(spark):
+    insults = ["".join(letters) for letters in product("jkqvwxz", repeat=4)]
+    rows = [(n, f"{insult} {n}") for n, insult in enumerate(insults * 3)]
+    labels = [(n, 1) for n, _ in rows] + [(-n, 0) for n in range(1, 9000)]
+    rows += [(-n, f"fine {n}") for n in range(1, 9000)]
+    examples = corpus(spark, rows).join(frame(spark, "doc_id bigint, toxic int", labels), "doc_id")
+    assert learn_insults(examples) == tuple(f"{insult}*" for insult in insults)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, None), (None, 1)]])
 def test_without_examples_of_both_kinds_the_model_is_the_default(spark, labels):
     marks = frame(spark, "doc_id bigint, toxic int", labels)
