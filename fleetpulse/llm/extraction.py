@@ -9,16 +9,19 @@ And comments, adverts and teasers differ from page to page, so they go where the
 or where they lie outside the article.
 
 Pages are dealt into ranges of host and path, so a large host spreads over many tasks. Each page is
-shuffled once, and a task holds three parsed pages at a time.
+shuffled once. Consecutive copies form a run, which is paired as one with the pages on either side
+of it, however many ranges it spans. A task holds a few parsed pages; a long run waits on its disk.
 """
 
+import pickle
 from collections import Counter
 from collections.abc import Container, Iterator
-from itertools import chain
 from os.path import commonprefix
-from typing import NamedTuple
+from tempfile import SpooledTemporaryFile
+from typing import IO, NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +29,7 @@ from fleetpulse.llm.alignment import common_subsequence
 from fleetpulse.llm.batches import PIECE_BYTES
 from fleetpulse.llm.expressions import host_of, or_empty
 from fleetpulse.llm.html_lines import Line, page_lines
-from fleetpulse.llm.ranges import in_overlapping_ranges
+from fleetpulse.llm.ranges import with_overlapping_ranges
 
 _RESULT = pa.schema(
     {
@@ -52,11 +55,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """For every row of ``page_id``, ``url`` and ``html``: its main ``text``, a block per line.
 
     ``n_chars`` counts its code points. ``partner_id`` is the page it was differenced with, which
-    deleted ``n_shared_lines``. Of the two adjacent pages of the host, that is the one with the
-    longer common path, or the earlier on a tie. A neighbour that has all the page's text is a copy
-    and is passed over. A page without a partner, such as one without a URL, is judged by its markup
-    alone. Null and empty HTML give the empty text. Repeated rows and null ids keep their rows, and
-    other columns are ignored. Pages of any length are read whole, and no pages give no rows.
+    deleted ``n_shared_lines``. Copies have the same text apart from furniture and links, and any
+    number of them is passed over. Of the host's nearest different page on each side, the partner is
+    the one with the longer common path; on a tie an adjacent one, or else the earlier. One that has
+    all the page's text cannot be it. A page without a partner, such as one without a URL, is judged
+    by its markup alone. Null and empty HTML give the empty text. Repeated rows and null ids keep
+    their rows, and other columns are ignored. Pages of any length are read whole, and no pages give
+    no rows.
     """
     host = host_of("url")
     path = F.regexp_extract(or_empty("url"), r"^(?:[^/?#]*//)?[^/?#]*([^?#]*)", 1)
@@ -64,7 +69,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     keyed = pages.select(
         "page_id", "url", "html", host.alias("host"), path.alias("path"), place.alias("place")
     )
-    ordered = in_overlapping_ranges(keyed, "place").sortWithinPartitions("side", "place", "html")
+    ranged, count = with_overlapping_ranges(keyed, "place")
+    dealt = _with_pages_beyond_runs(ranged, keyed).repartitionById(count, F.col("range"))
+    ordered = dealt.sortWithinPartitions("side", "place", "html")
     extracted = ordered.drop("range", "place").mapInArrow(
         _extract,
         "page_id bigint, url string, text string, partner_id bigint, n_shared_lines bigint",
@@ -73,17 +80,91 @@ def extract_text(pages: DataFrame) -> DataFrame:
     return extracted.select("page_id", "url", "text", n_chars, "partner_id", "n_shared_lines")
 
 
+def _with_pages_beyond_runs(ranged: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Where a range ends amid a run of copies, let it also borrow the first page beyond that run.
+
+    Only the keys at the ranges' ends are collected, and only hosts with such a run are read twice.
+    """
+    borrowed = ranged.where("side != 0 AND host != ''")
+    ends = _digests(borrowed.select("range", "side", "host", "place", "html")).distinct()
+    found = ends.collect()
+    seen = {(end.range, end.side, end.host, end.digest) for end in found}
+    cuts = [end for end in found if (end.range + end.side, -end.side, end.host, end.digest) in seen]
+    if not cuts:
+        return ranged
+    spark = keyed.sparkSession
+    runs = spark.createDataFrame(cuts, ends.schema).toDF("range", "side", "host", "cut", "copied")
+    hosts = keyed.where(F.col("host").isin(sorted({cut.host for cut in cuts})))
+    beyond = (
+        _digests(hosts.select("host", "place", "html"))
+        .join(F.broadcast(runs), "host")
+        .where("digest != copied AND if(side < 0, place <= cut, place >= cut)")
+        .groupBy("range", "side", "copied")
+        .agg(F.expr("if(side < 0, max(place), min(place)) AS place"))
+        .drop("copied")
+    )
+    # A broadcast times out, so it must not wait for the pages to be parsed.
+    places = spark.createDataFrame(beyond.distinct().collect(), beyond.schema)
+    return ranged.unionByName(keyed.join(F.broadcast(places), "place"))
+
+
+def _digests(pages: DataFrame) -> DataFrame:
+    """Replace each page's ``html`` by a ``digest`` that is the same for its copies."""
+    schema = pages.drop("html").withColumn("digest", F.lit("")).schema
+    return pages.mapInArrow(_digest, schema)
+
+
+def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        contents = (_content(page_lines(html.as_py())) for html in batch["html"])
+        digests = [xxhash.xxh3_128_hexdigest(content.encode()) for content in contents]
+        yield batch.drop_columns("html").append_column("digest", pa.array(digests, pa.string()))
+
+
+def _content(lines: list[Line]) -> str:
+    return "\n".join(line.text for line in lines if not (line.is_furniture or line.is_link))
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    before = page = None
     rows, size = [], 0
-    for after in chain(_parsed(batches), [None]):
-        if page and not page.is_borrowed:
-            rows.append(_difference(page, before, after))
+    for page, *neighbours in _with_different_neighbours(_parsed(batches)):
+        if not page.is_borrowed:
+            rows.append(_difference(page, *neighbours))
             size += len(rows[-1]["text"]) + len(page.url or "") + 100
-        if size >= PIECE_BYTES or after is None:
+        if size >= PIECE_BYTES:
             yield pa.RecordBatch.from_pylist(rows, _RESULT)
             rows, size = [], 0
-        before, page = page, after
+    yield pa.RecordBatch.from_pylist(rows, _RESULT)
+
+
+def _with_different_neighbours(
+    pages: Iterator[_Page],
+) -> Iterator[tuple[_Page, _Page | None, _Page | None]]:
+    """Each page with the two around its run of copies. The one that wins a tie comes first."""
+    before, page, waiting = None, next(pages, None), 0
+    with SpooledTemporaryFile(PIECE_BYTES) as run:
+        while page:
+            after = next(pages, None)
+            if after and after.host == page.host and _content(after.lines) == _content(page.lines):
+                _put_aside(page, run)
+                waiting += 1
+            else:
+                run.seek(0)
+                yield from ((_taken_back(run), before, after) for _ in range(waiting))
+                yield (page, after, before) if waiting else (page, before, after)
+                run.seek(0)
+                before, waiting = page, 0
+            page = after
+
+
+def _put_aside(page: _Page, file: IO[bytes]) -> None:
+    """Write plain tuples, since classes that were sent to the task by value cannot be pickled."""
+    pickle.dump((*page[:-1], [tuple(line) for line in page.lines]), file)
+
+
+def _taken_back(file: IO[bytes]) -> _Page:
+    *fields, lines = pickle.load(file)
+    return _Page(*fields, [Line(*line) for line in lines])
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[_Page]:
@@ -92,8 +173,8 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[_Page]:
             yield _Page(is_borrowed=row.pop("side") != 0, lines=page_lines(html.as_py()), **row)
 
 
-def _difference(page: _Page, before: _Page | None, after: _Page | None) -> dict:
-    partner, shared = _align_with_nearest(page, before, after)
+def _difference(page: _Page, *neighbours: _Page | None) -> dict:
+    partner, shared = _align_with_nearest(page, *neighbours)
     kept = _main_lines(page.lines, shared)
     return {
         "page_id": page.page_id,

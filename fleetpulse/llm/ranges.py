@@ -30,6 +30,14 @@ def in_overlapping_ranges(rows: DataFrame, key: str, cyclic: bool = False) -> Da
     So every row finds both its neighbours in its own partition. ``side`` is 0 for a range's own
     rows, and -1 and 1 for the borrowed ones. If ``cyclic``, the first row follows the last.
     """
+    ranged, count = with_overlapping_ranges(rows, key, cyclic)
+    return ranged.repartitionById(count, F.col("range"))
+
+
+def with_overlapping_ranges(
+    rows: DataFrame, key: str, cyclic: bool = False
+) -> tuple[DataFrame, int]:
+    """The rows of ``in_overlapping_ranges`` before they are shuffled, and the number of ranges."""
     count, firsts, lasts = _range_ends(rows, key)
     ranged = rows.withColumn("range", _range_of(F.col(key), firsts, count))
     sides = F.array(
@@ -38,12 +46,12 @@ def in_overlapping_ranges(rows: DataFrame, key: str, cyclic: bool = False) -> Da
         F.when(F.col(key) == F.get(lasts, "range"), -1),
     )
     borrower = F.col("range") - F.col("side")
-    return (
+    overlapping = (
         ranged.withColumn("side", F.explode(F.array_compact(sides)))
         .where(F.lit(cyclic) | borrower.between(0, count - 1))
         .withColumn("range", F.pmod(borrower, count))
-        .repartitionById(count, F.col("range"))
     )
+    return overlapping, count
 
 
 def sum_of_earlier_ranges(ranged: DataFrame, amount: Column) -> Column:

@@ -14,7 +14,7 @@ from fleetpulse.llm.extraction import extract_text
 from fleetpulse.llm.html_lines import page_lines
 from fleetpulse.llm.tables import PAGES_SCHEMA
 from tests.building import frame
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 from tests.llm.samples import prose, with_clashing_columns
 
 
@@ -60,6 +60,27 @@ def test_the_partner_is_the_nearest_page_of_the_host_that_is_no_copy(spark):
     assert_same_rows(texts_of(spark, rows, "partner_id"), expected)
 
 
+@pytest.mark.parametrize("copies", [3, 200])
+@pytest.mark.parametrize("address", ["shop/2{:03}", "shop/2?visit={}"])
+def test_every_copy_in_a_run_is_differenced_with_the_nearest_different_page(spark, copies, address):
+    """The long runs span several ranges. The copies differ in their adverts."""
+    rows = [
+        (n, f"http://a.example/{address.format(n)}", f"{unmarked('shop', 'four')}<aside>{n // 2}")
+        for n in range(copies)
+    ]
+    rows += [
+        (-1, "http://a.example/blog/1", unmarked("blog", "one")),
+        (-2, "http://a.example/shop/3", unmarked("shop", "six")),
+        (-3, "http://a.example/shop/4", unmarked("shop", "seven")),
+        *((n, f"http://b.example/{n}", "<p>only copies") for n in range(1000, 1040)),
+    ]
+    expected = [(n, "four", -2) for n in range(copies)]
+    expected += [(n, "only copies", None) for n in range(1000, 1040)]
+    found = rows_of(texts_of(spark, rows, "partner_id"))
+    assert len(found) == len(rows)
+    assert sorted(row for row in found if row[0] >= 0) == expected
+
+
 def test_what_differs_between_pages_goes_where_the_markup_gives_it_away(spark):
     def page(n: int) -> str:
         return f"""<body class="has-sidebar"><header><h1>Site</h1></header>
