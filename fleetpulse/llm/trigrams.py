@@ -48,16 +48,15 @@ def fit_trigrams(
     label: Column | str = "lang",
     sample_documents: int = SAMPLE_DOCUMENTS,
     min_documents: int = 3,
-    max_languages: int = 200,
 ) -> TrigramModel:
-    """Learn the ``max_languages`` commonest languages that label ``min_documents`` rows or more.
+    """Learn every language that labels ``min_documents`` rows or more.
 
     Each is learned from about ``sample_documents`` of its texts at most, chosen by their hash. The
     labels may be what the documents declare, since a minority of wrong ones changes little.
     """
     labelled = docs.select(language_code(label).alias("language"), "text").dropna(subset="language")
     counted = labelled.groupBy("language").count().where(F.col("count") >= min_documents)
-    sizes = dict(sorted(counted.orderBy(F.desc("count"), "language").take(max_languages)))
+    sizes = dict(sorted(counted.collect()))
     counts = np.zeros((len(sizes) + 1, _BUCKETS))
     if sizes:
         place = F.array_position(F.lit(list(sizes)), F.col("language")).cast("int")

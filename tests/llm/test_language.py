@@ -1,5 +1,7 @@
 """Language identification: held-out accuracy, and each kind of evidence on its own."""
 
+from itertools import product
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +55,18 @@ def test_other_evidence_settles_an_ambiguous_text_but_does_not_overrule_a_clear_
     assert_same_rows(found, [(n, case[3]) for n, case in enumerate(cases)])
 
 
+def test_hundreds_of_languages_are_all_learned_and_accepted(spark):
+    # Made-up languages, each written in twenty letters of its own.
+    codes = ["".join(letters) for letters in product("abcdefghijklmno", repeat=2)]
+    rows = [
+        (n, "".join(chr(0x4E00 + 20 * n + at) for at in range(20)), code)
+        for n, code in enumerate(codes)
+    ] * 3
+    docs = corpus(spark, rows)
+    found = identify_languages(docs, fit_trigrams(docs)).select("doc_id", "language", "accepted")
+    assert_same_rows(found, [(n, code, True) for n, _, code in rows])
+
+
 def test_the_filter_judges_each_row_by_its_own_text(spark, model):
     kept = [(1, ENGLISH, None, None), (1, ENGLISH, None, None), (None, GERMAN), (2, ENGLISH * 5000)]
     rejected = [(1, None), (None, ""), (3, "12 + 34 = 46"), (4, "日本語のテキストです、よろしくお願いします")]
