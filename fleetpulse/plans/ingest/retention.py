@@ -9,7 +9,7 @@ import math
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.config import DEFAULT_DAY
@@ -22,6 +22,9 @@ logger = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 << 20
 
+# Rows take many times their stored size in memory, so a file is sorted in runs of about this many.
+_RUN_ROWS = 500_000
+
 
 class Upkeep(NamedTuple):
     """Where the maintained table is, and what became of its rows and files."""
@@ -62,7 +65,23 @@ def expire_and_compact(
     if kept < total or files >= 2 * wanted:
         path = f"{output}/{layout.table}"
         rows.where(~is_timed).write.parquet(f"{output}/quarantine/{layout.table}")
-        rows.where(is_kept).repartition(wanted).sortWithinPartitions("ts").write.parquet(path)
+        _in_files(rows.where(is_kept), kept, wanted).write.parquet(path)
         upkeep = upkeep._replace(path=path, files_after=len(spark.read.parquet(path).inputFiles()))
     logger.info("%s: %s", layout.table, upkeep)
     return upkeep
+
+
+def _in_files(rows: DataFrame, count: int, files: int) -> DataFrame:
+    """One partition per file, each a stretch of time made of sorted runs that do not overlap.
+
+    The task that writes a file only streams its runs, in whichever order they reach it.
+    """
+    runs_per_file = max(math.ceil(count / files / _RUN_ROWS), 1)
+    # The position divides a crowded instant, and even the copies of one row.
+    runs = (
+        rows.withColumn("position", F.monotonically_increasing_id())
+        .repartitionByRange(files * runs_per_file, "ts", "position")
+        .drop("position")
+        .sortWithinPartitions("ts")
+    )
+    return runs.repartitionById(files, F.expr(f"int(spark_partition_id() div {runs_per_file})"))

@@ -4,6 +4,7 @@ from datetime import time
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,6 +18,7 @@ from fleetpulse.operators.messages import message_readings
 from fleetpulse.plans import inputs
 from fleetpulse.plans.alerting.history import AlertHistory
 from fleetpulse.plans.catalog import QUERIES
+from fleetpulse.plans.ingest import retention
 from fleetpulse.plans.ingest.retention import expire_and_compact
 from fleetpulse.plans.quality.repair import CompactedReadings
 from fleetpulse.sources import logs, scratch, tables
@@ -187,6 +189,53 @@ def test_expiry_accounts_for_every_row_and_a_repeat_writes_nothing(spark, tmp_pa
     assert second == (first.path, 3, 0, 0, 1, 1) and not (tmp_path / "second").exists()
 
 
+def peak_task_memory(spark, job_group: str) -> int:
+    """The most bytes that any task of the group's jobs held for sorting and grouping."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    tracker, peaks = spark.sparkContext.statusTracker(), []
+    for job in tracker.getJobIdsForGroup(job_group):
+        for stage in tracker.getJobInfo(job).stageIds:
+            tasks = context.statusStore().taskList(stage, 0, 1000)
+            metrics = (tasks.apply(index).taskMetrics().get() for index in range(tasks.size()))
+            peaks += [one.peakExecutionMemory() for one in metrics]
+    return max(peaks)
+
+
+def test_compacting_into_a_larger_file_takes_no_more_memory_per_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(retention, "_RUN_ROWS", 20_000, raising=False)
+    cutoff, peaks = utc(DEFAULT_DAY, time(21, 30)), []
+    for copies in (20_000, 400_000):
+        landed = str(tmp_path / f"landed-{copies}")
+        retries = spark.range(copies).selectExpr("'22:00:00' ts", "'a' server_id", "1D disk_io")
+        retries.repartition(20).write.parquet(landed)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", landed)
+        try:
+            upkeep = expire_and_compact(spark, landed, DISK, cutoff, f"{landed}-kept")
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert (spark.read.parquet(upkeep.path).count(), upkeep.files_after) == (copies, 1)
+        peaks.append(peak_task_memory(spark, landed))
+    assert peaks[1] < peaks[0] + (2 << 20)
+
+
+def test_compacted_files_hold_even_stretches_of_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(retention, "_RUN_ROWS", 250, raising=False)
+    rows = [(at("22:00:00", n * 7 % 3000).time().isoformat(), "a", float(n)) for n in range(3000)]
+    for number in range(10):
+        write_rows(tmp_path / f"landed/{number}.parquet", DISK.table, rows[number::10])
+    landed, cutoff = str(tmp_path / "landed"), utc(DEFAULT_DAY, time(21, 30))
+    a_third = FileSystem(spark, landed).size(landed) // 3 + 1
+    upkeep = expire_and_compact(spark, landed, DISK, cutoff, str(tmp_path / "kept"), a_third)
+
+    assert_same_rows(spark.read.parquet(upkeep.path), rows)
+    files = [pq.read_table(file)["ts"].to_pylist() for file in Path(upkeep.path).glob("*.parquet")]
+    assert len(files) == 3 and all(800 < len(times) < 1200 for times in files)
+    first, second, third = sorted(files)
+    assert max(first) < min(second) and max(second) < min(third)
+    assert all(sum(a > b for a, b in zip(times, times[1:])) < 4 for times in files)
+
+
 def test_a_loop_leaves_only_its_result_in_scratch_space(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     component_roots(spark.range(40).selectExpr("id", "id + 1 AS next"))
