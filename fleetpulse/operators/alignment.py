@@ -8,6 +8,7 @@ from fleetpulse.functions.numbers import is_finite
 from fleetpulse.operators.crowded_join import CrowdedJoin
 from fleetpulse.operators.readings import BLOCK_SECONDS, MOMENT, mean_per_moment
 from fleetpulse.operators.sharing import shared, union_all
+from fleetpulse.operators.skew import measure_crowding
 from fleetpulse.operators.totals import running_totals
 
 
@@ -27,7 +28,9 @@ def join_latest(
         ]
     )
     block = floor_time("sample_time", BLOCK_SECONDS)
-    wanted = running_totals(moments, ["server_id"], "sample_time", block).where("wanted_count > 0")
+    crowding = measure_crowding(moments, "server_id")
+    offers = running_totals(moments, ["server_id"], "sample_time", block, crowding)
+    wanted = offers.where("wanted_count > 0")
     is_fresh = seconds_between("new_offer_max.time", "sample_time") <= tolerance
     found = F.when(is_fresh, F.col("new_offer_max"))
     latest = wanted.select(*MOMENT, found["time"].alias(time_column), found["value"].alias(metric))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators.capacity import WHOLE_FLEET
 from fleetpulse.operators.quantiles import value_cell
+from fleetpulse.operators.skew import measure_crowding
 from fleetpulse.operators.totals import running_totals
 
 _BLOCKS_PER_DOUBLING = 256
@@ -18,7 +19,7 @@ def distribution_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     """
     sides = [
         values.selectExpr(
-            f"explode(array(server_id, '{WHOLE_FLEET}')) AS server_id",
+            "server_id",
             "metric",
             "value",
             f"bigint({is_old}) AS was_count",
@@ -27,9 +28,10 @@ def distribution_drift(old: DataFrame, new: DataFrame) -> DataFrame:
         for values, is_old in ((old, True), (new, False))
     ]
     keys = ["server_id", "metric"]
-    steps = running_totals(
-        sides[0].union(sides[1]), keys, "value", value_cell(_BLOCKS_PER_DOUBLING)
-    )
+    counts, block = sides[0].union(sides[1]), value_cell(_BLOCKS_PER_DOUBLING)
+    servers = running_totals(counts, keys, "value", block, measure_crowding(counts, "server_id"))
+    fleet_counts = servers.select(*counts.columns).withColumn("server_id", F.lit(WHOLE_FLEET))
+    steps = servers.unionByName(running_totals(fleet_counts, keys, "value", block))
     gap = "try_divide(new_was_count, all_was_count) - try_divide(new_now_count, all_now_count)"
     return steps.groupBy(*keys).agg(
         F.expr("max(all_was_count) AS old_readings"),

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,10 @@ _BUCKETS = 1 << 15
 _PORTION_SHARE = 1 / 5_000
 _LEAST_PORTION = 1_000
 
+# The most rows in an average partition, and the share of one up to which a key may stay whole.
+_PARTITION_ROWS = 1_000_000
+_WHOLE_KEY_SHARE = 1 / 8
+
 
 class Lookup:
     """The smaller side of a join, computed once and measured.
@@ -65,6 +70,24 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+class Crowding(NamedTuple):
+    """How many partitions some rows need, and a test for the keys that would overload one."""
+
+    partitions: int
+    is_crowded: Column
+
+
+def measure_crowding(rows: DataFrame, *keys: str) -> Crowding:
+    """Count the rows once. Keys are known by their hash bucket, so a small one may seem crowded."""
+    bucket = F.pmod(F.xxhash64(*keys), _BUCKETS)
+    counts = dict(rows.groupBy(bucket).count().collect())
+    total = sum(counts.values())
+    partitions = max(shuffle_partitions(rows.sparkSession), math.ceil(total / _PARTITION_ROWS))
+    limit = total * max(_WHOLE_KEY_SHARE / partitions, _PORTION_SHARE)
+    crowded = [one for one, count in counts.items() if count > limit]
+    return Crowding(partitions, bucket.isin(crowded))
+
+
 def deal(parts: DataFrame, number: Column, *whole: str) -> DataFrame:
     """Deal the numbered parts of each whole to the partitions in turn, noting which in ``task``."""
     count = shuffle_partitions(parts.sparkSession)

@@ -8,6 +8,7 @@ from fleetpulse.functions.clock import floor_time, seconds_between
 from fleetpulse.operators.alerts import with_labels
 from fleetpulse.operators.pairing import added_pair_totals, moment_totals, sides_by_topic
 from fleetpulse.operators.readings import BLOCK_SECONDS, MOMENT
+from fleetpulse.operators.skew import measure_crowding
 from fleetpulse.operators.totals import running_totals, time_window
 
 
@@ -18,16 +19,16 @@ def alert_history(readings: DataFrame, job: AlertJob) -> DataFrame:
     running totals of those per window give its label before and after that arrival.
     """
     block = floor_time("broker_ts", BLOCK_SECONDS)
+    crowding = measure_crowding(readings, "server_id")
     arrivals = moment_totals(sides_by_topic(readings, job, "broker_ts"), job, "broker_ts")
     added = added_pair_totals(
-        running_totals(arrivals, MOMENT, "broker_ts", block), job, "broker_ts"
+        running_totals(arrivals, MOMENT, "broker_ts", block, crowding), job, "broker_ts"
     )
     parts = [name for name in added.columns if name.startswith(tuple(job.signals))]
     placed = added.select("server_id", "broker_ts", *parts, time_window("sample_time", job.window))
     window = ["server_id", "window_start"]
-    states = running_totals(
-        placed.withColumn("window_start", F.col("window.start")), window, "broker_ts", block
-    )
+    placed = placed.withColumn("window_start", F.col("window.start"))
+    states = running_totals(placed, window, "broker_ts", block, crowding)
     for age in ("old", "new"):
         as_of_then = states.withColumns({name: F.col(f"{age}_{name}") for name in parts})
         states = with_labels(as_of_then, job).withColumnRenamed("alert", f"{age}_alert")

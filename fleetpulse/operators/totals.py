@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from fleetpulse.config import SlidingWindow
 from fleetpulse.functions.clock import floor_time
 from fleetpulse.operators.sharing import shared, union_all
+from fleetpulse.operators.skew import Crowding
 
 _MERGE_BY_SUFFIX = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
 
+_SALTS = 1 << 12
+
 
 def merge_totals(totals: DataFrame, *keys: str | Column) -> DataFrame:
     """One row of totals per key. Columns without a merging suffix are dropped."""
@@ -26,30 +29,33 @@ def merge_totals(totals: DataFrame, *keys: str | Column) -> DataFrame:
     return totals.groupBy(*keys).agg(*merged)
 
 
-def running_totals(totals: DataFrame, keys: Sequence[str], order: str, block: Column) -> DataFrame:
+def running_totals(
+    totals: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    block: Column,
+    crowding: Crowding | None = None,
+) -> DataFrame:
     """The totals per key and value of ``order``, and three more columns for each of them.
 
     ``old_NAME`` merges the key's earlier rows, ``new_NAME`` those and the row itself, ``all_NAME``
-    all its rows. ``block`` must ascend with ``order``. Rows are sorted only within their block,
-    which opens with the totals of the blocks before it, so a large key spreads over many tasks.
+    all its rows. A crowded key is divided among tasks by ``block``, which must ascend with
+    ``order``. Any other key would have nearly as many blocks as rows, so it stays whole and is
+    shuffled once. ``crowding`` may test only the keys; without it, all keys are divided.
     """
-    merging = _merging(totals)
-    steps = shared(merge_totals(totals, *keys, order)).withColumn("block", block)
-    whole_key, whole_block = Window.partitionBy(*keys), Window.partitionBy(*keys, "block")
-    earlier_blocks = whole_key.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    earlier, so_far = (
-        whole_block.orderBy(order).rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0)
-    )
-    opening, running = {}, {}
-    for name, function in merging.items():
-        merged = F.expr(f"{function}({name})")
-        opening |= {f"all_{name}": merged.over(whole_key), name: merged.over(earlier_blocks)}
-        running[f"old_{name}"], running[f"new_{name}"] = merged.over(earlier), merged.over(so_far)
-        running[f"all_{name}"] = F.first(f"all_{name}").over(so_far)
-
-    # An opening has no value of ``order``, so it sorts first.
-    openings = merge_totals(steps, *keys, "block").withColumns(opening)
-    return union_all([steps, openings]).withColumns(running).where(F.isnotnull(order)).drop("block")
+    if crowding is None:
+        return _running_in_blocks(totals, keys, order, block)
+    # Both kinds of key leave through one shuffle, so that the totals are computed once. The reading
+    # task is part of the salt, which therefore also divides the copies of one row. A literal salt
+    # for whole keys would make Spark forget the partitioning whenever no key is crowded.
+    portions = F.when(crowding.is_crowded, _SALTS).otherwise(1)
+    salt = F.pmod(F.hash(order, F.spark_partition_id()), portions)
+    salted = totals.select(*keys, order, *_merging(totals), salt.alias("salt"))
+    place = [*keys, "salt"]
+    shuffled = salted.repartition(crowding.partitions, *place)
+    placed = shared(shuffled.withColumn("is_whole", portions == 1), *place)
+    whole = _running_whole(placed.where("is_whole"), place, order).drop("salt")
+    return whole.unionByName(_running_in_blocks(placed.where("NOT is_whole"), keys, order, block))
 
 
 def time_window(timestamp: str, window: SlidingWindow) -> Column:
@@ -95,6 +101,42 @@ def windows_from_panes(
     return merge_totals(copies, "server_id", F.timestamp_seconds("start").alias("window_start"))
 
 
+def _running_whole(totals: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Running totals for which all rows of a key are sorted together."""
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    running = {
+        f"{age}_{name}": F.expr(f"{function}({name})").over(
+            in_order.rowsBetween(Window.unboundedPreceding, last)
+        )
+        for name, function in _merging(totals).items()
+        for age, last in (("old", -1), ("new", 0), ("all", Window.unboundedFollowing))
+    }
+    return merge_totals(totals, *keys, order).withColumns(running).where(F.isnotnull(order))
+
+
+def _running_in_blocks(
+    totals: DataFrame, keys: Sequence[str], order: str, block: Column
+) -> DataFrame:
+    """Rows are sorted only within their block, which opens with the totals of those before it."""
+    merging = _merging(totals)
+    steps = shared(merge_totals(totals, *keys, order), *keys).withColumn("block", block)
+    whole_key, whole_block = Window.partitionBy(*keys), Window.partitionBy(*keys, "block")
+    earlier_blocks = whole_key.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier, so_far = (
+        whole_block.orderBy(order).rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0)
+    )
+    opening, running = {}, {}
+    for name, function in merging.items():
+        merged = F.expr(f"{function}({name})")
+        opening |= {f"all_{name}": merged.over(whole_key), name: merged.over(earlier_blocks)}
+        running[f"old_{name}"], running[f"new_{name}"] = merged.over(earlier), merged.over(so_far)
+        running[f"all_{name}"] = F.first(f"all_{name}").over(so_far)
+
+    # An opening has no value of ``order``, so it sorts first.
+    openings = merge_totals(steps, *keys, "block").withColumns(opening)
+    return union_all([steps, openings]).withColumns(running).where(F.isnotnull(order)).drop("block")
+
+
 def _merging(totals: DataFrame) -> dict[str, str]:
     """The aggregate for each column that has a merging suffix."""
     return {

@@ -8,16 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.config import CPU_MEM
+from fleetpulse.operators import skew
 from fleetpulse.operators.alerts import alert_windows
 from fleetpulse.operators.alignment import join_latest
 from fleetpulse.operators.components import component_roots
+from fleetpulse.operators.drift import distribution_drift
 from fleetpulse.operators.groups import join_totals, salt, totals
 from fleetpulse.operators.numbering import number_sorted
 from fleetpulse.operators.pairing import breaching_samples, join_samples
 from fleetpulse.operators.quantiles import exact_percentiles
 from fleetpulse.operators.readings import MOMENT
-from fleetpulse.operators.skew import CROWDED_ROWS, Lookup, repeat_rows
+from fleetpulse.operators.skew import CROWDED_ROWS, Crowding, Lookup, measure_crowding, repeat_rows
 from fleetpulse.operators.smoothing import smooth
+from fleetpulse.operators.totals import running_totals
 from fleetpulse.operators.traffic import mark_out_of_order
 from fleetpulse.plans.catalog import QUERIES
 from tests.building import at, frame, series, write_tables
@@ -117,6 +120,68 @@ def shuffled_bytes(computed) -> list[list[int]]:
     return found
 
 
+def shuffled_rows(computed) -> int:
+    """The rows that a computed DataFrame wrote to shuffles. A reused shuffle counts once."""
+    written, nodes = {}, [computed._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "ShuffleQueryStage":
+            metric = node.shuffle().metrics().apply("shuffleRecordsWritten")
+            written[metric.id()] = metric.value()
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return sum(written.values())
+
+
+def test_drift_shuffles_the_readings_of_ordinary_servers_once(spark):
+    old, new = (
+        spark.range(20_000).selectExpr(
+            "string(id % 200) server_id", "'disk_io' metric", f"double(id div 200 + {rise}) value"
+        )
+        for rise in (1, 51)
+    )
+    drift = distribution_drift(old, new)
+    servers = [(str(number), "disk_io", 100, 100, 50.0, 100.0, 0.5) for number in range(200)]
+    assert_same_rows(drift, [*servers, ("", "disk_io", 20_000, 20_000, 50.0, 100.0, 0.5)])
+    assert shuffled_rows(drift) < 1.2 * 40_000
+
+
+@pytest.mark.parametrize("crowded", ["true", "false", "key = 'a'", "key IS NULL"])
+def test_running_totals_are_the_same_whichever_keys_are_divided(spark, crowded):
+    chance = random.Random(3)
+    rows = [(chance.choice(["a", "b", None]), chance.randrange(30), n + 1) for n in range(200)]
+
+    def total(key: str | None, before: int) -> int | None:
+        return sum(size for other, step, size in rows if other == key and step < before) or None
+
+    expected = {(k, n, total(k, n), total(k, n + 1), total(k, 30)) for k, n, _ in rows}
+    sizes = frame(spark, "key string, step bigint, size_sum bigint", rows)
+    crowding = Crowding(4, F.expr(crowded))
+    found = running_totals(sizes, ["key"], "step", F.expr("step div 4"), crowding)
+    assert_same_rows(
+        found.select("key", "step", "old_size_sum", "new_size_sum", "all_size_sum"), list(expected)
+    )
+
+
+def test_running_totals_divide_a_crowded_key_and_the_copies_of_one_row(uncoalesced):
+    rows = uncoalesced.range(0, 90_000, 1, 32).selectExpr(
+        "if(id % 10 = 0, id, 0) AS key", "if(id % 10 = 1, id, 0) AS step", "id AS size_sum"
+    )
+    crowding = measure_crowding(rows, "key")
+    found = running_totals(rows, ["key"], "step", F.expr("step div 100"), crowding)
+    assert len(rows_of(found)) == 18_000
+    large = [sizes for sizes in shuffled_bytes(found) if sum(sizes) > 60_000]
+    assert len(large) >= 3 and all(max(sizes) < 0.4 * sum(sizes) for sizes in large)
+
+
+def test_running_totals_of_more_rows_take_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_PARTITION_ROWS", 500)
+    rows = spark.range(15_000).selectExpr("id div 5 AS key", "id AS step", "1L AS size_sum")
+    found = running_totals(rows, ["key"], "step", F.col("step"), measure_crowding(rows, "key"))
+    sizes = [size for _, size in rows_of(found.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 15_000 and max(sizes) < 750
+
+
 def test_a_group_with_a_third_of_the_rows_gets_its_total_in_every_task(uncoalesced):
     rows = uncoalesced.range(9000).select(F.expr("if(id % 3 = 0, 0, id) AS key"), salt("id"))
     joined = join_totals(rows, totals(rows, ["key"], size=F.count("*")), ["key"])
