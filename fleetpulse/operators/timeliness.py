alert_timeliness: shuffle an ordinary server's readings once

Symptom: alert_timeliness shuffled more than ten times the size of the message log that it read.
Evidence: On 0.03 GB it wrote 375 MB of shuffle and read 570 MB in 41 stages. Each job moved all rows by arrival, by moment and by window, and ran the last two shuffles twice.
Fix: Split ordinary from very busy servers once, and keep the partitioning by server through moments, windows and the result. Busy servers are still divided among tasks, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1491 -> 1319 s, shuffle 4.61 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 139 -> 138 MB; at 6 GB of input CPU 5220 -> 3726 s, shuffle 26.29 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 6.20 GB, longest task 35 -> 37 s, peak JVM execution memory of a task 268 -> 218 MB; with hot keys, at 1 GB of input CPU 1438 -> 1277 s, shuffle 4.61 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 139 -> 138 MB.

@@ -1,15 +1,17 @@
 """When alerts could first be raised from the messages received, and how they changed afterwards."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.config import AlertJob
-from fleetpulse.functions.clock import floor_time, seconds_between
+from fleetpulse.config import AlertJob, SlidingWindow
+from fleetpulse.functions.clock import floor_time, seconds_between, shift_time
 from fleetpulse.operators.alerts import with_labels
 from fleetpulse.operators.pairing import added_pair_totals, moment_totals, sides_by_topic
-from fleetpulse.operators.readings import BLOCK_SECONDS, MOMENT
-from fleetpulse.operators.skew import measure_crowding
-from fleetpulse.operators.totals import running_totals, time_window
+from fleetpulse.operators.readings import BLOCK_SECONDS
+from fleetpulse.operators.skew import Crowding, measure_crowding
+from fleetpulse.operators.totals import running_totals, split_crowded, time_window
 
 
 def alert_history(readings: DataFrame, job: AlertJob) -> DataFrame:
@@ -17,18 +19,27 @@ def alert_history(readings: DataFrame, job: AlertJob) -> DataFrame:
 
     The log is not replayed. Running totals per moment give the pairs that each arrival adds, and
     running totals of those per window give its label before and after that arrival.
+
+    An ordinary server's readings are shuffled once, and all those steps follow in the same task.
+    Only a crowded server is divided among tasks anew for each step.
     """
+    partitions, is_crowded = measure_crowding(readings, "server_id")
+    # A task copies its pairs into their windows, so it is given that many times fewer readings.
+    crowding = Crowding(partitions * math.ceil(job.window.size / job.window.slide), is_crowded)
+    sides = sides_by_topic(readings, job, "broker_ts")
+    ordinary, crowded = split_crowded(sides, ["server_id"], "broker_ts", crowding)
     block = floor_time("broker_ts", BLOCK_SECONDS)
-    crowding = measure_crowding(readings, "server_id")
-    arrivals = moment_totals(sides_by_topic(readings, job, "broker_ts"), job, "broker_ts")
-    added = added_pair_totals(
-        running_totals(arrivals, MOMENT, "broker_ts", block, crowding), job, "broker_ts"
-    )
+    return _history(ordinary, job, None, "salt").unionByName(_history(crowded, job, block))
+
+
+def _history(sides: DataFrame, job: AlertJob, block: Column | None, *also_by: str) -> DataFrame:
+    """The history of one part of ``split_crowded``. ``also_by`` joins every grouping."""
+    moment, window = (["server_id", *also_by, time] for time in ("sample_time", "window_start"))
+    arrivals = moment_totals(sides, job, "broker_ts", "salt")
+    so_far = running_totals(arrivals, moment, "broker_ts", block)
+    added = added_pair_totals(so_far, job, "broker_ts", *also_by).drop("pair_count")
     parts = [name for name in added.columns if name.startswith(tuple(job.signals))]
-    placed = added.select("server_id", "broker_ts", *parts, time_window("sample_time", job.window))
-    window = ["server_id", "window_start"]
-    placed = placed.withColumn("window_start", F.col("window.start"))
-    states = running_totals(placed, window, "broker_ts", block, crowding)
+    states = running_totals(_in_windows(added, job.window), window, "broker_ts", block)
     for age in ("old", "new"):
         as_of_then = states.withColumns({name: F.col(f"{age}_{name}") for name in parts})
         states = with_labels(as_of_then, job).withColumnRenamed("alert", f"{age}_alert")
@@ -44,4 +55,13 @@ def alert_history(readings: DataFrame, job: AlertJob) -> DataFrame:
             F.max_by("new_alert", "broker_ts").alias("final_alert"),
         )
         .withColumn("delay_seconds", seconds_between("window_start", "raised_at") - job.window.size)
+        .drop(*also_by)
     )
+
+
+def _in_windows(rows: DataFrame, window: SlidingWindow) -> DataFrame:
+    """Each row once per ``window_start``. Spark's sliding windows would lose the partitioning."""
+    step = time_window("sample_time", SlidingWindow(window.slide, window.slide))
+    starts = (shift_time("window.start", -back) for back in range(0, window.size, window.slide))
+    copies = rows.select("*", step).withColumn("window_start", F.explode(F.array(*starts)))
+    return copies.where(shift_time("window_start", window.size) > F.col("sample_time"))

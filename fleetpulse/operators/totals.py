@@ -33,7 +33,7 @@ def running_totals(
     totals: DataFrame,
     keys: Sequence[str],
     order: str,
-    block: Column,
+    block: Column | None,
     crowding: Crowding | None = None,
 ) -> DataFrame:
     """The totals per key and value of ``order``, and three more columns for each of them.
@@ -42,20 +42,34 @@ def running_totals(
     all its rows. A crowded key is divided among tasks by ``block``, which must ascend with
     ``order``. Any other key would have nearly as many blocks as rows, so it stays whole and is
     shuffled once. ``crowding`` may test only the keys; without it, all keys are divided.
+    Without a ``block`` none is, which suits the ordinary keys of ``split_crowded``.
     """
+    if block is None:
+        return _running_in_place(totals, keys, order)
     if crowding is None:
         return _running_in_blocks(totals, keys, order, block)
-    # Both kinds of key leave through one shuffle, so that the totals are computed once. The reading
+    needed = totals.select(*keys, order, *_merging(totals))
+    ordinary, crowded = split_crowded(needed, keys, order, crowding)
+    whole = _running_whole(ordinary, [*keys, "salt"], order).drop("salt")
+    return whole.unionByName(_running_in_blocks(crowded, keys, order, block))
+
+
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], order: str, crowding: Crowding
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, each key in one task, and those of crowded keys, scattered.
+
+    Work on either needs no further shuffle as long as it groups by the keys and the new ``salt``.
+    """
+    # Both kinds of key leave through one shuffle, so that the rows are computed once. The reading
     # task is part of the salt, which therefore also divides the copies of one row. A literal salt
     # for whole keys would make Spark forget the partitioning whenever no key is crowded.
     portions = F.when(crowding.is_crowded, _SALTS).otherwise(1)
     salt = F.pmod(F.hash(order, F.spark_partition_id()), portions)
-    salted = totals.select(*keys, order, *_merging(totals), salt.alias("salt"))
     place = [*keys, "salt"]
-    shuffled = salted.repartition(crowding.partitions, *place)
+    shuffled = rows.withColumn("salt", salt).repartition(crowding.partitions, *place)
     placed = shared(shuffled.withColumn("is_whole", portions == 1), *place)
-    whole = _running_whole(placed.where("is_whole"), place, order).drop("salt")
-    return whole.unionByName(_running_in_blocks(placed.where("NOT is_whole"), keys, order, block))
+    return placed.where("is_whole"), placed.where("NOT is_whole")
 
 
 def time_window(timestamp: str, window: SlidingWindow) -> Column:
@@ -114,6 +128,24 @@ def _running_whole(totals: DataFrame, keys: Sequence[str], order: str) -> DataFr
     return merge_totals(totals, *keys, order).withColumns(running).where(F.isnotnull(order))
 
 
+def _running_in_place(totals: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Running totals by a sort alone. Of rows with equal ``order``, the first stands for all."""
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    frames = {
+        "": in_order.rangeBetween(0, 0),
+        "old_": in_order.rowsBetween(Window.unboundedPreceding, -1),
+        "new_": in_order.rangeBetween(Window.unboundedPreceding, 0),
+        "all_": in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    running = (
+        F.expr(f"{function}({name})").over(frame).alias(prefix + name)
+        for name, function in _merging(totals).items()
+        for prefix, frame in frames.items()
+    )
+    is_tied = F.lag(order).over(in_order).eqNullSafe(F.col(order)).alias("is_tied")
+    return totals.select(*keys, order, *running, is_tied).where("NOT is_tied").drop("is_tied")
+
+
 def _running_in_blocks(
     totals: DataFrame, keys: Sequence[str], order: str, block: Column
 ) -> DataFrame:

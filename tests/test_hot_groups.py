@@ -3,17 +3,20 @@
 import math
 import random
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.config import CPU_MEM
-from fleetpulse.operators import skew
+from fleetpulse.config import CPU_MEM, SlidingWindow
+from fleetpulse.layouts import CPU, MEM
+from fleetpulse.operators import skew, timeliness
 from fleetpulse.operators.alerts import alert_windows
 from fleetpulse.operators.alignment import join_latest
 from fleetpulse.operators.components import component_roots
 from fleetpulse.operators.drift import distribution_drift
 from fleetpulse.operators.groups import join_totals, salt, totals
+from fleetpulse.operators.messages import message_readings
 from fleetpulse.operators.numbering import number_sorted
 from fleetpulse.operators.pairing import breaching_samples, join_samples
 from fleetpulse.operators.quantiles import exact_percentiles
@@ -23,7 +26,7 @@ from fleetpulse.operators.smoothing import smooth
 from fleetpulse.operators.totals import running_totals
 from fleetpulse.operators.traffic import mark_out_of_order
 from fleetpulse.plans.catalog import QUERIES
-from tests.building import at, frame, series, write_tables
+from tests.building import at, frame, messages, payload, series, write_tables
 from tests.comparison import assert_matches_statement, assert_same_rows, rows_of
 
 
@@ -146,6 +149,87 @@ def test_drift_shuffles_the_readings_of_ordinary_servers_once(spark):
     assert shuffled_rows(drift) < 1.2 * 40_000
 
 
+def sent_pairs(session, count: int, server: str):
+    """High CPU and memory readings, ten moments a second. ``server`` is SQL over their number."""
+    return session.range(0, count, 1, 8).selectExpr(
+        f"{server} AS server_id",
+        f"explode(array('{CPU.topic}', '{MEM.topic}')) AS topic",
+        "timestamp_millis(id * 100) AS sample_time",
+        "timestamp_millis(id * 100 + 50) AS broker_ts",
+        "99D AS cpu_pct",
+        "99D AS mem_pct",
+    )
+
+
+def test_an_alert_history_shuffles_the_readings_of_ordinary_servers_once(spark):
+    history = timeliness.alert_history(sent_pairs(spark, 10_000, "string(id % 100)"), CPU_MEM)
+    assert len(rows_of(history)) == 100 * 102
+    assert shuffled_rows(history) == 20_000
+
+
+def test_an_alert_history_divides_a_crowded_server(uncoalesced):
+    readings = sent_pairs(uncoalesced, 30_000, "if(id % 5 = 0, string(id % 500), 'gateway')")
+    history = timeliness.alert_history(readings, CPU_MEM)
+    assert sum(row[0] == "gateway" for row in rows_of(history)) == 302
+    large = [sizes for sizes in shuffled_bytes(history) if sum(sizes) > 200_000]
+    assert len(large) >= 3 and all(max(sizes) < 0.25 * sum(sizes) for sizes in large)
+
+
+@pytest.fixture(params=["true", "false"], ids=["crowded", "ordinary"])
+def all_servers_alike(request, monkeypatch):
+    crowding = Crowding(2, F.expr(f"(length(server_id) > 0) = {request.param}"))
+    monkeypatch.setattr(timeliness, "measure_crowding", lambda *_: crowding)
+
+
+@pytest.mark.usefixtures("all_servers_alike")
+def test_the_history_of_awkward_messages_does_not_depend_on_crowding(spark, awkward_tables):
+    query = QUERIES["alert_timeliness"]
+    assert_matches_statement(query(spark, awkward_tables), query, awkward_tables)
+
+
+@pytest.mark.usefixtures("all_servers_alike")
+def test_an_alert_history_with_ties_repeats_nulls_and_uneven_windows(spark):
+    def sent(server: str | None, second: int, arrival: int, cpu: float | None) -> list[tuple]:
+        ts = at("21:00:00", second).time().isoformat()
+        return [
+            (layout.topic, at("21:00:00", arrival), payload(layout, ts, server, value))
+            for layout, value in ((CPU, cpu), (MEM, 1))
+        ]
+
+    # Made up for the test. Either high pair of "tied" alone would raise an alert.
+    log = [
+        *sent("tied", 1, 9, 99),
+        *sent("tied", 2, 9, 1),
+        *sent("tied", 3, 9, 99),
+        *sent("web", 4, 6, 99) * 2,
+        *sent("web", 5, 7, None),
+        *sent("web", 5, 8, 1),
+        *sent(None, 1, 2, 99),
+        *sent("", 1, 2, 99),
+        (CPU.topic, at("21:00:00"), None),
+    ]
+    job = replace(CPU_MEM, window=SlidingWindow(45, 20))
+    history = timeliness.alert_history(message_readings(messages(spark, log), job.layouts), job)
+    spike, raised, withdrawn = job.first.label, at("21:00:06"), at("21:00:08")
+    expected = [
+        ("web", at("20:59:20"), raised, raised, spike, spike, 1.0),
+        ("web", at("20:59:40"), raised, withdrawn, spike, "", -19.0),
+        ("web", at("21:00:00"), raised, withdrawn, spike, "", -39.0),
+    ]
+    assert_same_rows(history, expected)
+
+
+def test_running_totals_without_blocks_merge_ties_like_those_with_blocks(spark):
+    chance = random.Random(5)
+    rows = [
+        (chance.choice(["a", "", None]), chance.randrange(20), chance.choice([n, None]))
+        for n in range(200)
+    ]
+    sizes = frame(spark, "key string, step bigint, size_sum bigint", rows)
+    plain, divided = (running_totals(sizes, ["key"], "step", by) for by in (None, F.col("step")))
+    assert_same_rows(plain, rows_of(divided.select(plain.columns)))
+
+
 @pytest.mark.parametrize("crowded", ["true", "false", "key = 'a'", "key IS NULL"])
 def test_running_totals_are_the_same_whichever_keys_are_divided(spark, crowded):
     chance = random.Random(3)
