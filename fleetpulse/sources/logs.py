@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,6 +95,19 @@ class BatchLog:
             rows = self._read(self._folders(slices))
         return rows if before is None else rows.where(F.col("batch") < before)
 
+    def read_earliest(self) -> DataFrame:
+        """The rows of the earliest slice that has any."""
+        filled = (one for one in self.slices() if list(self.batches([one])))
+        return self.read(list(islice(filled, 1)))
+
+    def read_apart(self, slices: Collection[int] | None = None) -> tuple[DataFrame, DataFrame]:
+        """``read`` in two parts: the slices that one batch alone has written, and the others."""
+        wanted = self.slices() if slices is None else sorted(slices)
+        folders = {one: self._batch_folders([one], lambda _: True) for one in wanted}
+        alone = [found[0] for found in folders.values() if len(found) == 1]
+        others = [one for one, found in folders.items() if len(found) > 1]
+        return self._read(alone), self.read(others)
+
     def slices(self) -> list[int]:
         """The slices that hold rows."""
         return self._numbers(self._path, "slice=")
@@ -161,12 +175,13 @@ class KeyedLog:
         self._keys = ["server_id", time]
 
     def read(self, slices: Collection[int] | None = None) -> DataFrame:
-        """The current rows, or those of some slices."""
-        versions, batches = self.versions.read(slices), self.versions.batches(slices)
-        first = next(batches, None)
-        if all(one == first for one in batches):
-            return versions.where("NOT is_deleted").drop("batch", "is_deleted")
-        return self.newest(versions)
+        """The current rows, or those of some slices.
+
+        A slice that one batch alone has written holds one version per key, and is not shuffled.
+        """
+        settled, revised = self.versions.read_apart(slices)
+        current = settled.where("NOT is_deleted").drop("batch", "is_deleted")
+        return current.unionByName(self.newest(revised))
 
     def newest(self, versions: DataFrame) -> DataFrame:
         """The current rows among all the versions of some keys."""

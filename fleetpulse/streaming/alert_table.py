@@ -101,8 +101,11 @@ class AlertTable:
         return json.loads(self._files.read_text(self._progress_file) or "null")
 
     def _kept(self, windows: DataFrame) -> DataFrame:
-        """Leading windows stay stored and are left out here, as a late pair can bring them back."""
-        return drop_leading(windows, self._job, self.windows.versions.read())
+        """Leading windows stay stored and are left out here, as a late pair can bring them back.
+
+        The earliest pair lies in the earliest window, so only that window's slice is searched.
+        """
+        return drop_leading(windows, self._job, self.windows.versions.read_earliest())
 
     def _added_pairs(self, batch_id: int, new: Batch) -> DataFrame:
         if not self._moments.has_earlier(batch_id, new.slices):

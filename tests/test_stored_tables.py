@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from fleetpulse.config import CPU_MEM, DEFAULT_DAY, NET_DISK
 from fleetpulse.functions.clock import utc
 from fleetpulse.layouts import DISK
+from fleetpulse.operators.alerts import alert_windows, drop_leading
 from fleetpulse.operators.components import component_roots
 from fleetpulse.operators.messages import message_readings
+from fleetpulse.operators.pairing import both_sides
 from fleetpulse.plans import inputs
 from fleetpulse.plans.alerting.history import AlertHistory
 from fleetpulse.plans.catalog import QUERIES
@@ -26,6 +28,8 @@ from fleetpulse.sources.filesystem import FileSystem
 from fleetpulse.sources.logs import BatchLog, KeyedLog
 from fleetpulse.sources.scratch import output_folder, work_folder
 from fleetpulse.sources.sliced import SlicedTable
+from fleetpulse.streaming import alert_table
+from fleetpulse.streaming.alert_table import AlertTable
 from tests.building import at, frame, series, write_rows
 from tests.comparison import assert_matches_statement, assert_same_rows, rows_of
 
@@ -119,6 +123,43 @@ def test_a_keyed_log_stores_only_what_changes(spark, tmp_path, monkeypatch, broa
     assert_same_rows(later, [(1, "a"), (2, "b"), (2, "c")])
 
 
+@pytest.mark.parametrize("pack_batches", [1, 32])
+def test_a_keyed_log_compares_versions_only_in_revised_slices(
+    spark, tmp_path, monkeypatch, pack_batches
+):
+    monkeypatch.setattr(logs, "PACK_BATCHES", pack_batches)
+    schema = "server_id string, sample_time timestamp, value double"
+    log = KeyedLog(spark, str(tmp_path), schema, "sample_time")
+    assert rows_of(log.read()) == []
+    untouched = [(None, 3600, 1.0), ("", 3600, None), ("a", 3600, 2.0)]
+    later = [(None, 0, None), ("a", 7200, 4.0)]
+    for batch, rows in enumerate([[(None, 0, 3.0), *untouched], later]):
+        log.merge(batch, series(spark, "value", rows), lambda _, new: new)
+
+    with mock.patch.object(log, "newest", wraps=log.newest) as newest:
+        assert_same_rows(log.read(), rows_of(series(spark, "value", untouched + later)))
+    assert newest.call_args.args[0].count() == 2
+
+
+def test_stored_alerts_seek_the_earliest_pair_in_one_slice(spark, tmp_path):
+    def sides(rows: list[tuple]):
+        return series(spark, "cpu_pct", rows), series(spark, "mem_pct", rows)
+
+    alerts = AlertTable(spark, str(tmp_path), CPU_MEM)
+    # An interrupted write can leave a slice's folder empty.
+    (tmp_path / "windows/slice=0").mkdir(parents=True)
+    assert rows_of(alerts.read()) == []
+
+    first = [("a", 3603, 1.0), ("a", 3615, None), *[("b", 7200, 99.0)] * 2]
+    late = [("b", 3, 5.0), ("b", 12, 7.0)]
+    for batch, rows in enumerate([first, [], late]):
+        alerts.add(batch, both_sides(*sides(rows), CPU_MEM))
+    with mock.patch.object(alert_table, "drop_leading", wraps=drop_leading) as cut:
+        assert_same_rows(alerts.read(), rows_of(alert_windows(*sides(first + late), CPU_MEM)))
+    searched = cut.call_args.args[2].select("window_start")
+    assert_same_rows(searched, [(at("20:59:40"),), (at("20:59:50"),)])
+
+
 @pytest.mark.parametrize(
     "job, start, end",
     [
