@@ -21,13 +21,16 @@ def shared(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, *, eager: bool = True) -> Iterator[DataFrame]:
     """Keep rows that feed several writes, so that they are fetched and parsed once.
 
-    The cache is filled first, because writes that start together would each compute it.
+    An ``eager`` cache is filled first, because writes that start together would each compute it.
+    A caller saves that pass by letting one write of all partitions end before the others start.
     """
     try:
-        rows.persist().count()
+        rows.persist()
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

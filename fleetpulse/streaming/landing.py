@@ -65,15 +65,17 @@ class Landing(StreamJob):
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
         kept_payload = F.expr("if(reason IS NULL, NULL, payload)")
-        with cached(decode(messages, self.layouts).withColumn("payload", kept_payload)) as decoded:
+        decoded = decode(messages, self.layouts).withColumn("payload", kept_payload)
+        with cached(decoded, eager=False):
+            # The quarantine comes first: its one pass fills the cache for the other writes.
+            self.received.update(self._set_aside(decoded, batch_id))
             for counts in run_together(self.spark, self.writes(decoded, batch_id)):
                 self.received.update(counts)
         logger.info("received %d messages: %s", self.received.total(), dict(self.received))
 
     def writes(self, decoded: DataFrame, batch_id: int) -> list[Callable[[], dict[str, int]]]:
-        """The independent writes of a batch. Each returns the messages it stored, per topic."""
-        tables = [partial(self._land, decoded, batch_id, layout) for layout in self.layouts]
-        return [*tables, partial(self._set_aside, decoded, batch_id)]
+        """The independent writes of a batch's sound messages. Each returns its count per topic."""
+        return [partial(self._land, decoded, batch_id, layout) for layout in self.layouts]
 
     def _land(self, decoded: DataFrame, batch_id: int, layout: Layout) -> dict[str, int]:
         rows = raw_rows(decoded, layout)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.concurrency import run_together
 from fleetpulse.layouts import DATASET_SCHEMA, METRICS
 from fleetpulse.operators.records import faulty_records, judge, sound_records, to_messages
 from fleetpulse.operators.sharing import cached
@@ -61,14 +60,12 @@ class Publisher:
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         """Publish one batch, under a name by which the broker can recognise a repeat."""
-        with cached(judge(records, METRICS)) as judged:
+        with cached(judge(records, METRICS), eager=False) as judged:
             sound, sent = observed(sound_records(judged, strict=self._strict), count=F.count("*"))
             faulty, set_aside = observed(faulty_records(judged), count=F.count("*"))
-            writes = [
-                lambda: self._broker.publish(to_messages(sound), f"{self._name}-{batch_id}"),
-                lambda: faulty.write.parquet(f"{self._quarantine}/batch-{batch_id}", "overwrite"),
-            ]
-            is_new, _ = run_together(self._spark, writes)
+            # The quarantine comes first: its one pass fills the cache for the four topics.
+            faulty.write.parquet(f"{self._quarantine}/batch-{batch_id}", "overwrite")
+            is_new = self._broker.publish(to_messages(sound), f"{self._name}-{batch_id}")
         self.published += sent.get["count"] if is_new else 0
         self.quarantined += set_aside.get["count"]
         logger.info("published %d records and quarantined %d", self.published, self.quarantined)

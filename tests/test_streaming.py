@@ -3,19 +3,21 @@
 import os
 import random
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import wait
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
 from unittest import mock
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from fleetpulse.config import CPU_MEM, NET_DISK
-from fleetpulse.layouts import CPU, DISK, MEM, NET
+from fleetpulse.layouts import CPU, DATASET_SCHEMA, DISK, MEM, NET
 from fleetpulse.operators.alerts import with_clock_bounds
 from fleetpulse.plans.catalog import QUERIES
 from fleetpulse.sources.replay import export_raw_tables
@@ -34,7 +36,7 @@ from fleetpulse.streaming.summaries import (
 )
 from tests import awkward
 from tests.ahead import work_ahead
-from tests.building import at, payload, write_rows
+from tests.building import at, frame, messages, payload, write_rows
 from tests.comparison import assert_matches_statement, assert_same_rows, rows_of
 from tests.worked_example import DATASET
 
@@ -234,6 +236,51 @@ def test_a_small_batch_after_a_backlog_writes_only_its_own_rows(
     assert set(servers) == {"web"} and len(servers) <= 5
 
 
+def cost_of(process: Callable[[DataFrame, int], None], batch: DataFrame) -> tuple[int, int]:
+    """Process a batch; return the Spark jobs that it took and the rows fetched from its source."""
+    context, group = batch.sparkSession.sparkContext, uuid4().hex
+    fetched = context.accumulator(0)
+
+    def fetch(parts):
+        for part in parts:
+            fetched.add(len(part))
+            yield part
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        process(batch.mapInArrow(fetch, batch.schema), 0)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group)), fetched.value
+
+
+def test_publishing_fetches_a_batch_once_and_runs_only_its_writes(spark, feed, folder):
+    # Made up for the test: a repeated record, one without a key, and two faulty ones.
+    rows = [*[("21:00:00", "web", *"12345")] * 2, (None, None, *"12345")]
+    rows += [("21:00:00", "web", *"1234x"), (None,) * 7]
+    publisher = Publisher(spark, folder, feed.topics)
+    cost = cost_of(publisher.process, frame(spark, DATASET_SCHEMA, rows))
+    publisher.process(frame(spark, DATASET_SCHEMA, []), 1)
+    assert (publisher.published, publisher.quarantined) == (3, 2)
+    assert (feed.topics.read().count(), publisher.quarantine().count()) == (12, 2)
+    assert cost == (2, len(rows))
+
+
+def test_landing_fetches_a_batch_once_and_runs_only_its_writes(spark, folder):
+    # Made up for the test: a repeated message, one with empty values, and three ill-formed ones.
+    texts = [*[payload(CPU, "21:00:00", "web", 1)] * 2, payload(CPU, "21:00:00", "", None)]
+    texts += [payload(CPU, "21:00:00", None, 1), "", None]
+    landing = Landing(spark, folder, CPU_MEM.layouts)
+    sent = messages(spark, [(CPU.topic, at("21:00:01"), text) for text in texts])
+    cost = cost_of(landing.process, sent)
+    landing.process(messages(spark, []), 1)
+    assert landing.received == {CPU.topic: 6, MEM.topic: 0}
+    assert_same_rows(landing.table(CPU).drop("ts"), [("web", 1.0), ("web", 1.0), (None, None)])
+    assert_same_rows(landing.quarantine().select("msg_offset"), [(3,), (4,), (5,)])
+    assert cost == (3, len(texts))
+
+
 def test_two_landings_share_a_folder_and_count_their_own_messages(spark, feed, folder):
     topics = feed.send((CPU, "21:00:00", 1), (CPU, "21:00:05", "high"), (DISK, "21:00:00", 2))
     one = Landing(spark, folder, CPU_MEM.layouts).run(topics)
